@@ -1,0 +1,18 @@
+"""Plain SQL statements of what the jobs return, in DuckDB's dialect.
+
+They are written for reading rather than speed, and the tests compare every job with its own.
+`sql/<module>/<job>.sql` may use the input tables and the views in `sql/shared_views.sql`.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_definition(job: Callable) -> str | None:
+    """One self-contained query for the job's result, or None if SQL can't state it."""
+    folder = files(__package__) / "sql"
+    definition = folder / job.__module__.rpartition(".")[2] / f"{job.__name__}.sql"
+    if not definition.is_file():
+        return None
+    shared = (folder / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
