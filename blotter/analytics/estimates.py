@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.analytics.incidents import Incidents
 from blotter.functions.ages import is_known_age
 from blotter.functions.codes import weapon_flag_by_code
+from blotter.functions.columns import unless_null
 from blotter.functions.dates import parse_date
 from blotter.functions.places import is_located
 from blotter.operators.dedupe import top_per_key
@@ -18,21 +19,17 @@ from blotter.sources.scratch import materialize
 AGE_PERCENTILES = (25, 50, 75, 90)
 
 
-def distinct_locations(reports: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def distinct_locations(reports: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Estimated distinct addresses per area number and year, per area (null year) and overall.
 
-    Each area and year gets one HyperLogLog sketch, with a standard error under 1% by default, and
-    the totals merge those sketches. Repeats don't change a sketch, so no report is shuffled.
+    Each row comes from a HyperLogLog sketch with at most the given standard error. Repeats don't
+    change a sketch, so only sketches are shuffled and no report.
     """
-    year = F.year(parse_date("date_occ")).alias("year")
-    sketches = (
-        reports.where(F.isnotnull("area") & is_located())
-        .groupBy("area", year)
-        .agg(F.hll_sketch_agg(F.xxhash64("lat", "lon"), sketch_bits).alias("sketch"))
-        .where("year IS NOT NULL")
+    addresses = reports.where(F.isnotnull("area") & is_located()).select(
+        "area", unless_null(F.year(parse_date("date_occ"))).alias("year"), "lat", "lon"
     )
-    locations = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.rollup("area", "year").agg(locations.alias("locations"))
+    locations = F.approx_count_distinct(F.xxhash64("lat", "lon"), relative_error)
+    return addresses.rollup("area", "year").agg(locations.alias("locations"))
 
 
 def victim_age_quantiles(incidents: Incidents) -> DataFrame:

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from blotter.analytics.incidents import Incidents
 from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.dates import month_number, period_of, period_of_month_number
-from blotter.functions.places import CELL, CELLS_PER_DEGREE, is_located, map_cell, neighbour_steps
+from blotter.functions.places import (
+    CELL,
+    CELLS_PER_DEGREE,
+    NEIGHBOURHOOD,
+    is_located,
+    map_cell,
+    neighbour_steps,
+)
 from blotter.functions.statistics import poisson_log_tail
+from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import grand_total
+from blotter.operators.numbering import surrogate_keys
 from blotter.operators.regions import connected_regions
 from blotter.sources.scratch import checkpoint
 
@@ -76,35 +85,21 @@ def emerging_zones(
     month = month_number(period_of("date_occ")).alias("last_month")
     armed = _armed_and_located(incidents).dated()
     counts = checkpoint(armed.count_by(*map_cell(cells_per_degree), month))
+    stretches = checkpoint(_strongest_stretches(counts, max_months))
 
-    places = _sent_to_neighbours(counts).groupBy(*CELL, "last_month")
-    local = _with_recent_sums(places.agg(F.sum("incidents").alias("incidents")), CELL, max_months)
-    local = local.withColumn("all_time", F.sum("incidents").over(Window.partitionBy(*CELL)))
-    city_months = counts.groupBy("last_month").agg(F.sum("incidents").alias("incidents"))
-    city = _with_recent_sums(city_months, (), max_months).selectExpr("last_month", "sums AS city")
-
-    stretches = local.join(city, "last_month").selectExpr("*", "posexplode(sums) AS (back, observed)")
-    expected = F.expr("double(all_time) * city[back]") / grand_total(counts, "incidents")
-    signals = (
-        stretches.select(*CELL, "last_month", "back", "observed", expected.alias("expected"))
-        .withColumn("log_p", poisson_log_tail("observed", "expected"))
-        .where(F.col("log_p") <= math.log(alert_level))
-    )
-
-    place_count = _sent_to_neighbours(counts.select(*CELL).distinct()).agg(F.count_distinct(*CELL))
-    month_count = counts.agg(F.count_distinct("last_month"))
-    tests = place_count.scalar() * month_count.scalar() * max_months
+    tests = stretches.agg(F.count_distinct(*CELL) * F.count_distinct("last_month") * max_months)
+    signals = stretches.where(F.col("log_p") <= math.log(alert_level))
     peaks = _without_overlaps(signals).select(
         *CELL,
         ((F.col("cell_y") + 0.5) / cells_per_degree).alias("lat"),
         ((F.col("cell_x") + 0.5) / cells_per_degree).alias("lon"),
-        period_of_month_number(F.expr("last_month - back")).alias("first_period"),
+        period_of_month_number("first_month").alias("first_period"),
         period_of_month_number("last_month").alias("last_period"),
         F.col("observed").alias("weapon_incidents"),
         "expected",
         F.expr("observed / expected AS risk_ratio"),
         F.exp("log_p").alias("p_value"),
-        F.least(F.exp("log_p") * tests, F.lit(1.0)).alias("adjusted_p_value"),
+        F.least(F.exp("log_p") * tests.scalar(), F.lit(1.0)).alias("adjusted_p_value"),
     )
     return peaks.withColumn("confirmed", F.col("adjusted_p_value") <= confirm_level)
 
@@ -123,19 +118,38 @@ def _sent_to_neighbours(cells: DataFrame) -> DataFrame:
     return cells.select("*", neighbour_steps()).withColumns(moved).drop("dy", "dx")
 
 
-def _with_recent_sums(monthly: DataFrame, by: tuple[str, ...], max_months: int) -> DataFrame:
-    """Add `sums`, whose entry `back` counts the incidents from that many months back until now."""
-    in_time = Window.partitionBy(*by).orderBy("last_month")
-    sums = [F.sum("incidents").over(in_time.rangeBetween(-back, 0)) for back in range(max_months)]
-    return monthly.withColumn("sums", F.array(*sums))
+def _strongest_stretches(counts: DataFrame, max_months: int) -> DataFrame:
+    """For each place and month with incidents, the least likely stretch that ends in that month."""
+
+    def with_recent_sums(rows: DataFrame, name: str, *by: str) -> DataFrame:
+        in_time = Window.partitionBy(*by).orderBy("last_month")
+        frames = [in_time.rangeBetween(-back, 0) for back in range(max_months)]
+        monthly = rows.groupBy(*by, "last_month").agg(F.sum("incidents").alias("incidents"))
+        return monthly.withColumn(name, F.array(*map(F.sum("incidents").over, frames)))
+
+    city = with_recent_sums(counts, "city").drop("incidents")
+    place_share = F.sum("incidents").over(Window.partitionBy(*CELL)) / grand_total(counts, "incidents")
+    places = with_recent_sums(_sent_to_neighbours(counts), "local", *CELL)
+    stretches = (
+        places.withColumn("share", place_share)
+        .join(city, "last_month")
+        .selectExpr("*", "posexplode(local) AS (back, observed)")
+        .selectExpr(
+            *CELL,
+            "last_month - back AS first_month",
+            "last_month",
+            "observed",
+            "share * city[back] AS expected",
+        )
+        .withColumn("log_p", poisson_log_tail("observed", "expected"))
+    )
+    return first_per_key(stretches, [*CELL, "last_month"], ["log_p", F.desc("first_month")])
 
 
 def _without_overlaps(signals: DataFrame) -> DataFrame:
     """The signals that are the strongest in every cell and month that they cover."""
-    signal = F.struct("log_p", "back", *CELL, "last_month", "observed", "expected").alias("signal")
-    covered = _sent_to_neighbours(
-        signals.select(*CELL, signal, F.expr("explode(sequence(last_month - back, last_month)) AS month"))
-    )
-    strongest = covered.groupBy(*CELL, "month").agg(F.min("signal").alias("signal"))
-    wins = strongest.groupBy("signal").count()
-    return wins.where("count = 9 * (signal.back + 1)").select("signal.*")
+    ranked = surrogate_keys(signals, ["log_p", *CELL, "last_month"], "rank")
+    months = ranked.selectExpr(*CELL, "rank", "explode(sequence(first_month, last_month)) AS month")
+    strongest = _sent_to_neighbours(months).groupBy(*CELL, "month").agg(F.min("rank").alias("rank"))
+    covered = F.expr("last_month - first_month + 1") * len(NEIGHBOURHOOD)
+    return ranked.join(strongest.groupBy("rank").count(), "rank").where(F.col("count") == covered)

@@ -25,6 +25,15 @@ def any_null(*columns: ColumnLike) -> Column:
     return reduce(operator.or_, map(F.isnull, columns))
 
 
+def unless_null(value: Column) -> Column:
+    """A generator for `select` that yields a value and drops the rows where it is null.
+
+    Spark moves an ordinary filter down to the scan, where it would compute a costly value a second
+    time and for every input row. A generator stays where it is put.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def exact(count: ColumnLike) -> Column:
     """A count as a wide decimal, so that products of counts neither overflow nor lose digits."""
     return as_column(count).cast("decimal(38,0)")

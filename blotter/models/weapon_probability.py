@@ -1,10 +1,9 @@
 """The probability that an incident involves a weapon, from its offence, premise, place and time."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import schemas
@@ -14,63 +13,51 @@ from blotter.functions.dates import hour_of_day
 from blotter.operators.frames import constant_rows, union_all
 from blotter.sources.scratch import checkpoint
 
-HASHED_FEATURES = 2**15
+# What is known when a call comes in: nothing about the weapon, the victim or the outcome.
+FEATURES = ["crm_cd", "premis_cd", "area", "watch"]
 HOURS_PER_WATCH = 6
+HASHED_FEATURES = 2**15
 PROBABILITY_MARGIN = 1e-9
 
 
-def train(incidents: Incidents, penalty: float = 1.0) -> PipelineModel:
-    """Fit a logistic regression with an L2 `penalty` on each category's effect.
+def examples(incidents: Incidents) -> DataFrame:
+    """Each incident's `dr_no`, `year`, features and `weapon_flag`."""
+    watch = (hour_of_day("time_occ") / HOURS_PER_WATCH).cast("int")
+    flag = weapon_flag_by_code("weapon_used_cd").alias("weapon_flag")
+    return incidents.rows.withColumn("watch", watch).select("dr_no", "year", *FEATURES, flag)
+
+
+def train(rows: DataFrame, penalty: float = 1.0, iterations: int = 15) -> LogisticRegressionModel:
+    """Fit a logistic regression to `examples`, with an L2 `penalty` on each category's effect.
 
-    Incidents with equal features are counted first and weigh by their number. That gives the same
-    fit, and the iterations no longer grow with the data once every combination has been seen.
+    Equal examples are counted first and weigh by their number. That gives the same fit, and an
+    iteration stops growing with the data once every combination of features has been seen.
     """
-    features = _features()
-    labelled = _labelled(incidents)
-    counts = labelled.groupBy(*features, "weapon_flag").count()
-    # One made-up incident of each kind keeps the fit defined if the data has only one kind.
+    # One imagined incident of each kind keeps the fit defined if the data has only one kind.
     prior = constant_rows(
-        labelled.sparkSession,
+        rows.sparkSession,
         [(0, 1), (1, 1)],
         schemas.columns(weapon_flag=schemas.INT, count=schemas.BIGINT),
     )
-    examples = checkpoint(union_all([counts, prior]))
-    total = examples.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(
-        inputCols=list(features),
-        categoricalCols=list(features),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
+    weighted = checkpoint(union_all([rows.groupBy(*FEATURES, "weapon_flag").count(), prior]))
     regression = LogisticRegression(
         labelCol="weapon_flag",
         weightCol="count",
-        regParam=penalty / total,
+        regParam=penalty / weighted.agg(F.sum("count")).first()[0],
         standardization=False,
-        tol=1e-4,
+        maxIter=iterations,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    return regression.fit(_with_feature_vector(weighted))
 
 
-def score(model: PipelineModel, incidents: Incidents) -> DataFrame:
-    """Each incident's `weapon_flag` and `probability`. Null or unseen values have no effect."""
+def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    """The `probability` of each of the `examples`, which may have null or unseen feature values."""
     probability = vector_to_array(F.col("probability"))[1]
     inside_bounds = probability * (1 - 2 * PROBABILITY_MARGIN) + PROBABILITY_MARGIN
-    scored = model.transform(_labelled(incidents))
+    scored = model.transform(_with_feature_vector(rows))
     return scored.select("dr_no", "weapon_flag", inside_bounds.alias("probability"))
 
 
-def _features() -> dict[str, Column]:
-    """What is known when a call comes in: nothing about the weapon, the victim or the outcome."""
-    return {
-        "crm_cd": F.col("crm_cd"),
-        "premis_cd": F.col("premis_cd"),
-        "area": F.col("area"),
-        "watch": (hour_of_day("time_occ") / HOURS_PER_WATCH).cast("int"),
-    }
-
-
-def _labelled(incidents: Incidents) -> DataFrame:
-    return incidents.rows.withColumns(
-        _features() | {"weapon_flag": weapon_flag_by_code("weapon_used_cd")}
-    )
+def _with_feature_vector(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=FEATURES, outputCol="features")
+    return hasher.setCategoricalCols(FEATURES).transform(rows)

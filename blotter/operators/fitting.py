@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.sources.scratch import checkpoint
 
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_CHECKPOINT = 30
 
 
 def fit_margins(
@@ -18,15 +18,16 @@ def fit_margins(
     A step is a window over one margin. Two steps in a row whose margins have a column in common
     share one shuffle on that column.
     """
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
     steps = list(margins) * sweeps
     fitted = cells.withColumn("expected", F.lit(1.0))
     for done, (margin, following) in enumerate(zip(steps, [*steps[1:], ()])):
-        if done and done % STEPS_PER_CHECKPOINT == 0:
+        if done % STEPS_PER_CHECKPOINT == 0:
             fitted = checkpoint(fitted)
         shared = [name for name in margin if name in following]
         if done % 2 == 0 and shared:
-            fitted = fitted.repartition(*shared)
-        group = Window.partitionBy(*margin)
-        scale = F.try_divide(F.sum(observed).over(group), F.sum("expected").over(group))
-        fitted = fitted.withColumn("expected", F.zeroifnull(F.col("expected") * scale))
+            fitted = fitted.repartition(tasks, *shared)
+        group = f"OVER (PARTITION BY {', '.join(margin)})"
+        scale = f"try_divide(sum({observed}) {group}, sum(expected) {group})"
+        fitted = fitted.withColumn("expected", F.expr(f"coalesce(expected * {scale}, 0)"))
     return fitted

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blotter.sources import filesystem
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_KEYS = 4_000_000
 
 HOT_KEY_ROWS = 10_000
 HOT_KEYS_LISTED = 1_000
@@ -44,7 +45,7 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     The keys of a small delivery filter the table as it is scanned, so only matches get shuffled.
     For a large delivery that would take a shuffle of its own, and the table is returned whole.
     """
-    if not is_small(delivery):
+    if delivery.count() > BROADCAST_KEYS:
         return table
     return table.join(F.broadcast(delivery.select(key).distinct()), key, "left_semi")
 

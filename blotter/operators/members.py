@@ -5,11 +5,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blotter.functions.columns import all_of, any_null
 from blotter.operators.dedupe import first_per_key
-from blotter.operators.frames import constant_rows, union_all
+from blotter.operators.frames import constant_rows
 from blotter.operators.joins import broadcast_if_small
 
 
@@ -33,19 +32,21 @@ def by_votes(value: str) -> list[Column]:
     return [F.desc("votes"), F.asc_nulls_last(value)]
 
 
+def leading_values(votes: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """The row of `count_votes` that wins each key."""
+    return first_per_key(votes, key, by_votes(value))
+
+
 def dominant_value(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each key's most frequent value and its `votes`. Unlike with `mode`, null can win."""
-    return first_per_key(count_votes(rows, key, value), key, by_votes(value))
+    return leading_values(count_votes(rows, key, value), key, value)
 
 
-def with_unknown_member(members: DataFrame, key: str, unknown: Mapping[str, Any]) -> DataFrame:
-    """Add the row `unknown` unless a member has its key already; `is_added` marks it."""
-    schema = StructType([members.schema[name] for name in unknown])
-    sentinel = constant_rows(members.sparkSession, [list(unknown.values())], schema)
-    candidates = union_all(
-        [members.withColumn("is_added", F.lit(False)), sentinel.withColumn("is_added", F.lit(True))]
-    )
-    return first_per_key(candidates, [key], ["is_added"])
+def with_unknown_member(votes: DataFrame, unknown: Mapping[str, Any]) -> DataFrame:
+    """Add `unknown` as a candidate without votes, which wins only if no row has its key."""
+    candidate = {**unknown, "votes": 0}
+    row = [candidate[name] for name in votes.columns]
+    return votes.union(constant_rows(votes.sparkSession, [row], votes.schema))
 
 
 def missing_members(stored: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:

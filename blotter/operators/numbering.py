@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from blotter.sources.scratch import checkpoint
 
 
-def surrogate_keys(members: DataFrame, order: Sequence[str], key: str, start: int = 1) -> DataFrame:
-    """Number members from `start` by the columns `order`, ascending with nulls last.
+def surrogate_keys(members: DataFrame, order: Sequence[str], key: str) -> DataFrame:
+    """Number members from 1 by the columns `order`, ascending with nulls last.
 
-    Members are sorted into ranges and each range is shifted by the sizes of those before it.
-    If `order` tells members apart, the keys don't depend on how the input is split or ordered.
+    Members are sorted into ranges and each range is shifted by the sizes of those before it, unless
+    they are so few that they lie in one partition already. If `order` tells members apart, the keys
+    don't depend on how the input is split or ordered.
     """
-    ranges = members.orderBy(*map(F.asc_nulls_last, order))
-    pinned = pin_row_order(ranges.withColumn("_range", F.spark_partition_id()))
-    numbered = number_by_chunk(pinned, ["_range"], {key: []})
-    return numbered.select((F.col(key) + (start - 1)).alias(key), *members.columns)
+    members = checkpoint(members)
+    ascending = [F.asc_nulls_last(name) for name in order]
+    if members.rdd.getNumPartitions() <= 1:
+        position = F.row_number().over(Window.orderBy(*ascending))
+        numbered = members.coalesce(1).withColumn(key, position.cast("bigint"))
+    else:
+        ranges = members.orderBy(*ascending).withColumn("_range", F.spark_partition_id())
+        numbered = number_by_chunk(pin_row_order(ranges), ["_range"], {key: []})
+    return numbered.select(key, *members.columns)
 
 
 def pin_row_order(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs on weapon involvement in the raw table."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +8,7 @@ from blotter.analytics import weapons
 from blotter.models import weapon_probability
 from blotter.plans.inputs import raw_incidents
 from blotter.sources.namespace import Namespace
+from blotter.sources.scratch import materialize
 
 
 def weapon_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def weapon_probability_model(
 
     A model that the target already holds is never replaced.
     """
-    incidents = raw_incidents(spark, data_dir)
+    examples = materialize(weapon_probability.examples(raw_incidents(spark, data_dir)))
+    is_scored = F.col("year") >= first_scored_year
     path = Namespace.at(spark, target).path("weapon_probability_model")
-    weapon_probability.train(incidents.where(F.col("year") < first_scored_year)).save(path)
-    recent = incidents.where(F.col("year") >= first_scored_year)
-    return weapon_probability.score(PipelineModel.load(path), recent)
+    weapon_probability.train(examples.where(~is_scored)).save(path)
+    return weapon_probability.score(LogisticRegressionModel.load(path), examples.where(is_scored))

@@ -1,41 +1,25 @@
 """CSV folders for spreadsheet and dashboard users that read back without loss."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from blotter.sources.csv_dialect import WRITER_OPTIONS, reader_options
 from blotter.sources.namespace import Namespace
 
 # The rows of a worksheet, less the header.
 ROWS_PER_FILE = 1_048_575
 
-# RFC 4180 quoting, with values kept to the last space and line break.
-DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def export_csv(namespace: Namespace, name: str, rows: DataFrame) -> DataFrame:
-    """Create or replace a folder of worksheet-sized CSV files and return what it reads back as.
-
-    Null is written as nothing and empty text as `""`, so users see no marker values.
-    """
-    writer = namespace.replacing_writer(name, rows)
-    writer.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(namespace.path(name))
+    """Create or replace a folder of worksheet-sized CSV files and return what it reads back as."""
+    writer = namespace.replacing_writer(name, rows).options(**WRITER_OPTIONS)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(namespace.path(name), header=True)
     return read_csv_export(namespace, name, rows.schema)
 
 
 def read_csv_export(namespace: Namespace, name: str, schema: StructType) -> DataFrame:
     """An exported folder under its schema; a damaged record or a wrong header is an error."""
-    # Spark keeps `""` apart from an absent value only if null has a marker, which no text may equal.
-    return (
-        namespace.spark.read.schema(schema)
-        .options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-        .option("nullValue", uuid.uuid4().hex)
-        .csv(namespace.path(name))
+    reader = namespace.spark.read.schema(schema).options(**reader_options())
+    return reader.csv(
+        namespace.path(name), header=True, multiLine=True, mode="FAILFAST", enforceSchema=False
     )

@@ -1,40 +1,47 @@
 """Delivered CSV extracts: typed reports from the good lines, a reason for each bad one.
 
-Spark's CSV reader repairs broken quoting, accepts numbers such as `1e3` and drops empty lines,
-all without a trace. Here each line is split and typed by SQL expressions, so that every line ends
-up as a header, a report or a rejection.
+Spark's CSV reader repairs broken quoting, accepts numbers such as `1e3` and drops empty lines, all
+without a trace. So each line is checked first and only good lines are given to the parser. Every
+line ends up as a header, a report or a rejection.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from blotter import schemas
 from blotter.operators.numbering import number_by_chunk, pin_row_order
-from blotter.schemas import BIGINT, DOUBLE, INT, REPORT, TEXT
+from blotter.schemas import BIGINT, DOUBLE, INT, REPORT
 from blotter.session import run_together
+from blotter.sources.csv_dialect import reader_options
 from blotter.sources.namespace import Namespace, conform
 
 RAW_TABLE = "raw_incidents"
 QUARANTINE_TABLE = "rejected_lines"
 
-ACCEPTED = schemas.combined(schemas.RAW, schemas.columns(file_name=TEXT))
-REJECTED = schemas.combined(schemas.EXTRACT_LINES, schemas.columns(reason=TEXT, bad_column=TEXT))
-
 # A field is quoted with inner quotes doubled, or holds no quote or comma. Possessive quantifiers
 # keep matching linear and off the stack, however long the field.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-WHOLE_NUMBER = r"^-?\d+\z"
-DECIMAL_NUMBER = r"^-?\d+(?:\.\d+)?\z"
+# Splitting stops where the quoting breaks, so the fields then don't add up to the line.
+FIELDS = rf"regexp_extract_all(line || ',', r'\G({FIELD}),')"
+
+# The parser ends a record at a line feed or U+FFFF outside quotes, so such lines are quoted first.
+PARSER_INPUT = rf"""
+    IF(contains(line, '\n') OR contains(line, '￿'),
+       array_join(transform({FIELDS}, f -> IF(f RLIKE '^[^"]', '"' || f || '"', f)), ','),
+       line)"""
 
 # Unquoted numbers that are too short to overflow their type.
 SHORT_NUMBER = {INT: r"-?\d{1,9}+", BIGINT: r"-?\d{1,18}+", DOUBLE: r"-?\d{1,18}+(?:\.\d++)?"}
 
 
 def accepted_reports(lines: DataFrame) -> DataFrame:
-    """One raw row per good line, with its `file_name` and its `line_id` as `load_seq`."""
-    good = _parse(lines).where("reason IS NULL")
-    return conform(good.withColumnRenamed("line_id", "load_seq"), ACCEPTED)
+    """One raw row per good line, with its `file_name` and its `line_id` as `load_seq`.
+
+    An empty field is null, except that a quoted one in a text column is empty text.
+    """
+    good = _with_fault(lines).where(_is_plainly_good() | F.isnull("reason"))
+    report = F.from_csv(F.expr(PARSER_INPUT), REPORT.simpleString(), reader_options())
+    return good.withColumn("report", report).selectExpr("line_id AS load_seq", "report.*", "file_name")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -43,8 +50,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     The reasons are `quoting`, `field_count`, `no_dr_no` and `bad_number`; for the last,
     `bad_column` names the first number that is malformed or too large for its type.
     """
-    suspects = lines.where(~_is_plainly_good(F.col("line")))
-    return conform(_parse(suspects).where("reason IS NOT NULL"), REJECTED)
+    return _with_fault(lines).where(F.when(~_is_plainly_good(), F.isnotnull("reason")))
 
 
 def load_extract(lines: DataFrame, namespace: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -71,59 +77,46 @@ def with_file_position(text: DataFrame) -> DataFrame:
 
 def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     """Number the output of `with_file_position`. A large file stays split over many tasks."""
-    split = ["file_path", "file_block_start"]
-    numbered = number_by_chunk(pin_row_order(lines), split, {"line_id": [], "line_no": ["file_path"]})
+    counters = {"line_id": [], "line_no": ["file_path"]}
+    numbered = number_by_chunk(pin_row_order(lines), ["file_path", "file_block_start"], counters)
     shifted = numbered.withColumn("line_id", F.col("line_id") + (first_id - 1))
     return conform(shifted, schemas.EXTRACT_LINES)
 
 
-def _is_plainly_good(line: Column) -> Column:
-    """One match that clears nearly all good lines and no bad one, without splitting them."""
+def _is_plainly_good() -> Column:
+    """One match that clears nearly all good lines and no bad one, so few need a closer look."""
     report_number, *others = REPORT
     fields = [SHORT_NUMBER[report_number.dataType]]
     fields += [f"(?:{SHORT_NUMBER.get(field.dataType, FIELD)})?+" for field in others]
-    return line.rlike("^" + ",".join(fields) + r"\z")
-
-
-def _parse(lines: DataFrame) -> DataFrame:
-    """Lines below the headers with their typed report columns, `reason` and `bad_column`."""
-    source = schemas.EXTRACT_LINES.names
-    numbers = [field.name for field in REPORT if field.dataType != TEXT]
-    unreadable = " ".join(f"WHEN {n}_text <> '' AND {n} IS NULL THEN '{n}'" for n in numbers)
-    parsed = (
+    return F.col("line").rlike("^" + ",".join(fields) + r"\z")
+
+
+def _with_fault(lines: DataFrame) -> DataFrame:
+    """The lines below the headers with `reason` and `bad_column`, both null for a good line."""
+    declared = [f"('{c.name}' AS name, '{c.dataType.simpleString()}' AS type)" for c in REPORT]
+    first_bad_number = rf"""
+        get(array_compact(zip_with(
+            transform(fields, field -> regexp_replace(field, r'^"|"\z', '')),
+            array({", ".join(declared)}),
+            (text, declared) -> IF(
+                text <> '' AND NOT CASE declared.type
+                    WHEN 'int' THEN text RLIKE r'^-?\d+\z' AND try_cast(text AS int) IS NOT NULL
+                    WHEN 'bigint' THEN text RLIKE r'^-?\d+\z' AND try_cast(text AS long) IS NOT NULL
+                    WHEN 'double' THEN text RLIKE r'^-?\d+(\.\d+)?\z'
+                                       AND abs(try_cast(text AS double)) < double('infinity')
+                END,
+                declared.name,
+                NULL))), 0)"""
+    reason = f"""
+        CASE WHEN array_join(fields, ',') <> line THEN 'quoting'
+             WHEN size(fields) <> {len(REPORT)} THEN 'field_count'
+             WHEN get(fields, 0) IN ('', '""') THEN 'no_dr_no'
+             WHEN first_bad_number IS NOT NULL THEN 'bad_number' END"""
+    return (
         lines.where("line_no <> 1")
-        .selectExpr(*source, rf"regexp_extract_all(line || ',', r'\G({FIELD}),') AS fields")
-        .selectExpr("*", *(_unquoted(i, name) for i, name in enumerate(REPORT.names)))
-        .selectExpr("*", *map(_typed, REPORT))
-        .selectExpr("*", f"CASE {unreadable} END AS unreadable")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN array_join(fields, ',') <> line THEN 'quoting'
-                     WHEN size(fields) <> {len(REPORT)} THEN 'field_count'
-                     WHEN coalesce(dr_no_text, '') = '' THEN 'no_dr_no'
-                     WHEN unreadable IS NOT NULL THEN 'bad_number' END AS reason""",
-        )
-        .selectExpr("*", "IF(reason = 'bad_number', unreadable, NULL) AS bad_column")
+        .selectExpr(*schemas.EXTRACT_LINES.names, f"{FIELDS} AS fields")
+        .withColumn("first_bad_number", F.expr(first_bad_number))
+        .withColumn("reason", F.expr(reason))
+        .withColumn("bad_column", F.expr("IF(reason = 'bad_number', first_bad_number, NULL)"))
+        .drop("fields", "first_bad_number")
     )
-    # A filter is not pushed below a generator. Otherwise one on `reason` would be inlined all the
-    # way down and split the line again for every field that it mentions.
-    output = ", ".join([*source, *REPORT.names, "reason", "bad_column"])
-    return parsed.selectExpr(f"inline(array(struct({output})))")
-
-
-def _unquoted(position: int, name: str) -> str:
-    field = f"get(fields, {position})"
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inner}, nullif({field}, '')) AS {name}_text"""
-
-
-def _typed(field: StructField) -> str:
-    text = f"{field.name}_text"
-    if field.dataType == TEXT:
-        return f"{text} AS {field.name}"
-    value = f"try_cast({text} AS {field.dataType.simpleString()})"
-    if field.dataType == DOUBLE:
-        fits = f"{text} RLIKE r'{DECIMAL_NUMBER}' AND abs({value}) < double('inf')"
-    else:
-        fits = f"{text} RLIKE r'{WHOLE_NUMBER}'"
-    return f"IF({fits}, {value}, NULL) AS {field.name}"

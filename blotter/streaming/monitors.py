@@ -15,9 +15,8 @@ from blotter.analytics.weapons import rates
 from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.dates import parse_date, period_of
 from blotter.functions.places import division
-from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import union_all
-from blotter.operators.members import by_votes, count_votes, filter_not_null
+from blotter.operators.members import count_votes, filter_not_null, leading_values
 from blotter.quality.screening import fault_conditions
 from blotter.sources.batches import BatchTable, add_to_totals
 from blotter.sources.namespace import Namespace
@@ -127,7 +126,7 @@ def start_description_drift(
     )
 
     def update(votes: DataFrame, _batch_id: int) -> None:
-        leading = first_per_key(votes, code, by_votes("description"))
+        leading = leading_values(votes, code, "description")
         compared = leading.join(stored, code, "left").selectExpr(
             *leading.columns,
             "stored_description",

@@ -11,8 +11,14 @@ from blotter.sources.namespace import Namespace
 
 BYTES_PER_BATCH = 64 * 1024**3
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, where executor memory doesn't limit it, and a batch uploads only changes.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
@@ -36,8 +42,7 @@ def start_job(
     """Start a job whose progress is kept in the namespace, where a later start resumes it.
 
     It runs at the interval `every`, such as "5 minutes", or else stops once it has caught up.
-    Spark repeats a batch that was cut short, so `on_batch` must be idempotent. Unless the session
-    names a state store, state goes to RocksDB, where it is not limited by executor memory.
+    Spark repeats a batch that was cut short, so `on_batch` must be idempotent.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -46,14 +51,16 @@ def start_job(
         .option("checkpointLocation", namespace.path("_progress"))
         .trigger(**trigger)
     )
+    # A query copies the session's settings as it starts, so they can be put back right away.
     settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(STATE_STORE_SETTING, ROCKSDB)
+    unset = [name for name in STATE_STORE_DEFAULTS if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, STATE_STORE_DEFAULTS[name])
         return writer.start()
     finally:
-        settings.unset(STATE_STORE_SETTING)
+        for name in unset:
+            settings.unset(name)
 
 
 def replay(archive: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery]) -> None:

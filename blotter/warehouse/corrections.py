@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import BROADCAST_KEYS
 from blotter.session import run_together
 from blotter.sources.namespace import Namespace, conform
 from blotter.sources.scratch import materialize
@@ -40,8 +40,7 @@ class CurrentReports:
     def create(self, raw: DataFrame) -> None:
         """Start over with the first version of each report in `raw`."""
         self.namespace.truncate(STAGED_BUCKETS)
-        reports = _bucketed(original_versions(raw)).hint("rebalance", "bucket")
-        self.namespace.write(TABLE, reports, BUCKET.names)
+        self.namespace.write(TABLE, _by_bucket(_bucketed(original_versions(raw))), BUCKET.names)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -55,13 +54,16 @@ class CurrentReports:
             lambda: self._changes(feed),
             lambda: quarantine_unnumbered(feed, self.namespace),
         )
-        touched = changes.select("bucket").distinct()
-        buckets = [row.bucket for row in touched.collect()]
-        if not buckets:
+        touched = changes.groupBy("bucket").count()
+        changes_per_bucket = dict(touched.collect())
+        if not changes_per_bucket:
             return
-        stored = self.read().where(F.col("bucket").isin(buckets))
-        unchanged = stored.join(broadcast_if_small(changes.select("dr_no")), "dr_no", "left_anti")
-        merged = unchanged.unionByName(changes).hint("rebalance", "bucket")
+        stored = self.read().where(F.col("bucket").isin(list(changes_per_bucket)))
+        if sum(changes_per_bucket.values()) <= BROADCAST_KEYS:
+            unchanged = stored.join(F.broadcast(changes.select("dr_no")), "dr_no", "left_anti")
+            merged = unchanged.unionByName(_by_bucket(changes))
+        else:
+            merged = _by_bucket(stored.join(changes, "dr_no", "left_anti").unionByName(changes))
         self.namespace.write(STAGED_ROWS, merged)
         self.namespace.write(STAGED_BUCKETS, touched)
         self._publish_staged()
@@ -82,3 +84,8 @@ class CurrentReports:
 def _bucketed(reports: DataFrame) -> DataFrame:
     bucket = F.expr(f"pmod(xxhash64(dr_no div {NUMBERS_PER_BLOCK}), {BUCKETS})")
     return conform(reports.withColumn("bucket", bucket), CURRENT_REPORT)
+
+
+def _by_bucket(reports: DataFrame) -> DataFrame:
+    """Gather each bucket into as few files as its size allows; a large one is split."""
+    return reports.hint("rebalance", "bucket")

@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 from blotter import schemas
 from blotter.functions.ages import AGE_BANDS, UNKNOWN_AGE
 from blotter.functions.codes import UNKNOWN_CODE, UNKNOWN_LABEL, UNKNOWN_STATUS, normalize_code
+from blotter.functions.columns import unless_null
 from blotter.functions.dates import date_parts, parse_date
 from blotter.operators.frames import constant_rows, union_all
 from blotter.operators.members import (
+    count_votes,
     distinct_members,
-    dominant_value,
     filter_not_null,
+    leading_values,
     with_unknown_member,
 )
 from blotter.operators.numbering import surrogate_keys
@@ -74,21 +76,24 @@ def members_of(dimension: Dimension, reports: DataFrame) -> DataFrame:
     """
     if dimension is DATE:
         spellings = distinct_members(reports, DATE.natural_key)
-        dates = spellings.select(parse_date("date_occ").alias("date_occ")).distinct().dropna()
+        dates = spellings.select(unless_null(parse_date("date_occ")).alias("date_occ")).distinct()
         return dates.withColumns(date_parts("date_occ"))
     if dimension is AREA:
         return distinct_members(reports, AREA.natural_key)
     if dimension is STATUS:
         reports = reports.withColumn("status", normalize_code("status"))
-    described = dominant_value(reports, dimension.natural_key, dimension.description).drop("votes")
-    unknown = {dimension.code: dimension.unknown, dimension.description: UNKNOWN_LABEL}
-    return with_unknown_member(described, dimension.code, unknown)
+    votes = with_unknown_member(
+        count_votes(reports, dimension.natural_key, dimension.description),
+        {dimension.code: dimension.unknown, dimension.description: UNKNOWN_LABEL},
+    )
+    winners = leading_values(votes, dimension.natural_key, dimension.description)
+    return winners.selectExpr(dimension.code, dimension.description, "votes = 0 AS is_added")
 
 
-def number_members(dimension: Dimension, members: DataFrame, start: int = 1) -> DataFrame:
-    """Give members keys in natural-key order; an added unknown member comes last."""
+def number_members(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Give members keys from 1 in natural-key order; an added unknown member comes last."""
     order = ("is_added", dimension.code) if dimension.description else dimension.natural_key
-    return conform(surrogate_keys(members, order, dimension.key, start), dimension.schema)
+    return conform(surrogate_keys(members, order, dimension.key), dimension.schema)
 
 
 def build_dimension(dimension: Dimension, reports: DataFrame) -> DataFrame:

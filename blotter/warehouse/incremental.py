@@ -26,8 +26,10 @@ def load_delivery(delivery: DataFrame, warehouse: Warehouse) -> None:
     """Add a delivery's new members, and the first version of each report that the fact lacks."""
     reports = admit_delivery(delivery, warehouse)
     star = warehouse.read()
-    unseen = absent_rows(star.fact, reports, "dr_no", ["load_seq"])
-    warehouse.append_facts(arrange_facts(fact_versions(unseen, star.dimensions)), DELIVERY_LOAD)
+    offered = fact_versions(reports, star.dimensions)
+    unseen = checkpoint(absent_rows(star.fact, offered, "dr_no", ["load_seq"]))
+    if not unseen.isEmpty():
+        warehouse.append_facts(arrange_facts(unseen), DELIVERY_LOAD)
 
 
 def admit_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -49,13 +51,12 @@ def extend_dimensions(
 
     def extend(dimension: Dimension) -> None:
         stored = warehouse.dimension(dimension)
-        wanted = members_of(dimension, reports)
-        missing = checkpoint(missing_members(stored, wanted, dimension.natural_key))
-        if missing.isEmpty():
-            return
-        highest_key = stored.agg(F.greatest(F.max(dimension.key), F.lit(0))).first()[0]
-        added = number_members(dimension, missing, start=highest_key + 1)
-        warehouse.namespace.append(dimension.table, added)
+        missing = missing_members(stored, members_of(dimension, reports), dimension.natural_key)
+        added = number_members(dimension, missing)
+        if not added.isEmpty():
+            highest_key = stored.agg(F.greatest(F.max(dimension.key), F.lit(0))).first()[0]
+            keyed = added.withColumn(dimension.key, F.col(dimension.key) + highest_key)
+            warehouse.namespace.append(dimension.table, keyed)
 
     run_for_each(warehouse.spark, dimensions, extend)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.operators.frames import constant_rows, no_rows
+from blotter.operators.frames import constant_rows, no_rows, union_all
 from blotter.operators.joins import broadcast_if_small
 from blotter.session import run_for_each
 from blotter.sources.inputs import read_input
@@ -42,10 +42,11 @@ class Star:
 
     def table_sizes(self, column: str = "row_count") -> DataFrame:
         """Each `table_name` with its rows, counted now so that later loads don't change them."""
-        spark, tables = self.fact.sparkSession, self.tables()
-        counts = run_for_each(spark, tables, lambda name: tables[name].count())
+        tables = self.tables()
+        labels = union_all(rows.select(F.lit(name).alias("table")) for name, rows in tables.items())
+        counts = dict.fromkeys(tables, 0) | dict(labels.groupBy("table").count().collect())
         schema = schemas.columns(table_name=schemas.TEXT, **{column: schemas.BIGINT})
-        return constant_rows(spark, list(counts.items()), schema)
+        return constant_rows(self.fact.sparkSession, list(counts.items()), schema)
 
     def view(self, *dimensions: Dimension) -> DataFrame:
         """Every fact with the columns of the given dimensions, or of all seven.
