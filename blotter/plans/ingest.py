@@ -6,14 +6,13 @@ from blotter import schemas
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.reports import division_scorecard
 from blotter.quality.integrity import require_sound_build
-from blotter.session import run_for_each
 from blotter.sources import extracts
 from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_extract_lines, read_feed, read_raw
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.dimensions import FROM_REPORTS
-from blotter.warehouse.star import FACT_TABLE, Star, Warehouse
+from blotter.warehouse.star import Star, Warehouse
 
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +40,10 @@ def extract_quarantine(spark: SparkSession, data_dir: str, target: str | None =
 
 def star_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the stored star as CSV folders, and return a flat sheet made from those files."""
-    namespace = Namespace.at(spark, target)
-    tables = Star.from_inputs(spark, data_dir).tables()
-    files = run_for_each(spark, tables, lambda name: export_csv(namespace, name, tables[name]))
-    exported = Star(files[FACT_TABLE], {d: files[d.table] for d in FROM_REPORTS})
+    exported = Star.from_inputs(spark, data_dir).export_csv(Namespace.at(spark, target))
     labels = ("date_occ", "area_name", "crm_cd_desc", "premis_desc", "weapon_desc", "status")
-    return exported.view(*FROM_REPORTS).select("dr_no", *labels, "vict_age", "vict_sex", "lat", "lon")
+    measures = ("vict_age", "vict_sex", "lat", "lon")
+    return exported.view(*FROM_REPORTS).select("dr_no", *labels, *measures)
 
 
 def extract_to_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

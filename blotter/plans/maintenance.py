@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.operators.frames import union_all
 from blotter.session import run_for_each
 from blotter.sources.inputs import read_feed, read_raw
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse import incremental, revisions
 from blotter.warehouse.corrections import CurrentReports
-from blotter.warehouse.dimensions import AGE_GROUP, CODED
+from blotter.warehouse.dimensions import AGE_GROUP, CODED, coded_members
 from blotter.warehouse.star import Star, Warehouse
 from blotter.warehouse.summary import MonthlySummary, compare_summaries
 
@@ -53,13 +52,10 @@ def dimension_extend(spark: SparkSession, data_dir: str, target: str | None = No
     run_for_each(spark, CODED, lambda d: warehouse.write_dimension(d, stored[d]))
     reports = read_feed(spark, data_dir).where("dr_no IS NOT NULL")
     incremental.extend_dimensions(reports, warehouse, CODED)
-    return union_all(
-        warehouse.dimension(d)
-        .join(stored[d].select(d.key, F.col(d.key).alias("stored_key")), d.key, "left")
-        .select(F.lit(d.name), d.code, "stored_key", d.key, d.description)
-        .toDF("dimension", "code", "stored_key", "member_key", "description")
-        for d in CODED
-    )
+    before = coded_members(stored).selectExpr("dimension", "member_key", "member_key AS stored_key")
+    after = coded_members({dimension: warehouse.dimension(dimension) for dimension in CODED})
+    members = after.join(before, ["dimension", "member_key"], "left")
+    return members.select("dimension", "code", "stored_key", "member_key", "description")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

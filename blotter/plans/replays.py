@@ -54,7 +54,7 @@ def stream_description_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = Star.from_inputs(spark, data_dir).dimensions
 
     def start(feed: DataFrame, namespace: Namespace) -> StreamingQuery:
-        return monitors.start_description_drift(feed, dimensions, namespace)
+        return monitors.start_description_drift(feed, lambda: dimensions, namespace)
 
     return _monitor(spark, data_dir, start, monitors.DESCRIPTION_DRIFT)
 

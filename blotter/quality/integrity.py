@@ -16,7 +16,7 @@ from blotter.warehouse.star import Star
 
 
 class FailedCheckError(RuntimeError):
-    """A freshly built star doesn't agree with its raw table or with itself."""
+    """A star doesn't agree with its raw table or with itself."""
 
 
 def null_key_counts(fact: DataFrame) -> DataFrame:
@@ -121,25 +121,32 @@ def age_mapping(fact: DataFrame) -> DataFrame:
     return counted.withColumn("correct", F.equal_null("stored_key", "expected_key"))
 
 
-def require_sound_build(raw: DataFrame, star: Star) -> None:
-    """Raise unless the star has one fact per raw report and every key that it must have.
+def require_sound_keys(checks: DataFrame) -> None:
+    """Raise if the result of `validate_keys` shows an orphan, or a null that a load can't produce.
 
     Null dates and areas are faults of the source and pass; the other keys have unknown members.
     """
-    reports, checks = run_together(
-        raw.sparkSession, raw.select("dr_no").distinct().count, validate_keys(star).collect
-    )
     optional = {dimension.key for dimension in DIMENSIONS if dimension.unknown is None}
     problems = []
-    if checks[0].fact_rows != reports:
-        problems.append(f"{checks[0].fact_rows} facts for {reports} reports")
-    for check in checks:
+    for check in checks.collect():
         if check.orphan_rows:
             problems.append(f"{check.orphan_rows} facts with an orphan {check.key_name}")
         if check.null_rows and check.key_name not in optional:
             problems.append(f"{check.null_rows} facts without {check.key_name}")
     if problems:
-        raise FailedCheckError("; ".join(problems))
+        raise FailedCheckError("; ".join(sorted(problems)))
+
+
+def require_sound_build(raw: DataFrame, star: Star) -> None:
+    """Raise unless the star has sound keys and one fact per report in `raw`."""
+    reports, facts, _ = run_together(
+        raw.sparkSession,
+        raw.select("dr_no").distinct().count,
+        star.fact.count,
+        lambda: require_sound_keys(validate_keys(star)),
+    )
+    if facts != reports:
+        raise FailedCheckError(f"{facts} facts for {reports} reports")
 
 
 def _null_key_counters() -> list[Column]:

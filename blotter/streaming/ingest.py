@@ -41,7 +41,8 @@ def start_line_ingest(
 
 def file_audit(namespace: Namespace) -> DataFrame:
     """Per ingested file: its lines, its rows in the raw table and its lines in quarantine."""
-    return _per_file(namespace.read(AUDIT_TABLE, FILE_AUDIT))
+    audit = BatchTable(namespace, AUDIT_TABLE)
+    return _per_file(audit.before(audit.finished_batches(), FILE_AUDIT))
 
 
 def _ingest_lines(namespace: Namespace, lines: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ Each job has a namespace of its own and rewrites one small table there after eve
 of a batch depends on its rows and on the size of that table, not on how long the job has run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from blotter.analytics.weapons import rates
 from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.dates import parse_date, period_of
 from blotter.functions.places import division
+from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import union_all
 from blotter.operators.members import count_votes, filter_not_null, leading_values
 from blotter.quality.screening import fault_conditions
@@ -22,7 +23,7 @@ from blotter.sources.batches import BatchTable, add_to_totals
 from blotter.sources.namespace import Namespace
 from blotter.streaming.runtime import start_job
 from blotter.streaming.versions import lowest_per_key, signed_changes
-from blotter.warehouse.dimensions import CODED, Dimension, code_descriptions
+from blotter.warehouse.dimensions import Dimension, code_descriptions, coded_members
 
 CAPACITY_GAPS = "capacity_gaps"
 WEAPON_RATE_WINDOWS = "weapon_rate_windows"
@@ -106,31 +107,25 @@ def start_daily_quality(
 
 def start_description_drift(
     feed: DataFrame,
-    dimensions: Mapping[Dimension, DataFrame],
+    read_dimensions: Callable[[], Mapping[Dimension, DataFrame]],
     namespace: Namespace,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `description_drift`: each code's leading description in the feed and the stored one.
 
-    `state` is `new` for a code without a member, and otherwise `same` or `drifted`.
+    `state` is `new` for a code without a member, and otherwise `same` or `drifted`. The dimensions
+    are read afresh for every batch, since loads extend them in the meantime.
     """
     code = ["dimension", "code"]
-    stored = union_all(
-        dimensions[dimension]
-        .groupBy(F.lit(dimension.name).alias("dimension"), F.col(dimension.code).alias("code"))
-        .agg(
-            F.min_by(dimension.description, dimension.key).alias("stored_description"),
-            F.min(dimension.key).alias("stored_key"),
-        )
-        for dimension in CODED
-    )
 
     def update(votes: DataFrame, _batch_id: int) -> None:
         leading = leading_values(votes, code, "description")
+        stored = first_per_key(coded_members(read_dimensions()), code, ["member_key"])
+        stored = stored.withColumnRenamed("description", "stored_description")
         compared = leading.join(stored, code, "left").selectExpr(
             *leading.columns,
             "stored_description",
-            """CASE WHEN stored_key IS NULL THEN 'new'
+            """CASE WHEN member_key IS NULL THEN 'new'
                     WHEN description <=> stored_description THEN 'same'
                     ELSE 'drifted' END AS state""",
         )

@@ -1,5 +1,6 @@
 """The seven dimensions and how their members follow from reports."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,3 +114,13 @@ def code_descriptions(reports: DataFrame) -> DataFrame:
         )
         for dimension in CODED
     )
+
+
+def coded_members(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The three coded dimensions as one table: `dimension`, `member_key`, `code`, `description`."""
+    return union_all(
+        dimensions[dimension]
+        .select(F.lit(dimension.name), *dimension.schema.names)
+        .toDF("dimension", "member_key", "code", "description")
+        for dimension in CODED
+    )

@@ -10,6 +10,7 @@ from blotter import schemas
 from blotter.operators.frames import constant_rows, no_rows, union_all
 from blotter.operators.joins import broadcast_if_small
 from blotter.session import run_for_each
+from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_input
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse.dimensions import AGE_GROUP, DIMENSIONS, FROM_REPORTS, Dimension, age_groups
@@ -59,6 +60,12 @@ class Star:
             rows = rows.join(hint(self.dimensions[dimension]), dimension.key, "left")
         return rows
 
+    def export_csv(self, namespace: Namespace) -> "Star":
+        """Create or replace one CSV folder per table, and return the star that they read back as."""
+        tables = self.tables()
+        files = run_for_each(namespace.spark, tables, lambda t: export_csv(namespace, t, tables[t]))
+        return Star(files[FACT_TABLE], {d: files[d.table] for d in self.dimensions})
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -1,12 +1,19 @@
-"""Comparing results with expected rows and with SQL."""
+"""Comparing results, reading plans and interrupting jobs."""
 
+import io
+import itertools
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from blotter.sources.namespace import Namespace
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
@@ -35,8 +42,46 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left == right or all(map(_is_close, left, right)), f"{left} != {right}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark ends up running for the rows."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_write(table: str, *, after: bool = False, skip: int = 0) -> Iterator[None]:
+    """Raise `Stop` at a write of a table whose name starts with `table`, past the first `skip`."""
+    seen = itertools.count()
+
+    def interrupting(write: Callable) -> Callable:
+        def interrupted(namespace: Namespace, name: str, *args):
+            if not name.startswith(table) or next(seen) < skip:
+                return write(namespace, name, *args)
+            if after:
+                write(namespace, name, *args)
+            raise Stop(name)
+
+        return interrupted
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("write", "write_partitions", "append"):
+            patch.setattr(Namespace, method, interrupting(getattr(Namespace, method)))
+        yield
+
+
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    def order(value: object) -> tuple:
+        if isinstance(value, float):
+            return (1,) if math.isnan(value) else (0, round(value, 7))
+        return (2,) if value is None else (0, value)
+
+    return [order(value) for value in row]
 
 
 def _is_close(left: object, right: object) -> bool:
