@@ -11,6 +11,7 @@ from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.columns import unless_null
 from blotter.functions.dates import parse_date
 from blotter.functions.places import is_located
+from blotter.functions.statistics import lot
 from blotter.operators.dedupe import top_per_key
 from blotter.operators.frames import grand_total
 from blotter.operators.joins import broadcast_if_small
@@ -69,10 +70,9 @@ def stratified_sample(incidents: Incidents, per_division: int = 500, seed: int =
     rows = materialize(incidents.rows.select("dr_no", "division", "crm_cd", "premis_cd", flag))
     strata = materialize(rows.groupBy(F.col("division").alias("stratum")).count())
     size = F.col("count")
-    lot = F.xxhash64("dr_no", F.lit(seed)) / 2.0**64 + 0.5
     contenders = (
         rows.join(broadcast_if_small(strata), F.equal_null("division", "stratum"))
-        .withColumn("lot", lot)
+        .withColumn("lot", lot("dr_no", seed))
         .where(F.col("lot") * size <= (math.sqrt(per_division) + 10) ** 2)
     )
     drawn = top_per_key(contenders, ["division"], ["lot", "dr_no"], per_division, "draw")

@@ -112,7 +112,8 @@ def premise_intensity(
 ) -> DataFrame:
     """Volume against risk for each premise. `focus_rate` looks only at the `large` divisions."""
     cells = premise_division_rates(incidents)
-    focused = cells.withColumn("in_focus", _total("incidents", "division") > large)
+    in_focus = F.isnotnull("division") & (_total("incidents", "division") > large)
+    focused = cells.withColumn("in_focus", in_focus)
     focus_rate = F.expr(
         "sum(weapon_incidents) FILTER (WHERE in_focus) / sum(incidents) FILTER (WHERE in_focus)"
     )

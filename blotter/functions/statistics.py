@@ -1,4 +1,4 @@
-"""Closed-form statistics on counts."""
+"""Closed-form statistics and repeatable draws."""
 
 import math
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import ColumnLike, as_column
 
 
+def lot(identifier: ColumnLike, seed: int = 0) -> Column:
+    """A uniform draw from 0 to 1 that, unlike `rand`, is the same for a row on any run or retry."""
+    return F.xxhash64(identifier, F.lit(seed)) / 2.0**64 + 0.5
+
+
 def coefficient_of_variation(value: ColumnLike) -> Column:
     """Aggregate: the sample standard deviation over the mean; null for a single value."""
     return F.try_divide(F.stddev_samp(value), F.avg(value))

@@ -5,25 +5,17 @@ from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.series import MONTHS, STUDY_YEARS
-from blotter.functions.places import is_located, map_cell
-from blotter.operators.clustering import assign_to_centres, fit_centres, settle_centres
+from blotter.functions.places import is_located
+from blotter.operators.clustering import assign_to_centres, k_means
 from blotter.sources.scratch import checkpoint, materialize
 
 POSITION = ("lat", "lon")
 
 
 def demand_centres(incidents: Incidents, k: int = 20) -> DataFrame:
-    """`k` points that located incidents lie close to, numbered by position, with what each serves.
-
-    The iterations run on the weighted centroids of map cells, whose number depends on the size of
-    the city and not on its history. The result then assigns every incident at its exact address.
-    """
-    points = materialize(incidents.where(is_located()).rows.select(*POSITION))
-    cells = points.groupBy(*map_cell()).agg(
-        *(F.avg(axis).alias(axis) for axis in POSITION), F.count("*").alias("incidents")
-    )
-    fitted = fit_centres(checkpoint(cells), POSITION, k, weight="incidents")
-    centres = settle_centres(points, POSITION, fitted, k)
+    """`k` points that located incidents lie close to, numbered by position, with what each serves."""
+    points = materialize(incidents.where(is_located()).rows.select("dr_no", *POSITION))
+    centres = k_means(points, POSITION, k, identifier="dr_no")
     served = (
         assign_to_centres(points, POSITION, centres)
         .groupBy("cluster")
@@ -57,5 +49,5 @@ def district_season_clusters(
             *(f"{len(axes)} * season[{i}] / incidents AS {axis}" for i, axis in enumerate(axes)),
         )
     )
-    centres = settle_centres(profiles, axes, fit_centres(profiles, axes, k), k)
+    centres = k_means(profiles, axes, k, identifier="rpt_dist_no", tolerance=0.0001)
     return assign_to_centres(profiles, axes, centres).drop(*axes, "squared_error")

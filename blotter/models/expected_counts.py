@@ -20,13 +20,13 @@ def seasonal_premise_baseline(
     nor by the premise's season. A cell under an empty margin would be scaled to zero in the first
     sweep and is left out of the result, but it takes part in the fit like any other.
     """
-    counted = incidents.dated(years).where("area IS NOT NULL")
+    counted = incidents.dated(years).where("area IS NOT NULL AND premis_cd IS NOT NULL")
     observed = checkpoint(counted.count_by(*CELL))
     # Scaling by area and month treats all of their premises alike, and the next step empties those
     # that the area never has. Leaving these out from the start changes no fitted value.
     area_months, area_premises, month_premises = (observed.select(m).distinct() for m in MARGINS)
-    cells = area_months.join(area_premises, "area").join(observed, CELL, "left").fillna(0)
-    fitted = fit_margins(cells, "incidents", MARGINS, sweeps)
+    cells = area_months.join(area_premises, "area").join(observed, CELL, "left")
+    fitted = fit_margins(cells.fillna(0, ["incidents"]), "incidents", MARGINS, sweeps)
     return fitted.join(month_premises, month_premises.columns, "left_semi").selectExpr(
         *CELL, "incidents", "expected", "incidents / expected AS ratio"
     )

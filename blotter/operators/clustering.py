@@ -1,39 +1,66 @@
-"""K-means over numeric columns, with every cluster guaranteed to have members."""
+"""K-means over numeric columns.
+
+Unlike MLlib's, it gives every cluster at least one member, accepts fewer distinct points than
+clusters, and starts from centres that don't depend on how the input is partitioned.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.statistics import lot
+
 Centre = tuple[float, ...]
 
-POINTS_PER_TASK = 100_000
+SEED_POINTS = 2_000
+SEED_ATTEMPTS = 4
+SEED_STEPS = 15
 
 
-def fit_centres(
-    points: DataFrame, axes: Sequence[str], k: int, weight: str | None = None, seed: int = 0
+def k_means(
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    identifier: str,
+    tolerance: float = 0.005,
+    max_steps: int = 20,
 ) -> list[Centre]:
-    """Up to `k` centres from MLlib. `points` is read twice, so it should be stored.
+    """`k` sorted centres for all `points`; fewer only if there are fewer distinct points.
 
-    The points are partitioned and sorted by value, which makes the random start repeatable.
+    Each of Lloyd's steps is one scan that shuffles `k` sums per task, so `points` should be stored.
+    The steps end once moving the centres would lower the squared error by under `tolerance`.
     """
-    count = points.count()
-    if count == 0:
-        return []
-    arranged = points.repartition(math.ceil(count / POINTS_PER_TASK), *axes).sortWithinPartitions(*axes)
-    vectors = arranged.select(
-        array_to_vector(F.array(*axes)).alias("features"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-    )
-    model = KMeans(k=k, weightCol="weight", seed=seed, maxIter=50).fit(vectors)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    centres = _starting_centres(points, axes, k, identifier)
+    steps = 0
+    while centres:
+        centres.sort()
+        assigned = assign_to_centres(points, axes, centres)
+        clusters = assigned.groupBy("cluster").agg(
+            F.count("*").alias("size"),
+            F.sum("squared_error").alias("error"),
+            F.array(*map(F.avg, axes)).alias("mean"),
+        )
+        found = sorted(clusters.collect())
+        centres = [centres[cluster.cluster] for cluster in found]
+        error = sum(cluster.error for cluster in found)
+        gain = sum(c.size * math.dist(c.mean, centre) ** 2 for c, centre in zip(found, centres))
+        if len(centres) < k and error > 0:
+            centres += _farthest_points(assigned, axes, k - len(centres))
+        elif gain > tolerance * error > 0 and steps < max_steps:
+            centres = [tuple(cluster.mean) for cluster in found]
+            steps += 1
+        else:
+            break
+    return centres
 
 
-def assign_to_centres(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]) -> DataFrame:
-    """Add `cluster`, the position of the nearest centre with ties to the first, and `squared_error`."""
+def assign_to_centres(
+    points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]
+) -> DataFrame:
+    """Add `cluster`, the index of the nearest centre with ties to the first, and `squared_error`."""
 
     def squared_distance(centre: Centre) -> str:
         gaps = [f"({axis} - ({value!r}D))" for axis, value in zip(axes, centre)]
@@ -47,20 +74,33 @@ def assign_to_centres(points: DataFrame, axes: Sequence[str], centres: Sequence[
     )
 
 
-def settle_centres(
-    points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k: int
+def _farthest_points(assigned: DataFrame, axes: Sequence[str], count: int) -> list[Centre]:
+    outlying = assigned.where("squared_error > 0").select(*axes, "squared_error").distinct()
+    return [row[:-1] for row in outlying.orderBy(F.desc("squared_error"), *axes).take(count)]
+
+
+def _starting_centres(
+    points: DataFrame, axes: Sequence[str], k: int, identifier: str
 ) -> list[Centre]:
-    """`k` sorted centres that are each nearest to some point; fewer only for want of points.
+    """The best of a few k-means++ starts on a small sample, which saves most steps over the data."""
+    drawn = points.where(lot(identifier) * points.count() <= SEED_POINTS).select(*axes)
+    sample = np.array(sorted(drawn.take(2 * SEED_POINTS)), dtype=float)
+    if not sample.size:
+        return []
+    attempts = [_seeded(sample, k, np.random.default_rng(seed)) for seed in range(SEED_ATTEMPTS)]
+    best = min(attempts, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
+    return [tuple(centre) for centre in best.tolist()]
 
-    Idle centres are dropped, and the points that lie farthest from their centre fill the places.
-    Each repair lowers the total error, so it ends, and a sound fit needs just the one check.
-    """
-    while True:
-        centres = sorted(centres)
-        clusters = assign_to_centres(points, axes, centres).groupBy("cluster")
-        outermost = dict(clusters.agg(F.max(F.struct("squared_error", *axes))).collect())
-        used = [centres[cluster] for cluster in sorted(outermost)]
-        spare = [tuple(point) for error, *point in sorted(outermost.values(), reverse=True) if error]
-        if len(used) == k or not spare:
-            return used
-        centres = used + spare[: k - len(used)]
+
+def _seeded(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    centres = random.choice(sample, 1)
+    while len(centres) < k and (errors := _distances(sample, centres).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(sample, p=errors / errors.sum())])
+    for _ in range(SEED_STEPS):
+        nearest = _distances(sample, centres).argmin(axis=1)
+        centres = np.array([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
+    return centres
+
+
+def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((sample[:, None] - centres) ** 2).sum(axis=2)

@@ -1,38 +1,28 @@
 """Arranging rows in files so that Parquet statistics do the work of indexes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LARGEST_KEY = 2**31 - 1
-
-# Shifts and masks that move the 32 low bits of a number to the even bit positions.
-BIT_SPREAD = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
 
-def z_order(
-    rows: DataFrame, first: str, second: str, tie_breaker: str, files: int | None = None
+def tiled(
+    rows: DataFrame, keys: tuple[str, str], tie_breaker: str, files: int, spread_like: DataFrame
 ) -> DataFrame:
-    """Sort rows along a Z-curve over two integer keys, so that a filter on either skips files.
+    """Cut rows into `files` equal tiles of two integer keys, so that a filter on either reads few.
 
-    Files are equal ranges of the curve, and `tie_breaker` divides a very frequent pair of keys
-    between several. Without `files`, Spark sizes the ranges itself. Keys that are null or outside
-    0 to 2^31 - 1 are placed at the ends of the curve.
+    The first key is cut into strips at its quantiles in `spread_like`, which should be cheap to
+    read, and each strip into ranges of the second key. A filter on either key then reads about the
+    square root of `files`. `tie_breaker` divides a very frequent pair of keys between files.
     """
-    axes = {"_first": first, "_second": second}
-    placed = rows.withColumns(
-        {axis: F.expr(f"least(greatest({key}, 0L), {LARGEST_KEY})") for axis, key in axes.items()}
-    )
-    for shift, mask in BIT_SPREAD:
-        placed = placed.withColumns(
-            {axis: F.expr(f"({axis} | shiftleft({axis}, {shift})) & {mask}") for axis in axes}
-        )
-    placed = placed.withColumn("_curve", F.expr("shiftleft(_first, 1) | _second")).drop(*axes)
-    order = ["_curve", tie_breaker]
-    ranges = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order).drop("_curve")
+    first, second = keys
+    strips = math.isqrt(files)
+    shares = [strip / strips for strip in range(1, strips)]
+    cuts = sorted(set(spread_like.approxQuantile(first, shares, 0.01 / strips))) if shares else []
+    branches = " ".join(f"WHEN {first} <= {cut!r}D THEN {strip}" for strip, cut in enumerate(cuts))
+    strip = F.expr(f"CASE WHEN {first} IS NULL THEN 0 {branches} ELSE {len(cuts)} END")
+    # Every other strip runs backwards, so a file that spans two strips still has a narrow range.
+    along_strip = F.expr(f"IF(_strip % 2 = 0, {second}, ~{second})")
+    order = ["_strip", "_along", tie_breaker]
+    placed = rows.withColumn("_strip", strip).withColumn("_along", along_strip)
+    return placed.repartitionByRange(files, *order).sortWithinPartitions(*keys).drop(*order[:2])

@@ -9,7 +9,7 @@ from blotter.operators.joins import narrowed_to
 from blotter.sources.batches import BatchTable
 from blotter.sources.namespace import conform
 from blotter.streaming.runtime import start_job
-from blotter.warehouse.fact import arrange_facts, fact_versions, first_versions
+from blotter.warehouse.fact import arrange_increment, fact_versions, first_versions
 from blotter.warehouse.incremental import admit_delivery
 from blotter.warehouse.star import Star, Warehouse
 
@@ -69,4 +69,4 @@ class WarehouseStream:
         return conform(winners, ADMITTED)
 
     def _publish(self, facts: DataFrame, batch_id: int) -> None:
-        self._warehouse.write_facts(arrange_facts(facts), f"{self._load_prefix}{batch_id}")
+        self._warehouse.write_facts(arrange_increment(facts), f"{self._load_prefix}{batch_id}")

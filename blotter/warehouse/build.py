@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from blotter.quality.integrity import load_summary
 from blotter.quality.screening import invalid_dates
 from blotter.session import run_for_each, run_together
-from blotter.warehouse.dimensions import DIMENSIONS, build_dimension
-from blotter.warehouse.fact import arrange_facts, fact_versions, first_versions
+from blotter.warehouse.dimensions import DATE, DIMENSIONS, build_dimension
+from blotter.warehouse.fact import arrange_full_load, fact_versions, first_versions
 from blotter.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,8 +50,9 @@ def build_warehouse(
     old star or `UnfinishedBuildError`, never a mixture, and running it again is all it takes.
     """
     spark = warehouse.spark
-    _, dimensions = run_together(
+    raw_rows, _, dimensions = run_together(
         spark,
+        raw.count,
         lambda: _screen(raw, warehouse, refuse_invalid_dates),
         lambda: run_for_each(spark, DIMENSIONS, lambda dimension: build_dimension(dimension, raw)),
     )
@@ -60,8 +61,9 @@ def build_warehouse(
     warehouse.replace_dimensions(dimensions)
     on_stage(Stage.DIMENSIONS_WRITTEN)
 
-    facts = first_versions(fact_versions(raw, warehouse.dimensions()))
-    warehouse.write_facts(arrange_facts(facts))
+    stored = warehouse.dimensions()
+    facts = first_versions(fact_versions(raw, stored))
+    warehouse.write_facts(arrange_full_load(facts, raw_rows, stored[DATE]))
     on_stage(Stage.FACT_WRITTEN)
 
     return load_summary(raw, warehouse.read())

@@ -11,13 +11,16 @@ from blotter.functions.codes import normalize_code
 from blotter.functions.dates import parse_date
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import lookup_key
-from blotter.operators.layout import z_order
+from blotter.operators.layout import tiled
 from blotter.sources.namespace import conform
 from blotter.warehouse.dimensions import AGE_GROUP, CODED, STATUS, Dimension
 
+LAYOUT_KEYS = ("date_key", "area_key")
 FACTS_PER_FILE = 8_000_000
-# Four ranges of dates by four of areas: the fewest with which a filter skips most of a small fact.
+# Even a small fact gets four ranges of dates by four of areas, so that a filter skips most of it.
 MIN_FILES = 16
+# Increments are many, so they get no files of much under this size.
+FACTS_PER_SMALL_FILE = 100_000
 
 
 def first_versions(reports: DataFrame) -> DataFrame:
@@ -57,13 +60,23 @@ def fact_versions(reports: DataFrame, dimensions: Mapping[Dimension, DataFrame])
     return resolve_keys(reports, dimensions).selectExpr("load_seq", *schemas.FACT.names)
 
 
-def arrange_facts(facts: DataFrame) -> DataFrame:
-    """New facts, one per report, in the declared schema and ordered for date and area filters."""
-    return z_order(conform(facts, schemas.FACT), "date_key", "area_key", "dr_no")
+def arrange_full_load(facts: DataFrame, about_rows: int, dates: DataFrame) -> DataFrame:
+    """A whole new fact, laid out for filters on date and area. `dates` is its date dimension."""
+    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", _files(about_rows), dates)
+
+
+def arrange_increment(facts: DataFrame) -> DataFrame:
+    """The same layout for the facts of one delivery, which are read several times."""
+    rows = facts.count()
+    files = min(_files(rows), rows // FACTS_PER_SMALL_FILE + 1)
+    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", files, facts)
 
 
 def rearrange_stored_facts(stored: DataFrame) -> DataFrame:
-    """The same order for facts read from Parquet, where any number of rows may be identical."""
-    files = max(MIN_FILES, math.ceil(stored.count() / FACTS_PER_FILE))
+    """The same layout for facts read from Parquet, where any number of rows may be identical."""
     placed = stored.selectExpr(*schemas.FACT.names, "_metadata.row_index AS _row")
-    return z_order(placed, "date_key", "area_key", "_row", files).drop("_row")
+    return tiled(placed, LAYOUT_KEYS, "_row", _files(stored.count()), stored).drop("_row")
+
+
+def _files(rows: int) -> int:
+    return max(MIN_FILES, math.ceil(rows / FACTS_PER_FILE))

@@ -15,7 +15,7 @@ from blotter.session import run_for_each, run_together
 from blotter.sources.namespace import Namespace
 from blotter.sources.scratch import checkpoint
 from blotter.warehouse.dimensions import FROM_REPORTS, Dimension, members_of, number_members
-from blotter.warehouse.fact import arrange_facts, fact_versions
+from blotter.warehouse.fact import arrange_increment, fact_versions
 from blotter.warehouse.star import Warehouse
 
 DELIVERY_LOAD = "deliveries"
@@ -29,7 +29,7 @@ def load_delivery(delivery: DataFrame, warehouse: Warehouse) -> None:
     offered = fact_versions(reports, star.dimensions)
     unseen = checkpoint(absent_rows(star.fact, offered, "dr_no", ["load_seq"]))
     if not unseen.isEmpty():
-        warehouse.append_facts(arrange_facts(unseen), DELIVERY_LOAD)
+        warehouse.append_facts(arrange_increment(unseen), DELIVERY_LOAD)
 
 
 def admit_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:

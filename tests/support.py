@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -47,7 +48,8 @@ def physical_plan(rows: DataFrame) -> str:
     rows.collect()
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain()
-    return plan.getvalue().partition("\n+- == Initial Plan ==")[0]
+    # The plan and each subquery are followed by an indented block with their first draft.
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", plan.getvalue())
 
 
 class Stop(Exception):
