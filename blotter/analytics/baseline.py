@@ -8,7 +8,7 @@ from blotter.analytics.series import STUDY_YEARS, fill_empty_months, monthly_cou
 from blotter.analytics.staffing import with_capacity_gap
 from blotter.analytics.volatility import ranked_divisions
 from blotter.functions.columns import exact
-from blotter.functions.dates import month_number
+from blotter.functions.dates import Years, month_number
 from blotter.functions.statistics import correlation
 from blotter.operators.frames import grand_total
 from blotter.sources.scratch import checkpoint
@@ -39,12 +39,12 @@ def with_deviation(series: DataFrame, time: str = "period") -> DataFrame:
     )
 
 
-def monthly_deviation(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+def monthly_deviation(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """Each division month by month against its own mean and against the city."""
     return with_deviation(checkpoint(with_capacity_gap(monthly_counts(incidents, years))))
 
 
-def local_vs_citywide(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+def local_vs_citywide(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """Each division's normalized season beside the city's, ranked by how much it varies."""
     seasons = checkpoint(seasonal_counts(incidents, years))
     ranks = ranked_divisions(with_normalized(seasons), of="normalized")
@@ -53,7 +53,7 @@ def local_vs_citywide(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS
 
 
 def deviation_streaks(
-    incidents: Incidents, years: tuple[int, int] = STUDY_YEARS, min_months: int = 3
+    incidents: Incidents, years: Years = STUDY_YEARS, min_months: int = 3
 ) -> DataFrame:
     """Runs of consecutive months that a division spends on one side of the citywide baseline."""
     monthly = checkpoint(monthly_counts(incidents, years))
@@ -80,7 +80,7 @@ def deviation_streaks(
     )
 
 
-def citywide_correlation(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+def citywide_correlation(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """How each division's months correlate with the rest of the city, and the share left local."""
     series = fill_empty_months(monthly_counts(incidents, years), years)
     rest = F.sum("incidents").over(Window.partitionBy("period")) - F.col("incidents")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.analytics.incidents import Incidents
 from blotter.functions.ages import is_known_age
 from blotter.functions.codes import weapon_flag_by_code
-from blotter.functions.columns import unless_null
+from blotter.functions.columns import computed_once
 from blotter.functions.dates import parse_date
 from blotter.functions.places import is_located
 from blotter.functions.statistics import lot
@@ -26,9 +26,9 @@ def distinct_locations(reports: DataFrame, relative_error: float = 0.02) -> Data
     Each row comes from a HyperLogLog sketch with at most the given standard error. Repeats don't
     change a sketch, so only sketches are shuffled and no report.
     """
-    addresses = reports.where(F.isnotnull("area") & is_located()).select(
-        "area", unless_null(F.year(parse_date("date_occ"))).alias("year"), "lat", "lon"
-    )
+    located = reports.where(F.isnotnull("area") & is_located())
+    year = computed_once(F.year(parse_date("date_occ")))
+    addresses = located.withColumn("year", year).where("year IS NOT NULL")
     locations = F.approx_count_distinct(F.xxhash64("lat", "lon"), relative_error)
     return addresses.rollup("area", "year").agg(locations.alias("locations"))
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.functions.ages import age_band_key
 from blotter.functions.columns import ColumnLike
-from blotter.functions.dates import date_parts
+from blotter.functions.dates import Years, date_parts
 from blotter.functions.places import division
 from blotter.operators.dedupe import first_per_key
+from blotter.operators.joins import gathered_if_small
 from blotter.warehouse.dimensions import FROM_REPORTS, Dimension, members_of
 from blotter.warehouse.fact import first_versions, with_natural_keys
 from blotter.warehouse.star import Star
@@ -53,19 +54,20 @@ class Incidents:
             return members_of(dimension, reports).select(dimension.code, dimension.description)
 
         first = first_versions(with_natural_keys(reports).withColumn("division", division()))
-        rows = first.withColumns(date_parts("date_occ") | {"age_group_key": age_band_key("vict_age")})
-        return cls(rows.selectExpr(*INCIDENT_COLUMNS), descriptions)
+        derived = date_parts("date_occ") | {"age_group_key": age_band_key("vict_age")}
+        return cls(first.withColumns(derived).selectExpr(*INCIDENT_COLUMNS), descriptions)
 
     @classmethod
     def from_star(cls, star: Star) -> "Incidents":
         """The facts of a star, which need no shuffle. A key without a member gives nulls."""
+        stored = {d: gathered_if_small(star.dimensions[d]) for d in FROM_REPORTS}
 
         def descriptions(dimension: Dimension) -> DataFrame:
-            members = first_per_key(star.dimensions[dimension], [dimension.code], [dimension.key])
+            members = first_per_key(stored[dimension], [dimension.code], [dimension.key])
             return members.select(dimension.code, dimension.description)
 
         # Spark drops the join with an unused dimension only if it can see that its key is unique.
-        unique = {d: star.dimensions[d].dropDuplicates([d.key]) for d in FROM_REPORTS}
+        unique = {d: members.dropDuplicates([d.key]) for d, members in stored.items()}
         rows = Star(star.fact, unique).view(*unique).withColumn("division", division())
         return cls(rows.selectExpr(*INCIDENT_COLUMNS), descriptions)
 
@@ -77,7 +79,7 @@ class Incidents:
         """The incidents that have a division."""
         return self.where("division IS NOT NULL")
 
-    def dated(self, years: tuple[int, int] | None = None) -> "Incidents":
+    def dated(self, years: Years | None = None) -> "Incidents":
         """The incidents that have a date, if asked within the first and last of `years`."""
         return self.where(F.col("year").between(*years) if years else "date_occ IS NOT NULL")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.functions.dates import period_of
+from blotter.functions.dates import Years, period_of
 
 # The first and last year that the analyses cover unless told otherwise.
 STUDY_YEARS = (2020, 2025)
@@ -19,19 +19,19 @@ DIVISION = ("division",)
 
 
 def monthly_counts(
-    incidents: Incidents, years: tuple[int, int] | None = STUDY_YEARS, by: Sequence[str] = DIVISION
+    incidents: Incidents, years: Years | None = STUDY_YEARS, by: Sequence[str] = DIVISION
 ) -> DataFrame:
     """Incidents per division and YYYYMM `period`. Months without any are absent."""
     return incidents.in_divisions().dated(years).count_by(*by, period_of("date_occ").alias("period"))
 
 
-def seasonal_counts(incidents: Incidents, years: tuple[int, int] | None = STUDY_YEARS) -> DataFrame:
+def seasonal_counts(incidents: Incidents, years: Years | None = STUDY_YEARS) -> DataFrame:
     """Incidents per division and `month` of the year, with the years pooled."""
     return incidents.in_divisions().dated(years).count_by("division", "month")
 
 
 def fill_empty_months(
-    monthly: DataFrame, years: tuple[int, int], by: Sequence[str] = DIVISION
+    monthly: DataFrame, years: Years, by: Sequence[str] = DIVISION
 ) -> DataFrame:
     """Give every group a row for each period of `years`, with 0 incidents where it had none."""
     first, last = years

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.series import STUDY_YEARS, seasonal_counts
 from blotter.functions.columns import exact
-from blotter.functions.dates import hour_of_day
+from blotter.functions.dates import Years, hour_of_day
 from blotter.operators.frames import with_share
 
 
@@ -17,7 +17,7 @@ def with_capacity_gap(series: DataFrame) -> DataFrame:
 
 
 def seasonal_allocation(
-    incidents: Incidents, pool: int = 1_000, years: tuple[int, int] = STUDY_YEARS
+    incidents: Incidents, pool: int = 1_000, years: Years = STUDY_YEARS
 ) -> DataFrame:
     """Share `pool` whole units among the divisions in each month, by largest remainder."""
     month = Window.partitionBy("month")

@@ -15,7 +15,7 @@ from blotter.analytics.series import (
     seasonal_counts,
 )
 from blotter.analytics.staffing import with_capacity_gap
-from blotter.functions.dates import period_year
+from blotter.functions.dates import Years, period_year
 from blotter.functions.statistics import coefficient_of_variation
 from blotter.sources.scratch import checkpoint
 
@@ -54,7 +54,7 @@ def ranked_divisions(series: DataFrame, of: str = "incidents") -> DataFrame:
 
 
 def division_ranking(
-    incidents: Incidents, years: tuple[int, int] = STUDY_YEARS, large: int = LARGE_DIVISION
+    incidents: Incidents, years: Years = STUDY_YEARS, large: int = LARGE_DIVISION
 ) -> DataFrame:
     """Divisions ranked by month-to-month volatility, among all and among the `large` ones."""
     ranked = ranked_divisions(monthly_counts(incidents, years))
@@ -62,7 +62,7 @@ def division_ranking(
     return sized.withColumn("large_rank", F.when(F.col("large"), volatility_rank("large")))
 
 
-def yearly_ranking(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+def yearly_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """Divisions ranked within each year, and how many places they rose since the year before."""
     monthly = monthly_counts(incidents, years).withColumn("year", period_year("period"))
     ranked = (
@@ -76,7 +76,7 @@ def yearly_ranking(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -
     return ranked.withColumn("rank_change", earlier_rank - F.col("volatility_rank"))
 
 
-def district_ranking(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+def district_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """Reporting districts ranked within their division. Quiet months count as zero here."""
     district = ["division", "rpt_dist_no"]
     series = fill_empty_months(monthly_counts(incidents, years, district), years, district)
@@ -87,7 +87,7 @@ def district_ranking(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS)
     )
 
 
-def seasonal_report(incidents: Incidents, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+def seasonal_report(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """Each division's twelve months with its seasonal volatility, capacity gaps and city demand."""
     seasons = checkpoint(seasonal_counts(incidents, years))
     report = with_capacity_gap(seasons.join(ranked_divisions(seasons).drop("incidents"), "division"))

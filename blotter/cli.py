@@ -19,9 +19,10 @@ from blotter.analytics import (
     zones,
 )
 from blotter.analytics.incidents import Incidents
+from blotter.errors import BlotterError
 from blotter.models import clusters, expected_counts, forecast
 from blotter.plans.catalog import all_jobs
-from blotter.quality.integrity import FailedCheckError, require_sound_keys, validate_keys
+from blotter.quality.integrity import require_sound_keys, validate_keys
 from blotter.session import start_session
 from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_parquet
@@ -31,9 +32,9 @@ from blotter.streaming import monitors
 from blotter.streaming.ingest import file_audit, start_file_ingest
 from blotter.streaming.runtime import stream_table
 from blotter.streaming.warehouse_load import WarehouseStream
-from blotter.warehouse.build import RefusedInputError, build_warehouse
+from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.incremental import load_delivery
-from blotter.warehouse.star import UnfinishedBuildError, Warehouse
+from blotter.warehouse.star import Warehouse
 
 ANALYSES: dict[str, Callable[[Incidents], DataFrame]] = {
     "division-volatility": volatility.division_ranking,
@@ -92,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     try:
         result = command() if command is jobs else command(start_session(), **arguments)
-    except (RefusedInputError, UnfinishedBuildError, FailedCheckError, FileExistsError) as error:
+    except BlotterError as error:
         print(f"blotter: {error}", file=sys.stderr)
         return 1
     if result is not None:

@@ -25,13 +25,13 @@ def any_null(*columns: ColumnLike) -> Column:
     return reduce(operator.or_, map(F.isnull, columns))
 
 
-def unless_null(value: Column) -> Column:
-    """A generator for `select` that yields a value and drops the rows where it is null.
+def computed_once(value: Column) -> Column:
+    """A costly value, for `select` or `withColumn`, that later filters may refer to freely.
 
-    Spark moves an ordinary filter down to the scan, where it would compute a costly value a second
-    time and for every input row. A generator stays where it is put.
+    Spark moves a filter down to the scan together with a copy of every expression that it uses.
+    It never moves one through a generator, and this generator yields exactly one row.
     """
-    return F.explode(F.array_compact(F.array(value)))
+    return F.explode(F.array(value))
 
 
 def exact(count: ColumnLike) -> Column:

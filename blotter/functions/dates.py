@@ -10,6 +10,14 @@ DATE_PATTERN = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}(?: |\z)"
 
 SUNDAY, SATURDAY = 0, 6
 
+# A first and a last year, both included.
+Years = tuple[int, int]
+
+
+def date_text(text: ColumnLike) -> Column:
+    """The part of a reported date that counts: all before the first space."""
+    return F.substring_index(text, " ", 1)
+
 
 def parse_date(text: ColumnLike) -> Column:
     """The date in text such as `03/07/2021 12:00:00 AM` or `3/7/2021`; null for anything else.
@@ -19,7 +27,7 @@ def parse_date(text: ColumnLike) -> Column:
     """
     month = F.substring_index(text, "/", 1)
     day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    year = F.substring_index(date_text(text), "/", -1)
     date = F.concat_ws("-", year, month, day).try_cast("date")
     return F.when(F.rlike(text, F.lit(DATE_PATTERN)), date)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.series import STUDY_YEARS
+from blotter.functions.dates import Years
 from blotter.operators.fitting import fit_margins
 from blotter.sources.scratch import checkpoint
 
@@ -12,7 +13,7 @@ MARGINS = (["area", "month"], ["area", "premis_cd"], ["month", "premis_cd"])
 
 
 def seasonal_premise_baseline(
-    incidents: Incidents, years: tuple[int, int] = STUDY_YEARS, sweeps: int = 10
+    incidents: Incidents, years: Years = STUDY_YEARS, sweeps: int = 10
 ) -> DataFrame:
     """Observed against expected counts under a model with all two-way patterns but no three-way one.
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.series import MONTHS, fill_empty_months, monthly_counts
-from blotter.functions.dates import period_month, period_year
+from blotter.functions.dates import Years, period_month, period_year
 
 
-def forecast_demand(incidents: Incidents, history: tuple[int, int] = (2020, 2024)) -> DataFrame:
+def forecast_demand(incidents: Incidents, history: Years = (2020, 2024)) -> DataFrame:
     """A `forecast` for each month of the year after `history`, beside `actual` and `year_before`.
 
     The forecast is a yearly level times a monthly share. The level continues the division's linear

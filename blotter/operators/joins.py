@@ -24,18 +24,28 @@ def is_small(table: DataFrame) -> bool:
     return bool(files) and all(total <= BROADCAST_BYTES for total in accumulate(sizes))
 
 
+def fits_key_broadcast(rows: DataFrame) -> bool:
+    """Whether there are few enough rows to broadcast a number or two of each. It counts them."""
+    return rows.count() <= BROADCAST_KEYS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a small table for broadcast. A larger one is left to an adaptive shuffle join."""
     return F.broadcast(table) if is_small(table) else table
 
 
+def gathered_if_small(table: DataFrame) -> DataFrame:
+    """Read a small table in one task, so that grouping it takes no shuffle."""
+    return table.coalesce(1) if is_small(table) else table
+
+
 def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Add the `key` of the member that equals each row in the columns `on`.
 
     No row is lost or multiplied: of several matching members the lowest key wins, and no match,
     which includes a null in `on`, gives a null key.
     """
-    index = members.groupBy(*on).agg(F.min(key).alias(key))
+    index = gathered_if_small(members).groupBy(*on).agg(F.min(key).alias(key))
     return rows.join(broadcast_if_small(index), list(on), "left")
 
 
@@ -45,7 +55,7 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     The keys of a small delivery filter the table as it is scanned, so only matches get shuffled.
     For a large delivery that would take a shuffle of its own, and the table is returned whole.
     """
-    if delivery.count() > BROADCAST_KEYS:
+    if not fits_key_broadcast(delivery):
         return table
     return table.join(F.broadcast(delivery.select(key).distinct()), key, "left_semi")
 

@@ -2,27 +2,37 @@
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.statistics import lot
+
 
 def tiled(
     rows: DataFrame, keys: tuple[str, str], tie_breaker: str, files: int, spread_like: DataFrame
 ) -> DataFrame:
-    """Cut rows into `files` equal tiles of two integer keys, so that a filter on either reads few.
+    """Cut rows into a grid of about `files` tiles of two integer keys, one partition per tile.
 
-    The first key is cut into strips at its quantiles in `spread_like`, which should be cheap to
-    read, and each strip into ranges of the second key. A filter on either key then reads about the
-    square root of `files`. `tie_breaker` divides a very frequent pair of keys between files.
+    A filter on either key then reads about the square root of `files`. Each key is cut at its
+    quantiles in `spread_like`, a sample that is cheap to compute; `repartitionByRange` would
+    compute all of `rows` an extra time to draw one. A fraction drawn from `tie_breaker` is added
+    to each key, so that cuts fall inside a very frequent key too and divide it between tiles.
     """
-    first, second = keys
-    strips = math.isqrt(files)
-    shares = [strip / strips for strip in range(1, strips)]
-    cuts = sorted(set(spread_like.approxQuantile(first, shares, 0.01 / strips))) if shares else []
-    branches = " ".join(f"WHEN {first} <= {cut!r}D THEN {strip}" for strip, cut in enumerate(cuts))
-    strip = F.expr(f"CASE WHEN {first} IS NULL THEN 0 {branches} ELSE {len(cuts)} END")
-    # Every other strip runs backwards, so a file that spans two strips still has a narrow range.
-    along_strip = F.expr(f"IF(_strip % 2 = 0, {second}, ~{second})")
-    order = ["_strip", "_along", tie_breaker]
-    placed = rows.withColumn("_strip", strip).withColumn("_along", along_strip)
-    return placed.repartitionByRange(files, *order).sortWithinPartitions(*keys).drop(*order[:2])
+    if files <= 1:
+        return rows.repartition(1).sortWithinPartitions(*keys)
+    side = math.ceil(math.sqrt(files))
+    positions = {
+        f"_{key}_position": F.zeroifnull(key) + lot(tie_breaker, seed)
+        for seed, key in enumerate(keys)
+    }
+    shares = [cut / side for cut in range(1, side)]
+    cuts = spread_like.withColumns(positions).approxQuantile(list(positions), shares, 0.02 / side)
+    grid = Bucketizer(
+        splitsArray=[[-math.inf, *sorted(set(axis or [0.0])), math.inf] for axis in cuts],
+        inputCols=list(positions),
+        outputCols=["_strip", "_band"],
+    )
+    tile = (F.col("_strip") * side + F.col("_band")).cast("int").alias("_tile")
+    placed = grid.transform(rows.withColumns(positions)).select(*rows.columns, tile)
+    return placed.repartitionById(side * side, "_tile").drop("_tile").sortWithinPartitions(*keys)

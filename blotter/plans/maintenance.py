@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.session import run_for_each
 from blotter.sources.inputs import read_feed, read_raw
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse import incremental, revisions
@@ -49,7 +48,7 @@ def dimension_extend(spark: SparkSession, data_dir: str, target: str | None = No
     """Add the feed's new codes to copies of the coded dimensions, and list all their members."""
     stored = Star.from_inputs(spark, data_dir).dimensions
     warehouse = Warehouse.at(spark, target)
-    run_for_each(spark, CODED, lambda d: warehouse.write_dimension(d, stored[d]))
+    warehouse.replace_dimensions({dimension: stored[dimension] for dimension in CODED})
     reports = read_feed(spark, data_dir).where("dr_no IS NOT NULL")
     incremental.extend_dimensions(reports, warehouse, CODED)
     before = coded_members(stored).selectExpr("dimension", "member_key", "member_key AS stored_key")
@@ -73,7 +72,7 @@ def report_corrections_upsert(
 ) -> DataFrame:
     """Store one row per raw report, then merge in the newest version of each report in the feed."""
     reports = CurrentReports(Namespace.at(spark, target))
-    reports.create(read_raw(spark, data_dir))
+    reports.create_if_absent(read_raw(spark, data_dir))
     reports.merge(read_feed(spark, data_dir))
     return reports.read().select("dr_no", "action", *VERSION_COLUMNS)
 
@@ -84,7 +83,7 @@ def monthly_summary_refresh(
     """Store monthly division counts, apply the feed twice over, and show how they moved."""
     feed = read_feed(spark, data_dir)
     summary = MonthlySummary(Namespace.at(spark, target))
-    before = summary.create(read_raw(spark, data_dir))
+    before = summary.create_if_absent(read_raw(spark, data_dir))
     summary.refresh(feed)
     return compare_summaries(before, summary.refresh(feed))
 

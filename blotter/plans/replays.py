@@ -1,9 +1,11 @@
 """Jobs that replay an archived table through a streaming job, with a stop and restart halfway.
 
-Each works in a new scratch folder and returns what the streaming job has made of the whole table.
+Each returns what the streaming job has made of the whole table. Run again with the same `target`,
+a replay goes on where it stopped and counts nothing twice.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,54 +19,66 @@ from blotter.warehouse.dimensions import FROM_REPORTS, NATURAL_KEYS
 from blotter.warehouse.star import Star, Warehouse
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Append the CSV extracts to a raw table exactly once, and return the audit per file."""
-    namespace = Namespace.at(spark, None)
-    lines = read_extract_lines(spark, data_dir)
-    replay(lines, "line_id", lambda stream: ingest.start_line_ingest(stream, namespace))
+    namespace = Namespace.at(spark, target)
+    start = partial(ingest.start_line_ingest, namespace=namespace)
+    replay(read_extract_lines(spark, data_dir), "line_id", namespace, start)
     return ingest.file_audit(namespace)
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the feed into a copy of the stored star, and return the facts that it gains."""
-    warehouse = Warehouse.at(spark, None)
-    warehouse.replace(Star.from_inputs(spark, data_dir))
+    warehouse = Warehouse.at(spark, target)
+    if not warehouse.is_built():
+        warehouse.replace(Star.from_inputs(spark, data_dir))
     job = WarehouseStream(warehouse)
-    replay(read_feed(spark, data_dir), "load_seq", job.start)
+    replay(read_feed(spark, data_dir), "load_seq", warehouse.namespace, job.start)
     return job.added().view(*FROM_REPORTS).select("dr_no", *NATURAL_KEYS, "age_group_key")
 
 
-def stream_capacity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capacity_gaps(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep monthly counts and capacity gaps per division current as the feed arrives."""
-    return _monitor(spark, data_dir, monitors.start_capacity_gaps, monitors.CAPACITY_GAPS)
+    return _monitor(spark, data_dir, target, monitors.start_capacity_gaps, monitors.CAPACITY_GAPS)
 
 
-def stream_weapon_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weapon_rate_windows(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Watch each division's weapon rate over sliding four-week windows of the feed."""
-    return _monitor(spark, data_dir, monitors.start_weapon_rate_windows, monitors.WEAPON_RATE_WINDOWS)
+    start = monitors.start_weapon_rate_windows
+    return _monitor(spark, data_dir, target, start, monitors.WEAPON_RATE_WINDOWS)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Count the feed's repeats and faults per day of entry, to notice a source getting worse."""
-    return _monitor(spark, data_dir, monitors.start_daily_quality, monitors.DAILY_QUALITY)
+    return _monitor(spark, data_dir, target, monitors.start_daily_quality, monitors.DAILY_QUALITY)
 
 
-def stream_description_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_description_drift(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Show where the stored descriptions have fallen behind those that the feed uses."""
     dimensions = Star.from_inputs(spark, data_dir).dimensions
-
-    def start(feed: DataFrame, namespace: Namespace) -> StreamingQuery:
-        return monitors.start_description_drift(feed, lambda: dimensions, namespace)
-
-    return _monitor(spark, data_dir, start, monitors.DESCRIPTION_DRIFT)
+    start = partial(monitors.start_description_drift, read_dimensions=lambda: dimensions)
+    return _monitor(spark, data_dir, target, start, monitors.DESCRIPTION_DRIFT)
 
 
 def _monitor(
     spark: SparkSession,
     data_dir: str,
-    start: Callable[[DataFrame, Namespace], StreamingQuery],
+    target: str | None,
+    start: Callable[..., StreamingQuery],
     table: str,
 ) -> DataFrame:
-    namespace = Namespace.at(spark, None)
-    replay(read_feed(spark, data_dir), "load_seq", lambda feed: start(feed, namespace))
+    namespace = Namespace.at(spark, target)
+    replay(read_feed(spark, data_dir), "load_seq", namespace, partial(start, namespace=namespace))
     return spark.read.parquet(namespace.path(table))

@@ -166,7 +166,8 @@ def _store_dimension(
     spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension
 ) -> DataFrame:
     warehouse = Warehouse.at(spark, target)
-    return warehouse.write_dimension(dimension, build_dimension(dimension, read_raw(spark, data_dir)))
+    warehouse.replace_dimensions({dimension: build_dimension(dimension, read_raw(spark, data_dir))})
+    return warehouse.dimension(dimension)
 
 
 def _look_up(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:

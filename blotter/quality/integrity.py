@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import schemas
+from blotter.errors import FailedCheckError
 from blotter.functions.ages import UNKNOWN_AGE, age_band_key
 from blotter.functions.columns import any_null
 from blotter.operators.frames import constant_rows, union_all
@@ -15,10 +16,6 @@ from blotter.warehouse.dimensions import DIMENSIONS, Dimension
 from blotter.warehouse.star import Star
 
 
-class FailedCheckError(RuntimeError):
-    """A star doesn't agree with its raw table or with itself."""
-
-
 def null_key_counts(fact: DataFrame) -> DataFrame:
     """One row: how many facts lack each of the seven foreign keys."""
     return fact.agg(*_null_key_counters())

@@ -21,9 +21,9 @@ class BatchTable:
     namespace: Namespace
     name: str
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def write(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""
-        return self.namespace.write(self._partition(batch_id), rows)
+        return self.namespace.write(self._partition(batch_id), rows, partition_by)
 
     def has(self, batch_id: int) -> bool:
         """Whether a write of the batch has run to its end."""
@@ -45,6 +45,15 @@ class BatchTable:
         folder = self.namespace.path(self.name)
         return filesystem.count_entries(self.namespace.spark, folder, "batch_id=*/_SUCCESS")
 
+    def latest_partitions(self, column: str) -> dict[str, str]:
+        """For each value that batches are partitioned by, its folder in the last one to have it."""
+        folders = {}
+        for batch_id in range(self.finished_batches()):
+            batch = self.namespace.path(self._partition(batch_id))
+            for name in filesystem.entry_names(self.namespace.spark, batch, f"{column}=*"):
+                folders[name.removeprefix(f"{column}=")] = f"{batch}/{name}"
+        return folders
+
     def _partition(self, batch_id: int) -> str:
         return f"{self.name}/batch_id={batch_id}"
 

@@ -1,15 +1,11 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Listing paths and leaving markers, on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     filesystem, location = _resolve(spark, path)
@@ -24,6 +20,35 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries below `folder` match a glob pattern; 0 if there is no such folder."""
+    return len(_matches(spark, folder, pattern))
+
+
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the entries below `folder` that match a glob pattern."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder below `parent` that is removed again when the application ends."""
+    path = f"{parent.rstrip('/')}/blotter-temporary-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     filesystem, location = _resolve(spark, f"{literal_folder}/{pattern}")
-    return len(filesystem.globStatus(location) or ())
+    return filesystem.globStatus(location) or ()
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

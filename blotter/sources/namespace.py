@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter.errors import ForeignFilesError
 from blotter.sources import filesystem
 from blotter.sources.scratch import scratch_folder
 
@@ -55,25 +56,16 @@ class Namespace:
         self.replacing_writer(name, rows).partitionBy(*partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
-    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that `rows` fall into and keep the others."""
-        writer = self.replacing_writer(name, rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, leaving its files as they are."""
         rows.write.mode("append").parquet(self.path(name))
 
-    def truncate(self, name: str) -> None:
-        """Replace a table by one without data files, which reads as empty under any schema."""
-        self.write(name, self.spark.range(0).selectExpr("id", "id AS part"), ["part"])
-
     def replacing_writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces a table. It refuses a folder that holds someone's own files."""
         path = self.path(name)
         entries = filesystem.count_entries(self.spark, path, "*")
         if entries and entries > filesystem.count_entries(self.spark, path, SPARK_OUTPUT):
-            raise FileExistsError(f"{path} holds files that are not part of a table")
+            raise ForeignFilesError(f"{path} holds files that are not part of a table")
         return (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

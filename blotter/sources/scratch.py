@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,10 +28,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, whose size is known and whose columns prune."""
-    path = scratch_folder(rows.sparkSession)
+    """Compute rows once into a temporary table, whose size is known and whose columns prune."""
+    spark = rows.sparkSession
+    path = f"{filesystem.temporary_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

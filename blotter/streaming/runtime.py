@@ -27,8 +27,8 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The rows of Parquet files as they arrive in a folder."""
-    return arriving_files(spark).schema(schema).parquet(inbox)
+    """The rows of Parquet files as they arrive in a folder or its subfolders."""
+    return arriving_files(spark).schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
 def start_job(
@@ -63,14 +63,27 @@ def start_job(
             settings.unset(name)
 
 
-def replay(archive: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(
+    archive: DataFrame,
+    order: str,
+    namespace: Namespace,
+    start: Callable[[DataFrame], StreamingQuery],
+) -> None:
     """Run a streaming job over an archived table, the way a scheduler would run it.
 
-    The earlier and the later half by `order` arrive one after the other. The job is started for
-    each and stops when it has caught up, so the second run resumes from the first one's progress.
+    The earlier and the later half by `order` arrive in the namespace's `inbox` one after the other.
+    The job is started for each and stops when it has caught up, so the second run resumes from the
+    first one's progress. A half that has arrived already is not delivered again.
     """
-    landing = Namespace.at(archive.sparkSession, None)
+    inbox = namespace.child("inbox")
+
+    def deliver(name: str, rows: DataFrame) -> DataFrame:
+        if not inbox.has(name):
+            inbox.write(name, rows)
+        start(stream_table(inbox.spark, inbox.root, archive.schema)).awaitTermination()
+        return inbox.read(name, archive.schema)
+
     (median,) = archive.approxQuantile(order, [0.5], 0.05) or [0]
-    for half in (F.col(order) <= int(median), F.col(order) > int(median)):
-        landing.append("inbox", archive.where(half))
-        start(stream_table(landing.spark, landing.path("inbox"), archive.schema)).awaitTermination()
+    earlier = deliver("earlier", archive.where(F.col(order) <= median))
+    (last,) = earlier.agg(F.max(order)).first()
+    deliver("later", archive if last is None else archive.where(F.col(order) > last))

@@ -69,4 +69,4 @@ class WarehouseStream:
         return conform(winners, ADMITTED)
 
     def _publish(self, facts: DataFrame, batch_id: int) -> None:
-        self._warehouse.write_facts(arrange_increment(facts), f"{self._load_prefix}{batch_id}")
+        self._warehouse.write_load(arrange_increment(facts), f"{self._load_prefix}{batch_id}")

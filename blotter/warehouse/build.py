@@ -6,10 +6,11 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
+from blotter.errors import RefusedInputError
 from blotter.quality.integrity import load_summary
 from blotter.quality.screening import invalid_dates
 from blotter.session import run_for_each, run_together
-from blotter.warehouse.dimensions import DATE, DIMENSIONS, build_dimension
+from blotter.warehouse.dimensions import DIMENSIONS, build_dimension
 from blotter.warehouse.fact import arrange_full_load, fact_versions, first_versions
 from blotter.warehouse.star import Warehouse
 
@@ -24,10 +25,6 @@ class Stage(Enum):
     FACT_WRITTEN = "fact written"
 
 
-class RefusedInputError(ValueError):
-    """The raw table can't be loaded. No warehouse table has been touched."""
-
-
 def log_stage(stage: Stage) -> None:
     """Report a build's progress to the module's logger."""
     log.info("warehouse build: %s", stage.value)
@@ -58,12 +55,13 @@ def build_warehouse(
     )
     on_stage(Stage.SCREENED)
 
-    warehouse.replace_dimensions(dimensions)
-    on_stage(Stage.DIMENSIONS_WRITTEN)
+    with warehouse.rebuilding():
+        warehouse.replace_dimensions(dimensions)
+        on_stage(Stage.DIMENSIONS_WRITTEN)
 
-    stored = warehouse.dimensions()
-    facts = first_versions(fact_versions(raw, stored))
-    warehouse.write_facts(arrange_full_load(facts, raw_rows, stored[DATE]))
+        stored = warehouse.dimensions()
+        facts = first_versions(fact_versions(raw, stored))
+        warehouse.replace_fact(arrange_full_load(facts, raw, raw_rows, stored))
     on_stage(Stage.FACT_WRITTEN)
 
     return load_summary(raw, warehouse.read())

@@ -1,13 +1,14 @@
 """A stored table with the newest version of every report."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.operators.joins import BROADCAST_KEYS
+from blotter.errors import UnfinishedBuildError
+from blotter.operators.frames import no_rows
+from blotter.operators.joins import fits_key_broadcast, narrowed_to
 from blotter.session import run_together
+from blotter.sources.batches import BatchTable
 from blotter.sources.namespace import Namespace, conform
 from blotter.sources.scratch import materialize
 from blotter.warehouse.incremental import quarantine_unnumbered
@@ -18,72 +19,68 @@ from blotter.warehouse.revisions import original_versions, superseding_versions
 NUMBERS_PER_BLOCK = 1_000_000
 BUCKETS = 256
 
-BUCKET = schemas.columns(bucket=schemas.BIGINT)
-CURRENT_REPORT = schemas.combined(schemas.FEED, schemas.columns(action=schemas.TEXT), BUCKET)
-
 TABLE = "current_reports"
-STAGED_ROWS = "current_reports_staged"
-STAGED_BUCKETS = "current_reports_staged_buckets"
+CURRENT_REPORT = schemas.combined(schemas.FEED, schemas.columns(action=schemas.TEXT))
 
 
-@dataclass(frozen=True)
 class CurrentReports:
-    """One row per report in plain partitioned Parquet, kept current by merges.
+    """One row per report in partitioned Parquet, kept current by merges.
 
-    Overwriting a partition is not atomic, so a merge first stages the new content of the buckets
-    it touches, then lists them, and only then overwrites them. If it stops before the list is
-    written the table is untouched; if it stops later, the next merge finishes it from the stage.
+    A merge writes the buckets that it touches anew, as the table's next batch, and a reader takes
+    each bucket from the last finished batch that has it. So a merge takes effect all at once, and
+    one that stops before its end has changed nothing and is simply run again.
     """
 
-    namespace: Namespace
+    def __init__(self, namespace: Namespace) -> None:
+        self._namespace = namespace
+        self._table = BatchTable(namespace, TABLE)
 
-    def create(self, raw: DataFrame) -> None:
-        """Start over with the first version of each report in `raw`."""
-        self.namespace.truncate(STAGED_BUCKETS)
-        self.namespace.write(TABLE, _by_bucket(_bucketed(original_versions(raw))), BUCKET.names)
+    def create_if_absent(self, raw: DataFrame) -> None:
+        """Start the table with the first version of each report in `raw`, unless it exists."""
+        if not self._table.has(0):
+            self._publish(_by_bucket(_with_bucket(original_versions(raw))))
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.namespace.read(TABLE, CURRENT_REPORT)
+        return self._read_buckets(set(range(BUCKETS)))
 
     def merge(self, feed: DataFrame) -> None:
         """Replace or insert each report of which the feed has a newer version."""
-        self._publish_staged()
+        versions = self.read().select("dr_no", "entered_at", "load_seq", "action")
+        held = narrowed_to(versions, feed, "dr_no")
         changes, _ = run_together(
-            self.namespace.spark,
-            lambda: self._changes(feed),
-            lambda: quarantine_unnumbered(feed, self.namespace),
+            self._namespace.spark,
+            lambda: materialize(_with_bucket(superseding_versions(held, feed))),
+            lambda: quarantine_unnumbered(feed, self._namespace),
         )
-        touched = changes.groupBy("bucket").count()
-        changes_per_bucket = dict(touched.collect())
-        if not changes_per_bucket:
+        touched = {row.bucket for row in changes.select("bucket").distinct().collect()}
+        if not touched:
             return
-        stored = self.read().where(F.col("bucket").isin(list(changes_per_bucket)))
-        if sum(changes_per_bucket.values()) <= BROADCAST_KEYS:
+        stored = _with_bucket(self._read_buckets(touched))
+        if fits_key_broadcast(changes):
+            # The stored rows then stay where they are read, which is bucket by bucket.
             unchanged = stored.join(F.broadcast(changes.select("dr_no")), "dr_no", "left_anti")
-            merged = unchanged.unionByName(_by_bucket(changes))
+            self._publish(unchanged.unionByName(_by_bucket(changes)))
         else:
-            merged = _by_bucket(stored.join(changes, "dr_no", "left_anti").unionByName(changes))
-        self.namespace.write(STAGED_ROWS, merged)
-        self.namespace.write(STAGED_BUCKETS, touched)
-        self._publish_staged()
-
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        held = self.read().select("dr_no", "entered_at", "load_seq", "action")
-        return materialize(_bucketed(superseding_versions(held, feed)))
-
-    def _publish_staged(self) -> None:
-        namespace = self.namespace
-        if not namespace.has(STAGED_BUCKETS) or namespace.read(STAGED_BUCKETS, BUCKET).isEmpty():
-            return
-        namespace.write_partitions(TABLE, namespace.read(STAGED_ROWS, CURRENT_REPORT), BUCKET.names)
-        namespace.truncate(STAGED_BUCKETS)
-        namespace.truncate(STAGED_ROWS)
+            unchanged = stored.join(changes, "dr_no", "left_anti")
+            self._publish(_by_bucket(unchanged.unionByName(changes)))
+
+    def _read_buckets(self, buckets: set[int]) -> DataFrame:
+        if not self._table.has(0):
+            raise UnfinishedBuildError(f"{self._namespace.path(TABLE)} has not been created")
+        latest = self._table.latest_partitions("bucket")
+        folders = [folder for bucket, folder in latest.items() if int(bucket) in buckets]
+        if not folders:
+            return no_rows(self._namespace.spark, CURRENT_REPORT)
+        return self._namespace.spark.read.schema(CURRENT_REPORT).parquet(*folders)
+
+    def _publish(self, buckets: DataFrame) -> None:
+        self._table.write(self._table.finished_batches(), buckets, partition_by=["bucket"])
 
 
-def _bucketed(reports: DataFrame) -> DataFrame:
+def _with_bucket(reports: DataFrame) -> DataFrame:
     bucket = F.expr(f"pmod(xxhash64(dr_no div {NUMBERS_PER_BLOCK}), {BUCKETS})")
-    return conform(reports.withColumn("bucket", bucket), CURRENT_REPORT)
+    return conform(reports, CURRENT_REPORT).withColumn("bucket", bucket)
 
 
 def _by_bucket(reports: DataFrame) -> DataFrame:

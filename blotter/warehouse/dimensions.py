@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 from blotter import schemas
 from blotter.functions.ages import AGE_BANDS, UNKNOWN_AGE
 from blotter.functions.codes import UNKNOWN_CODE, UNKNOWN_LABEL, UNKNOWN_STATUS, normalize_code
-from blotter.functions.columns import unless_null
+from blotter.functions.columns import computed_once
 from blotter.functions.dates import date_parts, parse_date
 from blotter.operators.frames import constant_rows, union_all
+from blotter.operators.joins import gathered_if_small
 from blotter.operators.members import (
     count_votes,
     distinct_members,
     filter_not_null,
     leading_values,
+    missing_members,
     with_unknown_member,
 )
 from blotter.operators.numbering import surrogate_keys
@@ -62,6 +64,7 @@ CODED = (CRIME, PREMIS, WEAPON)
 FROM_REPORTS = (DATE, AREA, *CODED, STATUS)
 DIMENSIONS = (*FROM_REPORTS, AGE_GROUP)
 NATURAL_KEYS = tuple(name for dimension in FROM_REPORTS for name in dimension.natural_key)
+DESCRIPTIONS = tuple(dimension.description for dimension in DIMENSIONS if dimension.description)
 
 
 def age_groups(spark: SparkSession) -> DataFrame:
@@ -77,8 +80,8 @@ def members_of(dimension: Dimension, reports: DataFrame) -> DataFrame:
     """
     if dimension is DATE:
         spellings = distinct_members(reports, DATE.natural_key)
-        dates = spellings.select(unless_null(parse_date("date_occ")).alias("date_occ")).distinct()
-        return dates.withColumns(date_parts("date_occ"))
+        dates = spellings.withColumn("date_occ", computed_once(parse_date("date_occ")))
+        return distinct_members(dates, DATE.natural_key).withColumns(date_parts("date_occ"))
     if dimension is AREA:
         return distinct_members(reports, AREA.natural_key)
     if dimension is STATUS:
@@ -97,6 +100,14 @@ def number_members(dimension: Dimension, members: DataFrame) -> DataFrame:
     return conform(surrogate_keys(members, order, dimension.key), dimension.schema)
 
 
+def new_members(dimension: Dimension, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` members that a stored dimension lacks, with keys above all stored ones."""
+    highest_key = F.greatest(F.max(dimension.key), F.lit(0))
+    (offset,) = gathered_if_small(stored).agg(highest_key).first()
+    added = number_members(dimension, missing_members(stored, wanted, dimension.natural_key))
+    return added.withColumn(dimension.key, F.col(dimension.key) + offset)
+
+
 def build_dimension(dimension: Dimension, reports: DataFrame) -> DataFrame:
     """A whole dimension table. It reads only its own one to three columns of the reports."""
     if dimension is AGE_GROUP:

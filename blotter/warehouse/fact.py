@@ -13,7 +13,7 @@ from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import lookup_key
 from blotter.operators.layout import tiled
 from blotter.sources.namespace import conform
-from blotter.warehouse.dimensions import AGE_GROUP, CODED, STATUS, Dimension
+from blotter.warehouse.dimensions import AGE_GROUP, AREA, CODED, DATE, STATUS, Dimension
 
 LAYOUT_KEYS = ("date_key", "area_key")
 FACTS_PER_FILE = 8_000_000
@@ -21,6 +21,7 @@ FACTS_PER_FILE = 8_000_000
 MIN_FILES = 16
 # Increments are many, so they get no files of much under this size.
 FACTS_PER_SMALL_FILE = 100_000
+LAYOUT_SAMPLE = 50_000
 
 
 def first_versions(reports: DataFrame) -> DataFrame:
@@ -60,23 +61,32 @@ def fact_versions(reports: DataFrame, dimensions: Mapping[Dimension, DataFrame])
     return resolve_keys(reports, dimensions).selectExpr("load_seq", *schemas.FACT.names)
 
 
-def arrange_full_load(facts: DataFrame, about_rows: int, dates: DataFrame) -> DataFrame:
-    """A whole new fact, laid out for filters on date and area. `dates` is its date dimension."""
-    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", _files(about_rows), dates)
+def arrange_full_load(
+    facts: DataFrame, raw: DataFrame, raw_rows: int, dimensions: Mapping[Dimension, DataFrame]
+) -> DataFrame:
+    """The facts of a whole raw table, laid out for filters on date and area."""
+    sample = resolve_keys(_sample(raw, raw_rows), {d: dimensions[d] for d in (DATE, AREA)})
+    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", _files(raw_rows), sample)
 
 
 def arrange_increment(facts: DataFrame) -> DataFrame:
     """The same layout for the facts of one delivery, which are read several times."""
     rows = facts.count()
-    files = min(_files(rows), rows // FACTS_PER_SMALL_FILE + 1)
-    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", files, facts)
+    files = min(_files(rows), rows // FACTS_PER_SMALL_FILE)
+    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", files, _sample(facts, rows))
 
 
 def rearrange_stored_facts(stored: DataFrame) -> DataFrame:
     """The same layout for facts read from Parquet, where any number of rows may be identical."""
+    rows = stored.count()
     placed = stored.selectExpr(*schemas.FACT.names, "_metadata.row_index AS _row")
-    return tiled(placed, LAYOUT_KEYS, "_row", _files(stored.count()), stored).drop("_row")
+    return tiled(placed, LAYOUT_KEYS, "_row", _files(rows), _sample(placed, rows)).drop("_row")
 
 
 def _files(rows: int) -> int:
     return max(MIN_FILES, math.ceil(rows / FACTS_PER_FILE))
+
+
+def _sample(table: DataFrame, rows: int) -> DataFrame:
+    """Rows that show how the keys are spread. They only decide where files are cut."""
+    return table.sample(LAYOUT_SAMPLE / max(rows, LAYOUT_SAMPLE), seed=0)

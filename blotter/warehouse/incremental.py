@@ -7,15 +7,20 @@ need them. A load that stopped halfway is therefore finished by running it again
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.operators.dedupe import absent_rows, first_per_key
-from blotter.operators.members import filter_not_null, missing_members
+from blotter.operators.members import filter_not_null
 from blotter.session import run_for_each, run_together
 from blotter.sources.namespace import Namespace
-from blotter.sources.scratch import checkpoint
-from blotter.warehouse.dimensions import FROM_REPORTS, Dimension, members_of, number_members
-from blotter.warehouse.fact import arrange_increment, fact_versions
+from blotter.sources.scratch import materialize
+from blotter.warehouse.dimensions import (
+    DESCRIPTIONS,
+    FROM_REPORTS,
+    Dimension,
+    members_of,
+    new_members,
+)
+from blotter.warehouse.fact import arrange_increment, resolve_keys
 from blotter.warehouse.star import Warehouse
 
 DELIVERY_LOAD = "deliveries"
@@ -26,10 +31,11 @@ def load_delivery(delivery: DataFrame, warehouse: Warehouse) -> None:
     """Add a delivery's new members, and the first version of each report that the fact lacks."""
     reports = admit_delivery(delivery, warehouse)
     star = warehouse.read()
-    offered = fact_versions(reports, star.dimensions)
-    unseen = checkpoint(absent_rows(star.fact, offered, "dr_no", ["load_seq"]))
+    offered = reports.drop(*DESCRIPTIONS)
+    unseen = materialize(absent_rows(star.fact, offered, "dr_no", ["load_seq"]))
     if not unseen.isEmpty():
-        warehouse.append_facts(arrange_increment(unseen), DELIVERY_LOAD)
+        facts = resolve_keys(unseen, star.dimensions)
+        warehouse.append_to_load(arrange_increment(facts), DELIVERY_LOAD)
 
 
 def admit_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -51,12 +57,9 @@ def extend_dimensions(
 
     def extend(dimension: Dimension) -> None:
         stored = warehouse.dimension(dimension)
-        missing = missing_members(stored, members_of(dimension, reports), dimension.natural_key)
-        added = number_members(dimension, missing)
+        added = new_members(dimension, stored, members_of(dimension, reports))
         if not added.isEmpty():
-            highest_key = stored.agg(F.greatest(F.max(dimension.key), F.lit(0))).first()[0]
-            keyed = added.withColumn(dimension.key, F.col(dimension.key) + highest_key)
-            warehouse.namespace.append(dimension.table, keyed)
+            warehouse.namespace.append(dimension.table, added)
 
     run_for_each(warehouse.spark, dimensions, extend)
 

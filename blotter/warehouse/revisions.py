@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.operators.dedupe import first_per_key
-from blotter.operators.joins import narrowed_to
 from blotter.operators.members import filter_not_null
 from blotter.operators.runs import validity_periods
 from blotter.warehouse.fact import first_versions, with_natural_keys
@@ -30,7 +29,7 @@ def superseding_versions(held: DataFrame, feed: DataFrame) -> DataFrame:
     """
     feed = filter_not_null(feed, "dr_no")
     newest = first_per_key(feed, ["dr_no"], [F.desc_nulls_last("entered_at"), F.desc("load_seq")])
-    rivals = narrowed_to(held, feed, "dr_no").select("dr_no", F.struct("*").alias("replaced"))
+    rivals = held.select("dr_no", F.struct("*").alias("replaced"))
     earlier_action = F.col("replaced.action")
     is_newer = F.expr("(entered_at, load_seq) > (replaced.entered_at, replaced.load_seq)")
     action = F.when(earlier_action.isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)

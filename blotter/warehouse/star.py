@@ -1,15 +1,18 @@
 """A fact with its dimensions, and the folder that stores them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas
+from blotter.errors import LiveWarehouseError, UnfinishedBuildError
 from blotter.operators.frames import constant_rows, no_rows, union_all
 from blotter.operators.joins import broadcast_if_small
-from blotter.session import run_for_each
+from blotter.session import run_for_each, run_together
+from blotter.sources import filesystem
 from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_input
 from blotter.sources.namespace import Namespace, conform
@@ -17,10 +20,7 @@ from blotter.warehouse.dimensions import AGE_GROUP, DIMENSIONS, FROM_REPORTS, Di
 
 FACT_TABLE = "fact_crime"
 FULL_LOAD = "full"
-
-
-class UnfinishedBuildError(RuntimeError):
-    """The warehouse has no fact, because no build has run to its end."""
+BUILD_MARKERS = "_builds"
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Star:
 
     @classmethod
     def from_inputs(cls, spark: SparkSession, data_dir: str, prefix: str = "prior_") -> "Star":
-        """A star kept in a data folder as `<prefix>fact` and `<prefix>dim_*`, less the age bands."""
+        """A star kept in a data folder as `<prefix>fact` and six tables `<prefix>dim_*`."""
         stored = {d: read_input(spark, data_dir, prefix + d.table, d.schema) for d in FROM_REPORTS}
         fact = read_input(spark, data_dir, f"{prefix}fact", schemas.FACT)
         return cls(fact, stored | {AGE_GROUP: age_groups(spark)})
@@ -61,7 +61,7 @@ class Star:
         return rows
 
     def export_csv(self, namespace: Namespace) -> "Star":
-        """Create or replace one CSV folder per table, and return the star that they read back as."""
+        """Create or replace one CSV folder per table, and return the star they read back as."""
         tables = self.tables()
         files = run_for_each(namespace.spark, tables, lambda t: export_csv(namespace, t, tables[t]))
         return Star(files[FACT_TABLE], {d: files[d.table] for d in self.dimensions})
@@ -72,7 +72,7 @@ class Warehouse:
     """The eight tables of the star in a namespace.
 
     The fact is partitioned by `load_id`, which tells the full build's rows from those of later
-    loads. The full build's partition is written last and so marks the warehouse as usable.
+    loads. Tables are replaced only inside `rebuilding`; at all other times they only grow.
     """
 
     namespace: Namespace
@@ -110,32 +110,57 @@ class Warehouse:
         schema = schemas.combined(schemas.FACT, schemas.columns(load_id=schemas.TEXT))
         return self.namespace.read(FACT_TABLE, schema)
 
+    def is_built(self) -> bool:
+        """Whether the build that was started last has run to its end."""
+        return filesystem.exists(self.spark, self._marker(self._builds_started(), "finished"))
+
     def require_finished_build(self) -> None:
         """Refuse a warehouse that was never built, or whose rebuild is under way or stopped."""
-        if not self.namespace.has(_partition(FULL_LOAD)):
+        if not self.is_built():
             raise UnfinishedBuildError(f"no finished build in {self.namespace.root}")
 
-    def write_dimension(self, dimension: Dimension, members: DataFrame) -> DataFrame:
-        """Replace one dimension and return it as stored."""
-        return self.namespace.write(dimension.table, conform(members, dimension.schema))
+    @contextmanager
+    def rebuilding(self) -> Iterator[None]:
+        """Keep readers and loads out until a block that replaces all tables has run to its end.
 
-    def replace_dimensions(self, dimensions: Mapping[Dimension, DataFrame]) -> None:
-        """Replace the dimensions, emptying the fact first since its keys will mean nothing."""
-        self.namespace.truncate(FACT_TABLE)
-        run_for_each(self.spark, dimensions, lambda d: self.write_dimension(d, dimensions[d]))
+        Eight writes are not one transaction, and in between the fact's keys mean nothing.
+        """
+        build = self._builds_started() + 1
+        filesystem.leave_marker(self.spark, self._marker(build, "started"))
+        yield
+        filesystem.leave_marker(self.spark, self._marker(build, "finished"))
 
-    def write_facts(self, facts: DataFrame, load_id: str = FULL_LOAD) -> None:
-        """Replace the facts of one load."""
+    def replace_dimensions(self, dimensions: Mapping[Dimension, DataFrame]) -> None:
+        """Create or replace the given dimensions."""
+        self._require_rebuild()
+        run_for_each(
+            self.spark,
+            dimensions,
+            lambda d: self.namespace.write(d.table, conform(dimensions[d], d.schema)),
+        )
+
+    def replace_fact(self, facts: DataFrame) -> None:
+        """Create or replace the whole fact, later loads included."""
+        self._require_rebuild()
+        loaded = conform(facts, schemas.FACT).withColumn("load_id", F.lit(FULL_LOAD))
+        self.namespace.write(FACT_TABLE, loaded, ["load_id"])
+
+    def write_load(self, facts: DataFrame, load_id: str) -> None:
+        """Store the facts of a later load in place of any earlier attempt at it."""
         self.namespace.write(_partition(load_id), conform(facts, schemas.FACT))
 
-    def append_facts(self, facts: DataFrame, load_id: str) -> None:
-        """Add to the facts of one load."""
+    def append_to_load(self, facts: DataFrame, load_id: str) -> None:
+        """Add to the facts of a later load."""
         self.namespace.append(_partition(load_id), conform(facts, schemas.FACT))
 
     def replace(self, star: Star) -> None:
         """Make the warehouse a copy of a star that is stored elsewhere."""
-        self.replace_dimensions(star.dimensions)
-        self.write_facts(star.fact)
+        with self.rebuilding():
+            run_together(
+                self.spark,
+                lambda: self.replace_fact(star.fact),
+                lambda: self.replace_dimensions(star.dimensions),
+            )
 
     def reset(self) -> None:
         """Leave an empty warehouse that is ready for loads: no facts and only the age bands."""
@@ -152,6 +177,17 @@ class Warehouse:
             columns = ", ".join(rows.columns)
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
 
+    def _require_rebuild(self) -> None:
+        if self.is_built():
+            root = self.namespace.root
+            raise LiveWarehouseError(f"replacing single tables would break the keys in {root}")
+
+    def _builds_started(self) -> int:
+        return filesystem.count_entries(self.spark, self.namespace.path(BUILD_MARKERS), "*.started")
+
+    def _marker(self, build: int, state: str) -> str:
+        return self.namespace.path(f"{BUILD_MARKERS}/{build:06}.{state}")
+
 
 def _partition(load_id: str) -> str:
     return f"{FACT_TABLE}/load_id={load_id}"

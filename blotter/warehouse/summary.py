@@ -30,14 +30,13 @@ class MonthlySummary:
     """
 
     def __init__(self, namespace: Namespace) -> None:
-        self._namespace = namespace
         self._ledger = BatchTable(namespace, "report_placements")
         self._totals = BatchTable(namespace, "monthly_summary")
 
-    def create(self, raw: DataFrame) -> DataFrame:
-        """Start over from the first version of each report in `raw`, and return the counts."""
-        for table in (self._totals, self._ledger):
-            self._namespace.truncate(table.name)
+    def create_if_absent(self, raw: DataFrame) -> DataFrame:
+        """The opening counts, made from the first version of each report unless they exist."""
+        if self._totals.has(0):
+            return self._totals.read(0, MONTHLY_COUNTS)
         placements = self._ledger.write(0, original_versions(_placed(raw)))
         return add_to_totals(self._totals, 0, _counted(placements, +1), CELL)
 
@@ -46,7 +45,8 @@ class MonthlySummary:
         batch_id = self._totals.finished_batches()
         history = narrowed_to(self._ledger.before(batch_id, PLACEMENT), feed, "dr_no")
         held = first_per_key(history, ["dr_no"], [F.desc("batch_id")])
-        moves = self._ledger.write(batch_id, superseding_versions(held, _placed(feed, "entered_at")))
+        newer = superseding_versions(held, _placed(feed, "entered_at"))
+        moves = self._ledger.write(batch_id, newer)
         changes = _counted(moves, +1).unionByName(_counted(moves.select("replaced.*"), -1))
         return add_to_totals(self._totals, batch_id, changes, CELL)
 

@@ -58,7 +58,6 @@ def no_broadcast(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("blotter.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("blotter.operators.joins.BROADCAST_KEYS", -1)
-    monkeypatch.setattr("blotter.warehouse.corrections.BROADCAST_KEYS", -1)
 
 
 @pytest.fixture
@@ -86,3 +85,10 @@ def messy_data(tmp_path_factory):
     folder = tmp_path_factory.mktemp("messy")
     write_messy_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_messy_tables(folder, raw_rows=0)
+    return str(folder)

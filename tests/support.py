@@ -72,7 +72,7 @@ def stop_at_write(table: str, *, after: bool = False, skip: int = 0) -> Iterator
         return interrupted
 
     with pytest.MonkeyPatch.context() as patch:
-        for method in ("write", "write_partitions", "append"):
+        for method in ("write", "append"):
             patch.setattr(Namespace, method, interrupting(getattr(Namespace, method)))
         yield
 

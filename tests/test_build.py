@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.analytics import weapons
 from blotter.analytics.incidents import Incidents
+from blotter.errors import (
+    FailedCheckError,
+    LiveWarehouseError,
+    RefusedInputError,
+    UnfinishedBuildError,
+)
 from blotter.functions.codes import UNKNOWN_LABEL
 from blotter.quality import integrity
-from blotter.warehouse.build import RefusedInputError, build_warehouse
+from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.dimensions import AREA, CRIME, DATE, PREMIS, STATUS, WEAPON
-from blotter.warehouse.star import Star, UnfinishedBuildError, Warehouse
+from blotter.warehouse.star import Star, Warehouse
 from tests.builders import reports
 from tests.support import Stop, assert_same_rows, stop_at_write, tuples
 
@@ -119,7 +125,7 @@ def test_checks_catch_a_damaged_star(raw, built):
         "10 facts without status_key": star.fact.withColumn("status_key", F.when(first, 1)),
     }
     for message, fact in damages.items():
-        with pytest.raises(integrity.FailedCheckError, match=message):
+        with pytest.raises(FailedCheckError, match=message):
             integrity.require_sound_build(raw, Star(fact, star.dimensions))
 
 
@@ -153,12 +159,22 @@ def test_refused_input_leaves_the_old_star(spark, built, warehouse):
     assert build_warehouse(misdated, warehouse).first().date_null == 4
 
 
-@pytest.mark.parametrize("table", ["dim_crime", "fact_crime/load_id"])
-def test_a_stopped_rebuild_is_unreadable_until_run_again(spark, raw, built, warehouse, table):
+def test_single_tables_of_a_finished_warehouse_are_not_replaced(built):
+    star = built.read()
+    with pytest.raises(LiveWarehouseError):
+        built.replace_dimensions({CRIME: star.dimensions[CRIME].limit(1)})
+    with pytest.raises(LiveWarehouseError):
+        built.replace_fact(star.fact.limit(1))
+    assert built.read().fact.count() == 11
+
+
+@pytest.mark.parametrize("stop", [("dim_crime", False), ("fact_crime", False), ("fact_crime", True)])
+def test_a_stopped_rebuild_is_unreadable_until_run_again(spark, raw, built, warehouse, stop):
+    table, after = stop
     build_warehouse(reports(spark, [{"dr_no": 999, "crm_cd": 5}]), warehouse)
-    warehouse.append_facts(built.read().fact, "later")
+    warehouse.append_to_load(built.read().fact, "later")
     bystander = warehouse.namespace.write("notes", spark.range(3))
-    with stop_at_write(table), pytest.raises(Stop):
+    with stop_at_write(table, after=after), pytest.raises(Stop):
         build_warehouse(raw, warehouse)
     with pytest.raises(UnfinishedBuildError):
         warehouse.read()

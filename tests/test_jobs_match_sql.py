@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state returns exactly that, on ordinary and on messy tables."""
+"""Every job whose result SQL can state returns just that, on ordinary, messy and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,15 +8,34 @@ from blotter.plans.catalog import all_jobs, sql_definition
 from tests.support import assert_same_rows, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
+JOBS_AT_ONCE = 6
 
 
-@pytest.mark.parametrize("tables", ["small_data", "messy_data"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def assert_job_matches_sql(spark, name, data_dir):
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(sql_definition(JOBS[name]), data_dir))
 
 
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time since one small job leaves cores idle."""
+    selected = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+
+        def start(name, tables):
+            data_dir = request.getfixturevalue(tables)
+            return pool.submit(assert_job_matches_sql, spark.newSession(), name, data_dir)
+
+        yield {(case["name"], case["tables"]): start(**case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestEveryJob:
+    @pytest.mark.parametrize("tables", ["small_data", "messy_data", "empty_data"])
+    @pytest.mark.parametrize("name", JOBS)
+    def test_matches_its_sql(self, comparisons, name, tables):
+        comparisons[name, tables].result()
+
+
 @pytest.mark.usefixtures("no_broadcast", "many_partitions")
 @pytest.mark.parametrize(
     "name",
@@ -30,4 +51,4 @@ def test_job_matches_its_sql(spark, request, name, tables):
     ],
 )
 def test_route_for_large_tables_gives_the_same(spark, messy_data, name):
-    assert_same_rows(JOBS[name](spark, messy_data), run_sql(sql_definition(JOBS[name]), messy_data))
+    assert_job_matches_sql(spark, name, messy_data)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from blotter.errors import UnfinishedBuildError
 from blotter.functions.codes import UNKNOWN_LABEL
 from blotter.quality import reconciliation
 from blotter.quality.integrity import require_sound_build
@@ -11,7 +12,6 @@ from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.corrections import CurrentReports
 from blotter.warehouse.dimensions import CRIME
 from blotter.warehouse.incremental import UNNUMBERED_TABLE, load_delivery
-from blotter.warehouse.star import UnfinishedBuildError
 from blotter.warehouse.summary import MonthlySummary
 from tests.builders import feed, reports
 from tests.support import Stop, stop_at_write, tuples
@@ -77,13 +77,19 @@ REVISIONS = [
     {"dr_no": 3, "load_seq": 15, "entered_at": MONDAY, "status": "dated"},
     {"dr_no": None, "load_seq": 16},
 ]
-MERGED = [(1, "updated", None), (2, "kept", "OP"), (3, "inserted", "dated"), (FAR_NUMBER, "kept", "OP")]
+MERGED = [
+    (1, "updated", None),
+    (2, "kept", "OP"),
+    (3, "inserted", "dated"),
+    (FAR_NUMBER, "kept", "OP"),
+]
 
 
 @pytest.fixture
 def current(spark, namespace):
     table = CurrentReports(namespace)
-    table.create(reports(spark, [{}, {}, {"dr_no": FAR_NUMBER}, {"dr_no": 2, "status": "later"}]))
+    raw = reports(spark, [{}, {}, {"dr_no": FAR_NUMBER}, {"dr_no": 2, "status": "later"}])
+    table.create_if_absent(raw)
     return table
 
 
@@ -100,23 +106,38 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, current):
     assert len(before) == 2 and len(before & set(current.read().inputFiles())) == 1
 
 
-@pytest.mark.parametrize("finished_writes", range(5))
-def test_a_merge_may_stop_after_any_write(spark, current, finished_writes):
-    with stop_at_write(corrections.TABLE, after=True, skip=finished_writes), pytest.raises(Stop):
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("table", [UNNUMBERED_TABLE, corrections.TABLE])
+def test_a_merge_may_stop_before_or_after_any_write(spark, current, table, after):
+    with stop_at_write(table, after=after), pytest.raises(Stop):
         current.merge(feed(spark, REVISIONS))
     current.merge(feed(spark, REVISIONS))
     assert tuples(current.read(), "dr_no", "action", "status") == MERGED
 
 
-def test_a_bucket_lost_in_mid_overwrite_is_restored(spark, current, tmp_path):
-    (bucket,) = current.read().where("dr_no = 2").select("bucket").first()
-    with stop_at_write(corrections.STAGED_BUCKETS, after=True), pytest.raises(Stop):
-        current.merge(feed(spark, REVISIONS))
-    Path(current.namespace.path(f"{corrections.TABLE}/bucket={bucket}")).rename(tmp_path / "lost")
-    current.merge(feed(spark, []))
+def test_a_half_committed_merge_is_invisible_and_repeatable(spark, namespace, current):
+    before = tuples(current.read())
+    folder = Path(namespace.path(corrections.TABLE))
+    for bucket in (folder / "batch_id=0").glob("bucket=*"):
+        (folder / "batch_id=1" / bucket.name).mkdir(parents=True)
+        # A made-up remnant of a write that was cut short.
+        (folder / "batch_id=1" / bucket.name / "part-0.parquet").write_text("PAR1")
+    assert tuples(current.read()) == before
+    current.merge(feed(spark, REVISIONS))
+    assert tuples(current.read(), "dr_no", "action", "status") == MERGED
+
+
+def test_an_existing_report_table_is_not_started_over(spark, current):
+    current.merge(feed(spark, REVISIONS))
+    current.create_if_absent(reports(spark, [{}]))
     assert tuples(current.read(), "dr_no", "action", "status") == MERGED
 
 
+def test_a_merge_needs_a_report_table(spark, namespace):
+    with pytest.raises(UnfinishedBuildError):
+        CurrentReports(namespace).merge(feed(spark, REVISIONS))
+
+
 MOVES = [
     {"dr_no": 1, "load_seq": 11, "entered_at": TUESDAY, "area_name": "South"},
     {"dr_no": 2, "load_seq": 12, "date_occ": None},
@@ -129,7 +150,8 @@ MOVED = [("North", 202102, 2), ("South", 202101, 1)]
 @pytest.fixture
 def summary(spark, namespace):
     table = MonthlySummary(namespace)
-    assert tuples(table.create(reports(spark, [{}, {}, {"area": None}]))) == [("North", 202101, 2)]
+    opening = table.create_if_absent(reports(spark, [{}, {}, {"area": None}]))
+    assert tuples(opening) == [("North", 202101, 2)]
     return table
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from blotter import schemas
+from blotter.errors import ForeignFilesError
 from blotter.sources import extracts, scratch
 from blotter.sources.batches import BatchTable, add_to_totals
 from blotter.sources.exports import export_csv
@@ -108,7 +109,7 @@ def test_a_folder_with_foreign_files_is_not_replaced(spark, namespace):
     notes = Path(namespace.path("table/notes.txt"))
     notes.parent.mkdir(parents=True)
     notes.write_text("mine")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ForeignFilesError):
         namespace.write("table", spark.range(1))
     assert notes.read_text() == "mine"
 

@@ -16,7 +16,7 @@ from blotter.streaming.warehouse_load import WarehouseStream
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.star import Star
 from tests.builders import ORDINARY_REPORT, csv_line, feed, reports
-from tests.support import assert_same_rows, run_sql, stop_at_write, tuples
+from tests.support import Stop, assert_same_rows, run_sql, stop_at_write, tuples
 
 
 @pytest.fixture
@@ -132,3 +132,12 @@ def test_csv_files_are_loaded_once_in_order_of_arrival(namespace, tmp_path):
     assert [dr_no for _, dr_no in raw] == [2, 1, 1]
     rejected = namespace.spark.read.parquet(namespace.path(extracts.QUARANTINE_TABLE))
     assert tuples(rejected, "file_name", "line_no", "reason") == [("z.csv", 3, "field_count")]
+
+
+def test_a_replay_goes_on_where_it_stopped(spark, messy_data, namespace):
+    job = replays.stream_quality_monitor
+    with stop_at_write("later"), pytest.raises(Stop):
+        job(spark, messy_data, namespace.root)
+    expected = run_sql(sql_definition(job), messy_data)
+    for _ in range(2):
+        assert_same_rows(job(spark, messy_data, namespace.root), expected)
