@@ -63,11 +63,12 @@ def deviation_streaks(
     local = exact("incidents") * F.count("*").over(own) * grand_total(monthly, "incidents")
     citywide = exact("city_incidents") * city_months * F.sum("incidents").over(own)
     direction = F.when(local > citywide, "above").when(local < citywide, "below")
-    sided = with_deviation(monthly).withColumn("direction", direction).where("direction IS NOT NULL")
+    sided = with_deviation(monthly).withColumn("direction", direction)
 
     same_side = Window.partitionBy("division", "direction").orderBy("period")
     return (
-        sided.withColumn("streak", month_number("period") - F.row_number().over(same_side))
+        sided.where("direction IS NOT NULL")
+        .withColumn("streak", month_number("period") - F.row_number().over(same_side))
         .groupBy("division", "direction", "streak")
         .agg(
             F.min("period").alias("first_period"),

@@ -1,8 +1,6 @@
 """Compact answers about very many incidents: distinct counts, quantiles, heavy hitters, samples."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
@@ -14,10 +12,10 @@ from blotter.functions.places import is_located
 from blotter.functions.statistics import lot
 from blotter.operators.dedupe import top_per_key
 from blotter.operators.frames import grand_total
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.quantiles import discrete_quantiles
 from blotter.sources.scratch import materialize
 
-AGE_PERCENTILES = (25, 50, 75, 90)
+AGE_PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90}
 
 
 def distinct_locations(reports: DataFrame, relative_error: float = 0.02) -> DataFrame:
@@ -34,23 +32,9 @@ def distinct_locations(reports: DataFrame, relative_error: float = 0.02) -> Data
 
 
 def victim_age_quantiles(incidents: Incidents) -> DataFrame:
-    """The quartiles and 90th percentile of victim age for each offence.
-
-    Ages take only 201 values, so a histogram is smaller than a quantile sketch and has no error.
-    """
-    histogram = incidents.where(is_known_age("vict_age")).count_by("crm_cd", "vict_age")
-    offence = Window.partitionBy("crm_cd")
-    cumulative = histogram.withColumns(
-        {
-            "up_to_age": F.sum("incidents").over(offence.orderBy("vict_age")),
-            "total": F.sum("incidents").over(offence),
-        }
-    )
-    quantiles = [
-        F.expr(f"min(vict_age) FILTER (WHERE 100 * up_to_age >= {percent} * total) AS p{percent}")
-        for percent in AGE_PERCENTILES
-    ]
-    return cumulative.groupBy("crm_cd").agg(F.sum("incidents").alias("incidents"), *quantiles)
+    """The quartiles and 90th percentile of victim age for each offence, which come out exact."""
+    aged = incidents.where(is_known_age("vict_age")).rows
+    return discrete_quantiles(aged, ["crm_cd"], "vict_age", AGE_PERCENTILES, "incidents")
 
 
 def repeat_locations(incidents: Incidents, one_in: int = 1_000) -> DataFrame:
@@ -63,17 +47,11 @@ def stratified_sample(incidents: Incidents, per_division: int = 500, seed: int =
     """A uniform sample of each division, null included, with the `weight` that scales it back up.
 
     Each report draws a lot from the hash of its number and the lowest lots win, so the sample is
-    the same on every run. Lots that lie ten standard deviations beyond the last winner's expected
-    one are out before the shuffle (Meng, "Scalable Simple Random Sampling", 2013).
+    the same on every run.
     """
     flag = weapon_flag_by_code("weapon_used_cd").alias("weapon_flag")
     rows = materialize(incidents.rows.select("dr_no", "division", "crm_cd", "premis_cd", flag))
-    strata = materialize(rows.groupBy(F.col("division").alias("stratum")).count())
-    size = F.col("count")
-    contenders = (
-        rows.join(broadcast_if_small(strata), F.equal_null("division", "stratum"))
-        .withColumn("lot", lot("dr_no", seed))
-        .where(F.col("lot") * size <= (math.sqrt(per_division) + 10) ** 2)
-    )
-    drawn = top_per_key(contenders, ["division"], ["lot", "dr_no"], per_division, "draw")
-    return drawn.select(*rows.columns, (size / F.least(size, F.lit(per_division))).alias("weight"))
+    drawn = top_per_key(rows, ["division"], [lot("dr_no", seed), "dr_no"], per_division, "draw")
+    strata = rows.groupBy(F.col("division").alias("stratum")).agg(F.count("*").alias("size"))
+    weight = (F.col("size") / F.least("size", F.lit(per_division))).alias("weight")
+    return drawn.join(strata, F.equal_null("division", "stratum")).select(*rows.columns, weight)

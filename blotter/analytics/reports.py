@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.weapons import Armed, armed_counts, rates
 from blotter.functions.codes import weapon_flag_by_description
-from blotter.functions.dates import SATURDAY, SUNDAY
+from blotter.functions.dates import SATURDAY, SUNDAY, year_before
 from blotter.functions.statistics import coefficient_of_variation
 from blotter.operators.dedupe import top_per_key
 from blotter.operators.frames import grand_total, with_share
@@ -21,11 +21,10 @@ OFFENCE_COLUMNS = ("crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4")
 
 def trend_over_time(incidents: Incidents) -> DataFrame:
     """Citywide incidents per calendar month, and their growth over that month a year earlier."""
-    previous = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     return (
         incidents.dated()
         .count_by("year", "month")
-        .withColumn("year_before", F.first("incidents").over(previous))
+        .withColumn("year_before", year_before("incidents", "month"))
         .withColumn("growth", F.expr("incidents / year_before - 1"))
     )
 
@@ -37,14 +36,16 @@ def area_comparison(incidents: Incidents) -> DataFrame:
 
 def weapon_usage(incidents: Incidents) -> DataFrame:
     """Incidents and share per weapon code, under its standard description."""
-    usage = incidents.describe(with_share(incidents.count_by("weapon_used_cd"), "incidents"), WEAPON)
+    counts = with_share(incidents.count_by("weapon_used_cd"), "incidents")
+    usage = incidents.describe(counts, WEAPON)
     return usage.select("weapon_used_cd", "weapon_desc", "incidents", "share")
 
 
 def victim_demographics(incidents: Incidents) -> DataFrame:
     """Incidents and share per age band, sex and descent, the last two as written."""
-    counts = with_share(incidents.count_by("age_group_key", "vict_sex", "vict_descent"), "incidents")
-    labelled = counts.join(F.broadcast(age_groups(counts.sparkSession)), "age_group_key", "left")
+    counts = incidents.count_by("age_group_key", "vict_sex", "vict_descent")
+    bands = F.broadcast(age_groups(counts.sparkSession))
+    labelled = with_share(counts, "incidents").join(bands, "age_group_key", "left")
     return labelled.select("age_group_label", "vict_sex", "vict_descent", "incidents", "share")
 
 
@@ -81,7 +82,8 @@ def top_offences(incidents: Incidents, top: int = 5) -> DataFrame:
     citywide = F.sum("incidents").over(Window.partitionBy("crm_cd"))
     compared = counts.withColumn("city_share", citywide / grand_total(counts, "incidents"))
     shares = with_share(compared, "incidents", within=["division"])
-    leading = top_per_key(shares, ["division"], [F.desc("incidents"), "crm_cd"], top, "offence_rank")
+    most_frequent = [F.desc("incidents"), "crm_cd"]
+    leading = top_per_key(shares, ["division"], most_frequent, top, "offence_rank")
     return incidents.describe(leading, CRIME).selectExpr(
         "division",
         "offence_rank",
@@ -102,15 +104,15 @@ def offence_pairs(incidents: Incidents) -> DataFrame:
     counts = incidents.count_by(*OFFENCE_COLUMNS).select(codes.alias("codes"), "incidents")
     baskets = checkpoint(counts).where("size(codes) > 0")
 
-    slots = combinations(range(len(OFFENCE_COLUMNS)), 2)
-    candidates = ", ".join(f"(get(codes, {a}) AS code_a, get(codes, {b}) AS code_b)" for a, b in slots)
+    slots = [F.get("codes", slot) for slot in range(len(OFFENCE_COLUMNS))]
+    candidates = [F.struct(a.alias("code_a"), b.alias("code_b")) for a, b in combinations(slots, 2)]
     pairs = (
-        baskets.selectExpr(f"inline(array({candidates}))", "incidents")
+        baskets.select(F.inline(F.array(*candidates)), "incidents")
         .where("code_b IS NOT NULL")
         .groupBy("code_a", "code_b")
         .agg(F.sum("incidents").alias("incidents"))
     )
-    singles = baskets.selectExpr("explode(codes) AS code", "incidents").groupBy("code").sum("incidents")
+    singles = baskets.withColumn("code", F.explode("codes")).groupBy("code").sum("incidents")
     lift = F.expr("incidents / incidents_a / incidents_b") * grand_total(baskets, "incidents")
     return (
         pairs.join(singles.toDF("code_a", "incidents_a"), "code_a")
@@ -149,6 +151,5 @@ def incident_cube(star: Star) -> DataFrame:
         F.sum("facts").alias("incidents"),
         F.sum("armed").alias("weapon_incidents"),
     )
-    return cube.selectExpr(
-        *flags, *axes, "incidents", "weapon_incidents", "weapon_incidents / incidents AS weapon_rate"
-    )
+    weapon_rate = F.expr("weapon_incidents / incidents").alias("weapon_rate")
+    return cube.select(*flags, *axes, "incidents", "weapon_incidents", weapon_rate)

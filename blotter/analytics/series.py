@@ -22,7 +22,8 @@ def monthly_counts(
     incidents: Incidents, years: Years | None = STUDY_YEARS, by: Sequence[str] = DIVISION
 ) -> DataFrame:
     """Incidents per division and YYYYMM `period`. Months without any are absent."""
-    return incidents.in_divisions().dated(years).count_by(*by, period_of("date_occ").alias("period"))
+    period = period_of("date_occ").alias("period")
+    return incidents.in_divisions().dated(years).count_by(*by, period)
 
 
 def seasonal_counts(incidents: Incidents, years: Years | None = STUDY_YEARS) -> DataFrame:
@@ -30,9 +31,7 @@ def seasonal_counts(incidents: Incidents, years: Years | None = STUDY_YEARS) ->
     return incidents.in_divisions().dated(years).count_by("division", "month")
 
 
-def fill_empty_months(
-    monthly: DataFrame, years: Years, by: Sequence[str] = DIVISION
-) -> DataFrame:
+def fill_empty_months(monthly: DataFrame, years: Years, by: Sequence[str] = DIVISION) -> DataFrame:
     """Give every group a row for each period of `years`, with 0 incidents where it had none."""
     first, last = years
     periods = ", ".join(str(100 * y + m) for y in range(first, last + 1) for m in MONTHS)

@@ -7,7 +7,11 @@ from blotter.analytics.incidents import Incidents
 from blotter.analytics.series import STUDY_YEARS, seasonal_counts
 from blotter.functions.columns import exact
 from blotter.functions.dates import Years, hour_of_day
+from blotter.operators.apportioning import largest_remainder, settle_balances
 from blotter.operators.frames import with_share
+from blotter.sources.scratch import checkpoint
+
+STAFF_POOL = 1_000
 
 
 def with_capacity_gap(series: DataFrame) -> DataFrame:
@@ -17,20 +21,35 @@ def with_capacity_gap(series: DataFrame) -> DataFrame:
 
 
 def seasonal_allocation(
-    incidents: Incidents, pool: int = 1_000, years: Years = STUDY_YEARS
+    incidents: Incidents, pool: int = STAFF_POOL, years: Years = STUDY_YEARS
 ) -> DataFrame:
-    """Share `pool` whole units among the divisions in each month, by largest remainder."""
-    month = Window.partitionBy("month")
-    claims = seasonal_counts(incidents, years).withColumns(
-        {"claim": F.col("incidents") * pool, "demand": F.sum("incidents").over(month)}
-    )
-    whole_units = F.expr("claim div demand")
-    left_over = pool - F.sum(whole_units).over(month)
-    turn = F.row_number().over(month.orderBy(F.expr("claim % demand").desc(), "division"))
-    units = (whole_units + (turn <= left_over).cast("int")).cast("int")
-    return claims.select(
-        "division", "month", "incidents", F.expr("claim / demand AS quota"), units.alias("units")
+    """Share `pool` whole units among the divisions in each month, in proportion to demand."""
+    seasons = seasonal_counts(incidents, years)
+    return largest_remainder(seasons, "division", "incidents", pool, within=["month"])
+
+
+def staff_transfers(
+    incidents: Incidents, pool: int = STAFF_POOL, years: Years = STUDY_YEARS
+) -> DataFrame:
+    """Who lends how many units to whom in each month that has incidents.
+
+    A division's own staff is its share of the pool by demand over the whole year. A month's loans
+    turn that into the month's `seasonal_allocation`.
+    """
+    needed = checkpoint(seasonal_allocation(incidents, pool, years))
+    yearly = needed.groupBy("division").agg(F.sum("incidents").alias("incidents"))
+    own = largest_remainder(yearly, "division", "incidents", pool)
+    # At most twelve months.
+    months = needed.agg(F.collect_set("month")).scalar()
+    held = own.withColumn("months", months).withColumn("month", F.explode("months"))
+    balances = (
+        held.select("division", "month", "units")
+        .unionByName(needed.selectExpr("division", "month", "-units AS units"))
+        .groupBy("division", "month")
+        .agg(F.sum("units").alias("surplus"))
     )
+    moves = settle_balances(balances, "division", "surplus", within="month")
+    return moves.withColumnsRenamed({"giver": "from_division", "taker": "to_division"})
 
 
 def hour_weekday_profile(incidents: Incidents) -> DataFrame:

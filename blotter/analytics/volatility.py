@@ -9,20 +9,23 @@ from blotter.analytics.incidents import Incidents
 from blotter.analytics.limits import LARGE_DIVISION
 from blotter.analytics.series import (
     DIVISION,
+    MONTHS,
     STUDY_YEARS,
     fill_empty_months,
     monthly_counts,
     seasonal_counts,
 )
 from blotter.analytics.staffing import with_capacity_gap
-from blotter.functions.dates import Years, period_year
+from blotter.functions.dates import Years, period_month, period_year, year_before
 from blotter.functions.statistics import coefficient_of_variation
 from blotter.sources.scratch import checkpoint
 
 RANK_DECIMALS = 6
 
 
-def summarize_volatility(series: DataFrame, by: Sequence[str] = DIVISION, of: str = "incidents") -> DataFrame:
+def summarize_volatility(
+    series: DataFrame, by: Sequence[str] = DIVISION, of: str = "incidents"
+) -> DataFrame:
     """Summarize each group's monthly rows.
 
     `volatility` is the sample standard deviation of the column `of`, null for a single month, and
@@ -71,8 +74,7 @@ def yearly_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFram
         .select("division", "year", "months", "volatility_index")
         .withColumn("volatility_rank", volatility_rank("year"))
     )
-    year_before = Window.partitionBy("division").orderBy("year").rangeBetween(-1, -1)
-    earlier_rank = F.first("volatility_rank").over(year_before)
+    earlier_rank = year_before("volatility_rank", "division")
     return ranked.withColumn("rank_change", earlier_rank - F.col("volatility_rank"))
 
 
@@ -90,5 +92,48 @@ def district_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFr
 def seasonal_report(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
     """Each division's twelve months with its seasonal volatility, capacity gaps and city demand."""
     seasons = checkpoint(seasonal_counts(incidents, years))
-    report = with_capacity_gap(seasons.join(ranked_divisions(seasons).drop("incidents"), "division"))
+    ranks = ranked_divisions(seasons).drop("incidents")
+    report = with_capacity_gap(seasons.join(ranks, "division"))
     return report.withColumn("city_incidents", F.sum("incidents").over(Window.partitionBy("month")))
+
+
+def volatility_sources(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+    """Split the variance of each division's months, empty ones too, into four shares.
+
+    Differences between years (`trend_share`) and between months of the year (`season_share`) can
+    be planned for. Of the rest, `chance_share` is what counts of this size vary by anyway, which
+    makes small divisions look volatile. Only `unexplained_share` is real instability. The shares
+    add up to 1, and are null if all months are equal.
+    """
+    first, last = years
+    series = fill_empty_months(monthly_counts(incidents, years), years)
+
+    def mean_within(*groups: Column) -> Column:
+        return F.avg("incidents").over(Window.partitionBy("division", *groups))
+
+    departures = series.select(
+        "division",
+        "incidents",
+        (F.col("incidents") - mean_within()).alias("overall"),
+        (mean_within(period_year("period")) - mean_within()).alias("of_year"),
+        (mean_within(period_month("period")) - mean_within()).alias("of_month"),
+    )
+    squares = departures.groupBy("division").agg(
+        F.sum("incidents").alias("incidents"),
+        F.avg("incidents").alias("mean"),
+        F.expr("sum(pow(overall, 2))").alias("total"),
+        F.expr("sum(pow(of_year, 2))").alias("trend"),
+        F.expr("sum(pow(of_month, 2))").alias("season"),
+        F.expr("sum(pow(overall - of_year - of_month, 2))").alias("rest"),
+    )
+    # The variance of a Poisson count is its mean.
+    degrees_of_freedom = (last - first) * (len(MONTHS) - 1)
+    chance = F.least(F.col("rest"), F.col("mean") * degrees_of_freedom)
+    return squares.select(
+        "division",
+        "incidents",
+        F.try_divide("trend", "total").alias("trend_share"),
+        F.try_divide("season", "total").alias("season_share"),
+        F.try_divide(chance, "total").alias("chance_share"),
+        F.try_divide(F.col("rest") - chance, "total").alias("unexplained_share"),
+    )

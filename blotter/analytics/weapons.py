@@ -13,8 +13,11 @@ from blotter.analytics.limits import (
     RELIABLE_PREMISE,
     VOLUME_LIMITS,
 )
+from blotter.analytics.series import STUDY_YEARS
 from blotter.functions.codes import weapon_flag_by_code, weapon_flag_by_description
+from blotter.functions.dates import Years
 from blotter.functions.statistics import wilson_interval
+from blotter.operators.frames import with_share
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.members import filter_not_null
 from blotter.operators.thresholds import Threshold, keep_large_groups, large_cells
@@ -44,7 +47,8 @@ def high_volume_incidents(
     incidents: Incidents, limits: Mapping[str, Threshold] = VOLUME_LIMITS
 ) -> DataFrame:
     """The incidents whose premise and division both exceed their limits, with both totals."""
-    rows = _described_rows(incidents, PREMIS).selectExpr("dr_no", "premis_desc AS premise", "division")
+    described = _described_rows(incidents, PREMIS)
+    rows = described.selectExpr("dr_no", "premis_desc AS premise", "division")
     kept = keep_large_groups(materialize(rows), limits, "incidents")
     return kept.select(*rows.columns, *(f"{name}_incidents" for name in limits))
 
@@ -173,6 +177,42 @@ def premise_adjusted_rates(incidents: Incidents) -> DataFrame:
     return divisions.drop("weapon_rate").withColumn("risk_ratio", risk_ratio)
 
 
+def rate_shift(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+    """Why each division's share of recorded weapons changed from the year before.
+
+    `mix_effect` is the part of the `change` that comes from incidents moving between premises, and
+    `rate_effect` the part from the same premises becoming more or less armed (Kitagawa, 1955). A
+    premise that occurs in only one of the two years counts towards the mix.
+    """
+    cell = ("division", "year", "premis_cd")
+    counts = armed_counts(incidents.in_divisions().dated(years), Armed.BY_CODE, *cell)
+    cells = with_share(rates(counts, *cell), "incidents", within=["division", "year"])
+
+    def value_of(column: str, years_back: int) -> Column:
+        return F.max(F.when(F.col("years_back") == years_back, F.col(column)))
+
+    # Each cell is compared in its own year and in the next.
+    sent = cells.withColumn("years_back", F.explode(F.lit([0, 1])))
+    paired = (
+        sent.withColumn("year", F.col("year") + F.col("years_back"))
+        .groupBy(*cell)
+        .agg(
+            F.zeroifnull(value_of("share", 0)).alias("mix"),
+            F.zeroifnull(value_of("share", 1)).alias("mix_before"),
+            F.min_by("weapon_rate", "years_back").alias("rate"),
+            F.max_by("weapon_rate", "years_back").alias("rate_before"),
+        )
+    )
+    effects = paired.groupBy("division", "year").agg(
+        F.expr("sum(mix) > 0 AND sum(mix_before) > 0").alias("has_both_years"),
+        F.expr("sum(mix * rate)").alias("weapon_rate"),
+        F.expr("sum(mix * rate - mix_before * rate_before)").alias("change"),
+        F.expr("sum((mix - mix_before) * (rate + rate_before) / 2)").alias("mix_effect"),
+        F.expr("sum((rate - rate_before) * (mix + mix_before) / 2)").alias("rate_effect"),
+    )
+    return effects.where("has_both_years").drop("has_both_years")
+
+
 def _described_rows(incidents: Incidents, dimension: Dimension) -> DataFrame:
     """Single incidents with a description. Storing the descriptions makes their size known."""
     descriptions = broadcast_if_small(materialize(incidents.descriptions(dimension)))

@@ -1,25 +1,13 @@
-"""Risk on the map: weapon rates per cell, contiguous hot zones, and zones that flare up."""
-
-import math
+"""Risk on the map: weapon rates per cell, contiguous hot zones and how firmly they stay put."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
+from blotter.analytics.series import STUDY_YEARS
 from blotter.functions.codes import weapon_flag_by_code
-from blotter.functions.dates import month_number, period_of, period_of_month_number
-from blotter.functions.places import (
-    CELL,
-    CELLS_PER_DEGREE,
-    NEIGHBOURHOOD,
-    is_located,
-    map_cell,
-    neighbour_steps,
-)
-from blotter.functions.statistics import poisson_log_tail
-from blotter.operators.dedupe import first_per_key
-from blotter.operators.frames import grand_total
-from blotter.operators.numbering import surrogate_keys
+from blotter.functions.dates import Years, year_before
+from blotter.functions.places import CELL, CELLS_PER_DEGREE, is_located, map_cell, neighbour_steps
 from blotter.operators.regions import connected_regions
 from blotter.sources.scratch import checkpoint
 
@@ -33,7 +21,7 @@ def risk_grid(incidents: Incidents, cells_per_degree: int = CELLS_PER_DEGREE) ->
     cells = located.groupBy(*map_cell(cells_per_degree)).agg(
         F.count("*").alias("total"), F.sum(weapon_flag_by_code("weapon_used_cd")).alias("armed")
     )
-    blocks = _sent_to_neighbours(cells).groupBy(*CELL)
+    blocks = sent_to_neighbours(cells).groupBy(*CELL)
     sums = blocks.agg(
         F.expr("sum(IF(is_own, total, 0)) AS incidents"),
         F.expr("sum(IF(is_own, armed, 0)) AS weapon_incidents"),
@@ -52,7 +40,7 @@ def risk_grid(incidents: Incidents, cells_per_degree: int = CELLS_PER_DEGREE) ->
 
 def hot_zones(incidents: Incidents, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """The cells with more armed incidents than the mean, joined into zones where they touch."""
-    counts = _armed_and_located(incidents).count_by(*map_cell(cells_per_degree))
+    counts = armed_and_located(incidents).count_by(*map_cell(cells_per_degree))
     cells = checkpoint(counts.withColumnRenamed("incidents", "weapon_incidents"))
     mean = cells.agg(F.avg("weapon_incidents")).first()[0]
     regions = connected_regions(cells.where(F.col("weapon_incidents") > F.lit(mean)))
@@ -64,51 +52,67 @@ def hot_zones(incidents: Incidents, cells_per_degree: int = CELLS_PER_DEGREE) ->
     return sized.select(*zoned.columns, "zone_cells", "zone_incidents")
 
 
-def emerging_zones(
-    incidents: Incidents,
-    cells_per_degree: int = 128,
-    max_months: int = 6,
-    alert_level: float = 0.001,
-    confirm_level: float = 0.05,
+def hot_spot_persistence(
+    incidents: Incidents, years: Years = STUDY_YEARS, cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
-    """Places and stretches of months with significantly more armed incidents than expected.
+    """For each year after one with armed incidents, how well that one's hot cells foretold it.
+
+    A cell is hot in a year if it has more armed incidents than the mean of the cells with any.
+    `hot_cells` were hot the year before, `still_hot` of them are hot again, and `hit_rate` is the
+    share of this year's armed incidents that lie in them.
+    """
+    armed = armed_and_located(incidents).dated(years)
+    counts = checkpoint(armed.count_by(*map_cell(cells_per_degree), "year"))
+    # One row per year.
+    means = F.broadcast(counts.groupBy("year").agg(F.avg("incidents").alias("mean")))
+    cells = counts.join(means, "year").withColumn("is_hot", F.col("incidents") > F.col("mean"))
+    summary = (
+        cells.withColumn("was_hot", year_before("is_hot", *CELL))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("incidents").alias("weapon_incidents"),
+            F.count_if("is_hot").alias("hot_cells"),
+            F.expr("count_if(was_hot AND is_hot)").alias("still_hot"),
+            F.expr("sum(IF(was_hot, incidents, 0)) / sum(incidents)").alias("hit_rate"),
+        )
+    )
+    return summary.withColumn("hot_cells", year_before("hot_cells")).where("hot_cells IS NOT NULL")
+
 
-    A place is a three-by-three block of cells. Its expected count in a stretch is its count over
-    all time multiplied by the city's share of that stretch, so neither a place that is always
-    busy nor a season that is busy everywhere stands out (the space-time permutation model of
-    Kulldorff et al., 2005). All stretches of up to `max_months` are tested.
+def place_concentration(incidents: Incidents) -> DataFrame:
+    """How unevenly each division's located incidents are spread over its addresses.
 
-    A result has a Poisson `p_value` of at most `alert_level` and overlaps no stronger signal.
-    With so many tests some reach that by chance: `adjusted_p_value` is corrected for their number
-    (Bonferroni), and `confirmed` says that it is still within `confirm_level`.
+    The busiest `addresses_for_half` have half of the incidents, and `gini` runs from 0 for an even
+    spread towards 1. Addresses with equally many incidents are taken together, so none is sorted.
     """
-    month = month_number(period_of("date_occ")).alias("last_month")
-    armed = _armed_and_located(incidents).dated()
-    counts = checkpoint(armed.count_by(*map_cell(cells_per_degree), month))
-    stretches = checkpoint(_strongest_stretches(counts, max_months))
-
-    tests = stretches.agg(F.count_distinct(*CELL) * F.count_distinct("last_month") * max_months)
-    signals = stretches.where(F.col("log_p") <= math.log(alert_level))
-    peaks = _without_overlaps(signals).select(
-        *CELL,
-        ((F.col("cell_y") + 0.5) / cells_per_degree).alias("lat"),
-        ((F.col("cell_x") + 0.5) / cells_per_degree).alias("lon"),
-        period_of_month_number("first_month").alias("first_period"),
-        period_of_month_number("last_month").alias("last_period"),
-        F.col("observed").alias("weapon_incidents"),
-        "expected",
-        F.expr("observed / expected AS risk_ratio"),
-        F.exp("log_p").alias("p_value"),
-        F.least(F.exp("log_p") * tests.scalar(), F.lit(1.0)).alias("adjusted_p_value"),
+    addresses = incidents.in_divisions().where(is_located()).count_by("division", "lat", "lon")
+    tiers = addresses.groupBy("division", F.col("incidents").alias("each")).agg(
+        F.count("*").alias("addresses"), F.sum("incidents").alias("incidents")
+    )
+    division = Window.partitionBy("division")
+    down_to_here = F.sum("incidents").over(division.orderBy(F.desc("each")))
+    placed = tiers.withColumns(
+        {"busier": down_to_here - F.col("incidents"), "total": F.sum("incidents").over(division)}
+    )
+    still_needed = F.ceil((F.col("total") / 2 - F.col("busier")) / F.col("each"))
+    in_first_half = F.least(F.col("addresses"), F.greatest(still_needed, F.lit(0)))
+    # The area under the Lorenz curve, one trapezium per tier.
+    area = F.expr("sum(addresses * ((busier + incidents / 2) / total)) / sum(addresses)")
+    return placed.groupBy("division").agg(
+        F.sum("incidents").alias("incidents"),
+        F.sum("addresses").alias("addresses"),
+        F.sum(in_first_half).alias("addresses_for_half"),
+        (2 * area - 1).alias("gini"),
     )
-    return peaks.withColumn("confirmed", F.col("adjusted_p_value") <= confirm_level)
 
 
-def _armed_and_located(incidents: Incidents) -> Incidents:
+def armed_and_located(incidents: Incidents) -> Incidents:
+    """The incidents on the map that have any recorded weapon."""
     return incidents.where(is_located() & (weapon_flag_by_code("weapon_used_cd") == 1))
 
 
-def _sent_to_neighbours(cells: DataFrame) -> DataFrame:
+def sent_to_neighbours(cells: DataFrame) -> DataFrame:
     """Each row nine times: under its own cell, marked `is_own`, and under the eight around it."""
     moved = {
         "cell_y": F.expr("cell_y + dy"),
@@ -116,40 +120,3 @@ def _sent_to_neighbours(cells: DataFrame) -> DataFrame:
         "is_own": F.expr("dy = 0 AND dx = 0"),
     }
     return cells.select("*", neighbour_steps()).withColumns(moved).drop("dy", "dx")
-
-
-def _strongest_stretches(counts: DataFrame, max_months: int) -> DataFrame:
-    """For each place and month with incidents, the least likely stretch that ends in that month."""
-
-    def with_recent_sums(rows: DataFrame, name: str, *by: str) -> DataFrame:
-        in_time = Window.partitionBy(*by).orderBy("last_month")
-        frames = [in_time.rangeBetween(-back, 0) for back in range(max_months)]
-        monthly = rows.groupBy(*by, "last_month").agg(F.sum("incidents").alias("incidents"))
-        return monthly.withColumn(name, F.array(*map(F.sum("incidents").over, frames)))
-
-    city = with_recent_sums(counts, "city").drop("incidents")
-    place_share = F.sum("incidents").over(Window.partitionBy(*CELL)) / grand_total(counts, "incidents")
-    places = with_recent_sums(_sent_to_neighbours(counts), "local", *CELL)
-    stretches = (
-        places.withColumn("share", place_share)
-        .join(city, "last_month")
-        .selectExpr("*", "posexplode(local) AS (back, observed)")
-        .selectExpr(
-            *CELL,
-            "last_month - back AS first_month",
-            "last_month",
-            "observed",
-            "share * city[back] AS expected",
-        )
-        .withColumn("log_p", poisson_log_tail("observed", "expected"))
-    )
-    return first_per_key(stretches, [*CELL, "last_month"], ["log_p", F.desc("first_month")])
-
-
-def _without_overlaps(signals: DataFrame) -> DataFrame:
-    """The signals that are the strongest in every cell and month that they cover."""
-    ranked = surrogate_keys(signals, ["log_p", *CELL, "last_month"], "rank")
-    months = ranked.selectExpr(*CELL, "rank", "explode(sequence(first_month, last_month)) AS month")
-    strongest = _sent_to_neighbours(months).groupBy(*CELL, "month").agg(F.min("rank").alias("rank"))
-    covered = F.expr("last_month - first_month + 1") * len(NEIGHBOURHOOD)
-    return ranked.join(strongest.groupBy("rank").count(), "rank").where(F.col("count") == covered)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import schemas
 from blotter.analytics import (
     baseline,
+    emerging,
     estimates,
     reports,
     series,
@@ -19,13 +20,15 @@ from blotter.analytics import (
     zones,
 )
 from blotter.analytics.incidents import Incidents
+from blotter.dashboard import refresh_dashboard
 from blotter.errors import BlotterError
 from blotter.models import clusters, expected_counts, forecast
 from blotter.plans.catalog import all_jobs
 from blotter.quality.integrity import require_sound_keys, validate_keys
 from blotter.session import start_session
 from blotter.sources.exports import export_csv
-from blotter.sources.inputs import read_parquet
+from blotter.sources.extracts import read_csv_lines
+from blotter.sources.inputs import read_reports
 from blotter.sources.namespace import Namespace
 from blotter.sources.scratch import checkpoint
 from blotter.streaming import monitors
@@ -34,12 +37,14 @@ from blotter.streaming.runtime import stream_table
 from blotter.streaming.warehouse_load import WarehouseStream
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.incremental import load_delivery
+from blotter.warehouse.repair import repair_star
 from blotter.warehouse.star import Warehouse
 
 ANALYSES: dict[str, Callable[[Incidents], DataFrame]] = {
     "division-volatility": volatility.division_ranking,
     "yearly-volatility": volatility.yearly_ranking,
     "district-volatility": volatility.district_ranking,
+    "volatility-sources": volatility.volatility_sources,
     "seasonal-volatility": volatility.seasonal_report,
     "local-vs-citywide": baseline.local_vs_citywide,
     "monthly-deviation": baseline.monthly_deviation,
@@ -49,6 +54,7 @@ ANALYSES: dict[str, Callable[[Incidents], DataFrame]] = {
     "daily-spikes": staffing.daily_spikes,
     "shift-profile": staffing.hour_weekday_profile,
     "staffing": staffing.seasonal_allocation,
+    "staff-transfers": staffing.staff_transfers,
     "forecast": forecast.forecast_demand,
     "expected-counts": expected_counts.seasonal_premise_baseline,
     "district-clusters": clusters.district_season_clusters,
@@ -59,9 +65,12 @@ ANALYSES: dict[str, Callable[[Incidents], DataFrame]] = {
     "weapon-rate-spread": weapons.rate_spread,
     "weapon-rate-intervals": weapons.rate_intervals,
     "adjusted-weapon-rates": weapons.premise_adjusted_rates,
+    "weapon-rate-shift": weapons.rate_shift,
     "risk-grid": zones.risk_grid,
     "hot-zones": zones.hot_zones,
-    "emerging-zones": zones.emerging_zones,
+    "emerging-zones": emerging.emerging_zones,
+    "hot-spot-persistence": zones.hot_spot_persistence,
+    "place-concentration": zones.place_concentration,
     "demand-centres": clusters.demand_centres,
     "repeat-locations": estimates.repeat_locations,
     "trend": reports.trend_over_time,
@@ -109,8 +118,8 @@ def ingest(spark: SparkSession, inbox: str, target: str, every: str | None) -> D
 
 
 def build(spark: SparkSession, raw: str, warehouse: str, refuse_invalid_dates: bool) -> DataFrame:
-    """Build or replace the warehouse from a raw table."""
-    rows = read_parquet(spark, raw, schemas.RAW)
+    """Build or replace the warehouse from a raw table: a Parquet path or a catalog name."""
+    rows = read_reports(spark, raw)
     target = Warehouse.at(spark, warehouse)
     return build_warehouse(rows, target, refuse_invalid_dates=refuse_invalid_dates)
 
@@ -118,7 +127,7 @@ def build(spark: SparkSession, raw: str, warehouse: str, refuse_invalid_dates: b
 def load(spark: SparkSession, delivery: str, warehouse: str) -> DataFrame:
     """Add a delivery's new members and reports to the warehouse."""
     target = Warehouse.at(spark, warehouse)
-    load_delivery(read_parquet(spark, delivery, schemas.FEED), target)
+    load_delivery(read_reports(spark, delivery), target)
     return target.read().table_sizes()
 
 
@@ -129,6 +138,23 @@ def validate(spark: SparkSession, warehouse: str) -> None:
     require_sound_keys(checks)
 
 
+def repair(spark: SparkSession, warehouse: str, target: str) -> DataFrame:
+    """Write a copy of a damaged warehouse that passes every check."""
+    repaired = Warehouse.at(spark, target)
+    repair_star(Warehouse.at(spark, warehouse).read(), repaired)
+    return validate_keys(repaired.read())
+
+
+def publish(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Offer the warehouse's tables to SQL users as views in a catalog database."""
+    Warehouse.at(spark, warehouse).register_views(database)
+
+
+def dashboard(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+    """Go from a folder of CSV files to a checked warehouse and the division scorecard."""
+    return refresh_dashboard(read_csv_lines(spark, inbox), Namespace(spark, target))
+
+
 def export(spark: SparkSession, warehouse: str, target: str) -> None:
     """Write the warehouse's tables as CSV folders."""
     Warehouse.at(spark, warehouse).read().export_csv(Namespace(spark, target))
@@ -181,11 +207,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{path}", required=True)
         return subparser
 
-    every = {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' or the like"}
+    every = {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"}
     add(ingest, "inbox", "target").add_argument("--every", **every)
     add(build, "raw", "warehouse").add_argument("--refuse-invalid-dates", action="store_true")
     add(load, "delivery", "warehouse")
     add(validate, "warehouse")
+    add(repair, "warehouse", "target")
+    add(publish, "warehouse", "database")
+    add(dashboard, "inbox", "target")
     add(export, "warehouse", "target")
     reporting = add(report, "warehouse")
     reporting.add_argument("name", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))

@@ -17,8 +17,8 @@ class LiveWarehouseError(BlotterError):
     """The write would damage a finished warehouse. Nothing has been touched."""
 
 
-class ForeignFilesError(BlotterError):
-    """A table's folder holds files that Spark did not write, so it is not replaced."""
+class UnsafeOverwriteError(BlotterError):
+    """Replacing a table would destroy files that aren't part of it, or the input of the write."""
 
 
 class FailedCheckError(BlotterError):

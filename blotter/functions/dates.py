@@ -1,6 +1,6 @@
 """Report dates, times of day and monthly periods."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnLike, as_column
@@ -14,11 +14,6 @@ SUNDAY, SATURDAY = 0, 6
 Years = tuple[int, int]
 
 
-def date_text(text: ColumnLike) -> Column:
-    """The part of a reported date that counts: all before the first space."""
-    return F.substring_index(text, " ", 1)
-
-
 def parse_date(text: ColumnLike) -> Column:
     """The date in text such as `03/07/2021 12:00:00 AM` or `3/7/2021`; null for anything else.
 
@@ -27,7 +22,7 @@ def parse_date(text: ColumnLike) -> Column:
     """
     month = F.substring_index(text, "/", 1)
     day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring_index(date_text(text), "/", -1)
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
     date = F.concat_ws("-", year, month, day).try_cast("date")
     return F.when(F.rlike(text, F.lit(DATE_PATTERN)), date)
 
@@ -72,3 +67,8 @@ def period_of_month_number(number: ColumnLike) -> Column:
     """The inverse of `month_number`."""
     months = as_column(number)
     return (months / 12).cast("int") * 100 + months % 12 + 1
+
+
+def year_before(column: str, *within: str) -> Column:
+    """A yearly summary's value in the group's row for the previous `year`; null if it has none."""
+    return F.first(column).over(Window.partitionBy(*within).orderBy("year").rangeBetween(-1, -1))

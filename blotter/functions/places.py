@@ -27,7 +27,7 @@ def is_located() -> Column:
     return F.expr("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)")
 
 
-def map_cell(cells_per_degree: int = CELLS_PER_DEGREE) -> list[Column]:
+def map_cell(cells_per_degree: int | Column = CELLS_PER_DEGREE) -> list[Column]:
     """`cell_y` and `cell_x` of a located row."""
     return [
         F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(name)

@@ -14,19 +14,27 @@ POSITION = ("lat", "lon")
 
 
 def demand_centres(incidents: Incidents, k: int = 20) -> DataFrame:
-    """`k` points that located incidents lie close to, numbered by position, with what each serves."""
-    points = materialize(incidents.where(is_located()).rows.select("dr_no", *POSITION))
-    centres = k_means(points, POSITION, k, identifier="dr_no")
+    """`k` points that located incidents lie close to, numbered by position, and what each serves.
+
+    Incidents at one address are one point that weighs as much as all of them. That gives the same
+    centres, and the work of a step stops growing once every address has been seen.
+    """
+    addresses = materialize(incidents.where(is_located()).count_by(*POSITION))
+    centres = k_means(addresses, POSITION, k, weight="incidents")
     served = (
-        assign_to_centres(points, POSITION, centres)
+        assign_to_centres(addresses, POSITION, centres)
         .groupBy("cluster")
-        .agg(F.count("*").alias("incidents"), F.sum("squared_error").alias("squared_error"))
+        .agg(
+            F.sum("incidents").alias("incidents"),
+            F.sum(F.col("incidents") * F.col("squared_error")).alias("squared_error"),
+        )
     )
+    centre_id = (F.col("cluster") + 1).alias("centre_id")
     coordinates = [
         F.get(F.lit([centre[i] for centre in centres]), "cluster").cast("double").alias(axis)
         for i, axis in enumerate(POSITION)
     ]
-    return served.select(F.expr("cluster + 1 AS centre_id"), *coordinates, "incidents", "squared_error")
+    return served.select(centre_id, *coordinates, "incidents", "squared_error")
 
 
 def district_season_clusters(
@@ -35,11 +43,14 @@ def district_season_clusters(
     """Reporting districts with their peak month, in `k` clusters by the shape of their year.
 
     The shape is a district's twelve monthly counts over their mean, so its size plays no part.
+    Shapes are noisy, and a single start often ends with a stray district as a cluster of its own.
     """
-    counts = incidents.dated(years).where("rpt_dist_no IS NOT NULL").count_by("rpt_dist_no", "month")
+    studied = incidents.dated(years).where("rpt_dist_no IS NOT NULL")
     season = ", ".join(f"sum(IF(month = {month}, incidents, 0))" for month in MONTHS)
-    districts = counts.groupBy("rpt_dist_no").agg(
-        F.sum("incidents").alias("incidents"), F.expr(f"array({season}) AS season")
+    districts = (
+        studied.count_by("rpt_dist_no", "month")
+        .groupBy("rpt_dist_no")
+        .agg(F.sum("incidents").alias("incidents"), F.expr(f"array({season}) AS season"))
     )
     axes = [f"shape_{month}" for month in MONTHS]
     profiles = checkpoint(
@@ -50,5 +61,5 @@ def district_season_clusters(
             *(f"{len(axes)} * season[{i}] / incidents AS {axis}" for i, axis in enumerate(axes)),
         )
     )
-    centres = k_means(profiles, axes, k, identifier="rpt_dist_no", tolerance=0.0001)
+    centres = k_means(profiles, axes, k, attempts=4, max_steps=40)
     return assign_to_centres(profiles, axes, centres).drop(*axes, "squared_error")

@@ -15,7 +15,7 @@ MARGINS = (["area", "month"], ["area", "premis_cd"], ["month", "premis_cd"])
 def seasonal_premise_baseline(
     incidents: Incidents, years: Years = STUDY_YEARS, sweeps: int = 10
 ) -> DataFrame:
-    """Observed against expected counts under a model with all two-way patterns but no three-way one.
+    """Observed counts against those expected from all two-way patterns but no three-way one.
 
     A `ratio` well above 1 is explained neither by the area's season, nor by its mix of premises,
     nor by the premise's season. A cell under an empty margin would be scaled to zero in the first

@@ -11,6 +11,8 @@ from blotter.analytics.incidents import Incidents
 from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.dates import hour_of_day
 from blotter.operators.frames import constant_rows, union_all
+from blotter.sources import filesystem
+from blotter.sources.namespace import Namespace
 from blotter.sources.scratch import checkpoint
 
 # What is known when a call comes in: nothing about the weapon, the victim or the outcome.
@@ -18,6 +20,7 @@ FEATURES = ["crm_cd", "premis_cd", "area", "watch"]
 HOURS_PER_WATCH = 6
 HASHED_FEATURES = 2**15
 PROBABILITY_MARGIN = 1e-9
+MODEL_FOLDER = "weapon_probability_model"
 
 
 def examples(incidents: Incidents) -> DataFrame:
@@ -50,6 +53,16 @@ def train(rows: DataFrame, penalty: float = 1.0, iterations: int = 15) -> Logist
     return regression.fit(_with_feature_vector(weighted))
 
 
+def save_version(model: LogisticRegressionModel, namespace: Namespace) -> str:
+    """Save a model beside the earlier ones, which old scores may refer to, and return its path."""
+    folder = namespace.path(MODEL_FOLDER)
+    saved = filesystem.entry_names(namespace.spark, folder, "version-*")
+    latest = max((int(name.removeprefix("version-")) for name in saved), default=0)
+    path = f"{folder}/version-{latest + 1}"
+    model.save(path)
+    return path
+
+
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """The `probability` of each of the `examples`, which may have null or unseen feature values."""
     probability = vector_to_array(F.col("probability"))[1]

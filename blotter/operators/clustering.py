@@ -1,66 +1,50 @@
-"""K-means over numeric columns.
+"""K-means over numeric columns, with the promise that every cluster has a member."""
 
-Unlike MLlib's, it gives every cluster at least one member, accepts fewer distinct points than
-clusters, and starts from centres that don't depend on how the input is partitioned.
-"""
-
-import math
 from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.statistics import lot
+from blotter.session import run_for_each
 
 Centre = tuple[float, ...]
 
-SEED_POINTS = 2_000
-SEED_ATTEMPTS = 4
-SEED_STEPS = 15
-
 
 def k_means(
     points: DataFrame,
     axes: Sequence[str],
     k: int,
-    identifier: str,
-    tolerance: float = 0.005,
-    max_steps: int = 20,
+    weight: str | None = None,
+    attempts: int = 1,
+    max_steps: int = 15,
 ) -> list[Centre]:
     """`k` sorted centres for all `points`; fewer only if there are fewer distinct points.
 
-    Each of Lloyd's steps is one scan that shuffles `k` sums per task, so `points` should be stored.
-    The steps end once moving the centres would lower the squared error by under `tolerance`.
+    The best of a few `attempts` by MLlib may still have too few centres, or one that no point is
+    nearest to. Such gaps are filled with the points that lie farthest out. `points` is read several
+    times and should be stored.
     """
-    centres = _starting_centres(points, axes, k, identifier)
-    steps = 0
+    centres = _fitted_centres(points, axes, k, weight, attempts, max_steps)
     while centres:
         centres.sort()
         assigned = assign_to_centres(points, axes, centres)
-        clusters = assigned.groupBy("cluster").agg(
-            F.count("*").alias("size"),
-            F.sum("squared_error").alias("error"),
-            F.array(*map(F.avg, axes)).alias("mean"),
-        )
-        found = sorted(clusters.collect())
-        centres = [centres[cluster.cluster] for cluster in found]
-        error = sum(cluster.error for cluster in found)
-        gain = sum(c.size * math.dist(c.mean, centre) ** 2 for c, centre in zip(found, centres))
-        if len(centres) < k and error > 0:
-            centres += _farthest_points(assigned, axes, k - len(centres))
-        elif gain > tolerance * error > 0 and steps < max_steps:
-            centres = [tuple(cluster.mean) for cluster in found]
-            steps += 1
-        else:
+        errors = dict(assigned.groupBy("cluster").max("squared_error").collect())
+        centres = [centres[cluster] for cluster in sorted(errors)]
+        if len(centres) == k or not any(errors.values()):
             break
+        centres += _farthest_points(assigned, axes, k - len(centres))
     return centres
 
 
 def assign_to_centres(
     points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]
 ) -> DataFrame:
-    """Add `cluster`, the index of the nearest centre with ties to the first, and `squared_error`."""
+    """Add `cluster`, the index of the nearest centre with ties to the first, and its distance.
+
+    The distance is in `squared_error`. The centres become constants in the generated code.
+    """
 
     def squared_distance(centre: Centre) -> str:
         gaps = [f"({axis} - ({value!r}D))" for axis, value in zip(axes, centre)]
@@ -74,33 +58,28 @@ def assign_to_centres(
     )
 
 
-def _farthest_points(assigned: DataFrame, axes: Sequence[str], count: int) -> list[Centre]:
-    outlying = assigned.where("squared_error > 0").select(*axes, "squared_error").distinct()
-    return [row[:-1] for row in outlying.orderBy(F.desc("squared_error"), *axes).take(count)]
-
-
-def _starting_centres(
-    points: DataFrame, axes: Sequence[str], k: int, identifier: str
+def _fitted_centres(
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    weight: str | None,
+    attempts: int,
+    max_steps: int,
 ) -> list[Centre]:
-    """The best of a few k-means++ starts on a small sample, which saves most steps over the data."""
-    drawn = points.where(lot(identifier) * points.count() <= SEED_POINTS).select(*axes)
-    sample = np.array(sorted(drawn.take(2 * SEED_POINTS)), dtype=float)
-    if not sample.size:
+    if points.isEmpty():
         return []
-    attempts = [_seeded(sample, k, np.random.default_rng(seed)) for seed in range(SEED_ATTEMPTS)]
-    best = min(attempts, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
-    return [tuple(centre) for centre in best.tolist()]
-
-
-def _seeded(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres = random.choice(sample, 1)
-    while len(centres) < k and (errors := _distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=errors / errors.sum())])
-    for _ in range(SEED_STEPS):
-        nearest = _distances(sample, centres).argmin(axis=1)
-        centres = np.array([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
-    return centres
+    weighted = points.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(weighted)
+    # The default solver works on blocks of rows and fails if it starts with fewer than k centres.
+    learners = [
+        KMeans(k=k, weightCol="_weight", maxIter=max_steps, solver="row", seed=seed)
+        for seed in range(attempts)
+    ]
+    models = run_for_each(points.sparkSession, learners, lambda learner: learner.fit(vectors))
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
 
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres) ** 2).sum(axis=2)
+def _farthest_points(assigned: DataFrame, axes: Sequence[str], count: int) -> list[Centre]:
+    outlying = assigned.where("squared_error > 0").select(*axes, "squared_error").distinct()
+    return [row[:-1] for row in outlying.orderBy(F.desc("squared_error"), *axes).take(count)]

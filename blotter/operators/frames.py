@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def constant_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType) -> DataFrame:
+def constant_rows(
+    spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType
+) -> DataFrame:
     """A few literal rows. Unlike `createDataFrame`, this needs no Python workers to read."""
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
     parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})

@@ -21,6 +21,11 @@ def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.description_conflicts(read_raw(spark, data_dir))
 
 
+def area_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt, misfiled and incomplete areas of the raw table, with suggested corrections."""
+    return screening.area_conflicts(read_raw(spark, data_dir))
+
+
 def feed_preflight(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the faults of feed rows that can't be loaded or would get a null or unknown key."""
     faults = screening.report_faults(read_feed(spark, data_dir))

@@ -23,6 +23,11 @@ def district_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.district_ranking(raw_incidents(spark, data_dir))
 
 
+def volatility_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each division's volatility is trend, season, chance or real instability."""
+    return volatility.volatility_sources(raw_incidents(spark, data_dir))
+
+
 def seasonal_volatility_report(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -74,6 +79,11 @@ def seasonal_staffing_allocation(spark: SparkSession, data_dir: str) -> DataFram
     return staffing.seasonal_allocation(raw_incidents(spark, data_dir))
 
 
+def staff_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan each month's loans of staff from overstaffed divisions to understaffed ones."""
+    return staffing.staff_transfers(raw_incidents(spark, data_dir))
+
+
 def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each division's months of 2025 from the five years before, beside what happened."""
     return forecast.forecast_demand(raw_incidents(spark, data_dir))

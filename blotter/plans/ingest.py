@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas
-from blotter.analytics.incidents import Incidents
-from blotter.analytics.reports import division_scorecard
-from blotter.quality.integrity import require_sound_build
+from blotter.dashboard import refresh_dashboard
 from blotter.sources import extracts
-from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_extract_lines, read_feed, read_raw
 from blotter.sources.namespace import Namespace, conform
-from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.dimensions import FROM_REPORTS
-from blotter.warehouse.star import Star, Warehouse
+from blotter.warehouse.star import Star
 
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +42,8 @@ def star_export(spark: SparkSession, data_dir: str, target: str | None = None) -
     return exported.view(*FROM_REPORTS).select("dr_no", *labels, *measures)
 
 
-def extract_to_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def extract_to_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """From CSV extracts through a checked warehouse to an exported yearly division scorecard."""
-    namespace = Namespace.at(spark, target)
-    raw, _ = extracts.load_extract(read_extract_lines(spark, data_dir), namespace.child("raw"))
-    warehouse = Warehouse(namespace.child("warehouse"))
-    warehouse.audit.write("load_summary", build_warehouse(raw, warehouse))
-    star = warehouse.read()
-    require_sound_build(raw, star)
-    scorecard = division_scorecard(Incidents.from_star(star))
-    return export_csv(namespace.child("exports"), "division_scorecard", scorecard)
+    return refresh_dashboard(read_extract_lines(spark, data_dir), Namespace.at(spark, target))

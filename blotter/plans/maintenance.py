@@ -1,4 +1,4 @@
-"""Jobs that apply the feed of new and revised reports to stored tables."""
+"""Jobs that keep stored tables current with the feed of new and revised reports, and sound."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse import incremental, revisions
 from blotter.warehouse.corrections import CurrentReports
 from blotter.warehouse.dimensions import AGE_GROUP, CODED, coded_members
+from blotter.warehouse.repair import repair_star
 from blotter.warehouse.star import Star, Warehouse
 from blotter.warehouse.summary import MonthlySummary, compare_summaries
 
@@ -92,3 +93,10 @@ def status_history(spark: SparkSession, data_dir: str, target: str | None = None
     """Store the status of each report in the feed over time, with validity periods."""
     history = revisions.status_history(read_feed(spark, data_dir))
     return Namespace.at(spark, target).write("status_history", history)
+
+
+def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the stored star without doubled rows, orphans and wrong age bands; return the fact."""
+    warehouse = Warehouse.at(spark, target)
+    repair_star(Star.from_inputs(spark, data_dir), warehouse)
+    return warehouse.read().fact

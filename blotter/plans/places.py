@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analytics import estimates, zones
+from blotter.analytics import emerging, estimates, zones
 from blotter.models import clusters
 from blotter.plans.inputs import raw_incidents
 from blotter.sources.inputs import read_raw
@@ -20,7 +20,17 @@ def risk_zone_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emerging_risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where and when armed incidents rise above what place and citywide season predict."""
-    return zones.emerging_zones(raw_incidents(spark, data_dir))
+    return emerging.emerging_zones(raw_incidents(spark, data_dir))
+
+
+def hot_spot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether last year's hot cells are a good guide to this year's armed incidents."""
+    return zones.hot_spot_persistence(raw_incidents(spark, data_dir))
+
+
+def place_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how few addresses account for half of each division's incidents."""
+    return zones.place_concentration(raw_incidents(spark, data_dir))
 
 
 def demand_centres(spark: SparkSession, data_dir: str) -> DataFrame:

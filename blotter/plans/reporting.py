@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analytics import estimates, reports
+from blotter.analytics import casework, estimates, reports
+from blotter.operators.frames import union_all
 from blotter.plans.inputs import raw_incidents
 from blotter.sources.exports import export_csv
+from blotter.sources.inputs import read_feed, read_raw
 from blotter.sources.namespace import Namespace
+from blotter.sources.scratch import materialize
+from blotter.warehouse.revisions import status_history
 from blotter.warehouse.star import Star
 
 
@@ -54,6 +58,18 @@ def status_by_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_by_offence(raw_incidents(spark, data_dir))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How cases in the feed move from status to status, and how long each step takes."""
+    return casework.status_transitions(materialize(status_history(read_feed(spark, data_dir))))
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each division's new reports take to come in, so when a month can be trusted."""
+    earlier = (read_raw(spark, data_dir), Star.from_inputs(spark, data_dir).fact)
+    known = union_all(table.select("dr_no") for table in earlier)
+    return casework.reporting_delay(read_feed(spark, data_dir), known)
+
+
 def incident_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all subtotals of the stored star by year, division and premise."""
     cube = reports.incident_cube(Star.from_inputs(spark, data_dir))

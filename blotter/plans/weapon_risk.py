@@ -65,15 +65,17 @@ def premise_adjusted_weapon_rate(spark: SparkSession, data_dir: str) -> DataFram
     return weapons.premise_adjusted_rates(raw_incidents(spark, data_dir))
 
 
+def weapon_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each division's yearly change in weapon rate by its premises' mix and their rates."""
+    return weapons.rate_shift(raw_incidents(spark, data_dir))
+
+
 def weapon_probability_model(
     spark: SparkSession, data_dir: str, target: str | None = None, first_scored_year: int = 2025
 ) -> DataFrame:
-    """Learn the chance of a weapon from earlier years, save the model and score the later ones.
-
-    A model that the target already holds is never replaced.
-    """
+    """Learn the chance of a weapon from earlier years, save the model and score the later ones."""
     examples = materialize(weapon_probability.examples(raw_incidents(spark, data_dir)))
     is_scored = F.col("year") >= first_scored_year
-    path = Namespace.at(spark, target).path("weapon_probability_model")
-    weapon_probability.train(examples.where(~is_scored)).save(path)
+    model = weapon_probability.train(examples.where(~is_scored))
+    path = weapon_probability.save_version(model, Namespace.at(spark, target))
     return weapon_probability.score(LogisticRegressionModel.load(path), examples.where(is_scored))

@@ -73,7 +73,11 @@ def reconcile_reports(raw: DataFrame, fact: DataFrame) -> DataFrame:
     stored = (
         fact.where("dr_no IS NOT NULL")
         .groupBy("dr_no")
-        .agg(F.count("*").alias("copies"), F.min(carried).alias("low"), F.max(carried).alias("high"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(carried).alias("low"),
+            F.max(carried).alias("high"),
+        )
     )
     return reported.join(stored, "dr_no", "full").selectExpr(
         "dr_no",

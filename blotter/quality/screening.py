@@ -10,7 +10,7 @@ from blotter.functions.columns import any_null
 from blotter.functions.dates import parse_date
 from blotter.operators.dedupe import top_per_key
 from blotter.operators.frames import constant_rows, union_all
-from blotter.operators.members import by_votes, count_votes
+from blotter.operators.members import by_votes, count_votes, filter_not_null, leading_values
 from blotter.sources.scratch import checkpoint
 from blotter.warehouse.dimensions import AREA, code_descriptions
 
@@ -69,8 +69,39 @@ def description_conflicts(reports: DataFrame) -> DataFrame:
     return conflicts.withColumn("winner_share", F.expr("winner_rows / code_rows"))
 
 
+def area_conflicts(reports: DataFrame) -> DataFrame:
+    """The areas that are written unusually, each with a `fault` and a suggested correction.
+
+    Such reports lose their division in the analyses or form a small one of their own. The
+    suggestion is the area number that the district mostly has, with the name that this mostly has.
+    """
+    written = checkpoint(reports.groupBy(*AREA.natural_key).agg(F.count("*").alias("raw_rows")))
+
+    def usual(key: str, value: str) -> DataFrame:
+        stated = filter_not_null(written, key, value).groupBy(key, value)
+        votes = stated.agg(F.sum("raw_rows").alias("votes"))
+        return leading_values(votes, [key], value).drop("votes")
+
+    numbers = usual("rpt_dist_no", "area").toDF("rpt_dist_no", "usual_area")
+    names = usual("area", "area_name").toDF("suggested_area", "suggested_name")
+    fault = (
+        F.when(F.isnull("area"), "no_area")
+        .when(F.col("area") != F.col("suggested_area"), "other_area")
+        .when(F.isnull("area_name"), "no_name")
+        .when(F.col("area_name") != F.col("suggested_name"), "other_name")
+        .when(F.isnull("rpt_dist_no"), "no_district")
+    )
+    return (
+        written.join(numbers, "rpt_dist_no", "left")
+        .withColumn("suggested_area", F.coalesce("usual_area", "area"))
+        .join(names, "suggested_area", "left")
+        .select(*written.columns, fault.alias("fault"), *names.columns)
+        .where("fault IS NOT NULL")
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and exact distinct values; for text also blanks and greatest length."""
+    """Per column: rows, nulls and exact distinct values; for text also blanks and top length."""
     kinds = dict.fromkeys(field.dataType for field in rows.schema)
     measured = union_all(_profile_columns_of_type(rows, kind) for kind in kinds)
     expected = constant_rows(
@@ -79,10 +110,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
         schemas.columns(column_name=schemas.TEXT, is_text=schemas.BOOLEAN),
     )
     counters = ["row_count", "null_rows", "distinct_values"]
+    blank_rows = F.when(F.col("is_text"), F.col("blank_rows")).alias("blank_rows")
     return (
         expected.join(measured, "column_name", "left")
         .fillna(0, [*counters, "blank_rows"])
-        .selectExpr("column_name", *counters, "IF(is_text, blank_rows, NULL) AS blank_rows", "max_length")
+        .select("column_name", *counters, blank_rows, "max_length")
     )
 
 

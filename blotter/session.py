@@ -21,12 +21,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Splits a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unattended jobs serve no web page; the event log has the same figures.
+    "spark.ui.enabled": "false",
 }
 
 
 def start_session(name: str = "blotter", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with the recommended settings and `settings` on top."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

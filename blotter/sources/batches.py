@@ -38,7 +38,9 @@ class BatchTable:
         schema = schemas.combined(schema, schemas.columns(batch_id=schemas.BIGINT))
         if batch_id == 0:
             return no_rows(self.namespace.spark, schema)
-        return self.namespace.read(self.name, schema).where(F.col("batch_id") < batch_id)
+        folders = [self.namespace.path(self._partition(earlier)) for earlier in range(batch_id)]
+        reader = self.namespace.spark.read.schema(schema)
+        return reader.option("basePath", self.namespace.path(self.name)).parquet(*folders)
 
     def finished_batches(self) -> int:
         """The number of batches written to their end, which is also the next batch's id."""

@@ -1,4 +1,4 @@
-"""The CSV dialect of extracts and exports: RFC 4180, with nothing for null and `""` for empty text."""
+"""The CSV of extracts and exports: RFC 4180, with nothing for null and `""` for empty text."""
 
 import uuid
 

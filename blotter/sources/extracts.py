@@ -26,7 +26,7 @@ FIELDS = rf"regexp_extract_all(line || ',', r'\G({FIELD}),')"
 
 # The parser ends a record at a line feed or U+FFFF outside quotes, so such lines are quoted first.
 PARSER_INPUT = rf"""
-    IF(contains(line, '\n') OR contains(line, '￿'),
+    IF(contains(line, '\n') OR contains(line, '\uFFFF'),
        array_join(transform({FIELDS}, f -> IF(f RLIKE '^[^"]', '"' || f || '"', f)), ','),
        line)"""
 
@@ -41,7 +41,8 @@ def accepted_reports(lines: DataFrame) -> DataFrame:
     """
     good = _with_fault(lines).where(_is_plainly_good() | F.isnull("reason"))
     report = F.from_csv(F.expr(PARSER_INPUT), REPORT.simpleString(), reader_options())
-    return good.withColumn("report", report).selectExpr("line_id AS load_seq", "report.*", "file_name")
+    parsed = good.withColumn("report", report)
+    return parsed.selectExpr("line_id AS load_seq", "report.*", "file_name")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

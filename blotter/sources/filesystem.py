@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,15 @@ def file_size(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getLen()
 
 
+def any_inside(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether one of the files, as `DataFrame.inputFiles` lists them, lies below `folder`."""
+    filesystem, location = _resolve(spark, folder)
+    parent = urlparse(filesystem.makeQualified(location).toUri().toString())
+    prefix = f"{unquote(parent.path)}/"
+    files = map(urlparse, uris)
+    return any(f.netloc == parent.netloc and unquote(f.path).startswith(prefix) for f in files)
+
+
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries below `folder` match a glob pattern; 0 if there is no such folder."""
     return len(_matches(spark, folder, pattern))

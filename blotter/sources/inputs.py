@@ -1,19 +1,36 @@
-"""The input tables of a data folder, each at `<data_dir>/<name>.parquet`."""
+"""Reading input tables. Those of a data folder each lie at `<data_dir>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import schemas
+from blotter.errors import RefusedInputError
+from blotter.sources import filesystem
+from blotter.sources.namespace import conform
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder under its declared schema, without a job to infer one."""
-    return spark.read.schema(schema).parquet(path).to(schema)
+def read_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Anyone's table of reports, a Parquet path or a catalog name, under the raw schema.
+
+    Further columns are ignored. A table without `load_seq` has no load order, so a hash of each
+    row stands in for it: which version of a report counts is then arbitrary but always the same.
+    """
+    is_path = "/" in source or filesystem.exists(spark, source)
+    table = spark.read.parquet(source) if is_path else spark.table(source)
+    present = {name.lower() for name in table.columns}
+    if missing := [name for name in schemas.REPORT.names if name not in present]:
+        raise RefusedInputError(f"{source} lacks the columns {', '.join(missing)}")
+    if "load_seq" not in present:
+        # Hashing the columns themselves would skip nulls, and so confuse rows that differ in them.
+        content = F.to_json(F.struct(*schemas.REPORT.names))
+        table = table.withColumn("load_seq", F.xxhash64(content))
+    return conform(table, schemas.RAW)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """One table of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", schema)
+    """One table of a data folder under its declared schema, without a job to infer one."""
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").to(schema)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:

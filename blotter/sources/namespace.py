@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.errors import ForeignFilesError
+from blotter.errors import UnsafeOverwriteError
 from blotter.sources import filesystem
 from blotter.sources.scratch import scratch_folder
 
@@ -61,11 +61,13 @@ class Namespace:
         rows.write.mode("append").parquet(self.path(name))
 
     def replacing_writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces a table. It refuses a folder that holds someone's own files."""
+        """A writer that replaces a table, unless that would destroy its input or other files."""
         path = self.path(name)
         entries = filesystem.count_entries(self.spark, path, "*")
         if entries and entries > filesystem.count_entries(self.spark, path, SPARK_OUTPUT):
-            raise ForeignFilesError(f"{path} holds files that are not part of a table")
+            raise UnsafeOverwriteError(f"{path} holds files that are not part of a table")
+        if entries and filesystem.any_inside(self.spark, path, rows.inputFiles()):
+            raise UnsafeOverwriteError(f"{path} can't be replaced by rows that are read from it")
         return (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

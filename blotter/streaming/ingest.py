@@ -55,8 +55,8 @@ def _ingest_lines(namespace: Namespace, lines: DataFrame, batch_id: int) -> None
         lambda: write(extracts.QUARANTINE_TABLE, extracts.rejected_lines(lines)),
     )
     counted = {"line_count": lines, "accepted": accepted, "rejected": rejected}
-    marks = union_all(rows.selectExpr("file_name", f"1 AS {name}") for name, rows in counted.items())
-    write(AUDIT_TABLE, _per_file(marks))
+    marks = [rows.selectExpr("file_name", f"1 AS {name}") for name, rows in counted.items()]
+    write(AUDIT_TABLE, _per_file(union_all(marks)))
 
 
 def _per_file(counts: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ def start_weapon_rate_windows(
             "armed": weapon_flag_by_code("weapon_used_cd"),
         }
     )
+    midnight = F.col("entry_day").cast("timestamp_ntz")
     # Windows are aligned to 1970-01-01, which was four days before a Monday.
-    window = F.window(F.col("entry_day").cast("timestamp_ntz"), f"{weeks} weeks", "1 week", "4 days")
+    window = F.window(midnight, f"{weeks} weeks", "1 week", "4 days")
 
     def update(versions: DataFrame, batch_id: int) -> None:
         changes = signed_changes(BatchTable(namespace, "counted_reports"), batch_id, versions)

@@ -38,8 +38,9 @@ class WarehouseStream:
 
     def added(self) -> Star:
         """The facts that this stream has added, with the warehouse's dimensions."""
-        facts = self._warehouse.facts_by_load().where(F.col("load_id").startswith(self._load_prefix))
-        return Star(facts.drop("load_id"), self._warehouse.dimensions())
+        is_own = F.col("load_id").startswith(self._load_prefix)
+        facts = self._warehouse.facts_by_load().where(is_own).drop("load_id")
+        return Star(facts, self._warehouse.dimensions())
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._admitted.has(batch_id):
@@ -48,12 +49,15 @@ class WarehouseStream:
             self._admitted.write(batch_id, self._admissible_facts(reports, batch_id))
         admitted = self._admitted.read(batch_id, ADMITTED)
         for (overtaken,) in admitted.select("replaces_batch").dropna().distinct().collect():
-            withdrawn = self._admitted.before(batch_id + 1, ADMITTED)
-            withdrawn = withdrawn.where(F.col("replaces_batch") == overtaken).select("dr_no")
-            remaining = self._admitted.read(overtaken, ADMITTED).join(withdrawn, "dr_no", "left_anti")
-            self._publish(remaining, overtaken)
+            self._publish(self._still_standing(overtaken, batch_id), overtaken)
         self._publish(admitted, batch_id)
 
+    def _still_standing(self, earlier: int, batch_id: int) -> DataFrame:
+        """The facts of an earlier batch that none up to `batch_id` has replaced."""
+        logged = self._admitted.before(batch_id + 1, ADMITTED)
+        withdrawn = logged.where(F.col("replaces_batch") == earlier).select("dr_no")
+        return self._admitted.read(earlier, ADMITTED).join(withdrawn, "dr_no", "left_anti")
+
     def _admissible_facts(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """The batch's facts whose report is absent, or was added here from a higher row."""
         own = narrowed_to(self._admitted.before(batch_id, ADMITTED), reports, "dr_no").select(
@@ -65,8 +69,8 @@ class WarehouseStream:
         stored = narrowed_to(self._warehouse.facts_by_load(), reports, "dr_no")
         held = stored.select("dr_no", "load_id").distinct().join(own, ["dr_no", "load_id"], "left")
         offered = first_versions(fact_versions(reports, self._warehouse.dimensions()))
-        winners = offered.join(held, "dr_no", "left").where("load_id IS NULL OR load_seq < held_seq")
-        return conform(winners, ADMITTED)
+        compared = offered.join(held, "dr_no", "left")
+        return conform(compared.where("load_id IS NULL OR load_seq < held_seq"), ADMITTED)
 
     def _publish(self, facts: DataFrame, batch_id: int) -> None:
         self._warehouse.write_load(arrange_increment(facts), f"{self._load_prefix}{batch_id}")

@@ -76,6 +76,13 @@ def arrange_increment(facts: DataFrame) -> DataFrame:
     return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", files, _sample(facts, rows))
 
 
+def arrange_like(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same layout for facts that are about as many, and spread about as, a stored fact's."""
+    rows = stored.count()
+    sample = _sample(stored, rows)
+    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", _files(rows), sample)
+
+
 def rearrange_stored_facts(stored: DataFrame) -> DataFrame:
     """The same layout for facts read from Parquet, where any number of rows may be identical."""
     rows = stored.count()

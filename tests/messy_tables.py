@@ -99,9 +99,10 @@ def _facts(rng: random.Random, count: int) -> list[dict]:
 
 
 def _members(rng: random.Random, key: str, count: int) -> list[dict]:
+    days = [date(2021, 12, 1), date(2021, 12, 1), date(2020, 2, 29), date(2022, 3, 6)]
     members = []
     for value in rng.sample(range(-2, 10), count):
-        day = rng.choice([date(2021, 12, 1), date(2021, 12, 1), date(2020, 2, 29), date(2022, 3, 6)])
+        day = rng.choice(days)
         calendar = {"date_occ": day, "year": day.year, "month": day.month, "day": day.day}
         members.append(_values(rng) | {key: value} | (calendar if value else {}))
     return members

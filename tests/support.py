@@ -36,8 +36,8 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    actual_types, expected_types = ([(f.name, f.type) for f in t.schema] for t in (actual, expected))
-    assert actual_types == expected_types, f"{actual_types} != {expected_types}"
+    found, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
+    assert found == wanted, f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for left, right in zip(tuples(actual), tuples(expected)):
         assert left == right or all(map(_is_close, left, right)), f"{left} != {right}"

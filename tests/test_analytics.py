@@ -3,7 +3,16 @@ from datetime import date, timedelta
 
 import pytest
 
-from blotter.analytics import baseline, estimates, series, staffing, volatility, weapons, zones
+from blotter.analytics import (
+    baseline,
+    emerging,
+    estimates,
+    series,
+    staffing,
+    volatility,
+    weapons,
+    zones,
+)
 from blotter.analytics.incidents import Incidents
 from blotter.operators.thresholds import Threshold
 from blotter.plans import places, reporting
@@ -117,7 +126,8 @@ def test_only_a_flare_up_is_confirmed_as_emerging(spark):
 
     def armed(y, x, month):
         position = {"lat": (5300.5 + y) / 128, "lon": (x - 4799.5) / 128}
-        return position | {"date_occ": f"{month % 12 + 1}/9/{2021 + month // 12}", "weapon_used_cd": 1}
+        day = f"{month % 12 + 1}/9/{2021 + month // 12}"
+        return position | {"date_occ": day, "weapon_used_cd": 1}
 
     # Summers are three times as busy everywhere, and one cell is always far busier than the rest.
     months = [month for month in range(24) for _ in range(3 if month % 12 in (5, 6, 7) else 1)]
@@ -125,7 +135,7 @@ def test_only_a_flare_up_is_confirmed_as_emerging(spark):
     rows += [armed(2, 2, rng.choice(months)) for _ in range(1500)]
     rows += [armed(8, 8, month) for month in (11, 12, 13) for _ in range(30)]
     rows += [armed(2, 9, 3) | {"weapon_used_cd": None}] * 200
-    (found,) = zones.emerging_zones(incidents(spark, rows)).where("confirmed").collect()
+    (found,) = emerging.emerging_zones(incidents(spark, rows)).where("confirmed").collect()
     assert (found.first_period, found.last_period) == (202112, 202202)
     assert abs(found.cell_y - 5308) <= 1 and abs(found.cell_x + 4792) <= 1
 
@@ -137,14 +147,31 @@ def test_only_a_flare_up_is_confirmed_as_emerging(spark):
     assert found.expected == pytest.approx(len(near) * city_share)
 
 
+def test_a_thin_but_wide_surge_is_confirmed_on_the_coarse_grid(spark):
+    def armed(y, x, month):
+        position = {"lat": (5300.5 + y) / 128, "lon": (x - 4799.5) / 128}
+        return position | {"date_occ": f"{month}/9/2021", "weapon_used_cd": 1}
+
+    rows = [armed(y, x, month) for y in range(12) for x in range(72) for month in range(1, 13)]
+    rows += [armed(y, x, 5) for y in range(12) for x in range(24, 36)]
+    confirmed = emerging.emerging_zones(incidents(spark, rows)).where("confirmed")
+    found = tuples(confirmed, *emerging.PLACE, "first_period", "last_period", "weapon_incidents")
+    assert found == [(32, 1326, -1193, 202105, 202105, 288)]
+
+
 @pytest.mark.parametrize("tables", ["medium_data", "messy_data"])
 def test_emerging_zones_do_not_overlap(spark, request, tables):
     found = places.emerging_risk_zones(spark, request.getfixturevalue(tables)).collect()
+
+    def fine_cells(zone, cell):
+        zoom = max(emerging.GRIDS) // zone.cells_per_degree
+        return range((cell - 1) * zoom, (cell + 2) * zoom)
+
     covered = [
-        (zone.cell_y + dy, zone.cell_x + dx, period)
+        (y, x, period)
         for zone in found
-        for dy in (-1, 0, 1)
-        for dx in (-1, 0, 1)
+        for y in fine_cells(zone, zone.cell_y)
+        for x in fine_cells(zone, zone.cell_x)
         for period in range(zone.first_period, zone.last_period + 1)
     ]
     assert len(covered) == len(set(covered))
@@ -157,7 +184,8 @@ def test_distinct_locations_are_near_the_exact_numbers(spark, request, tables):
     addresses = {}
     rows = with_natural_keys(read_raw(spark, data_dir))
     for area, day, lat, lon in tuples(rows, "area", "date_occ", "lat", "lon"):
-        if None not in (area, day, lat, lon) and abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon):
+        is_complete = None not in (area, day, lat, lon)
+        if is_complete and abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon):
             for group in ((area, day.year), (area, None), (None, None)):
                 addresses.setdefault(group, set()).add((lat, lon))
     estimated = tuples(places.approx_distinct_locations(spark, data_dir))
@@ -190,3 +218,67 @@ def test_the_sample_does_not_depend_on_partitioning(spark, small_data):
         for rows in (raw, raw.repartition(7))
     )
     assert_same_rows(first, second)
+
+
+def test_volatility_is_traced_to_its_source(spark):
+    months = [(year, month) for year in (2020, 2021) for month in range(1, 13)]
+    patterns = {
+        "growing": lambda year, month: year - 2019,
+        "seasonal": lambda year, month: month,
+        "steady": lambda year, month: 2,
+        "tiny": lambda year, month: (year + month) % 2,
+        "unstable": lambda year, month: 20 * ((year + month) % 2),
+    }
+    counts = {name: {100 * y + m: n(y, m) for y, m in months} for name, n in patterns.items()}
+    sources = volatility.volatility_sources(incidents(spark, monthly_reports(counts)), (2020, 2021))
+    assert tuples(sources.drop("incidents")) == close_to(
+        ("growing", 1, 0, 0, 0),
+        ("seasonal", 0, 1, 0, 0),
+        ("steady", None, None, None, None),
+        ("tiny", 0, 0, 11 / 12, 1 / 12),
+        ("unstable", 0, 0, 11 / 240, 229 / 240),
+    )
+
+
+def test_a_division_without_incidents_lends_all_its_staff(spark):
+    counts = {"A": {202101: 4}, "B": {202101: 1, 202107: 3}, "C": {202107: 2}}
+    transfers = staffing.staff_transfers(incidents(spark, monthly_reports(counts)), pool=10)
+    assert tuples(transfers) == [
+        (1, "B", "A", 2),
+        (1, "C", "A", 2),
+        (7, "A", "B", 2),
+        (7, "A", "C", 2),
+    ]
+
+
+def test_a_rate_can_change_by_its_mix_alone(spark):
+    def year_of(year, division, premise, armed, unarmed):
+        report = {"date_occ": f"1/1/{year}", "area_name": division, "premis_cd": premise}
+        return [report | {"weapon_used_cd": 1}] * armed + [report] * unarmed
+
+    moved = year_of(2021, "moved", 1, 1, 0) + year_of(2021, "moved", 2, 0, 3)
+    moved += year_of(2022, "moved", 1, 3, 0) + year_of(2022, "moved", None, 0, 1)
+    armed = year_of(2021, "armed", 1, 1, 3) + year_of(2022, "armed", 1, 3, 1)
+    shifts = weapons.rate_shift(incidents(spark, moved + armed + year_of(2024, "armed", 1, 1, 0)))
+    assert tuples(shifts) == [
+        ("armed", 2022, 0.75, 0.5, 0, 0.5),
+        ("moved", 2022, 0.75, 0.5, 0.5, 0),
+    ]
+
+
+def test_a_hot_cell_that_goes_quiet_still_counts(spark):
+    counts = {(2021, 10): 5, (2021, 20): 5, (2021, 30): 1, (2022, 10): 3, (2022, 40): 1}
+    rows = [
+        {"date_occ": f"1/1/{year}", "lat": float(lat), "weapon_used_cd": 1}
+        for (year, lat), count in counts.items()
+        for _ in range(count)
+    ]
+    assert tuples(zones.hot_spot_persistence(incidents(spark, rows))) == [(2022, 2, 4, 2, 1, 0.75)]
+
+
+def test_concentration_matches_its_definition(spark):
+    sizes = [5, 3, 3, 3, 1, 1, 1, 1]
+    rows = [{"lat": 40.0 + address} for address, size in enumerate(sizes) for _ in range(size)]
+    gini = sum(abs(a - b) for a in sizes for b in sizes) / (2 * len(sizes) * sum(sizes))
+    concentration = zones.place_concentration(incidents(spark, [*rows, {"lat": None}]))
+    assert tuples(concentration) == close_to(("North", 18, 8, 3, gini))

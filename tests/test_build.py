@@ -168,9 +168,10 @@ def test_single_tables_of_a_finished_warehouse_are_not_replaced(built):
     assert built.read().fact.count() == 11
 
 
-@pytest.mark.parametrize("stop", [("dim_crime", False), ("fact_crime", False), ("fact_crime", True)])
-def test_a_stopped_rebuild_is_unreadable_until_run_again(spark, raw, built, warehouse, stop):
-    table, after = stop
+@pytest.mark.parametrize(
+    "table, after", [("dim_crime", False), ("fact_crime", False), ("fact_crime", True)]
+)
+def test_a_stopped_rebuild_is_unreadable_until_rerun(spark, raw, built, warehouse, table, after):
     build_warehouse(reports(spark, [{"dr_no": 999, "crm_cd": 5}]), warehouse)
     warehouse.append_to_load(built.read().fact, "later")
     bystander = warehouse.namespace.write("notes", spark.range(3))

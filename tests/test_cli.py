@@ -39,6 +39,22 @@ def test_failures_set_the_exit_status(spark, small_data, tmp_path, capsys):
     Warehouse.at(spark, str(tmp_path)).replace(Star.from_inputs(spark, small_data))
     assert blotter("validate", "--warehouse", tmp_path) == 1
     assert "orphan" in capsys.readouterr().err
+    assert blotter("repair", "--warehouse", tmp_path, "--target", tmp_path) == 1
+    assert blotter("repair", "--warehouse", tmp_path, "--target", tmp_path / "sound") == 0
+    assert blotter("validate", "--warehouse", tmp_path / "sound") == 0
+
+
+def test_a_second_dashboard_run_replaces_the_first(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", tmp_path / "dashboard"
+    inbox.mkdir()
+    for division in ("North", "South"):
+        report = csv_line(ORDINARY_REPORT | {"dr_no": 1, "area_name": division})
+        (inbox / "a.csv").write_text(f"{','.join(schemas.REPORT.names)}\n{report}\n")
+        assert blotter("dashboard", "--inbox", inbox, "--target", target) == 0
+    scorecard = spark.read.csv(str(target / "exports/division_scorecard"), header=True)
+    assert tuples(scorecard) == [("South", "2021", "1", "0.0", None)]
+    assert blotter("publish", "--warehouse", target / "warehouse", "--database", "city") == 0
+    assert tuples(spark.table("city.dim_area"), "area_name") == [("South",)]
 
 
 def test_ready_made_jobs_are_listed_and_run(spark, small_data, tmp_path, capsys):

@@ -46,6 +46,7 @@ class TestEveryJob:
         "report_corrections_upsert",
         "monthly_summary_refresh",
         "skipped_versions",
+        "star_repair",
         "volume_filter",
         "stream_warehouse_load",
     ],

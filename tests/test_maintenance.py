@@ -3,15 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from blotter.errors import UnfinishedBuildError
+from blotter import schemas
+from blotter.errors import LiveWarehouseError, UnfinishedBuildError
 from blotter.functions.codes import UNKNOWN_LABEL
 from blotter.quality import reconciliation
-from blotter.quality.integrity import require_sound_build
+from blotter.quality.integrity import age_mapping, require_sound_build
 from blotter.warehouse import corrections
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.corrections import CurrentReports
 from blotter.warehouse.dimensions import CRIME
 from blotter.warehouse.incremental import UNNUMBERED_TABLE, load_delivery
+from blotter.warehouse.repair import DOUBTFUL_TABLE, repair_star
+from blotter.warehouse.star import Star
 from blotter.warehouse.summary import MonthlySummary
 from tests.builders import feed, reports
 from tests.support import Stop, stop_at_write, tuples
@@ -179,3 +182,21 @@ def test_skipped_versions_on_both_routes(spark, hot_key_rows):
         (5, 1, 1, "", 0),
         (7, 6, 6, "", 0),
     ]
+
+
+@pytest.mark.parametrize("tables", ["small_data", "messy_data"])
+def test_a_repaired_star_passes_every_check_and_loses_nothing(spark, request, warehouse, tables):
+    damaged = Star.from_inputs(spark, request.getfixturevalue(tables))
+    repair_star(damaged, warehouse)
+    star = warehouse.read()
+    require_sound_build(damaged.fact.where("dr_no IS NOT NULL"), star)
+    assert age_mapping(star.fact).where("NOT correct").isEmpty()
+    for dimension, members in star.dimensions.items():
+        for key in ([dimension.key], dimension.natural_key):
+            assert len(set(tuples(members, *key))) == members.count()
+
+    doubtful = warehouse.audit.read(DOUBTFUL_TABLE, schemas.FACT)
+    undisputed = star.fact.join(doubtful, "dr_no", "left_anti")
+    assert undisputed.count() + doubtful.count() == damaged.fact.count()
+    with pytest.raises(LiveWarehouseError):
+        repair_star(star, warehouse)

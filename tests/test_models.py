@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -51,7 +53,8 @@ def test_the_forecast_beats_repeating_last_year(spark, request, tables):
 def test_the_forecast_is_finite_and_blind_to_its_year(spark, messy_data):
     everything = raw_incidents(spark, messy_data)
     seeing = forecast.forecast_demand(everything).drop("actual")
-    assert_same_rows(forecast.forecast_demand(everything.where("year < 2025")).drop("actual"), seeing)
+    blind = forecast.forecast_demand(everything.where("year < 2025")).drop("actual")
+    assert_same_rows(blind, seeing)
     assert all(0 <= value < np.inf for (value,) in tuples(seeing, "forecast"))
 
 
@@ -90,13 +93,15 @@ def test_centres_for_a_few_addresses_in_one_cell(spark, addresses):
 
 def test_districts_lie_nearest_to_their_own_cluster(spark, medium_data):
     studied = raw_incidents(spark, medium_data).dated((2020, 2025)).where("rpt_dist_no IS NOT NULL")
-    counts = studied.rows.select("rpt_dist_no", "month").toPandas().value_counts().unstack(fill_value=0)
+    months = studied.rows.select("rpt_dist_no", "month").toPandas()
+    counts = months.value_counts().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 24].sort_index().sort_index(axis=1)
-    result = demand.district_season_clusters(spark, medium_data).toPandas().sort_values("rpt_dist_no")
+    result = demand.district_season_clusters(spark, medium_data).orderBy("rpt_dist_no").toPandas()
     assert result.rpt_dist_no.tolist() == counts.index.tolist()
     assert result.incidents.tolist() == counts.sum(axis=1).tolist()
     assert result.peak_month.tolist() == counts.idxmax(axis=1).tolist()
-    profiles, cluster = counts.div(counts.mean(axis=1), axis=0).to_numpy(), result.cluster.to_numpy()
+    profiles = counts.div(counts.mean(axis=1), axis=0).to_numpy()
+    cluster = result.cluster.to_numpy()
     groups = [profiles[cluster == number] for number in range(3)]
     nearest = squared_distances(profiles, np.array([g.mean(axis=0) for g in groups])).argmin(axis=1)
     assert (nearest == cluster).mean() >= 0.95
@@ -127,3 +132,9 @@ def test_one_sided_history_and_unseen_values_still_score(spark, history):
     strange = [{}, {"crm_cd": 999, "area": 99}, {"crm_cd": None, "area": None, "time_occ": 9999}]
     scored = weapon_probability.score(model, weapon_probability.examples(incidents(spark, strange)))
     assert [0 < probability < 1 for (probability,) in tuples(scored, "probability")] == [True] * 3
+
+
+def test_a_new_model_is_saved_beside_the_old(spark, namespace):
+    model = weapon_probability.train(weapon_probability.examples(incidents(spark, [{}])))
+    paths = [weapon_probability.save_version(model, namespace) for _ in range(2)]
+    assert [Path(path).name for path in paths if Path(path).is_dir()] == ["version-1", "version-2"]

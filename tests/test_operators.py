@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import clustering, dedupe, joins, members
+from blotter.operators.apportioning import settle_balances
 from blotter.operators.fitting import fit_margins
 from blotter.operators.layout import tiled
 from blotter.operators.numbering import surrogate_keys
+from blotter.operators.quantiles import discrete_quantiles
 from blotter.operators.regions import connected_regions
 from blotter.operators.runs import validity_periods
 from blotter.operators.thresholds import Threshold, keep_large_groups, large_cells
@@ -139,14 +141,40 @@ def test_fitting_two_margins_gives_the_independence_table(spark):
 
 @pytest.mark.parametrize("k, expected", [(3, 3), (9, 5)])
 def test_idle_and_doubled_centres_are_replaced(spark, monkeypatch, k, expected):
-    monkeypatch.setattr(clustering, "_starting_centres", lambda *_: [(0.5,), (0.5,), (99.0,)])
+    monkeypatch.setattr(clustering, "_fitted_centres", lambda *_: [(0.5,), (0.5,), (99.0,)])
     points = frame(spark, "id int, x double", enumerate([0.1, 0.1, 0.1, 1.0, 2.0, 3.0, -1e-7]))
-    centres = clustering.k_means(points, ["x"], k, "id")
+    centres = clustering.k_means(points, ["x"], k)
     used = clustering.assign_to_centres(points, ["x"], centres).select("cluster").distinct()
     assert len(set(centres)) == used.count() == expected
 
 
-def test_centres_are_learnt_from_all_points(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_starting_centres", lambda *_: [(0.0,), (1.0,)])
-    points = spark.range(1000).selectExpr("id", "double(id % 2 * 100 + id % 5) AS x")
-    assert clustering.k_means(points, ["x"], 2, "id") == [(2.0,), (102.0,)]
+def test_centres_are_learnt_from_all_points(spark):
+    points = spark.range(1000).selectExpr("double(id % 2 * 100 + id % 5) AS x")
+    np.testing.assert_allclose(clustering.k_means(points, ["x"], 2), [(2,), (102,)], rtol=1e-12)
+
+
+def test_a_point_pulls_its_centre_by_its_weight(spark):
+    points = frame(spark, "x double, n long", [(0.0, 3), (4.0, 1), (100.0, 1)])
+    assert clustering.k_means(points, ["x"], 2, weight="n") == [(1.0,), (100.0,)]
+
+
+def test_quantiles_are_values_that_occur(spark):
+    rows = frame(spark, "k string, v int", [("a", 9), ("a", -1), ("a", None), (None, 5), ("b",)])
+    quantiles = discrete_quantiles(rows, ["k"], "v", {"half": 50, "more": 51}, "n")
+    assert tuples(quantiles) == [("a", 2, -1, 9), (None, 1, 5, 5)]
+
+
+def test_settling_evens_out_every_balance_in_few_moves(spark):
+    rng = random.Random(2)
+    balances = {}
+    for group in range(20):
+        surpluses = [rng.randrange(-4, 5) for _ in range(group)]
+        balances |= {(group, party): n for party, n in enumerate([*surpluses, -sum(surpluses)])}
+    rows = frame(spark, "g int, party int, n long", [(*key, n) for key, n in balances.items()])
+    moves = tuples(settle_balances(rows, "party", "n", "g"))
+    for group, giver, taker, units in moves:
+        assert balances[group, giver] >= units > 0 and balances[group, taker] <= -units
+        balances[group, giver] -= units
+        balances[group, taker] += units
+    assert not any(balances.values())
+    assert all(len(list(own)) <= group for group, own in groupby(moves, lambda move: move[0]))

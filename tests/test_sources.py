@@ -8,16 +8,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from blotter import schemas
-from blotter.errors import ForeignFilesError
+from blotter.errors import RefusedInputError, UnsafeOverwriteError
 from blotter.sources import extracts, scratch
 from blotter.sources.batches import BatchTable, add_to_totals
 from blotter.sources.exports import export_csv
+from blotter.sources.inputs import read_reports
 from blotter.sources.namespace import conform
-from tests.builders import ORDINARY_REPORT, csv_line, frame
+from tests.builders import ORDINARY_REPORT, csv_line, frame, reports
 from tests.support import assert_same_rows, tuples
 
 # Made-up texts: every short combination of the characters that CSV code tends to mishandle.
-TRICKY_CHARACTERS = '", a\\\t\n\r\0￿﻿#😀'
+TRICKY_CHARACTERS = '", a\\\t\n\r\0\uffff\ufeff#😀'
 TRICKY_TEXTS = [None, "\\N", "null", '"x", ' * 20_000] + [
     "".join(text) for length in range(4) for text in product(TRICKY_CHARACTERS, repeat=length)
 ]
@@ -67,13 +68,15 @@ def test_numbers_may_be_quoted_padded_or_extreme(spark):
             raw_line(dr_no=str(2**63 - 1), area=str(-(2**31)), vict_age="-0", lat="999"),
         ],
     )
-    accepted = tuples(extracts.accepted_reports(lines), "dr_no", "area", "vict_age", "lat", "status")
+    columns = ("dr_no", "area", "vict_age", "lat", "status")
+    accepted = tuples(extracts.accepted_reports(lines), *columns)
     assert accepted == [(7, None, 5, -0.5, ""), (2**63 - 1, -(2**31), 0, 999.0, None)]
     assert extracts.rejected_lines(lines).isEmpty()
 
 
 def test_any_text_is_read_from_an_extract_unchanged(spark):
-    lines = lines_of(spark, [csv_line({"dr_no": 1, "status": t, "crm_cd_4": 4}) for t in TRICKY_TEXTS])
+    rows = [{"dr_no": 1, "status": text, "crm_cd_4": 4} for text in TRICKY_TEXTS]
+    lines = lines_of(spark, map(csv_line, rows))
     accepted = tuples(extracts.accepted_reports(lines), "load_seq", "status", "crm_cd_4")
     assert accepted == [(place, text, 4) for place, text in enumerate(TRICKY_TEXTS)]
 
@@ -109,11 +112,35 @@ def test_a_folder_with_foreign_files_is_not_replaced(spark, namespace):
     notes = Path(namespace.path("table/notes.txt"))
     notes.parent.mkdir(parents=True)
     notes.write_text("mine")
-    with pytest.raises(ForeignFilesError):
+    with pytest.raises(UnsafeOverwriteError):
         namespace.write("table", spark.range(1))
     assert notes.read_text() == "mine"
 
 
+def test_a_table_is_not_replaced_from_itself(spark, namespace):
+    stored = namespace.write("table", spark.range(3))
+    with pytest.raises(UnsafeOverwriteError):
+        namespace.write("table", stored.where("id > 0"))
+    assert namespace.write("table", namespace.write("table copy", stored)).count() == 3
+
+
+def test_a_table_without_load_order_gets_one_from_its_content(spark, namespace):
+    rows = [{"dr_no": 1, "crm_cd_1": 5}] * 2 + [{"dr_no": 1, "crm_cd_2": 5}]
+    foreign = reports(spark, rows).drop("load_seq").selectExpr("'note' AS remark", "*")
+    foreign.withColumnRenamed("dr_no", "DR_NO").createOrReplaceTempView("foreign_reports")
+    namespace.write("foreign", foreign.repartition(3))
+    from_catalog = read_reports(spark, "foreign_reports")
+    assert from_catalog.dtypes == reports(spark, []).dtypes
+    assert len(set(tuples(from_catalog, "load_seq"))) == 2
+    assert_same_rows(read_reports(spark, namespace.path("foreign")), from_catalog)
+
+
+def test_a_table_that_lacks_report_columns_is_refused(spark, namespace):
+    namespace.write("partial", reports(spark, [{}]).drop("lat", "status"))
+    with pytest.raises(RefusedInputError, match="status, lat"):
+        read_reports(spark, namespace.path("partial"))
+
+
 def test_conform_orders_and_widens_but_invents_no_column(spark):
     rows = frame(spark, "b int, extra int, a string", [(1, 2, "x")])
     wanted = schemas.columns(a=schemas.TEXT, b=schemas.BIGINT)

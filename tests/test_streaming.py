@@ -120,9 +120,8 @@ def test_csv_files_are_loaded_once_in_order_of_arrival(namespace, tmp_path):
     inbox.mkdir()
     header = ",".join(schemas.REPORT.names)
     first, second = (csv_line(ORDINARY_REPORT | {"dr_no": number}) for number in (1, 2))
-    arrivals = [("z.csv", [header, second, "", first]), ("a.csv", [header, first]), ("b.csv", [header])]
-    for name, lines in arrivals:
-        (inbox / name).write_text("\n".join(lines) + "\n")
+    for name, lines in [("z.csv", [second, "", first]), ("a.csv", [first]), ("b.csv", [])]:
+        (inbox / name).write_text("\n".join([header, *lines]) + "\n")
         ingest.start_file_ingest(str(inbox), namespace).awaitTermination()
     ingest.start_file_ingest(str(inbox), namespace).awaitTermination()
 
