@@ -1,6 +1,6 @@
 """Where and when staff are needed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
@@ -68,14 +68,18 @@ def daily_spikes(
     the variance, so they need no rows, and the comparison is made exactly, in whole numbers.
     """
     daily = incidents.in_divisions().dated().count_by("division", "date_occ")
-    recent = Window.partitionBy("division").orderBy(F.unix_date("date_occ")).rangeBetween(-days, -1)
+    in_time = Window.partitionBy("division").orderBy(F.unix_date("date_occ"))
+
+    def recent_sum(value: Column) -> Column:
+        """The difference of two running sums; Spark would add up a sliding frame for every row."""
+        yesterday, earlier = (
+            F.zeroifnull(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, -back)))
+            for back in (1, days + 1)
+        )
+        return yesterday - earlier
+
     count = exact("incidents")
-    sums = daily.withColumns(
-        {
-            "total": F.zeroifnull(F.sum(count).over(recent)),
-            "squares": F.zeroifnull(F.sum(count * count).over(recent)),
-        }
-    )
+    sums = daily.withColumns({"total": recent_sum(count), "squares": recent_sum(count * count)})
     total = F.col("total")
     excess = count * days - total
     scatter = F.col("squares") * days - total * total

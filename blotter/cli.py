@@ -106,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"blotter: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        result.show(SHOWN_ROWS, SHOWN_WIDTH)
+        result.orderBy(*result.columns).show(SHOWN_ROWS, SHOWN_WIDTH, vertical=command is build)
     return 0
 
 

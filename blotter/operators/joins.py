@@ -24,11 +24,6 @@ def is_small(table: DataFrame) -> bool:
     return bool(files) and all(total <= BROADCAST_BYTES for total in accumulate(sizes))
 
 
-def fits_key_broadcast(rows: DataFrame) -> bool:
-    """Whether there are few enough rows to broadcast a number or two of each. It counts them."""
-    return rows.count() <= BROADCAST_KEYS
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a small table for broadcast. A larger one is left to an adaptive shuffle join."""
     return F.broadcast(table) if is_small(table) else table
@@ -55,11 +50,18 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     The keys of a small delivery filter the table as it is scanned, so only matches get shuffled.
     For a large delivery that would take a shuffle of its own, and the table is returned whole.
     """
-    if not fits_key_broadcast(delivery):
+    if delivery.count() > BROADCAST_KEYS:
         return table
     return table.join(F.broadcast(delivery.select(key).distinct()), key, "left_semi")
 
 
+def without_keys(table: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `excluded`. If those are few, the table is not shuffled."""
+    keys = excluded.select(key)
+    is_few = keys.count() <= BROADCAST_KEYS
+    return table.join(F.broadcast(keys) if is_few else keys, key, "left_anti")
+
+
 def hot_keys(key_counts: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
     """The non-null keys that are too frequent for one task, given `groupBy(key).count()`.
 

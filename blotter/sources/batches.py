@@ -21,9 +21,9 @@ class BatchTable:
     namespace: Namespace
     name: str
 
-    def write(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""
-        return self.namespace.write(self._partition(batch_id), rows, partition_by)
+        return self.namespace.write(self._partition(batch_id), rows)
 
     def has(self, batch_id: int) -> bool:
         """Whether a write of the batch has run to its end."""
@@ -42,19 +42,16 @@ class BatchTable:
         reader = self.namespace.spark.read.schema(schema)
         return reader.option("basePath", self.namespace.path(self.name)).parquet(*folders)
 
+    def finished(self, schema: StructType) -> DataFrame:
+        """The rows of all batches that were written to their end, with their `batch_id`."""
+        return self.before(self.finished_batches(), schema)
+
     def finished_batches(self) -> int:
-        """The number of batches written to their end, which is also the next batch's id."""
+        """The id after that of the last finished batch, even if earlier ones have been expired."""
         folder = self.namespace.path(self.name)
-        return filesystem.count_entries(self.namespace.spark, folder, "batch_id=*/_SUCCESS")
-
-    def latest_partitions(self, column: str) -> dict[str, str]:
-        """For each value that batches are partitioned by, its folder in the last one to have it."""
-        folders = {}
-        for batch_id in range(self.finished_batches()):
-            batch = self.namespace.path(self._partition(batch_id))
-            for name in filesystem.entry_names(self.namespace.spark, batch, f"{column}=*"):
-                folders[name.removeprefix(f"{column}=")] = f"{batch}/{name}"
-        return folders
+        names = filesystem.entry_names(self.namespace.spark, folder, "batch_id=*")
+        started = sorted((int(name.removeprefix("batch_id=")) for name in names), reverse=True)
+        return next((batch_id + 1 for batch_id in started if self.has(batch_id)), 0)
 
     def _partition(self, batch_id: int) -> str:
         return f"{self.name}/batch_id={batch_id}"

@@ -20,6 +20,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getLen()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, so that it means the same whatever the working folder and file system."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def any_inside(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
     """Whether one of the files, as `DataFrame.inputFiles` lists them, lies below `folder`."""
     filesystem, location = _resolve(spark, folder)

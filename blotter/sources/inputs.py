@@ -16,8 +16,12 @@ def read_reports(spark: SparkSession, source: str) -> DataFrame:
     Further columns are ignored. A table without `load_seq` has no load order, so a hash of each
     row stands in for it: which version of a report counts is then arbitrary but always the same.
     """
-    is_path = "/" in source or filesystem.exists(spark, source)
-    table = spark.read.parquet(source) if is_path else spark.table(source)
+    if filesystem.exists(spark, source):
+        table = spark.read.parquet(source)
+    elif "/" not in source and spark.catalog.tableExists(source):
+        table = spark.table(source)
+    else:
+        raise RefusedInputError(f"{source} is neither a path nor a table")
     present = {name.lower() for name in table.columns}
     if missing := [name for name in schemas.REPORT.names if name not in present]:
         raise RefusedInputError(f"{source} lacks the columns {', '.join(missing)}")

@@ -41,8 +41,7 @@ def start_line_ingest(
 
 def file_audit(namespace: Namespace) -> DataFrame:
     """Per ingested file: its lines, its rows in the raw table and its lines in quarantine."""
-    audit = BatchTable(namespace, AUDIT_TABLE)
-    return _per_file(audit.before(audit.finished_batches(), FILE_AUDIT))
+    return _per_file(BatchTable(namespace, AUDIT_TABLE).finished(FILE_AUDIT))
 
 
 def _ingest_lines(namespace: Namespace, lines: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,8 @@
-"""File sources and the start of a streaming job."""
+"""File sources, the start of a streaming job, and replaying an archive through one."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 from blotter.sources.namespace import Namespace
 
 BYTES_PER_BATCH = 64 * 1024**3
+ROWS_PER_STATE_PARTITION = 100_000
 
 # State lives in RocksDB, where executor memory doesn't limit it, and a batch uploads only changes.
 STATE_STORE_DEFAULTS = {
@@ -19,6 +22,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_starting = threading.RLock()
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
@@ -51,16 +57,10 @@ def start_job(
         .option("checkpointLocation", namespace.path("_progress"))
         .trigger(**trigger)
     )
-    # A query copies the session's settings as it starts, so they can be put back right away.
-    settings = stream.sparkSession.conf
-    unset = [name for name in STATE_STORE_DEFAULTS if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, STATE_STORE_DEFAULTS[name])
+    spark = stream.sparkSession
+    chosen = {name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()}
+    with _started_with(spark, chosen):
         return writer.start()
-    finally:
-        for name in unset:
-            settings.unset(name)
 
 
 def replay(
@@ -75,15 +75,37 @@ def replay(
     The job is started for each and stops when it has caught up, so the second run resumes from the
     first one's progress. A half that has arrived already is not delivered again.
     """
-    inbox = namespace.child("inbox")
+    spark, inbox = archive.sparkSession, namespace.child("inbox")
+    rows, median = archive.agg(F.count("*"), F.percentile_approx(order, 0.5, 100)).first()
+    # Adaptive execution doesn't merge state partitions, and each costs a store of its own.
+    partitions = min(rows // ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
-    def deliver(name: str, rows: DataFrame) -> DataFrame:
+    def deliver(name: str, half: DataFrame) -> DataFrame:
         if not inbox.has(name):
-            inbox.write(name, rows)
-        start(stream_table(inbox.spark, inbox.root, archive.schema)).awaitTermination()
+            inbox.write(name, half)
+        with _started_with(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            query = start(stream_table(spark, inbox.root, archive.schema))
+        query.awaitTermination()
         return inbox.read(name, archive.schema)
 
-    (median,) = archive.approxQuantile(order, [0.5], 0.05) or [0]
-    earlier = deliver("earlier", archive.where(F.col(order) <= median))
+    earlier = deliver("earlier", archive.where(F.col(order) <= F.lit(median)))
+    # The median is an estimate that may differ between runs; what has arrived does not.
     (last,) = earlier.agg(F.max(order)).first()
     deliver("later", archive if last is None else archive.where(F.col(order) > last))
+
+
+@contextmanager
+def _started_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for a query that starts in the block. It copies them, so they are put back after."""
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -5,84 +5,76 @@ from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.errors import UnfinishedBuildError
-from blotter.operators.frames import no_rows
-from blotter.operators.joins import fits_key_broadcast, narrowed_to
+from blotter.operators.dedupe import first_per_key
+from blotter.operators.frames import union_all
+from blotter.operators.joins import narrowed_to, without_keys
 from blotter.session import run_together
 from blotter.sources.batches import BatchTable
 from blotter.sources.namespace import Namespace, conform
-from blotter.sources.scratch import materialize
 from blotter.warehouse.incremental import quarantine_unnumbered
 from blotter.warehouse.revisions import original_versions, superseding_versions
 
-# Consecutive report numbers share a bucket, so a delivery of recent reports rewrites few buckets.
-# Stored tables depend on both values.
-NUMBERS_PER_BLOCK = 1_000_000
-BUCKETS = 256
-
-TABLE = "current_reports"
+BASE_TABLE = "current_reports/base"
+REVISIONS_TABLE = "current_reports/revisions"
 CURRENT_REPORT = schemas.combined(schemas.FEED, schemas.columns(action=schemas.TEXT))
 
+# The size of the revisions, relative to the base, beyond which a merge folds them in.
+COMPACTION_SHARE = 0.25
+
 
 class CurrentReports:
-    """One row per report in partitioned Parquet, kept current by merges.
+    """One row per report, stored as a base and the revisions that have been merged since.
 
-    A merge writes the buckets that it touches anew, as the table's next batch, and a reader takes
-    each bucket from the last finished batch that has it. So a merge takes effect all at once, and
-    one that stops before its end has changed nothing and is simply run again.
+    Corrections reach reports of any age, so replacing rows where they lie would rewrite nearly
+    every file for each delivery. A merge instead stores only the rows that win, and the base is
+    written anew once these have piled up. Either is a single write that takes effect when it ends,
+    so a merge that stops has changed nothing or everything, and is simply run again.
     """
 
-    def __init__(self, namespace: Namespace) -> None:
+    def __init__(self, namespace: Namespace, compaction_share: float = COMPACTION_SHARE) -> None:
         self._namespace = namespace
-        self._table = BatchTable(namespace, TABLE)
+        self._compaction_share = compaction_share
+        self._bases = BatchTable(namespace, BASE_TABLE)
 
     def create_if_absent(self, raw: DataFrame) -> None:
         """Start the table with the first version of each report in `raw`, unless it exists."""
-        if not self._table.has(0):
-            self._publish(_by_bucket(_with_bucket(original_versions(raw))))
+        if self._bases.finished_batches() == 0:
+            self._bases.write(0, conform(original_versions(raw), CURRENT_REPORT))
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._read_buckets(set(range(BUCKETS)))
+        base, log = self._parts()
+        revisions = log.finished(CURRENT_REPORT)
+        unrevised = without_keys(base, revisions, "dr_no")
+        return conform(unrevised.unionByName(_last_merged(revisions)), CURRENT_REPORT)
 
     def merge(self, feed: DataFrame) -> None:
         """Replace or insert each report of which the feed has a newer version."""
-        versions = self.read().select("dr_no", "entered_at", "load_seq", "action")
-        held = narrowed_to(versions, feed, "dr_no")
-        changes, _ = run_together(
+        base, log = self._parts()
+        stored = union_all([base, log.finished(CURRENT_REPORT)])
+        held = _last_merged(narrowed_to(stored, feed, "dr_no"))
+        newer = superseding_versions(held.select("dr_no", "entered_at", "load_seq", "action"), feed)
+        run_together(
             self._namespace.spark,
-            lambda: materialize(_with_bucket(superseding_versions(held, feed))),
+            lambda: log.write(log.finished_batches(), conform(newer, CURRENT_REPORT)),
             lambda: quarantine_unnumbered(feed, self._namespace),
         )
-        touched = {row.bucket for row in changes.select("bucket").distinct().collect()}
-        if not touched:
-            return
-        stored = _with_bucket(self._read_buckets(touched))
-        if fits_key_broadcast(changes):
-            # The stored rows then stay where they are read, which is bucket by bucket.
-            unchanged = stored.join(F.broadcast(changes.select("dr_no")), "dr_no", "left_anti")
-            self._publish(unchanged.unionByName(_by_bucket(changes)))
-        else:
-            unchanged = stored.join(changes, "dr_no", "left_anti")
-            self._publish(_by_bucket(unchanged.unionByName(changes)))
-
-    def _read_buckets(self, buckets: set[int]) -> DataFrame:
-        if not self._table.has(0):
-            raise UnfinishedBuildError(f"{self._namespace.path(TABLE)} has not been created")
-        latest = self._table.latest_partitions("bucket")
-        folders = [folder for bucket, folder in latest.items() if int(bucket) in buckets]
-        if not folders:
-            return no_rows(self._namespace.spark, CURRENT_REPORT)
-        return self._namespace.spark.read.schema(CURRENT_REPORT).parquet(*folders)
-
-    def _publish(self, buckets: DataFrame) -> None:
-        self._table.write(self._table.finished_batches(), buckets, partition_by=["bucket"])
+        if log.finished(CURRENT_REPORT).count() > self._compaction_share * base.count():
+            self.compact()
 
+    def compact(self) -> None:
+        """Write the whole table as a new base without revisions."""
+        self._bases.write(self._bases.finished_batches(), self.read())
 
-def _with_bucket(reports: DataFrame) -> DataFrame:
-    bucket = F.expr(f"pmod(xxhash64(dr_no div {NUMBERS_PER_BLOCK}), {BUCKETS})")
-    return conform(reports, CURRENT_REPORT).withColumn("bucket", bucket)
+    def _parts(self) -> tuple[DataFrame, BatchTable]:
+        """The latest base and the log of its revisions."""
+        base_id = self._bases.finished_batches() - 1
+        if base_id < 0:
+            raise UnfinishedBuildError(f"{self._namespace.path(BASE_TABLE)} has not been created")
+        log = BatchTable(self._namespace, f"{REVISIONS_TABLE}-{base_id}")
+        return self._bases.read(base_id, CURRENT_REPORT), log
 
 
-def _by_bucket(reports: DataFrame) -> DataFrame:
-    """Gather each bucket into as few files as its size allows; a large one is split."""
-    return reports.hint("rebalance", "bucket")
+def _last_merged(versions: DataFrame) -> DataFrame:
+    """Each report's row from the latest batch. Rows of the base have no batch."""
+    return first_per_key(versions, ["dr_no"], [F.desc_nulls_last("batch_id")]).drop("batch_id")

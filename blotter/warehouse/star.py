@@ -173,7 +173,8 @@ class Warehouse:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", args=[database])
         for name, rows in self.read().tables().items():
             view = f"{_quoted(database)}.{name}"
-            files = f"parquet.{_quoted(self.namespace.path(name))}"
+            folder = filesystem.qualified(self.spark, self.namespace.path(name))
+            files = f"parquet.{_quoted(folder)}"
             columns = ", ".join(rows.columns)
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
 

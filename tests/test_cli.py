@@ -34,6 +34,9 @@ def test_from_csv_files_to_a_report(spark, tmp_path):
 
 
 def test_failures_set_the_exit_status(spark, small_data, tmp_path, capsys):
+    for raw in (tmp_path / "nothing", "no_such_table"):
+        assert blotter("build", "--raw", raw, "--warehouse", tmp_path) == 1
+        assert "neither a path nor a table" in capsys.readouterr().err
     assert blotter("validate", "--warehouse", tmp_path) == 1
     assert "no finished build" in capsys.readouterr().err
     Warehouse.at(spark, str(tmp_path)).replace(Star.from_inputs(spark, small_data))

@@ -1,5 +1,7 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -8,6 +10,7 @@ from blotter.errors import LiveWarehouseError, UnfinishedBuildError
 from blotter.functions.codes import UNKNOWN_LABEL
 from blotter.quality import reconciliation
 from blotter.quality.integrity import age_mapping, require_sound_build
+from blotter.sources.namespace import Namespace
 from blotter.warehouse import corrections
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.corrections import CurrentReports
@@ -71,7 +74,6 @@ def test_loads_need_a_built_or_reset_warehouse(spark, warehouse):
     require_sound_build(delivery, warehouse.read())
 
 
-FAR_NUMBER = 5 * corrections.NUMBERS_PER_BLOCK
 REVISIONS = [
     {"dr_no": 1, "load_seq": 11, "entered_at": TUESDAY, "status": "tied"},
     {"dr_no": 1, "load_seq": 12, "entered_at": TUESDAY, "status": None},
@@ -80,22 +82,20 @@ REVISIONS = [
     {"dr_no": 3, "load_seq": 15, "entered_at": MONDAY, "status": "dated"},
     {"dr_no": None, "load_seq": 16},
 ]
-MERGED = [
-    (1, "updated", None),
-    (2, "kept", "OP"),
-    (3, "inserted", "dated"),
-    (FAR_NUMBER, "kept", "OP"),
-]
+MERGED = [(1, "updated", None), (2, "kept", "OP"), (3, "inserted", "dated"), (9, "kept", "OP")]
 
 
-@pytest.fixture
-def current(spark, namespace):
-    table = CurrentReports(namespace)
-    raw = reports(spark, [{}, {}, {"dr_no": FAR_NUMBER}, {"dr_no": 2, "status": "later"}])
-    table.create_if_absent(raw)
+def report_table(spark, namespace, compaction_share):
+    table = CurrentReports(namespace, compaction_share)
+    table.create_if_absent(reports(spark, [{}, {}, {"dr_no": 9}, {"dr_no": 2, "status": "later"}]))
     return table
 
 
+@pytest.fixture(params=[0, 100], ids=["always compacting", "never compacting"])
+def current(spark, namespace, request):
+    return report_table(spark, namespace, request.param)
+
+
 @pytest.mark.parametrize("parts", [[(0, 6), (0, 6)], [(0, 3), (3, 6)], [(3, 6), (1, 3), (0, 1)]])
 def test_merges_may_be_repeated_split_and_reordered(spark, current, parts):
     for start, end in parts:
@@ -103,28 +103,43 @@ def test_merges_may_be_repeated_split_and_reordered(spark, current, parts):
     assert tuples(current.read(), "dr_no", "action", "status") == MERGED
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, current):
+def test_a_merge_writes_only_the_rows_that_win(spark, namespace):
+    current = report_table(spark, namespace, compaction_share=100)
     before = set(current.read().inputFiles())
-    current.merge(feed(spark, REVISIONS))
-    assert len(before) == 2 and len(before & set(current.read().inputFiles())) == 1
+    for _ in range(2):
+        current.merge(feed(spark, REVISIONS))
+    after = set(current.read().inputFiles())
+    assert before < after
+    assert tuples(spark.read.parquet(*map(unquote, after - before)), "load_seq") == [(12,), (15,)]
+
+
+def test_a_compacted_table_needs_only_its_last_base(spark, namespace, tmp_path):
+    report_table(spark, namespace, compaction_share=0).merge(feed(spark, REVISIONS))
+    last_base = f"{corrections.BASE_TABLE}/batch_id=1"
+    shutil.copytree(namespace.path(last_base), tmp_path / "copy" / last_base)
+    copy = CurrentReports(Namespace(spark, str(tmp_path / "copy")))
+    assert tuples(copy.read(), "dr_no", "action", "status") == MERGED
 
 
 @pytest.mark.parametrize("after", [False, True])
-@pytest.mark.parametrize("table", [UNNUMBERED_TABLE, corrections.TABLE])
-def test_a_merge_may_stop_before_or_after_any_write(spark, current, table, after):
+@pytest.mark.parametrize(
+    "table", [UNNUMBERED_TABLE, corrections.REVISIONS_TABLE, corrections.BASE_TABLE]
+)
+def test_a_merge_may_stop_before_or_after_any_write(spark, namespace, table, after):
+    current = report_table(spark, namespace, compaction_share=0)
     with stop_at_write(table, after=after), pytest.raises(Stop):
         current.merge(feed(spark, REVISIONS))
     current.merge(feed(spark, REVISIONS))
     assert tuples(current.read(), "dr_no", "action", "status") == MERGED
 
 
-def test_a_half_committed_merge_is_invisible_and_repeatable(spark, namespace, current):
+def test_half_committed_writes_are_invisible_and_repeatable(spark, namespace, current):
     before = tuples(current.read())
-    folder = Path(namespace.path(corrections.TABLE))
-    for bucket in (folder / "batch_id=0").glob("bucket=*"):
-        (folder / "batch_id=1" / bucket.name).mkdir(parents=True)
+    for batch in ("base/batch_id=1", "revisions-0/batch_id=0"):
+        folder = Path(namespace.path(f"current_reports/{batch}"))
+        folder.mkdir(parents=True)
         # A made-up remnant of a write that was cut short.
-        (folder / "batch_id=1" / bucket.name / "part-0.parquet").write_text("PAR1")
+        (folder / "part-0.parquet").write_text("PAR1")
     assert tuples(current.read()) == before
     current.merge(feed(spark, REVISIONS))
     assert tuples(current.read(), "dr_no", "action", "status") == MERGED
