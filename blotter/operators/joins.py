@@ -12,6 +12,7 @@ from blotter.sources import filesystem
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_KEYS = 4_000_000
+MAX_SPREAD = 16
 
 HOT_KEY_ROWS = 10_000
 HOT_KEYS_LISTED = 1_000
@@ -34,6 +35,12 @@ def gathered_if_small(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if is_small(table) else table
 
 
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+    """Spread a table with too few file splits over all cores, ahead of costly work on each row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(min(cores, MAX_SPREAD), key) if is_small(table) else table
+
+
 def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Add the `key` of the member that equals each row in the columns `on`.
 

@@ -30,7 +30,7 @@ def raw_extract_load(spark: SparkSession, data_dir: str, target: str | None = No
 
 def extract_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the CSV lines that don't fit the raw schema, with a reason to give their sender."""
-    rejected = extracts.rejected_lines(read_extract_lines(spark, data_dir))
+    _, rejected = extracts.parse_lines(read_extract_lines(spark, data_dir))
     return Namespace.at(spark, target).write(extracts.QUARANTINE_TABLE, rejected)
 
 

@@ -5,10 +5,15 @@ without a trace. So each line is checked first and only good lines are given to
 line ends up as a header, a report or a rejection.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from blotter import schemas
+from blotter.functions.columns import computed_once
+from blotter.operators.joins import spread_if_small
 from blotter.operators.numbering import number_by_chunk, pin_row_order
 from blotter.schemas import BIGINT, DOUBLE, INT, REPORT
 from blotter.session import run_together
@@ -21,47 +26,39 @@ QUARANTINE_TABLE = "rejected_lines"
 # A field is quoted with inner quotes doubled, or holds no quote or comma. Possessive quantifiers
 # keep matching linear and off the stack, however long the field.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-# Splitting stops where the quoting breaks, so the fields then don't add up to the line.
-FIELDS = rf"regexp_extract_all(line || ',', r'\G({FIELD}),')"
-
-# The parser ends a record at a line feed or U+FFFF outside quotes, so such lines are quoted first.
-PARSER_INPUT = rf"""
-    IF(contains(line, '\n') OR contains(line, '\uFFFF'),
-       array_join(transform({FIELDS}, f -> IF(f RLIKE '^[^"]', '"' || f || '"', f)), ','),
-       line)"""
+EMPTY_FIELDS = ("", '""')
 
-# Unquoted numbers that are too short to overflow their type.
+# How numbers may be written, and those among them that are too short to overflow their type.
+NUMBER = {INT: r"-?\d++", BIGINT: r"-?\d++", DOUBLE: r"-?\d++(?:\.\d++)?"}
 SHORT_NUMBER = {INT: r"-?\d{1,9}+", BIGINT: r"-?\d{1,18}+", DOUBLE: r"-?\d{1,18}+(?:\.\d++)?"}
 
 
-def accepted_reports(lines: DataFrame) -> DataFrame:
-    """One raw row per good line, with its `file_name` and its `line_id` as `load_seq`.
-
-    An empty field is null, except that a quoted one in a text column is empty text.
-    """
-    good = _with_fault(lines).where(_is_plainly_good() | F.isnull("reason"))
-    report = F.from_csv(F.expr(PARSER_INPUT), REPORT.simpleString(), reader_options())
-    parsed = good.withColumn("report", report)
-    return parsed.selectExpr("line_id AS load_seq", "report.*", "file_name")
-
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports in the good lines, and the bad lines.
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The bad lines, unchanged, each with the first `reason` that applies.
+    A report has its `file_name`, and its `line_id` as `load_seq`. An empty field is null, except
+    that a quoted one in a text column is empty text.
 
-    The reasons are `quoting`, `field_count`, `no_dr_no` and `bad_number`; for the last,
-    `bad_column` names the first number that is malformed or too large for its type.
+    A bad line is unchanged and has the first `reason` that applies: `quoting`, `field_count`,
+    `no_dr_no` or `bad_number`. For the last, `bad_column` names the first number that is malformed
+    or too large for its type.
     """
-    return _with_fault(lines).where(F.when(~_is_plainly_good(), F.isnotnull("reason")))
+    checked = _with_fault(lines.where("line_no <> 1"))
+    report = F.from_csv(_parser_input(), REPORT.simpleString(), reader_options())
+    parsed = checked.where("reason IS NULL").withColumn("report", report)
+    reports = parsed.selectExpr("line_id AS load_seq", "report.*", "file_name")
+    return reports, checked.where("reason IS NOT NULL")
 
 
 def load_extract(lines: DataFrame, namespace: Namespace) -> tuple[DataFrame, DataFrame]:
     """Replace the raw table and the quarantine from extract lines, and return both as stored."""
-    raw, rejected = run_together(
+    reports, rejected = parse_lines(spread_if_small(lines, "line_id"))
+    raw, quarantine = run_together(
         namespace.spark,
-        lambda: namespace.write(RAW_TABLE, accepted_reports(lines)),
-        lambda: namespace.write(QUARANTINE_TABLE, rejected_lines(lines)),
+        lambda: namespace.write(RAW_TABLE, reports),
+        lambda: namespace.write(QUARANTINE_TABLE, rejected),
     )
-    return raw, rejected
+    return raw, quarantine
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +81,31 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     return conform(shifted, schemas.EXTRACT_LINES)
 
 
+def _with_fault(lines: DataFrame) -> DataFrame:
+    """Add `reason` and `bad_column`, both null for a good line."""
+    fields = F.col("fields")
+    bad_numbers = [
+        F.when(_is_bad_number(F.get(fields, place), column.dataType), column.name)
+        for place, column in enumerate(REPORT)
+        if column.dataType in NUMBER
+    ]
+    reason = (
+        F.when(F.array_join(fields, ",") != F.col("line"), "quoting")
+        .when(F.array_size(fields) != len(REPORT), "field_count")
+        .when(F.get(fields, 0).isin(*EMPTY_FIELDS), "no_dr_no")
+        .when(F.isnotnull("first_bad_number"), "bad_number")
+    )
+    # A plainly good line is not split, and with null fields no reason applies.
+    return (
+        lines.select(*schemas.EXTRACT_LINES.names)
+        .withColumn("fields", computed_once(F.when(~_is_plainly_good(), _fields())))
+        .withColumn("first_bad_number", F.when(fields.isNotNull(), F.coalesce(*bad_numbers)))
+        .withColumn("reason", reason)
+        .withColumn("bad_column", F.expr("IF(reason = 'bad_number', first_bad_number, NULL)"))
+        .drop("fields", "first_bad_number")
+    )
+
+
 def _is_plainly_good() -> Column:
     """One match that clears nearly all good lines and no bad one, so few need a closer look."""
     report_number, *others = REPORT
@@ -92,32 +114,21 @@ def _is_plainly_good() -> Column:
     return F.col("line").rlike("^" + ",".join(fields) + r"\z")
 
 
-def _with_fault(lines: DataFrame) -> DataFrame:
-    """The lines below the headers with `reason` and `bad_column`, both null for a good line."""
-    declared = [f"('{c.name}' AS name, '{c.dataType.simpleString()}' AS type)" for c in REPORT]
-    first_bad_number = rf"""
-        get(array_compact(zip_with(
-            transform(fields, field -> regexp_replace(field, r'^"|"\z', '')),
-            array({", ".join(declared)}),
-            (text, declared) -> IF(
-                text <> '' AND NOT CASE declared.type
-                    WHEN 'int' THEN text RLIKE r'^-?\d+\z' AND try_cast(text AS int) IS NOT NULL
-                    WHEN 'bigint' THEN text RLIKE r'^-?\d+\z' AND try_cast(text AS long) IS NOT NULL
-                    WHEN 'double' THEN text RLIKE r'^-?\d+(\.\d+)?\z'
-                                       AND abs(try_cast(text AS double)) < double('infinity')
-                END,
-                declared.name,
-                NULL))), 0)"""
-    reason = f"""
-        CASE WHEN array_join(fields, ',') <> line THEN 'quoting'
-             WHEN size(fields) <> {len(REPORT)} THEN 'field_count'
-             WHEN get(fields, 0) IN ('', '""') THEN 'no_dr_no'
-             WHEN first_bad_number IS NOT NULL THEN 'bad_number' END"""
-    return (
-        lines.where("line_no <> 1")
-        .selectExpr(*schemas.EXTRACT_LINES.names, f"{FIELDS} AS fields")
-        .withColumn("first_bad_number", F.expr(first_bad_number))
-        .withColumn("reason", F.expr(reason))
-        .withColumn("bad_column", F.expr("IF(reason = 'bad_number', first_bad_number, NULL)"))
-        .drop("fields", "first_bad_number")
-    )
+def _fields() -> Column:
+    """A line's fields with their quotes. They end, short of the line, where its quoting breaks."""
+    return F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({FIELD}),"))
+
+
+def _is_bad_number(field: Column, kind: DataType) -> Column:
+    value = F.btrim(field, F.lit('"')).try_cast(kind)
+    overflows = value.isin(math.inf, -math.inf) if kind == DOUBLE else value.isNull()
+    is_malformed = ~field.rlike(rf'^("?){NUMBER[kind]}\1\z')
+    return ~field.isin(*EMPTY_FIELDS) & (is_malformed | overflows)
+
+
+def _parser_input() -> Column:
+    """The line, with all fields quoted if it has a character at which the parser would stop."""
+    line = F.col("line")
+    quoted = F.transform(_fields(), lambda field: F.regexp_replace(field, r'(?s)^[^"].*', '"$0"'))
+    stops_early = line.contains("\n") | line.contains("\uffff")
+    return F.when(stops_early, F.array_join(quoted, ",")).otherwise(line)

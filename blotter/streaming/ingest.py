@@ -48,10 +48,11 @@ def _ingest_lines(namespace: Namespace, lines: DataFrame, batch_id: int) -> None
     def write(table: str, rows: DataFrame) -> DataFrame:
         return BatchTable(namespace, table).write(batch_id, rows)
 
+    reports, bad_lines = extracts.parse_lines(lines)
     accepted, rejected = run_together(
         namespace.spark,
-        lambda: write(extracts.RAW_TABLE, extracts.accepted_reports(lines)),
-        lambda: write(extracts.QUARANTINE_TABLE, extracts.rejected_lines(lines)),
+        lambda: write(extracts.RAW_TABLE, reports),
+        lambda: write(extracts.QUARANTINE_TABLE, bad_lines),
     )
     counted = {"line_count": lines, "accepted": accepted, "rejected": rejected}
     marks = [rows.selectExpr("file_name", f"1 AS {name}") for name, rows in counted.items()]

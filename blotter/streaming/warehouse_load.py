@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter import schemas
 from blotter.operators.joins import narrowed_to
+from blotter.schemas import BIGINT, INT
 from blotter.sources.batches import BatchTable
 from blotter.sources.namespace import conform
 from blotter.streaming.runtime import start_job
@@ -14,7 +15,7 @@ from blotter.warehouse.incremental import admit_delivery
 from blotter.warehouse.star import Star, Warehouse
 
 ADMITTED = schemas.combined(
-    schemas.FACT, schemas.columns(load_seq=schemas.BIGINT, replaces_batch=schemas.BIGINT)
+    schemas.FACT, schemas.columns(load_seq=BIGINT, replaces_batch=BIGINT, build=INT)
 )
 
 
@@ -43,7 +44,7 @@ class WarehouseStream:
         return Star(facts, self._warehouse.dimensions())
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._admitted.has(batch_id):
+        if not self._is_logged(batch_id):
             # As a table, the batch has a known size and each dimension reads only its own columns.
             reports = admit_delivery(self._state.write("current_batch", batch), self._warehouse)
             self._admitted.write(batch_id, self._admissible_facts(reports, batch_id))
@@ -52,6 +53,13 @@ class WarehouseStream:
             self._publish(self._still_standing(overtaken, batch_id), overtaken)
         self._publish(admitted, batch_id)
 
+    def _is_logged(self, batch_id: int) -> bool:
+        """Whether an earlier attempt has logged the batch, with keys that are still valid."""
+        if not self._admitted.has(batch_id):
+            return False
+        logged = self._admitted.read(batch_id, ADMITTED)
+        return logged.where(F.col("build") != self._warehouse.last_build()).isEmpty()
+
     def _still_standing(self, earlier: int, batch_id: int) -> DataFrame:
         """The facts of an earlier batch that none up to `batch_id` has replaced."""
         logged = self._admitted.before(batch_id + 1, ADMITTED)
@@ -60,17 +68,24 @@ class WarehouseStream:
 
     def _admissible_facts(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """The batch's facts whose report is absent, or was added here from a higher row."""
-        own = narrowed_to(self._admitted.before(batch_id, ADMITTED), reports, "dr_no").select(
+        (lowest,) = reports.agg(F.min("load_seq")).first()
+        # While rows arrive in order, Parquet's statistics show that no logged row is higher.
+        higher = self._admitted.before(batch_id, ADMITTED).where(F.col("load_seq") > F.lit(lowest))
+        replaceable = higher.select(
             "dr_no",
             F.concat(F.lit(self._load_prefix), "batch_id").alias("load_id"),
             F.col("load_seq").alias("held_seq"),
             F.col("batch_id").alias("replaces_batch"),
         )
         stored = narrowed_to(self._warehouse.facts_by_load(), reports, "dr_no")
-        held = stored.select("dr_no", "load_id").distinct().join(own, ["dr_no", "load_id"], "left")
-        offered = first_versions(fact_versions(reports, self._warehouse.dimensions()))
-        compared = offered.join(held, "dr_no", "left")
-        return conform(compared.where("load_id IS NULL OR load_seq < held_seq"), ADMITTED)
+        place = ["dr_no", "load_id"]
+        held = stored.select(*place).distinct().join(replaceable, place, "left")
+        winners = (
+            first_versions(fact_versions(reports, self._warehouse.dimensions()))
+            .join(held, "dr_no", "left")
+            .where("load_id IS NULL OR load_seq < held_seq")
+        )
+        return conform(winners.withColumn("build", F.lit(self._warehouse.last_build())), ADMITTED)
 
     def _publish(self, facts: DataFrame, batch_id: int) -> None:
         self._warehouse.write_load(arrange_increment(facts), f"{self._load_prefix}{batch_id}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from blotter.operators.dedupe import absent_rows, first_per_key
 from blotter.operators.members import filter_not_null
 from blotter.session import run_for_each, run_together
+from blotter.sources import filesystem
 from blotter.sources.namespace import Namespace
 from blotter.sources.scratch import materialize
 from blotter.warehouse.dimensions import (
@@ -66,11 +67,11 @@ def extend_dimensions(
 
 def insert_if_absent(namespace: Namespace, table: str, incoming: DataFrame, key: str) -> None:
     """Store the first-loaded incoming row of each non-null key that the table lacks."""
-    if namespace.has(table):
-        stored = namespace.read(table, incoming.schema)
-        namespace.append(table, absent_rows(stored, incoming, key, ["load_seq"]))
+    if filesystem.exists(namespace.spark, namespace.path(table)):
+        added = absent_rows(namespace.read(table, incoming.schema), incoming, key, ["load_seq"])
     else:
-        namespace.write(table, first_per_key(filter_not_null(incoming, key), [key], ["load_seq"]))
+        added = first_per_key(filter_not_null(incoming, key), [key], ["load_seq"])
+    namespace.append(table, added)
 
 
 def quarantine_unnumbered(delivery: DataFrame, namespace: Namespace) -> None:

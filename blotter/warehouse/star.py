@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.errors import LiveWarehouseError, UnfinishedBuildError
-from blotter.operators.frames import constant_rows, no_rows, union_all
+from blotter.operators.frames import constant_rows, no_rows
 from blotter.operators.joins import broadcast_if_small
 from blotter.session import run_for_each, run_together
 from blotter.sources import filesystem
@@ -43,11 +43,10 @@ class Star:
 
     def table_sizes(self, column: str = "row_count") -> DataFrame:
         """Each `table_name` with its rows, counted now so that later loads don't change them."""
-        tables = self.tables()
-        labels = union_all(rows.select(F.lit(name).alias("table")) for name, rows in tables.items())
-        counts = dict.fromkeys(tables, 0) | dict(labels.groupBy("table").count().collect())
+        spark, tables = self.fact.sparkSession, self.tables()
+        counts = run_for_each(spark, tables, lambda name: tables[name].count())
         schema = schemas.columns(table_name=schemas.TEXT, **{column: schemas.BIGINT})
-        return constant_rows(self.fact.sparkSession, list(counts.items()), schema)
+        return constant_rows(spark, list(counts.items()), schema)
 
     def view(self, *dimensions: Dimension) -> DataFrame:
         """Every fact with the columns of the given dimensions, or of all seven.
@@ -110,9 +109,13 @@ class Warehouse:
         schema = schemas.combined(schemas.FACT, schemas.columns(load_id=schemas.TEXT))
         return self.namespace.read(FACT_TABLE, schema)
 
+    def last_build(self) -> int:
+        """The number of the build that was started last, or 0. Keys hold only within one build."""
+        return filesystem.count_entries(self.spark, self.namespace.path(BUILD_MARKERS), "*.started")
+
     def is_built(self) -> bool:
         """Whether the build that was started last has run to its end."""
-        return filesystem.exists(self.spark, self._marker(self._builds_started(), "finished"))
+        return filesystem.exists(self.spark, self._marker(self.last_build(), "finished"))
 
     def require_finished_build(self) -> None:
         """Refuse a warehouse that was never built, or whose rebuild is under way or stopped."""
@@ -125,7 +128,7 @@ class Warehouse:
 
         Eight writes are not one transaction, and in between the fact's keys mean nothing.
         """
-        build = self._builds_started() + 1
+        build = self.last_build() + 1
         filesystem.leave_marker(self.spark, self._marker(build, "started"))
         yield
         filesystem.leave_marker(self.spark, self._marker(build, "finished"))
@@ -183,9 +186,6 @@ class Warehouse:
             root = self.namespace.root
             raise LiveWarehouseError(f"replacing single tables would break the keys in {root}")
 
-    def _builds_started(self) -> int:
-        return filesystem.count_entries(self.spark, self.namespace.path(BUILD_MARKERS), "*.started")
-
     def _marker(self, build: int, state: str) -> str:
         return self.namespace.path(f"{BUILD_MARKERS}/{build:06}.{state}")
 

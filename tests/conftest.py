@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

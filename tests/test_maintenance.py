@@ -15,7 +15,7 @@ from blotter.warehouse import corrections
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.corrections import CurrentReports
 from blotter.warehouse.dimensions import CRIME
-from blotter.warehouse.incremental import UNNUMBERED_TABLE, load_delivery
+from blotter.warehouse.incremental import UNNUMBERED_TABLE, insert_if_absent, load_delivery
 from blotter.warehouse.repair import DOUBTFUL_TABLE, repair_star
 from blotter.warehouse.star import Star
 from blotter.warehouse.summary import MonthlySummary
@@ -65,6 +65,14 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, warehouse, table)
     assert_delivery_is_loaded_once(spark, warehouse)
 
 
+def test_an_insert_keeps_a_table_that_has_no_success_marker(spark, namespace):
+    writer = reports(spark, [{"vict_age": 50}]).write
+    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(namespace.path("reports"))
+    insert_if_absent(namespace, "reports", reports(spark, [{}, {}]), "dr_no")
+    assert tuples(namespace.read("reports", schemas.RAW), "dr_no", "vict_age") == [(1, 50), (2, 30)]
+
+
 def test_loads_need_a_built_or_reset_warehouse(spark, warehouse):
     delivery = feed(spark, DELIVERY[:3])
     with pytest.raises(UnfinishedBuildError):

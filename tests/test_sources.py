@@ -54,10 +54,10 @@ def test_each_bad_line_gets_its_first_reason(spark):
         expected[raw_line(vict_age=age)] = ("bad_number", "vict_age")
     for lon in ("1e3", ".5", "5.", "NaN", "1d", "9" * 400):
         expected[raw_line(lon=lon)] = ("bad_number", "lon")
-    lines = lines_of(spark, expected)
-    found = tuples(extracts.rejected_lines(lines), "line", "reason", "bad_column")
+    accepted, rejected = extracts.parse_lines(lines_of(spark, expected))
+    found = tuples(rejected, "line", "reason", "bad_column")
     assert {line: tuple(fault) for line, *fault in found} == expected
-    assert extracts.accepted_reports(lines).isEmpty()
+    assert accepted.isEmpty()
 
 
 def test_numbers_may_be_quoted_padded_or_extreme(spark):
@@ -68,17 +68,17 @@ def test_numbers_may_be_quoted_padded_or_extreme(spark):
             raw_line(dr_no=str(2**63 - 1), area=str(-(2**31)), vict_age="-0", lat="999"),
         ],
     )
-    columns = ("dr_no", "area", "vict_age", "lat", "status")
-    accepted = tuples(extracts.accepted_reports(lines), *columns)
-    assert accepted == [(7, None, 5, -0.5, ""), (2**63 - 1, -(2**31), 0, 999.0, None)]
-    assert extracts.rejected_lines(lines).isEmpty()
+    accepted, rejected = extracts.parse_lines(lines)
+    values = tuples(accepted, "dr_no", "area", "vict_age", "lat", "status")
+    assert values == [(7, None, 5, -0.5, ""), (2**63 - 1, -(2**31), 0, 999.0, None)]
+    assert rejected.isEmpty()
 
 
 def test_any_text_is_read_from_an_extract_unchanged(spark):
     rows = [{"dr_no": 1, "status": text, "crm_cd_4": 4} for text in TRICKY_TEXTS]
-    lines = lines_of(spark, map(csv_line, rows))
-    accepted = tuples(extracts.accepted_reports(lines), "load_seq", "status", "crm_cd_4")
-    assert accepted == [(place, text, 4) for place, text in enumerate(TRICKY_TEXTS)]
+    accepted, _ = extracts.parse_lines(lines_of(spark, map(csv_line, rows)))
+    values = tuples(accepted, "load_seq", "status", "crm_cd_4")
+    assert values == [(place, text, 4) for place, text in enumerate(TRICKY_TEXTS)]
 
 
 def test_lines_of_split_files_are_numbered_in_order(spark, settings, tmp_path):

@@ -104,6 +104,18 @@ def test_a_rebuild_takes_the_facts_out_of_the_streams_hands(spark, warehouse, de
     assert tuples(warehouse.read().fact, "dr_no", "vict_age") == [(1, 50)]
 
 
+def test_a_batch_repeated_after_a_rebuild_gets_the_new_keys(spark, tmp_path, warehouse):
+    warehouse.reset()
+    job = WarehouseStream(warehouse)
+    feed(spark, [{}, {"crm_cd": 500}]).write.parquet(str(tmp_path / "inbox"))
+    stream = stream_table(spark, str(tmp_path / "inbox"), schemas.FEED)
+    with stop_at_write("fact_crime"), pytest.raises(StreamingQueryException, match="Stop"):
+        job.start(stream).awaitTermination()
+    build_warehouse(reports(spark, [{"crm_cd": 7}]), warehouse)
+    job.start(stream).awaitTermination()
+    assert tuples(warehouse.read().view(), "dr_no", "crm_cd") == [(1, 7), (2, 500)]
+
+
 def test_line_ingest(spark, messy_data, namespace, deliver):
     lines = read_extract_lines(spark, messy_data)
     failures = [stop_at_write(extracts.QUARANTINE_TABLE), stop_at_write("file_audit", after=True)]
@@ -111,7 +123,7 @@ def test_line_ingest(spark, messy_data, namespace, deliver):
         deliver(rows, lambda stream: ingest.start_line_ingest(stream, namespace), failure)
     expected = run_sql(sql_definition(replays.stream_extract_ingest), messy_data)
     assert_same_rows(ingest.file_audit(namespace), expected)
-    accepted = extracts.accepted_reports(lines)
+    accepted, _ = extracts.parse_lines(lines)
     assert_same_rows(namespace.read(extracts.RAW_TABLE, accepted.schema), accepted)
 
 
