@@ -9,26 +9,31 @@ from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.columns import computed_once
 from blotter.functions.dates import parse_date
 from blotter.functions.places import is_located
-from blotter.functions.statistics import lot
-from blotter.operators.dedupe import top_per_key
 from blotter.operators.frames import grand_total
 from blotter.operators.quantiles import discrete_quantiles
+from blotter.operators.sampling import sample_per_group
 from blotter.sources.scratch import materialize
 
 AGE_PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90}
 
 
-def distinct_locations(reports: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def distinct_locations(reports: DataFrame, precision: int = 13) -> DataFrame:
     """Estimated distinct addresses per area number and year, per area (null year) and overall.
 
-    Each row comes from a HyperLogLog sketch with at most the given standard error. Repeats don't
-    change a sketch, so only sketches are shuffled and no report.
+    Each area and year gets a HyperLogLog sketch of 2^`precision` registers, by default with a
+    standard error of about 1%, and the totals are unions of these. Repeats don't change a sketch,
+    so only sketches are shuffled and no report.
     """
-    located = reports.where(F.isnotnull("area") & is_located())
-    year = computed_once(F.year(parse_date("date_occ")))
-    addresses = located.withColumn("year", year).where("year IS NOT NULL")
-    locations = F.approx_count_distinct(F.xxhash64("lat", "lon"), relative_error)
-    return addresses.rollup("area", "year").agg(locations.alias("locations"))
+    address = F.xxhash64("lat", "lon")
+    return (
+        reports.where(F.isnotnull("area") & is_located())
+        .withColumn("year", computed_once(F.year(parse_date("date_occ"))))
+        .where("year IS NOT NULL")
+        .groupBy("area", "year")
+        .agg(F.hll_sketch_agg(address, precision).alias("sketch"))
+        .rollup("area", "year")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("locations"))
+    )
 
 
 def victim_age_quantiles(incidents: Incidents) -> DataFrame:
@@ -44,14 +49,7 @@ def repeat_locations(incidents: Incidents, one_in: int = 1_000) -> DataFrame:
 
 
 def stratified_sample(incidents: Incidents, per_division: int = 500, seed: int = 0) -> DataFrame:
-    """A uniform sample of each division, null included, with the `weight` that scales it back up.
-
-    Each report draws a lot from the hash of its number and the lowest lots win, so the sample is
-    the same on every run.
-    """
+    """A repeatable sample of each division, null included, with a `weight` to scale it back up."""
     flag = weapon_flag_by_code("weapon_used_cd").alias("weapon_flag")
     rows = materialize(incidents.rows.select("dr_no", "division", "crm_cd", "premis_cd", flag))
-    drawn = top_per_key(rows, ["division"], [lot("dr_no", seed), "dr_no"], per_division, "draw")
-    strata = rows.groupBy(F.col("division").alias("stratum")).agg(F.count("*").alias("size"))
-    weight = (F.col("size") / F.least("size", F.lit(per_division))).alias("weight")
-    return drawn.join(strata, F.equal_null("division", "stratum")).select(*rows.columns, weight)
+    return sample_per_group(rows, "division", "dr_no", per_division, seed)

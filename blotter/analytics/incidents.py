@@ -12,7 +12,7 @@ from blotter.functions.columns import ColumnLike
 from blotter.functions.dates import Years, date_parts
 from blotter.functions.places import division
 from blotter.operators.dedupe import first_per_key
-from blotter.operators.joins import gathered_if_small
+from blotter.operators.joins import gathered_if_small, is_small
 from blotter.warehouse.dimensions import FROM_REPORTS, Dimension, members_of
 from blotter.warehouse.fact import first_versions, with_natural_keys
 from blotter.warehouse.star import Star
@@ -67,7 +67,8 @@ class Incidents:
             return members.select(dimension.code, dimension.description)
 
         # Spark drops the join with an unused dimension only if it can see that its key is unique.
-        unique = {d: members.dropDuplicates([d.key]) for d, members in stored.items()}
+        # A large one is left as it is, so that a skewed join with it can still be split.
+        unique = {d: t.dropDuplicates([d.key]) if is_small(t) else t for d, t in stored.items()}
         rows = Star(star.fact, unique).view(*unique).withColumn("division", division())
         return cls(rows.selectExpr(*INCIDENT_COLUMNS), descriptions)
 

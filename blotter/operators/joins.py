@@ -1,6 +1,6 @@
 """Joins that broadcast only what has been measured, and finding the keys that would skew one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.sources import filesystem
+from blotter.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_KEYS = 4_000_000
@@ -41,14 +42,25 @@ def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(min(cores, MAX_SPREAD), key) if is_small(table) else table
 
 
+def lookup_table(table: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A reduction of a stored table, ready to be joined to rows with very frequent keys.
+
+    One too large to broadcast is stored first, because Spark splits a skewed join partition only
+    if both sides come straight from their shuffles.
+    """
+    if is_small(table):
+        return F.broadcast(reduce(table.coalesce(1)))
+    return broadcast_if_small(materialize(reduce(table)))
+
+
 def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Add the `key` of the member that equals each row in the columns `on`.
 
     No row is lost or multiplied: of several matching members the lowest key wins, and no match,
     which includes a null in `on`, gives a null key.
     """
-    index = gathered_if_small(members).groupBy(*on).agg(F.min(key).alias(key))
-    return rows.join(broadcast_if_small(index), list(on), "left")
+    index = lookup_table(members, lambda table: table.groupBy(*on).agg(F.min(key).alias(key)))
+    return rows.join(index, list(on), "left")
 
 
 def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:

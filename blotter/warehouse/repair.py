@@ -10,7 +10,7 @@ from blotter.errors import LiveWarehouseError
 from blotter.functions.ages import age_band_key
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import no_rows
-from blotter.operators.joins import broadcast_if_small, gathered_if_small
+from blotter.operators.joins import broadcast_if_small, gathered_if_small, lookup_table
 from blotter.session import run_for_each, run_together
 from blotter.sources.scratch import materialize
 from blotter.warehouse.dimensions import (
@@ -66,16 +66,20 @@ def _repointed_facts(damaged: Star, mended: Mapping[Dimension, DataFrame]) -> Da
     sound_keys = {AGE_GROUP.key: age_band_key("vict_age")}
     for dimension in FROM_REPORTS:
         survivor = f"surviving_{dimension.key}"
-        lowest_twin = F.min(dimension.key).over(Window.partitionBy(*dimension.natural_key))
-        stored = gathered_if_small(damaged.dimensions[dimension])
-        twins = stored.select(dimension.key, lowest_twin.alias(survivor))
-        facts = facts.join(broadcast_if_small(twins), dimension.key, "left")
+        twins = _lowest_twins(dimension, damaged.dimensions[dimension], survivor)
+        facts = facts.join(twins, dimension.key, "left")
         unknown = mended[dimension].where(F.col(dimension.code) == F.lit(dimension.unknown))
         sound_keys[dimension.key] = F.coalesce(survivor, unknown.select(dimension.key).scalar())
     repairs = sum((~F.equal_null(key, sound)).cast("int") for key, sound in sound_keys.items())
     return facts.withColumns(sound_keys | {"repairs": repairs})
 
 
+def _lowest_twins(dimension: Dimension, stored: DataFrame, name: str) -> DataFrame:
+    """Each stored key and, as `name`, the lowest key that has the same natural key."""
+    lowest = F.min(dimension.key).over(Window.partitionBy(*dimension.natural_key))
+    return lookup_table(stored, lambda members: members.select(dimension.key, lowest.alias(name)))
+
+
 def _doubtful_facts(fact: DataFrame) -> DataFrame:
     repeated = materialize(fact.groupBy("dr_no").count().where("count > 1").select("dr_no"))
     contested = fact.join(broadcast_if_small(repeated), "dr_no", "left_semi")

@@ -1,5 +1,6 @@
 import random
 from datetime import date, timedelta
+from itertools import groupby, islice
 
 import pytest
 
@@ -14,6 +15,7 @@ from blotter.analytics import (
     zones,
 )
 from blotter.analytics.incidents import Incidents
+from blotter.functions.statistics import lot
 from blotter.operators.thresholds import Threshold
 from blotter.plans import places, reporting
 from blotter.plans.inputs import raw_incidents
@@ -282,3 +284,11 @@ def test_concentration_matches_its_definition(spark):
     gini = sum(abs(a - b) for a in sizes for b in sizes) / (2 * len(sizes) * sum(sizes))
     concentration = zones.place_concentration(incidents(spark, [*rows, {"lat": None}]))
     assert tuples(concentration) == close_to(("North", 18, 8, 3, gini))
+
+
+@pytest.mark.parametrize("size", [1, 7, 64])
+def test_the_sample_is_exactly_the_lowest_lots(spark, messy_data, size):
+    everyone = raw_incidents(spark, messy_data)
+    lots = tuples(everyone.rows.select("division", lot("dr_no") * 1e9, "dr_no"))
+    expected = [row[2:] for _, rows in groupby(lots, lambda r: r[0]) for row in islice(rows, size)]
+    assert tuples(estimates.stratified_sample(everyone, size), "dr_no") == sorted(expected)

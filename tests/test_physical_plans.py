@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.dedupe import absent_rows
+from blotter.operators.joins import lookup_key
 from blotter.plans import cleaning, demand, measures, places, reporting, star_schema, weapon_risk
 from blotter.sources.inputs import read_feed, read_raw
 from blotter.warehouse.dimensions import DATE, members_of
@@ -75,6 +76,19 @@ def test_large_dimensions_are_not(spark, small_data):
     assert "Broadcast" not in physical_plan(star_schema.lookup_stored_keys(spark, small_data))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_code_is_split_when_its_dimension_is_large(spark, settings, namespace):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    members = namespace.write("members", spark.range(100).selectExpr("id AS key", "id AS code"))
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("id", "IF(id < 99, id, 7) AS code")
+    assert "skew=true" in physical_plan(lookup_key(rows, members, ["code"], "key"))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_large_delivery_is_trimmed_before_it_meets_the_table(spark, small_data):
     stored, delivery = read_raw(spark, small_data), read_feed(spark, small_data)
