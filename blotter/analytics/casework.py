@@ -1,12 +1,12 @@
 """How long reports take to come in and cases take to move, from the feed's times of entry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import parse_date
+from blotter.functions.dates import parse_date, period_of
 from blotter.functions.places import division
 from blotter.operators.dedupe import absent_rows
-from blotter.operators.frames import with_share
+from blotter.operators.frames import union_all, with_share
 from blotter.operators.quantiles import discrete_quantiles
 
 DAY_PERCENTILES = {"median_days": 50, "p90_days": 90, "p99_days": 99}
@@ -41,3 +41,23 @@ def status_transitions(history: DataFrame) -> DataFrame:
     step = ["from_status", "to_status"]
     summary = discrete_quantiles(changes, step, "days", DAY_PERCENTILES, "changes")
     return with_share(summary, "changes", within=["from_status"])
+
+
+def case_backlog(history: DataFrame) -> DataFrame:
+    """Per status and month: the cases that `entered` and `departed`, and the `cases` at its end.
+
+    `history` is a stored `status_history`. A status has rows for the months in which it changed.
+    Only the ends of a validity period are counted, so a long one costs no more than a short one.
+    """
+    moves = [
+        history.select("status", period_of("valid_from").alias("period"), F.lit(1).alias("move")),
+        history.select("status", period_of("valid_to").alias("period"), F.lit(-1).alias("move")),
+    ]
+    monthly = (
+        union_all(moves)
+        .where("period IS NOT NULL")
+        .groupBy("status", "period")
+        .agg(F.expr("count_if(move > 0) AS entered"), F.expr("count_if(move < 0) AS departed"))
+    )
+    so_far = Window.partitionBy("status").orderBy("period")
+    return monthly.withColumn("cases", F.sum(F.col("entered") - F.col("departed")).over(so_far))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.weapons import Armed, armed_counts, rates
-from blotter.functions.codes import weapon_flag_by_description
+from blotter.functions.codes import OFFENCE_COLUMNS, all_offences, weapon_flag_by_description
 from blotter.functions.dates import SATURDAY, SUNDAY, year_before
 from blotter.functions.statistics import coefficient_of_variation
 from blotter.operators.dedupe import top_per_key
@@ -16,8 +16,6 @@ from blotter.sources.scratch import checkpoint
 from blotter.warehouse.dimensions import AREA, CRIME, DATE, PREMIS, WEAPON, age_groups
 from blotter.warehouse.star import Star
 
-OFFENCE_COLUMNS = ("crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4")
-
 
 def trend_over_time(incidents: Incidents) -> DataFrame:
     """Citywide incidents per calendar month, and their growth over that month a year earlier."""
@@ -100,7 +98,7 @@ def offence_pairs(incidents: Incidents) -> DataFrame:
 
     Reports with the same codes are counted first. Four codes make at most six pairs.
     """
-    codes = F.array_sort(F.array_distinct(F.array_compact(F.array(*OFFENCE_COLUMNS))))
+    codes = F.array_sort(all_offences())
     counts = incidents.count_by(*OFFENCE_COLUMNS).select(codes.alias("codes"), "incidents")
     baskets = checkpoint(counts).where("size(codes) > 0")
 

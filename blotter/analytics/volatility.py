@@ -18,6 +18,7 @@ from blotter.analytics.series import (
 from blotter.analytics.staffing import with_capacity_gap
 from blotter.functions.dates import Years, period_month, period_year, year_before
 from blotter.functions.statistics import coefficient_of_variation
+from blotter.operators.dedupe import first_per_key
 from blotter.sources.scratch import checkpoint
 
 RANK_DECIMALS = 6
@@ -137,3 +138,29 @@ def volatility_sources(incidents: Incidents, years: Years = STUDY_YEARS) -> Data
         F.try_divide(chance, "total").alias("chance_share"),
         F.try_divide(F.col("rest") - chance, "total").alias("unexplained_share"),
     )
+
+
+def level_shifts(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+    """Each division's clearest lasting step up or down, which lending staff can't absorb.
+
+    Every month is tried as the `first_period` of a new level, by comparing the twelve months from
+    it on with the twelve before, so that seasons cancel out. `z_score` is the difference in units
+    of its Poisson standard deviation; being the best of many, it means little below about 3.5.
+    """
+    series = fill_empty_months(monthly_counts(incidents, years), years)
+    in_time, span = Window.partitionBy("division").orderBy("period"), len(MONTHS)
+    compared = series.select(
+        "division",
+        F.col("period").alias("first_period"),
+        F.sum("incidents").over(in_time.rowsBetween(-span, -1)).alias("year_before"),
+        F.sum("incidents").over(in_time.rowsBetween(0, span - 1)).alias("year_after"),
+        F.count("*").over(in_time.rowsBetween(-span, span - 1)).alias("months"),
+    )
+    step, both_years = F.expr("year_after - year_before"), F.expr("year_after + year_before")
+    candidates = (
+        compared.where(F.col("months") == 2 * span)
+        .withColumn("z_score", F.zeroifnull(F.try_divide(step, F.sqrt(both_years))))
+        .drop("months")
+    )
+    strength = F.round(F.abs("z_score"), RANK_DECIMALS)
+    return first_per_key(candidates, ["division"], [strength.desc(), "first_period"])

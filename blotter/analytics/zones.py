@@ -107,6 +107,25 @@ def place_concentration(incidents: Incidents) -> DataFrame:
     )
 
 
+def repeat_risk(incidents: Incidents, days: int = 28) -> DataFrame:
+    """Per offence, the located incidents that repeat it at the same address within `days` days.
+
+    A high `repeat_rate` marks offences for which a follow-up visit can prevent the next one.
+    Incidents are first counted per day, so even the busiest address has only a calendar of rows.
+    """
+    place = ("crm_cd", "lat", "lon")
+    daily = incidents.where(is_located()).dated().count_by(*place, "date_occ")
+    day_before = F.lag("date_occ").over(Window.partitionBy(*place).orderBy("date_occ"))
+    # A day's first incident is a repeat only if an earlier day is near enough; its others all are.
+    fresh = F.when(F.date_diff("date_occ", day_before) <= days, 0).otherwise(1)
+    return (
+        daily.withColumn("repeats", F.col("incidents") - fresh)
+        .groupBy("crm_cd")
+        .agg(F.sum("incidents").alias("incidents"), F.sum("repeats").alias("repeats"))
+        .withColumn("repeat_rate", F.col("repeats") / F.col("incidents"))
+    )
+
+
 def armed_and_located(incidents: Incidents) -> Incidents:
     """The incidents on the map that have any recorded weapon."""
     return incidents.where(is_located() & (weapon_flag_by_code("weapon_used_cd") == 1))

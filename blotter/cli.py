@@ -45,6 +45,7 @@ ANALYSES: dict[str, Callable[[Incidents], DataFrame]] = {
     "yearly-volatility": volatility.yearly_ranking,
     "district-volatility": volatility.district_ranking,
     "volatility-sources": volatility.volatility_sources,
+    "level-shifts": volatility.level_shifts,
     "seasonal-volatility": volatility.seasonal_report,
     "local-vs-citywide": baseline.local_vs_citywide,
     "monthly-deviation": baseline.monthly_deviation,
@@ -71,6 +72,7 @@ ANALYSES: dict[str, Callable[[Incidents], DataFrame]] = {
     "emerging-zones": emerging.emerging_zones,
     "hot-spot-persistence": zones.hot_spot_persistence,
     "place-concentration": zones.place_concentration,
+    "repeat-risk": zones.repeat_risk,
     "demand-centres": clusters.demand_centres,
     "repeat-locations": estimates.repeat_locations,
     "trend": reports.trend_over_time,

@@ -10,12 +10,19 @@ UNKNOWN_CODE = -1
 UNKNOWN_STATUS = "UNK"
 UNKNOWN_LABEL = "UNKNOWN / NOT PROVIDED"
 
+OFFENCE_COLUMNS = ("crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4")
+
 
 def normalize_code(code: ColumnLike) -> Column:
     """A text code in upper case without outer spaces. Tabs stay, and a blank is not null."""
     return F.trim(F.upper(code))
 
 
+def all_offences() -> Column:
+    """The distinct offence codes that a report lists, in the order given."""
+    return F.array_distinct(F.array_compact(F.array(*OFFENCE_COLUMNS)))
+
+
 def weapon_flag_by_description(description: ColumnLike) -> Column:
     """1 if the description names a weapon; 0 if it is null, empty or starts with UNKNOWN."""
     names_no_weapon = as_column(description).rlike(r"(?i)^(?:UNKNOWN|\z)")

@@ -1,5 +1,7 @@
 """Next year's monthly demand per division."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,46 +18,77 @@ def forecast_demand(incidents: Incidents, history: Years = (2020, 2024)) -> Data
     are shrunk by as much as Poisson noise could explain them (James-Stein), so a small division
     gets its mean level and the city's season. Incidents after `history` affect only `actual`.
     """
-    first, last = history
-    years = last - first + 1
-    middle = (first + last) / 2
-    year_spread = sum((year - middle) ** 2 for year in range(first, last + 1))
+    months = _with_share_of_year(_pooled_months(incidents, history))
+    return months.select(
+        "division",
+        (F.col("month") + 100 * (history[1] + 1)).alias("period"),
+        "actual",
+        "year_before",
+        (_yearly_level(history) * F.col("share")).alias("forecast"),
+    )
+
 
+def _pooled_months(incidents: Incidents, history: Years) -> DataFrame:
+    """Twelve rows per division with a past: each month's `own` incidents in it, and their `total`.
+
+    `tilt` sums the division's past incidents times their year's distance from the middle year.
+    """
+    first, last = history
     span = (first, last + 1)
-    year = period_year("period")
-    count = F.col("incidents")
+    year, count = period_year("period"), F.col("incidents")
     past = F.when(year <= last, count)
-    months = (
+    return (
         fill_empty_months(monthly_counts(incidents, span), span)
         .groupBy("division", period_month("period").alias("month"))
         .agg(
             F.sum(past).alias("own"),
-            F.sum(past * (year - middle)).alias("tilt"),
+            F.sum(past * (year - (first + last) / 2)).alias("tilt"),
             F.sum(F.when(year == last + 1, count)).alias("actual"),
             F.sum(F.when(year == last, count)).alias("year_before"),
         )
+        .withColumn("city", F.sum("own").over(Window.partitionBy("month")))
+        .withColumns({"total": _over_year(F.col("own")), "tilt": _over_year(F.col("tilt"))})
+        .where("total > 0")
     )
 
-    division = Window.partitionBy("division")
-    total, own, citylike = F.col("total"), F.col("own"), F.col("citylike")
-    compared = (
-        months.withColumn("city", F.sum("own").over(Window.partitionBy("month")))
-        .withColumns({"total": F.sum("own").over(division), "tilt": F.sum("tilt").over(division)})
-        .where(total > 0)
-        .withColumn("citylike", total * (F.col("city") / F.sum("city").over(division)))
+
+def _with_share_of_year(months: DataFrame) -> DataFrame:
+    """Add each month's `share`.
+
+    A division's departure from the city's season is split into one wave a year and the detail
+    around it. The wave has only two parameters, so far fewer incidents are enough to trust it.
+    """
+    citylike, wave = F.col("citylike"), F.col("wave")
+    departure = F.col("own") - citylike
+    angle = F.col("month") * (2 * math.pi / len(MONTHS))
+    projection = sum(_over_year(departure * axis) * axis for axis in (F.sin(angle), F.cos(angle)))
+
+    def shrunk(pattern: Column, degrees_of_freedom: int) -> Column:
+        evidence = _over_year(F.try_divide(pattern**2, citylike))
+        return pattern * _trust(evidence, degrees_of_freedom)
+
+    expected = citylike + shrunk(wave, 2) + shrunk(departure - wave, len(MONTHS) - 3)
+    return (
+        months.withColumn("citylike", F.col("total") * (F.col("city") / _over_year(F.col("city"))))
+        .withColumn("wave", projection * 2 / len(MONTHS))
+        .withColumn("share", F.greatest(expected, F.lit(0.0)) / F.col("total"))
     )
-    season_evidence = F.sum(F.try_divide((own - citylike) ** 2, citylike)).over(division)
-    share = (citylike + _trust(season_evidence, len(MONTHS) - 1) * (own - citylike)) / total
+
+
+def _yearly_level(history: Years) -> Column:
+    """The incidents expected in the year after `history`."""
+    first, last = history
+    middle = (first + last) / 2
+    year_spread = sum((year - middle) ** 2 for year in range(first, last + 1))
+    mean = F.col("total") / (last - first + 1)
     slope = F.zeroifnull(F.try_divide("tilt", F.lit(year_spread)))
-    trend_evidence = slope * F.col("tilt") / (total / years)
-    level = total / years + _trust(trend_evidence, 1) * slope * (last + 1 - middle)
-    return compared.select(
-        "division",
-        (F.col("month") + 100 * (last + 1)).alias("period"),
-        "actual",
-        "year_before",
-        (F.greatest(level, F.lit(0.0)) * share).alias("forecast"),
-    )
+    trusted_slope = slope * _trust(slope * F.col("tilt") / mean, 1)
+    return F.greatest(mean + trusted_slope * (last + 1 - middle), F.lit(0.0))
+
+
+def _over_year(value: Column) -> Column:
+    """The sum over a division's twelve months."""
+    return F.sum(value).over(Window.partitionBy("division"))
 
 
 def _trust(chi_square: Column, degrees_of_freedom: int) -> Column:

@@ -15,7 +15,7 @@ ROW_LENGTH = 2**32
 ORIGIN = 2**31
 
 
-def connected_regions(cells: DataFrame, tile_bits: int = 8) -> DataFrame:
+def connected_regions(cells: DataFrame, tile_bits: int = 6) -> DataFrame:
     """Add `region_y` and `region_x`: the least cell that a cell reaches through edges or corners.
 
     Regions are first found inside square tiles, 2^`tile_bits` cells wide, and then merged along

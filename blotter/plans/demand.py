@@ -28,6 +28,11 @@ def volatility_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.volatility_sources(raw_incidents(spark, data_dir))
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month in which each division's demand stepped most clearly to a new level."""
+    return volatility.level_shifts(raw_incidents(spark, data_dir))
+
+
 def seasonal_volatility_report(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

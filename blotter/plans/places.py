@@ -33,6 +33,11 @@ def place_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.place_concentration(raw_incidents(spark, data_dir))
 
 
+def repeat_address_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which offences tend to recur at the same address within four weeks."""
+    return zones.repeat_risk(raw_incidents(spark, data_dir))
+
+
 def demand_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place twenty deployment points so that incidents lie close to one."""
     return clusters.demand_centres(raw_incidents(spark, data_dir))

@@ -63,6 +63,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.status_transitions(materialize(status_history(read_feed(spark, data_dir))))
 
 
+def case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's cases stand in each status at the end of each month."""
+    return casework.case_backlog(materialize(status_history(read_feed(spark, data_dir))))
+
+
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each division's new reports take to come in, so when a month can be trusted."""
     earlier = (read_raw(spark, data_dir), Star.from_inputs(spark, data_dir).fact)

@@ -12,6 +12,7 @@ from blotter.operators import numbering
 from blotter.quality.integrity import key_usage
 from blotter.sources.inputs import read_raw
 from blotter.sources.namespace import Namespace
+from blotter.warehouse import bridge
 from blotter.warehouse.build import Stage, build_warehouse
 from blotter.warehouse.dimensions import (
     AGE_GROUP,
@@ -128,6 +129,12 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.selectExpr("dr_no", *attributes, "age_group_label", *schemas.CARRIED_COLUMNS)
 
 
+def offence_bridge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a weighted bridge from the stored facts to all their offences, secondary ones too."""
+    rows = bridge.offence_bridge(Star.from_inputs(spark, data_dir))
+    return Namespace.at(spark, target).write(bridge.BRIDGE_TABLE, rows)
+
+
 def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven foreign keys that each raw row finds in the stored dimensions."""
     return _look_up(spark, data_dir, *DIMENSIONS)

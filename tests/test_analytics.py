@@ -292,3 +292,20 @@ def test_the_sample_is_exactly_the_lowest_lots(spark, messy_data, size):
     lots = tuples(everyone.rows.select("division", lot("dr_no") * 1e9, "dr_no"))
     expected = [row[2:] for _, rows in groupby(lots, lambda r: r[0]) for row in islice(rows, size)]
     assert tuples(estimates.stratified_sample(everyone, size), "dr_no") == sorted(expected)
+
+
+def test_a_step_is_found_but_a_season_is_not(spark):
+    months = [100 * year + month for year in range(2020, 2026) for month in range(1, 13)]
+    season = {period: 9 if period % 100 == 7 else 1 for period in months}
+    stepped = {period: count + 5 * (period >= 202304) for period, count in season.items()}
+    rows = monthly_reports({"seasonal": season, "stepped": stepped})
+    assert tuples(volatility.level_shifts(incidents(spark, rows))) == [
+        ("seasonal", 202101, 20, 20, 0),
+        ("stepped", 202304, 20, 80, 6),
+    ]
+
+
+def test_a_repeat_is_the_same_offence_at_the_same_address_soon_after(spark):
+    rows = [{"date_occ": f"{day}/2021"} for day in ("1/1", "1/1", "1/29", "2/27", "2/30")]
+    rows += [{"lat": 41.6}, {"lat": None}, {"crm_cd": None}]
+    assert tuples(zones.repeat_risk(incidents(spark, rows))) == [(-1, 1, 0, 0), (110, 5, 2, 0.4)]
