@@ -31,7 +31,7 @@ def absent_rows(
 ) -> DataFrame:
     """What an idempotent insert adds: the first incoming row of each non-null key not stored.
 
-    Only the key column of `stored` is read, and for a small delivery only its matches are shuffled.
+    Only the key column of `stored` is read, and it is narrowed to the likely matches first.
     """
     incoming = incoming.where(F.isnotnull(key))
     held = narrowed_to(stored, incoming, key).groupBy(key).agg(F.lit(True).alias("_held"))

@@ -1,4 +1,4 @@
-"""Joins that broadcast only what has been measured, and finding the keys that would skew one."""
+"""Choosing how rows move by their measured size: broadcast, filtered, or shuffled with care."""
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from blotter.sources import filesystem
 from blotter.sources.scratch import materialize
 
+# The most that is broadcast: Parquet bytes of a table, or rows of a single key column.
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_KEYS = 4_000_000
+
+# The most tasks that a table below BROADCAST_BYTES is worth.
 MAX_SPREAD = 16
 
+# The 64-bit words of a Bloom filter, and the keys at which it still rules out two rows in three.
+FILTER_WORDS = 2**22
+FILTER_KEYS = 100_000_000
+
 HOT_KEY_ROWS = 10_000
 HOT_KEYS_LISTED = 1_000
 
@@ -66,12 +73,19 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str)
 def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """Prepare a large table for a join with a delivery: keep at least the rows that will match.
 
-    The keys of a small delivery filter the table as it is scanned, so only matches get shuffled.
-    For a large delivery that would take a shuffle of its own, and the table is returned whole.
+    Each of the delivery's keys sets one bit of a Bloom filter, whose size is fixed. The filter is
+    broadcast and applied as the table is scanned, so little more than the matches gets shuffled.
+    A delivery so large that it would set most bits leaves the table whole.
     """
-    if delivery.count() > BROADCAST_KEYS:
+    if delivery.count() > FILTER_KEYS:
         return table
-    return table.join(F.broadcast(delivery.select(key).distinct()), key, "left_semi")
+    hashed = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    place = F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
+    return table.join(F.broadcast(words), is_set, "left_semi")
 
 
 def without_keys(table: DataFrame, excluded: DataFrame, key: str) -> DataFrame:

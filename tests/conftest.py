@@ -59,6 +59,7 @@ def no_broadcast(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("blotter.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("blotter.operators.joins.BROADCAST_KEYS", -1)
+    monkeypatch.setattr("blotter.operators.joins.FILTER_KEYS", -1)
 
 
 @pytest.fixture

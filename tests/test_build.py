@@ -13,7 +13,8 @@ from blotter.errors import (
     UnfinishedBuildError,
 )
 from blotter.functions.codes import UNKNOWN_LABEL
-from blotter.quality import integrity
+from blotter.quality import integrity, screening
+from blotter.warehouse.bridge import offence_bridge
 from blotter.warehouse.build import build_warehouse
 from blotter.warehouse.dimensions import AREA, CRIME, DATE, PREMIS, STATUS, WEAPON
 from blotter.warehouse.star import Star, Warehouse
@@ -141,6 +142,22 @@ def test_every_exported_table_reads_back_equal(built, namespace):
     assert_same_star(built.read().export_csv(namespace), built.read())
 
 
+def test_the_bridge_counts_each_incident_once(built):
+    star = built.read()
+    codes = {"crm_cd_2": F.lit(130), "crm_cd_3": F.lit(999), "crm_cd_4": F.lit(130)}
+    fact = star.fact.where("dr_no = 1").withColumns(codes).union(star.fact.where("dr_no = 2"))
+    bridge = offence_bridge(Star(fact, star.dimensions))
+    assert tuples(bridge) == [(1, 1, 130, 3, 0.5), (1, 2, 999, N, 0.5)]
+
+
+def test_unusual_areas_get_the_usual_number_and_name(spark):
+    odd = [{"area_name": "NORTH"}, {"area": 2}, {"area": N}, {"area_name": N}, {"rpt_dist_no": N}]
+    conflicts = screening.area_conflicts(reports(spark, [{}, {}, *odd]))
+    faults = ["no_area", "no_district", "no_name", "other_area", "other_name"]
+    found = tuples(conflicts, "fault", "suggested_area", "suggested_name")
+    assert found == [(fault, 1, "North") for fault in faults]
+
+
 def test_an_empty_raw_table_leaves_unknown_members_and_age_bands(spark, warehouse):
     (summary,) = tuples(build_warehouse(reports(spark, []), warehouse))
     assert summary == (0, 0, 0, 0, 1, 1, 1, 1, 8, 0, 0, 0, 0, 0, 0, 0, 0)

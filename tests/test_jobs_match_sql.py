@@ -53,3 +53,17 @@ class TestEveryJob:
 )
 def test_route_for_large_tables_gives_the_same(spark, messy_data, name):
     assert_job_matches_sql(spark, name, messy_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "insert_if_absent",
+        "report_corrections_upsert",
+        "monthly_summary_refresh",
+        "skipped_versions",
+    ],
+)
+def test_false_matches_of_the_bloom_filter_change_nothing(spark, messy_data, monkeypatch, name):
+    monkeypatch.setattr("blotter.operators.joins.FILTER_WORDS", 4)
+    assert_job_matches_sql(spark, name, messy_data)

@@ -44,6 +44,13 @@ def test_absent_rows_keeps_the_first_of_each_new_key(spark):
     assert tuples(dedupe.absent_rows(stored, incoming, "key", ["seq"])) == [(2, 2)]
 
 
+def test_narrowing_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 32)
+    delivery = frame(spark, "id int", [(key,) for key in (*range(-50, 50), 7, None)])
+    kept = {key for (key,) in tuples(joins.narrowed_to(spark.range(-5000, 5000), delivery, "id"))}
+    assert kept >= set(range(-50, 50)) and len(kept) < 1000
+
+
 def test_only_measured_tables_count_as_small(spark, namespace, monkeypatch):
     stored = namespace.write("numbers", spark.range(1000))
     assert joins.is_small(stored)

@@ -1,7 +1,9 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,9 +99,16 @@ def test_a_large_delivery_is_trimmed_before_it_meets_the_table(spark, small_data
     assert {"dr_no"} in scanned_columns(plan)
 
 
-def test_filters_on_the_rearranged_fact_skip_most_files(spark, medium_data, namespace):
-    star_schema.fact_layout(spark, medium_data, namespace.root)
-    arranged = spark.read.parquet(namespace.path("arranged_fact"))
+@pytest.mark.parametrize(
+    "job, table",
+    [(star_schema.fact_layout, "arranged_fact"), (star_schema.warehouse_build, "fact_crime")],
+)
+def test_filters_on_a_written_fact_skip_most_files(spark, medium_data, namespace, job, table):
+    job(spark, medium_data, namespace.root)
+    for file in Path(namespace.path(table)).rglob("*.parquet"):
+        dates = pq.ParquetFile(file).read()["date_key"].drop_null().to_pylist()
+        assert dates == sorted(dates)
+    arranged = spark.read.parquet(namespace.path(table))
     for key in ("date_key", "area_key"):
         present = arranged.where(F.isnotnull(key))
         ranges = tuples(present.groupBy("_metadata.file_name").agg(F.min(key), F.max(key)))
