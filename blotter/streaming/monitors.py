@@ -118,9 +118,13 @@ def start_description_drift(
     are read afresh for every batch, since loads extend them in the meantime.
     """
     code = ["dimension", "code"]
+    leaders = BatchTable(namespace, "leading_descriptions")
 
-    def update(votes: DataFrame, _batch_id: int) -> None:
-        leading = leading_values(votes, code, "description")
+    def update(votes: DataFrame, batch_id: int) -> None:
+        # Counts only grow, so a code's leader is its last one or has gained votes in this batch.
+        if batch_id > 0:
+            votes = leaders.read(batch_id - 1, votes.schema).unionByName(votes)
+        leading = leaders.write(batch_id, leading_values(votes, code, "description"))
         stored = first_per_key(coded_members(read_dimensions()), code, ["member_key"])
         stored = stored.withColumnRenamed("description", "stored_description")
         compared = leading.join(stored, code, "left").selectExpr(
@@ -133,4 +137,4 @@ def start_description_drift(
         namespace.write(DESCRIPTION_DRIFT, compared)
 
     votes = count_votes(code_descriptions(feed), code, "description")
-    return start_job(votes, namespace, update, mode="complete", every=every)
+    return start_job(votes, namespace, update, mode="update", every=every)
