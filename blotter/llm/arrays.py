@@ -40,6 +40,14 @@ def row_maxima(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return maxima
 
 
+def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, and the new offsets. Sorts in place."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = _borders(values, offsets)[:-1]
+    return values[is_new], offsets_of(is_new)[offsets]
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` places lie in at least one of the half-open spans."""
     changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -48,10 +56,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 def runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the stretches of one non-zero mark. None crosses into the next row."""
-    borders = np.zeros(len(marks) + 1, bool)
-    borders[1:-1] = marks[1:] != marks[:-1]
-    borders[offsets] = True
-    edges = np.flatnonzero(borders)
+    edges = np.flatnonzero(_borders(marks, offsets))
     marked = marks[edges[:-1]] != 0
     return edges[:-1][marked], edges[1:][marked]
 
@@ -81,8 +86,21 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.
 
 
 def blocks(column: pa.Array, size: int) -> Iterator[slice]:
-    """Cut a column into stretches of whole rows, each of about `size` bytes or list elements."""
+    """Cut a column into stretches of whole rows, each of about `size` bytes or list elements.
+
+    A column of structs is measured by its first field.
+    """
+    if pa.types.is_struct(column.type):
+        return blocks(column.field(0), size)
     length = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     ends = np.cumsum(length(column).fill_null(0).to_numpy() + ROW_OVERHEAD, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(column)]))
+
+
+def _borders(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a row or another value begins, and the place after the last."""
+    borders = np.zeros(len(values) + 1, bool)
+    borders[1:-1] = values[1:] != values[:-1]
+    borders[offsets] = True
+    return borders

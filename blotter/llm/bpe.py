@@ -52,11 +52,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and decode in one task, adding only `n_tokens`, `ids_sha256` and `decoded_sha256`.
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = True) -> DataFrame:
+    """Like `encode`, but decode in the same task and add `ids_sha256` and `decoded_sha256`.
 
-    Ids are digested as little-endian 32-bit integers and the decoded text as UTF-8. This audits a
-    tokenization without storing it.
+    Ids are digested as little-endian 32-bit integers and the decoded text as UTF-8. Without
+    `keep_ids`, this audits a tokenization without moving the ids out of the task.
     """
 
     def digests(texts: pa.Array) -> Columns:
@@ -65,12 +65,15 @@ def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         by_text = np.split(ids.to_numpy().astype("<i4", copy=False), offsets[1:-1])
         decoded = (decode_ids(encoded[block], vocabulary) for block in blocks(encoded, BLOCK_BYTES))
         return {
+            "token_ids": encoded,
             "n_tokens": np.diff(offsets),
             "ids_sha256": [sha256(own).hexdigest() for own in by_text],
             "decoded_sha256": [sha256(t.as_buffer()).hexdigest() for some in decoded for t in some],
         }
 
     fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    if keep_ids:
+        fields += ", token_ids array<int>"
     return annotate(docs, digests, fields, block_size=INDEX_BYTES)
 
 

@@ -1,6 +1,6 @@
 """What the corpus operators share: running over texts, storing steps, and joining results back."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -74,6 +74,20 @@ def map_blocks(
     return rows.mapInArrow(computed, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], fields: str
+) -> DataFrame:
+    """Turn each group, which the caller has bounded in size, into rows of `fields`."""
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def computed(group: pa.Table) -> pa.Table:
+        result = compute(pa.concat_batches(group.to_batches()))
+        return pa.Table.from_batches([_batch(result, arrow_schema)])
+
+    return rows.groupBy(*keys).applyInArrow(computed, schema)
+
+
 def join_results(
     docs: DataFrame, results: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -1,16 +1,25 @@
 """Ready-made jobs that apply each corpus operator to the whole tables of a data folder."""
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import round_trip_digests
+from blotter.llm.bpe import round_trip
+from blotter.llm.jaccard import near_duplicate_groups
 from blotter.llm.language import fit_languages, identify_language
+from blotter.llm.line_dedup import dedup_lines
 from blotter.llm.mixing import Recipe, plan_mix
+from blotter.llm.neighbours import build_index, search_index
 from blotter.llm.quality import fit_quality, score_quality
 from blotter.llm.repetition import repetition_rules
+from blotter.llm.shingles import Similarity
+from blotter.llm.substring_dedup import dedup_substrings
 from blotter.llm.toxicity import fit_toxicity, score_toxicity
 from blotter.llm.training import in_fold
 from blotter.llm.vocabulary import load_vocabulary
+from blotter.llm.words import single_spaced
 
 RECIPE = Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 LABEL_TEST_FOLD = {"folds": 5, "fold": 0}
@@ -44,10 +53,24 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    digests = round_trip_digests(_table(spark, data_dir, "documents"), load_vocabulary(tokenizer))
+    docs = _table(spark, data_dir, "documents")
+    digests = round_trip(docs, load_vocabulary(tokenizer), keep_ids=False)
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus."""
+    cleaned = dedup_lines(_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("bigint").alias("n_lines_removed")
+    return cleaned.select("doc_id", "text", n_removed)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 90% overlap of three-word shingles."""
+    similarity = Similarity(shingle_words=3, percent=90)
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), similarity)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix half as large again as the corpus."""
     plan = plan_mix(_table(spark, data_dir, "documents"), RECIPE)
@@ -62,6 +85,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word stretches that an earlier one has."""
+    cleaned = dedup_substrings(_table(spark, data_dir, "documents"), min_words=13)
+    digest = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, from a model that never saw the held-out fifth."""
     docs = _table(spark, data_dir, "documents")
@@ -70,6 +100,18 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(scored, TOXICITY_THRESHOLD, F.size("toxic_spans").alias("n_spans"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def sql_definition(job: Callable[..., DataFrame]) -> str | None:
+    """DuckDB SQL that states a job's result the plain way, for the jobs where it can."""
+    definition = files(__package__) / "sql" / f"{job.__name__}.sql"
+    return definition.read_text(encoding="utf-8") if definition.is_file() else None
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -24,6 +24,12 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(words, 1, count.cast("int")), "")
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space; empty for null."""
+    other_gaps = rf"{SPACE}{{2,}}|[\x09-\x0D]"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), other_gaps, " "))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and the offsets that cut them into texts."""
     parts, offsets = from_lists(pc.ascii_split_whitespace(texts))
@@ -31,6 +37,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.filter(is_word), offsets_of(is_word)[offsets]
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets at which the words of one text start and end."""
+    codes = np.frombuffer(b" " + text + b" ", np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    return edges[::2], edges[1::2]
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     coded = words.dictionary_encode()
