@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.analytics.series import STUDY_YEARS, fill_empty_months, monthly_counts, seasonal_counts
+from blotter.analytics.series import fill_empty_months, monthly_counts, seasonal_counts
 from blotter.analytics.staffing import with_capacity_gap
 from blotter.analytics.volatility import ranked_divisions
 from blotter.functions.columns import exact
@@ -39,12 +39,12 @@ def with_deviation(series: DataFrame, time: str = "period") -> DataFrame:
     )
 
 
-def monthly_deviation(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def monthly_deviation(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Each division month by month against its own mean and against the city."""
     return with_deviation(checkpoint(with_capacity_gap(monthly_counts(incidents, years))))
 
 
-def local_vs_citywide(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def local_vs_citywide(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Each division's normalized season beside the city's, ranked by how much it varies."""
     seasons = checkpoint(seasonal_counts(incidents, years))
     ranks = ranked_divisions(with_normalized(seasons), of="normalized")
@@ -53,7 +53,7 @@ def local_vs_citywide(incidents: Incidents, years: Years = STUDY_YEARS) -> DataF
 
 
 def deviation_streaks(
-    incidents: Incidents, years: Years = STUDY_YEARS, min_months: int = 3
+    incidents: Incidents, years: Years | None = None, min_months: int = 3
 ) -> DataFrame:
     """Runs of consecutive months that a division spends on one side of the citywide baseline."""
     monthly = checkpoint(monthly_counts(incidents, years))
@@ -81,16 +81,18 @@ def deviation_streaks(
     )
 
 
-def citywide_correlation(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def citywide_correlation(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """How each division's months correlate with the rest of the city, and the share left local."""
     series = fill_empty_months(monthly_counts(incidents, years), years)
     rest = F.sum("incidents").over(Window.partitionBy("period")) - F.col("incidents")
+    # Stray months are low everywhere at once, which would pass for a shared swing.
+    compared = [F.when(~F.col("is_stray"), F.col(name)) for name in ("incidents", "rest")]
     return (
         series.withColumn("rest", rest)
         .groupBy("division")
         .agg(
             F.sum("incidents").alias("incidents"),
-            correlation("incidents", "rest").alias("correlation"),
+            correlation(*compared).alias("correlation"),
         )
         .withColumn("local_share", F.expr("1 - correlation * correlation"))
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import parse_date, period_of
+from blotter.functions.dates import month_number, parse_date, period_of, period_of_month_number
 from blotter.functions.places import division
 from blotter.operators.dedupe import absent_rows
 from blotter.operators.frames import union_all, with_share
 from blotter.operators.quantiles import discrete_quantiles
+from blotter.sources.scratch import checkpoint
 
 DAY_PERCENTILES = {"median_days": 50, "p90_days": 90, "p99_days": 99}
 
@@ -46,18 +47,32 @@ def status_transitions(history: DataFrame) -> DataFrame:
 def case_backlog(history: DataFrame) -> DataFrame:
     """Per status and month: the cases that `entered` and `departed`, and the `cases` at its end.
 
-    `history` is a stored `status_history`. A status has rows for the months in which it changed.
-    Only the ends of a validity period are counted, so a long one costs no more than a short one.
+    `history` is a stored `status_history`. A status has a row for every month from its first to the
+    last of the whole history, quiet ones included. Only the ends of a validity period are counted,
+    so a long one costs no more than a short one.
     """
     moves = [
         history.select("status", period_of("valid_from").alias("period"), F.lit(1).alias("move")),
         history.select("status", period_of("valid_to").alias("period"), F.lit(-1).alias("move")),
     ]
-    monthly = (
+    monthly = checkpoint(
         union_all(moves)
         .where("period IS NOT NULL")
-        .groupBy("status", "period")
+        .groupBy("status", month_number("period").alias("month"))
         .agg(F.expr("count_if(move > 0) AS entered"), F.expr("count_if(move < 0) AS departed"))
     )
-    so_far = Window.partitionBy("status").orderBy("period")
-    return monthly.withColumn("cases", F.sum(F.col("entered") - F.col("departed")).over(so_far))
+    so_far = Window.partitionBy("status").orderBy("month")
+    (last_month,) = monthly.agg(F.max("month")).first()
+    standing = monthly.withColumns(
+        {
+            "cases": F.sum(F.col("entered") - F.col("departed")).over(so_far),
+            "until": F.coalesce(F.lead("month").over(so_far) - 1, F.lit(last_month)),
+        }
+    )
+    return standing.withColumn("each", F.explode(F.sequence("month", "until"))).select(
+        "status",
+        period_of_month_number("each").alias("period"),
+        F.expr("IF(each = month, entered, 0) AS entered"),
+        F.expr("IF(each = month, departed, 0) AS departed"),
+        "cases",
+    )

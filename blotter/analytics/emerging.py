@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
@@ -24,33 +24,35 @@ PLACE = (GRID, *CELL)
 def emerging_zones(
     incidents: Incidents,
     grids: Sequence[int] = GRIDS,
-    max_months: int = 6,
-    alert_level: float = 0.001,
-    confirm_level: float = 0.05,
+    level: float = 0.05,
+    watch_level: float | None = None,
 ) -> DataFrame:
     """Places and stretches of months with significantly more armed incidents than expected.
 
     A place is a three-by-three block of cells in one of the `grids`. Its expected count in a
     stretch is its count over all time multiplied by the city's share of that stretch, so neither a
     place that is always busy nor a season that is busy everywhere stands out (the space-time
-    permutation model of Kulldorff et al., 2005). All stretches of up to `max_months` are tested.
+    permutation model of Kulldorff et al., 2005). Stretches of every length are tested.
 
-    A result has a Poisson `p_value` of at most `alert_level` and overlaps no stronger signal on any
-    grid. With so many tests most reach that by chance and are only worth watching. The
-    `adjusted_p_value` is corrected for their number (Bonferroni, with every grid weighing the
-    same), and `confirmed` says that it is still within `confirm_level`.
+    A zone overlaps no stronger one on any grid, and is `confirmed`: its Poisson `p_value` is within
+    `level` even when adjusted for the number of tests (Bonferroni, every grid weighing the same).
+    A `watch_level` adds the unconfirmed signals whose plain `p_value` is within it. Most of those
+    are chance.
     """
     if any(max(grids) % grid for grid in grids):
         raise ValueError("the cells of every grid must be made of whole cells of the finest")
-    counts = checkpoint(_monthly_cell_counts(incidents, grids))
-    stretches = checkpoint(_strongest_stretches(counts, max_months))
-    tested = F.count_distinct(*CELL) * F.count_distinct("last_month") * (max_months * len(grids))
+    months = checkpoint(_months_of_places(checkpoint(_monthly_cell_counts(incidents, grids))))
+    n_months = F.count_distinct("last_month")
+    tested = F.count_distinct(*CELL) * n_months * (n_months + 1) / 2 * len(grids)
     # One row per grid.
-    tests = F.broadcast(stretches.groupBy(GRID).agg(tested.alias("tests")))
+    tests = F.broadcast(months.groupBy(GRID).agg(tested.alias("tests")))
 
-    signals = stretches.where(F.col("log_p") <= math.log(alert_level))
-    peaks = _without_overlaps(signals, max(grids)).join(tests, GRID)
     adjusted = F.least(F.exp("log_p") * F.col("tests"), F.lit(1.0))
+    is_signal = adjusted <= level
+    if watch_level is not None:
+        is_signal |= F.exp("log_p") <= watch_level
+    signals = _separate_in_time(_stretches(months).join(tests, GRID).where(is_signal))
+    peaks = _without_overlaps(signals, max(grids))
     return peaks.select(
         *PLACE,
         ((F.col("cell_y") + 0.5) / F.col(GRID)).alias("lat"),
@@ -62,7 +64,7 @@ def emerging_zones(
         F.expr("observed / expected").alias("risk_ratio"),
         F.exp("log_p").alias("p_value"),
         adjusted.alias("adjusted_p_value"),
-        (adjusted <= confirm_level).alias("confirmed"),
+        (adjusted <= level).alias("confirmed"),
     )
 
 
@@ -74,35 +76,70 @@ def _monthly_cell_counts(incidents: Incidents, grids: Sequence[int]) -> DataFram
     return cells.agg(F.count("*").alias("incidents"))
 
 
-def _strongest_stretches(counts: DataFrame, max_months: int) -> DataFrame:
-    """For each place and month with incidents, the least likely stretch that ends in that month."""
+def _months_of_places(counts: DataFrame) -> DataFrame:
+    """Each place's months with incidents: `observed` and `expected` in it, and both `_so_far`."""
 
-    def recent_sums(rows: DataFrame, name: str, *by: str) -> DataFrame:
-        """Per group and month, the sums of the last 1 to `max_months` months and of all time."""
+    def running(rows: DataFrame, name: str, *by: str) -> DataFrame:
         group = Window.partitionBy(*by)
-        frames = [group.orderBy("last_month").rangeBetween(-back, 0) for back in range(max_months)]
-        monthly = rows.groupBy(*by, "last_month").agg(F.sum("incidents").alias("incidents"))
-        return monthly.select(
-            *by,
-            "last_month",
-            F.array(*map(F.sum("incidents").over, frames)).alias(name),
-            F.sum("incidents").over(group).alias(f"{name}_total"),
+        monthly = rows.groupBy(*by, "last_month").agg(F.sum("incidents").alias(name))
+        return monthly.withColumns(
+            {
+                f"{name}_so_far": F.sum(name).over(group.orderBy("last_month")),
+                f"{name}_total": F.sum(name).over(group),
+            }
         )
 
-    stretches = (
-        recent_sums(sent_to_neighbours(counts), "local", *PLACE)
-        .join(recent_sums(counts, "city", GRID), [GRID, "last_month"])
-        .selectExpr("*", "posexplode(local) AS (back, observed)")
+    places = running(sent_to_neighbours(counts), "observed", *PLACE)
+    return places.join(running(counts, "city", GRID), [GRID, "last_month"]).selectExpr(
+        *PLACE,
+        "last_month",
+        "observed",
+        "observed_so_far",
+        "observed_total / city_total * city AS expected",
+        "observed_total / city_total * city_so_far AS expected_so_far",
+    )
+
+
+def _stretches(months: DataFrame) -> DataFrame:
+    """A place's stretches that begin and end above expectation; any other is stronger trimmed.
+
+    Their number depends on the calendar, not on the incidents.
+    """
+    start = F.struct(
+        F.col("last_month").alias("first_month"),
+        F.expr("observed_so_far - observed").alias("observed_before"),
+        F.expr("expected_so_far - expected").alias("expected_before"),
+    )
+    starts = F.collect_list(start).over(Window.partitionBy(*PLACE).orderBy("last_month"))
+    return (
+        months.where("observed > expected")
+        .withColumn("starts", starts)
+        .select("*", F.inline("starts"))
         .selectExpr(
             *PLACE,
-            "last_month - back AS first_month",
+            "first_month",
             "last_month",
-            "observed",
-            "local_total / city_total * city[back] AS expected",
+            "observed_so_far - observed_before AS observed",
+            "expected_so_far - expected_before AS expected",
         )
         .withColumn("log_p", poisson_log_tail("observed", "expected"))
     )
-    return first_per_key(stretches, [*PLACE, "last_month"], ["log_p", F.desc("first_month")])
+
+
+def _separate_in_time(signals: DataFrame) -> DataFrame:
+    """Each place's strongest stretch, then the strongest clear of that one, and so on."""
+
+    def add_if_clear(kept: Column, stretch: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            start = F.greatest(other["first_month"], stretch["first_month"])
+            return start <= F.least(other["last_month"], stretch["last_month"])
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, stretch))
+
+    stretch = F.struct("log_p", *signals.drop("log_p", *PLACE).columns)
+    places = signals.groupBy(*PLACE).agg(F.sort_array(F.collect_list(stretch)).alias("ranked"))
+    separate = F.aggregate("ranked", F.slice("ranked", 1, 1), add_if_clear)
+    return places.select(*PLACE, F.inline(separate))
 
 
 def _without_overlaps(signals: DataFrame, finest: int) -> DataFrame:

@@ -11,9 +11,8 @@ from blotter.functions.ages import age_band_key
 from blotter.functions.columns import ColumnLike
 from blotter.functions.dates import Years, date_parts
 from blotter.functions.places import division
-from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import gathered_if_small, is_small
-from blotter.warehouse.dimensions import FROM_REPORTS, Dimension, members_of
+from blotter.warehouse.dimensions import CODED, FROM_REPORTS, Dimension, members_of
 from blotter.warehouse.fact import first_versions, with_natural_keys
 from blotter.warehouse.star import Star
 
@@ -30,6 +29,7 @@ INCIDENT_COLUMNS = (
     "premis_cd",
     "weapon_used_cd",
     "status",
+    *(dimension.key for dimension in CODED),
     "age_group_key",
     *schemas.CARRIED_COLUMNS,
 )
@@ -37,7 +37,7 @@ INCIDENT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Incidents:
-    """`rows` with the `INCIDENT_COLUMNS`, and the standard description of each code.
+    """`rows` with the `INCIDENT_COLUMNS`, and the description that each coded member's key stands for.
 
     An analysis pays only for the columns that it uses. Descriptions can be long, so they stay
     apart and are joined after the rows have been counted.
@@ -48,28 +48,35 @@ class Incidents:
 
     @classmethod
     def from_reports(cls, reports: DataFrame) -> "Incidents":
-        """What a warehouse built from these reports would hold, at the price of one shuffle."""
+        """What a warehouse built from these reports would hold, at the price of one shuffle.
+
+        Each code has one member here, so it serves as that member's key.
+        """
 
         def descriptions(dimension: Dimension) -> DataFrame:
-            return members_of(dimension, reports).select(dimension.code, dimension.description)
+            key = F.col(dimension.code).alias(dimension.key)
+            return members_of(dimension, reports).select(key, dimension.description)
 
         first = first_versions(with_natural_keys(reports).withColumn("division", division()))
         derived = date_parts("date_occ") | {"age_group_key": age_band_key("vict_age")}
+        derived |= {dimension.key: F.col(dimension.code) for dimension in CODED}
         return cls(first.withColumns(derived).selectExpr(*INCIDENT_COLUMNS), descriptions)
 
     @classmethod
     def from_star(cls, star: Star) -> "Incidents":
-        """The facts of a star, which need no shuffle. A key without a member gives nulls."""
+        """The facts of a star, which need no shuffle, with their members exactly as stored.
+
+        A key without a member gives nulls.
+        """
         stored = {d: gathered_if_small(star.dimensions[d]) for d in FROM_REPORTS}
 
         def descriptions(dimension: Dimension) -> DataFrame:
-            members = first_per_key(stored[dimension], [dimension.code], [dimension.key])
-            return members.select(dimension.code, dimension.description)
+            return stored[dimension].select(dimension.key, dimension.description)
 
         # Spark drops the join with an unused dimension only if it can see that its key is unique.
         # A large one is left as it is, so that a skewed join with it can still be split.
         unique = {d: t.dropDuplicates([d.key]) if is_small(t) else t for d, t in stored.items()}
-        rows = Star(star.fact, unique).view(*unique).withColumn("division", division())
+        rows = Star(star.fact, unique).view(*unique).withColumnRenamed("area_name", "division")
         return cls(rows.selectExpr(*INCIDENT_COLUMNS), descriptions)
 
     def where(self, condition: ColumnLike) -> "Incidents":
@@ -82,12 +89,12 @@ class Incidents:
 
     def dated(self, years: Years | None = None) -> "Incidents":
         """The incidents that have a date, if asked within the first and last of `years`."""
-        return self.where(F.col("year").between(*years) if years else "date_occ IS NOT NULL")
+        return self.where(F.year("date_occ").between(*years) if years else "date_occ IS NOT NULL")
 
     def count_by(self, *columns: ColumnLike) -> DataFrame:
         """The number of `incidents` of each combination that occurs, nulls included."""
         return self.rows.groupBy(*columns).agg(F.count("*").alias("incidents"))
 
     def describe(self, summary: DataFrame, dimension: Dimension) -> DataFrame:
-        """Add a dimension's description to a summary that has its code."""
-        return summary.join(self.descriptions(dimension), dimension.code, "left")
+        """Add a dimension's description to a summary that has its key."""
+        return summary.join(self.descriptions(dimension), dimension.key, "left")

@@ -34,7 +34,7 @@ def area_comparison(incidents: Incidents) -> DataFrame:
 
 def weapon_usage(incidents: Incidents) -> DataFrame:
     """Incidents and share per weapon code, under its standard description."""
-    counts = with_share(incidents.count_by("weapon_used_cd"), "incidents")
+    counts = with_share(incidents.count_by("weapon_used_cd", WEAPON.key), "incidents")
     usage = incidents.describe(counts, WEAPON)
     return usage.select("weapon_used_cd", "weapon_desc", "incidents", "share")
 
@@ -76,11 +76,11 @@ def status_by_offence(incidents: Incidents) -> DataFrame:
 
 def top_offences(incidents: Incidents, top: int = 5) -> DataFrame:
     """Each division's most frequent offences; `concentration` is local over citywide share."""
-    counts = checkpoint(incidents.in_divisions().count_by("division", "crm_cd"))
-    citywide = F.sum("incidents").over(Window.partitionBy("crm_cd"))
+    counts = checkpoint(incidents.in_divisions().count_by("division", "crm_cd", CRIME.key))
+    citywide = F.sum("incidents").over(Window.partitionBy(CRIME.key))
     compared = counts.withColumn("city_share", citywide / grand_total(counts, "incidents"))
     shares = with_share(compared, "incidents", within=["division"])
-    most_frequent = [F.desc("incidents"), "crm_cd"]
+    most_frequent = [F.desc("incidents"), "crm_cd", CRIME.key]
     leading = top_per_key(shares, ["division"], most_frequent, top, "offence_rank")
     return incidents.describe(leading, CRIME).selectExpr(
         "division",

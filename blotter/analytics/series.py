@@ -1,7 +1,8 @@
 """Monthly series of incident counts, the starting point of the analyses over time.
 
 Counting is the only step that sees incidents. A series has one row per group and month, so
-everything after it is as small as the calendar and the dimensions.
+everything after it is as small as the calendar and the dimensions. Wherever an analysis takes
+`years`, the default is all of them.
 """
 
 from collections.abc import Sequence
@@ -10,37 +11,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.functions.dates import Years, period_of
+from blotter.functions.dates import Years, month_number, period_of, period_of_month_number
+from blotter.sources.scratch import checkpoint
 
-# The first and last year that the analyses cover unless told otherwise.
-STUDY_YEARS = (2020, 2025)
 MONTHS = range(1, 13)
 DIVISION = ("division",)
+# The share of a typical month's incidents that the first and the last month of a series must have.
+COVERAGE_SHARE = 0.1
 
 
 def monthly_counts(
-    incidents: Incidents, years: Years | None = STUDY_YEARS, by: Sequence[str] = DIVISION
+    incidents: Incidents, years: Years | None = None, by: Sequence[str] = DIVISION
 ) -> DataFrame:
     """Incidents per division and YYYYMM `period`. Months without any are absent."""
     period = period_of("date_occ").alias("period")
     return incidents.in_divisions().dated(years).count_by(*by, period)
 
 
-def seasonal_counts(incidents: Incidents, years: Years | None = STUDY_YEARS) -> DataFrame:
+def seasonal_counts(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Incidents per division and `month` of the year, with the years pooled."""
     return incidents.in_divisions().dated(years).count_by("division", "month")
 
 
-def fill_empty_months(monthly: DataFrame, years: Years, by: Sequence[str] = DIVISION) -> DataFrame:
-    """Give every group a row for each period of `years`, with 0 incidents where it had none."""
-    first, last = years
-    periods = ", ".join(str(100 * y + m) for y in range(first, last + 1) for m in MONTHS)
+def covered_months(monthly: DataFrame) -> range:
+    """The `month_number`s over which reporting ran, as opposed to stray dates before or after.
+
+    The typical month is the one that the average incident lies in, so no number of nearly empty
+    months can pull it down.
+    """
+    city = dict(monthly.groupBy(month_number("period")).sum("incidents").collect())
+    typical = sum(count**2 for count in city.values()) / max(1, sum(city.values()))
+    covered = [month for month, count in city.items() if count >= COVERAGE_SHARE * typical]
+    return range(min(covered), max(covered) + 1) if covered else range(0)
+
+
+def fill_empty_months(
+    monthly: DataFrame, years: Years | None = None, by: Sequence[str] = DIVISION
+) -> DataFrame:
+    """Give every group a row for each month of `years`, with 0 incidents where it had none.
+
+    Without years, the `covered_months` are filled. Rows outside them stay, marked `is_stray`.
+    """
+    if years:
+        months = range(len(MONTHS) * years[0], len(MONTHS) * (years[1] + 1))
+    else:
+        monthly = checkpoint(monthly)
+        months = covered_months(monthly)
     # A group's map has at most one entry per month.
-    calendars = monthly.groupBy(*by).agg(
-        F.expr("map_from_entries(collect_list((period, incidents))) AS calendar")
+    entries = F.collect_list(F.struct(month_number("period"), "incidents"))
+    calendars = monthly.groupBy(*by).agg(F.map_from_entries(entries).alias("calendar"))
+    first, last, month = F.lit(months.start), F.lit(months.stop - 1), F.col("number")
+    every_month = F.explode(F.array_union(F.sequence(first, last), F.map_keys("calendar")))
+    return calendars.withColumn("number", every_month).select(
+        *by,
+        period_of_month_number(month).alias("period"),
+        F.zeroifnull(F.col("calendar")[month]).alias("incidents"),
+        (~month.between(first, last)).alias("is_stray"),
     )
-    every_month = calendars.selectExpr("*", f"explode(array({periods})) AS period")
-    return every_month.selectExpr(*by, "period", "coalesce(calendar[period], 0) AS incidents")
 
 
 def monthly_pivot(incidents: Incidents) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.analytics.series import STUDY_YEARS, seasonal_counts
+from blotter.analytics.series import seasonal_counts
 from blotter.functions.columns import exact
-from blotter.functions.dates import Years, hour_of_day
+from blotter.functions.dates import Years, hour_of_day, period_of
 from blotter.operators.apportioning import largest_remainder, settle_balances
+from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import with_share
 from blotter.sources.scratch import checkpoint
 
@@ -21,7 +22,7 @@ def with_capacity_gap(series: DataFrame) -> DataFrame:
 
 
 def seasonal_allocation(
-    incidents: Incidents, pool: int = STAFF_POOL, years: Years = STUDY_YEARS
+    incidents: Incidents, pool: int = STAFF_POOL, years: Years | None = None
 ) -> DataFrame:
     """Share `pool` whole units among the divisions in each month, in proportion to demand."""
     seasons = seasonal_counts(incidents, years)
@@ -29,7 +30,7 @@ def seasonal_allocation(
 
 
 def staff_transfers(
-    incidents: Incidents, pool: int = STAFF_POOL, years: Years = STUDY_YEARS
+    incidents: Incidents, pool: int = STAFF_POOL, years: Years | None = None
 ) -> DataFrame:
     """Who lends how many units to whom in each month that has incidents.
 
@@ -52,6 +53,27 @@ def staff_transfers(
     return moves.withColumnsRenamed({"giver": "from_division", "taker": "to_division"})
 
 
+def roster_gaps(incidents: Incidents, roster: DataFrame) -> DataFrame:
+    """The `units` on duty in each area and month against those that its incidents call for.
+
+    `needed_units` shares the month's rostered units by the incidents of the rostered areas, so a
+    month's `staffing_gap`s add up to 0; positive is overstaffed. Both are null in a month without
+    incidents. Of several entries the last valid one counts, and an area without any has no row.
+    """
+    cell = ["area", "period"]
+    valid = roster.where("area IS NOT NULL AND period % 100 BETWEEN 1 AND 12 AND units >= 0")
+    on_duty = first_per_key(valid, cell, [F.desc("entry_id")])
+    demand = incidents.dated().count_by("area", period_of("date_occ").alias("period"))
+    month = Window.partitionBy("period")
+    units_per_incident = F.try_divide(F.sum("units").over(month), F.sum("incidents").over(month))
+    return (
+        on_duty.join(demand, cell, "left")
+        .select(*cell, "units", F.zeroifnull("incidents").alias("incidents"))
+        .withColumn("needed_units", F.col("incidents") * units_per_incident)
+        .withColumn("staffing_gap", F.col("units") - F.col("needed_units"))
+    )
+
+
 def hour_weekday_profile(incidents: Incidents) -> DataFrame:
     """Each division's incidents by weekday and hour; an impossible time gives a null hour."""
     hour = hour_of_day("time_occ").alias("hour")

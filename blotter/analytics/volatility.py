@@ -10,7 +10,6 @@ from blotter.analytics.limits import LARGE_DIVISION
 from blotter.analytics.series import (
     DIVISION,
     MONTHS,
-    STUDY_YEARS,
     fill_empty_months,
     monthly_counts,
     seasonal_counts,
@@ -58,7 +57,7 @@ def ranked_divisions(series: DataFrame, of: str = "incidents") -> DataFrame:
 
 
 def division_ranking(
-    incidents: Incidents, years: Years = STUDY_YEARS, large: int = LARGE_DIVISION
+    incidents: Incidents, years: Years | None = None, large: int = LARGE_DIVISION
 ) -> DataFrame:
     """Divisions ranked by month-to-month volatility, among all and among the `large` ones."""
     ranked = ranked_divisions(monthly_counts(incidents, years))
@@ -66,7 +65,7 @@ def division_ranking(
     return sized.withColumn("large_rank", F.when(F.col("large"), volatility_rank("large")))
 
 
-def yearly_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def yearly_ranking(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Divisions ranked within each year, and how many places they rose since the year before."""
     monthly = monthly_counts(incidents, years).withColumn("year", period_year("period"))
     ranked = (
@@ -79,7 +78,7 @@ def yearly_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFram
     return ranked.withColumn("rank_change", earlier_rank - F.col("volatility_rank"))
 
 
-def district_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def district_ranking(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Reporting districts ranked within their division. Quiet months count as zero here."""
     district = ["division", "rpt_dist_no"]
     series = fill_empty_months(monthly_counts(incidents, years, district), years, district)
@@ -90,7 +89,7 @@ def district_ranking(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFr
     )
 
 
-def seasonal_report(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def seasonal_report(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Each division's twelve months with its seasonal volatility, capacity gaps and city demand."""
     seasons = checkpoint(seasonal_counts(incidents, years))
     ranks = ranked_divisions(seasons).drop("incidents")
@@ -98,41 +97,47 @@ def seasonal_report(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFra
     return report.withColumn("city_incidents", F.sum("incidents").over(Window.partitionBy("month")))
 
 
-def volatility_sources(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def volatility_sources(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Split the variance of each division's months, empty ones too, into four shares.
 
     Differences between years (`trend_share`) and between months of the year (`season_share`) can
     be planned for. Of the rest, `chance_share` is what counts of this size vary by anyway, which
     makes small divisions look volatile. Only `unexplained_share` is real instability. The shares
-    add up to 1, and are null if all months are equal.
+    add up to 1, and are null if all months are equal. `stray_incidents` are dated outside the time
+    in which reporting ran, and so belong to no month that could be compared.
     """
-    first, last = years
     series = fill_empty_months(monthly_counts(incidents, years), years)
+    year, month = period_year("period"), period_month("period")
 
-    def mean_within(*groups: Column) -> Column:
-        return F.avg("incidents").over(Window.partitionBy("division", *groups))
+    def departure(column: str, *groups: Column) -> Column:
+        return F.col(column) - F.avg(column).over(Window.partitionBy("division", *groups))
 
-    departures = series.select(
-        "division",
-        "incidents",
-        (F.col("incidents") - mean_within()).alias("overall"),
-        (mean_within(period_year("period")) - mean_within()).alias("of_year"),
-        (mean_within(period_month("period")) - mean_within()).alias("of_month"),
+    def covered(value: Column) -> Column:
+        return F.when(~F.col("is_stray"), value)
+
+    # Taking out years and then months splits the variance exactly, even if a year is incomplete.
+    departures = (
+        series.withColumn("count", covered(F.col("incidents")))
+        .withColumns({"overall": departure("count"), "in_year": departure("count", year)})
+        .withColumn("residue", departure("in_year", month))
     )
+    n_years, n_months = (F.size(F.collect_set(covered(part))) for part in (year, month))
     squares = departures.groupBy("division").agg(
         F.sum("incidents").alias("incidents"),
-        F.avg("incidents").alias("mean"),
+        F.expr("sum(IF(is_stray, incidents, 0))").alias("stray_incidents"),
+        F.avg("count").alias("mean"),
+        (F.count("count") - n_years - n_months + 1).alias("degrees_of_freedom"),
         F.expr("sum(pow(overall, 2))").alias("total"),
-        F.expr("sum(pow(of_year, 2))").alias("trend"),
-        F.expr("sum(pow(of_month, 2))").alias("season"),
-        F.expr("sum(pow(overall - of_year - of_month, 2))").alias("rest"),
+        F.expr("sum(pow(overall - in_year, 2))").alias("trend"),
+        F.expr("sum(pow(in_year - residue, 2))").alias("season"),
+        F.expr("sum(pow(residue, 2))").alias("rest"),
     )
     # The variance of a Poisson count is its mean.
-    degrees_of_freedom = (last - first) * (len(MONTHS) - 1)
-    chance = F.least(F.col("rest"), F.col("mean") * degrees_of_freedom)
+    chance = F.expr("least(rest, mean * greatest(degrees_of_freedom, 0))")
     return squares.select(
         "division",
         "incidents",
+        "stray_incidents",
         F.try_divide("trend", "total").alias("trend_share"),
         F.try_divide("season", "total").alias("season_share"),
         F.try_divide(chance, "total").alias("chance_share"),
@@ -140,14 +145,15 @@ def volatility_sources(incidents: Incidents, years: Years = STUDY_YEARS) -> Data
     )
 
 
-def level_shifts(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def level_shifts(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Each division's clearest lasting step up or down, which lending staff can't absorb.
 
     Every month is tried as the `first_period` of a new level, by comparing the twelve months from
     it on with the twelve before, so that seasons cancel out. `z_score` is the difference in units
     of its Poisson standard deviation; being the best of many, it means little below about 3.5.
+    Without `years`, the start and the end of reporting itself are not taken for steps.
     """
-    series = fill_empty_months(monthly_counts(incidents, years), years)
+    series = fill_empty_months(monthly_counts(incidents, years), years).where("NOT is_stray")
     in_time, span = Window.partitionBy("division").orderBy("period"), len(MONTHS)
     compared = series.select(
         "division",

@@ -13,7 +13,6 @@ from blotter.analytics.limits import (
     RELIABLE_PREMISE,
     VOLUME_LIMITS,
 )
-from blotter.analytics.series import STUDY_YEARS
 from blotter.functions.codes import weapon_flag_by_code, weapon_flag_by_description
 from blotter.functions.dates import Years
 from blotter.functions.statistics import wilson_interval
@@ -55,11 +54,11 @@ def high_volume_incidents(
 
 def armed_counts(incidents: Incidents, armed: Armed, *by: str) -> DataFrame:
     """`incidents` and `weapon_incidents` per group and weapon code, to be summed by `rates`."""
-    counts = incidents.count_by(*by, "weapon_used_cd")
     if armed is Armed.BY_CODE:
+        counts = incidents.count_by(*by, "weapon_used_cd")
         flag = weapon_flag_by_code("weapon_used_cd")
     else:
-        counts = incidents.describe(counts, WEAPON)
+        counts = incidents.describe(incidents.count_by(*by, "weapon_used_cd", WEAPON.key), WEAPON)
         flag = weapon_flag_by_description("weapon_desc")
     return counts.withColumn("weapon_incidents", F.col("incidents") * flag)
 
@@ -76,7 +75,7 @@ def rates(counts: DataFrame, *by: str, **extra: Column) -> DataFrame:
 
 def premise_division_rates(incidents: Incidents, armed: Armed = Armed.BY_DESCRIPTION) -> DataFrame:
     """Rates per `premise` and `division`, nulls included. Codes with equal descriptions pool."""
-    counts = incidents.describe(armed_counts(incidents, armed, "premis_cd", "division"), PREMIS)
+    counts = incidents.describe(armed_counts(incidents, armed, PREMIS.key, "division"), PREMIS)
     return rates(counts.withColumnRenamed("premis_desc", "premise"), "premise", "division")
 
 
@@ -177,7 +176,7 @@ def premise_adjusted_rates(incidents: Incidents) -> DataFrame:
     return divisions.drop("weapon_rate").withColumn("risk_ratio", risk_ratio)
 
 
-def rate_shift(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
+def rate_shift(incidents: Incidents, years: Years | None = None) -> DataFrame:
     """Why each division's share of recorded weapons changed from the year before.
 
     `mix_effect` is the part of the `change` that comes from incidents moving between premises, and
@@ -216,7 +215,7 @@ def rate_shift(incidents: Incidents, years: Years = STUDY_YEARS) -> DataFrame:
 def _described_rows(incidents: Incidents, dimension: Dimension) -> DataFrame:
     """Single incidents with a description. Storing the descriptions makes their size known."""
     descriptions = broadcast_if_small(materialize(incidents.descriptions(dimension)))
-    return incidents.rows.join(descriptions, dimension.code, "left")
+    return incidents.rows.join(descriptions, dimension.key, "left")
 
 
 def _premise_code_rates(incidents: Incidents) -> DataFrame:

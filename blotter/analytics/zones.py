@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.analytics.series import STUDY_YEARS
 from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.dates import Years, year_before
 from blotter.functions.places import CELL, CELLS_PER_DEGREE, is_located, map_cell, neighbour_steps
@@ -53,7 +52,7 @@ def hot_zones(incidents: Incidents, cells_per_degree: int = CELLS_PER_DEGREE) ->
 
 
 def hot_spot_persistence(
-    incidents: Incidents, years: Years = STUDY_YEARS, cells_per_degree: int = CELLS_PER_DEGREE
+    incidents: Incidents, years: Years | None = None, cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
     """For each year after one with armed incidents, how well that one's hot cells foretold it.
 

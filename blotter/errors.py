@@ -23,3 +23,11 @@ class UnsafeOverwriteError(BlotterError):
 
 class FailedCheckError(BlotterError):
     """A star doesn't agree with its raw table or with itself."""
+
+
+class PlannedStop(Exception):
+    """Cuts a job short on purpose, to rehearse its recovery."""
+
+
+class NotConvergedWarning(RuntimeWarning):
+    """A fit reached its safety limit of steps before its tolerance. Its result may be poorer."""

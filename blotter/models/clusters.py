@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.analytics.series import MONTHS, STUDY_YEARS
+from blotter.analytics.series import MONTHS
 from blotter.functions.dates import Years
 from blotter.functions.places import is_located
 from blotter.operators.clustering import assign_to_centres, k_means
@@ -38,7 +38,7 @@ def demand_centres(incidents: Incidents, k: int = 20) -> DataFrame:
 
 
 def district_season_clusters(
-    incidents: Incidents, k: int = 3, min_incidents: int = 24, years: Years = STUDY_YEARS
+    incidents: Incidents, k: int = 3, min_incidents: int = 24, years: Years | None = None
 ) -> DataFrame:
     """Reporting districts with their peak month, in `k` clusters by the shape of their year.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from blotter.analytics.incidents import Incidents
-from blotter.analytics.series import STUDY_YEARS
 from blotter.functions.dates import Years
 from blotter.operators.fitting import fit_margins
 from blotter.sources.scratch import checkpoint
@@ -13,7 +12,7 @@ MARGINS = (["area", "month"], ["area", "premis_cd"], ["month", "premis_cd"])
 
 
 def seasonal_premise_baseline(
-    incidents: Incidents, years: Years = STUDY_YEARS, sweeps: int = 10
+    incidents: Incidents, years: Years | None = None, sweeps: int = 10
 ) -> DataFrame:
     """Observed counts against those expected from all two-way patterns but no three-way one.
 

@@ -1,5 +1,7 @@
 """The probability that an incident involves a weapon, from its offence, premise, place and time."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.analytics.incidents import Incidents
+from blotter.errors import NotConvergedWarning
 from blotter.functions.codes import weapon_flag_by_code
 from blotter.functions.dates import hour_of_day
 from blotter.operators.frames import constant_rows, union_all
@@ -30,11 +33,12 @@ def examples(incidents: Incidents) -> DataFrame:
     return incidents.rows.withColumn("watch", watch).select("dr_no", "year", *FEATURES, flag)
 
 
-def train(rows: DataFrame, penalty: float = 1.0, iterations: int = 15) -> LogisticRegressionModel:
+def train(rows: DataFrame, penalty: float = 1.0, max_steps: int = 1_000) -> LogisticRegressionModel:
     """Fit a logistic regression to `examples`, with an L2 `penalty` on each category's effect.
 
     Equal examples are counted first and weigh by their number. That gives the same fit, and an
-    iteration stops growing with the data once every combination of features has been seen.
+    iteration stops growing with the data once every combination of features has been seen. The fit
+    runs to its tolerance; reaching the safety limit `max_steps` gives a `NotConvergedWarning`.
     """
     # One imagined incident of each kind keeps the fit defined if the data has only one kind.
     prior = constant_rows(
@@ -48,9 +52,12 @@ def train(rows: DataFrame, penalty: float = 1.0, iterations: int = 15) -> Logist
         weightCol="count",
         regParam=penalty / weighted.agg(F.sum("count")).first()[0],
         standardization=False,
-        maxIter=iterations,
+        maxIter=max_steps,
     )
-    return regression.fit(_with_feature_vector(weighted))
+    model = regression.fit(_with_feature_vector(weighted))
+    if model.summary.totalIterations >= max_steps:
+        warnings.warn(f"the fit stopped after {max_steps} steps", NotConvergedWarning, stacklevel=2)
+    return model
 
 
 def save_version(model: LogisticRegressionModel, namespace: Namespace) -> str:

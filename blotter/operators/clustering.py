@@ -1,5 +1,6 @@
 """K-means over numeric columns, with the promise that every cluster has a member."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -7,10 +8,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.errors import NotConvergedWarning
 from blotter.session import run_for_each
 
 Centre = tuple[float, ...]
 
+TOLERANCE = 1e-4
+
 
 def k_means(
     points: DataFrame,
@@ -18,13 +22,16 @@ def k_means(
     k: int,
     weight: str | None = None,
     attempts: int = 1,
-    max_steps: int = 15,
+    max_steps: int = 1_000,
 ) -> list[Centre]:
     """`k` sorted centres for all `points`; fewer only if there are fewer distinct points.
 
     The best of a few `attempts` by MLlib may still have too few centres, or one that no point is
     nearest to. Such gaps are filled with the points that lie farthest out. `points` is read several
     times and should be stored.
+
+    A fit runs until no centre moves by more than `TOLERANCE`. `max_steps` is only a safety limit,
+    and reaching it gives a `NotConvergedWarning`.
     """
     centres = _fitted_centres(points, axes, k, weight, attempts, max_steps)
     while centres:
@@ -72,11 +79,13 @@ def _fitted_centres(
     vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(weighted)
     # The default solver works on blocks of rows and fails if it starts with fewer than k centres.
     learners = [
-        KMeans(k=k, weightCol="_weight", maxIter=max_steps, solver="row", seed=seed)
+        KMeans(k=k, weightCol="_weight", maxIter=max_steps, tol=TOLERANCE, solver="row", seed=seed)
         for seed in range(attempts)
     ]
     models = run_for_each(points.sparkSession, learners, lambda learner: learner.fit(vectors))
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        warnings.warn(f"k-means stopped after {max_steps} steps", NotConvergedWarning, stacklevel=3)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
 

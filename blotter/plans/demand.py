@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.analytics import baseline, series, staffing, volatility
 from blotter.models import clusters, expected_counts, forecast
-from blotter.plans.inputs import raw_incidents
+from blotter.plans.inputs import STUDY_YEARS, raw_incidents
+from blotter.sources.inputs import read_roster
 from blotter.sources.namespace import Namespace
 
 
 def division_volatility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank divisions by month-to-month unpredictability, to show where staffing must flex."""
-    return volatility.division_ranking(raw_incidents(spark, data_dir))
+    """Rank divisions by monthly unpredictability in 2020-2025, to show where staffing must flex."""
+    return volatility.division_ranking(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def yearly_volatility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank divisions within each year, to show whether the same ones stay unstable."""
-    return volatility.yearly_ranking(raw_incidents(spark, data_dir))
+    """Rank divisions within each year of 2020-2025, to show whether the same ones stay unstable."""
+    return volatility.yearly_ranking(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def district_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank reporting districts by volatility within their division."""
-    return volatility.district_ranking(raw_incidents(spark, data_dir))
+    """Rank reporting districts by volatility in 2020-2025 within their division."""
+    return volatility.district_ranking(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def volatility_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,32 +37,32 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_volatility_report(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the seasonal dashboard: swings over the year, capacity gaps and citywide demand."""
-    report = volatility.seasonal_report(raw_incidents(spark, data_dir))
+    """Store the seasonal dashboard of 2020-2025: swings, capacity gaps and citywide demand."""
+    report = volatility.seasonal_report(raw_incidents(spark, data_dir), STUDY_YEARS)
     return Namespace.at(spark, target).write("seasonal_volatility", report)
 
 
 def local_vs_citywide_report(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the dashboard that sets each division's season against the city's."""
-    report = baseline.local_vs_citywide(raw_incidents(spark, data_dir))
+    """Store the dashboard that sets each division's season of 2020-2025 against the city's."""
+    report = baseline.local_vs_citywide(raw_incidents(spark, data_dir), STUDY_YEARS)
     return Namespace.at(spark, target).write("local_vs_citywide", report)
 
 
 def monthly_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each division month by month against its own mean and the citywide baseline."""
-    return baseline.monthly_deviation(raw_incidents(spark, data_dir))
+    """Follow each division through 2020-2025 against its own mean and the citywide baseline."""
+    return baseline.monthly_deviation(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def baseline_deviation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of three or more months that a division spends above or below the baseline."""
-    return baseline.deviation_streaks(raw_incidents(spark, data_dir))
+    """Find where a division stays above or below the baseline for three months in 2020-2025."""
+    return baseline.deviation_streaks(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def citywide_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each division's swing the rest of the city shares."""
-    return baseline.citywide_correlation(raw_incidents(spark, data_dir))
+    """Measure how much of each division's swing in 2020-2025 the rest of the city shares."""
+    return baseline.citywide_correlation(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_staffing_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share 1,000 units of staff among the divisions month by month, in proportion to demand."""
-    return staffing.seasonal_allocation(raw_incidents(spark, data_dir))
+    """Share 1,000 units of staff among the divisions month by month, by demand in 2020-2025."""
+    return staffing.seasonal_allocation(raw_incidents(spark, data_dir), years=STUDY_YEARS)
 
 
 def staff_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +90,21 @@ def staff_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.staff_transfers(raw_incidents(spark, data_dir))
 
 
+def roster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the staff that each area really had on duty in a month against its share of demand."""
+    return staffing.roster_gaps(raw_incidents(spark, data_dir), read_roster(spark, data_dir))
+
+
 def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each division's months of 2025 from the five years before, beside what happened."""
-    return forecast.forecast_demand(raw_incidents(spark, data_dir))
+    return forecast.forecast_demand(raw_incidents(spark, data_dir), history=(2020, 2024))
 
 
 def seasonal_premise_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit expected counts per area, month and premise, to expose purely local excesses."""
-    return expected_counts.seasonal_premise_baseline(raw_incidents(spark, data_dir))
+    """Fit counts of 2020-2025 per area, month and premise, to expose purely local excesses."""
+    return expected_counts.seasonal_premise_baseline(raw_incidents(spark, data_dir), STUDY_YEARS)
 
 
 def district_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group districts by the shape of their year, so that opposite peaks can share staff."""
-    return clusters.district_season_clusters(raw_incidents(spark, data_dir))
+    """Group districts by their season in 2020-2025, so that opposite peaks can share staff."""
+    return clusters.district_season_clusters(raw_incidents(spark, data_dir), years=STUDY_YEARS)

@@ -6,6 +6,9 @@ from blotter.analytics.incidents import Incidents
 from blotter.sources.inputs import read_raw
 from blotter.warehouse.star import Star
 
+# The period of the jobs that say so. All others cover every year.
+STUDY_YEARS = (2020, 2025)
+
 
 def raw_incidents(spark: SparkSession, data_dir: str) -> Incidents:
     """The first version of each report in the raw table."""

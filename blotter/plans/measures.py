@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.analytics import baseline, series, staffing, weapons
 from blotter.analytics.volatility import ranked_divisions, summarize_volatility
+from blotter.functions.codes import weapon_flag_by_code
 from blotter.operators.members import filter_not_null
 from blotter.plans.inputs import stored_incidents
 from blotter.sources.scratch import checkpoint
@@ -11,7 +12,7 @@ from blotter.sources.scratch import checkpoint
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts per division and calendar month."""
-    return series.monthly_counts(stored_incidents(spark, data_dir), years=None)
+    return series.monthly_counts(stored_incidents(spark, data_dir))
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,8 @@ def weapon_flag_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weapon_flag_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored fact, whether any weapon was recorded."""
-    flags = weapons.weapon_flags(stored_incidents(spark, data_dir))
-    return flags.select("dr_no", "weapon_used_cd", "flag_by_code")
+    flag = weapon_flag_by_code("weapon_used_cd").alias("flag_by_code")
+    return stored_incidents(spark, data_dir).rows.select("dr_no", "weapon_used_cd", flag)
 
 
 def premise_volume(spark: SparkSession, data_dir: str) -> DataFrame:

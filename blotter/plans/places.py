@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.analytics import emerging, estimates, zones
+from blotter.analytics.incidents import Incidents
 from blotter.models import clusters
 from blotter.plans.inputs import raw_incidents
-from blotter.sources.inputs import read_raw
+from blotter.sources.inputs import read_raw, read_supplement
 
 
 def risk_zone_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def emerging_risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return emerging.emerging_zones(raw_incidents(spark, data_dir))
 
 
+def supplemented_risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search for the same flare-ups in the raw table together with the supplementary reports."""
+    reports = read_raw(spark, data_dir).unionByName(read_supplement(spark, data_dir))
+    return emerging.emerging_zones(Incidents.from_reports(reports))
+
+
 def hot_spot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether last year's hot cells are a good guide to this year's armed incidents."""
     return zones.hot_spot_persistence(raw_incidents(spark, data_dir))

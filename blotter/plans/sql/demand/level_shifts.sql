@@ -1,14 +1,16 @@
 WITH steps AS (
-    SELECT division, (100 * (2020 + n // 12) + n % 12 + 1)::INT AS first_period
-    FROM (SELECT division, unnest(range(12, 61)) AS n FROM (SELECT DISTINCT division FROM studied))
+    SELECT division, 100 * year + month AS first_period
+    FROM covered_calendar
+    QUALIFY n BETWEEN min(n) OVER () + 12 AND max(n) OVER () - 11
 ),
+all_periods AS (SELECT division, period, count(*) AS incidents FROM dated_incidents GROUP BY ALL),
 compared AS (
     SELECT division, first_period,
            coalesce(sum(incidents) FILTER (period >= first_period - 100 AND period < first_period),
                     0)::BIGINT AS year_before,
            coalesce(sum(incidents) FILTER (period >= first_period AND period < first_period + 100),
                     0)::BIGINT AS year_after
-    FROM steps JOIN division_periods USING (division)
+    FROM steps JOIN all_periods USING (division)
     GROUP BY ALL
 )
 SELECT *, coalesce((year_after - year_before) / sqrt(nullif(year_after + year_before, 0)), 0)

@@ -2,7 +2,7 @@
 WITH claims AS (
     SELECT *, sum(incidents) OVER (PARTITION BY month) AS demand
     FROM (SELECT division, coalesce(month, 0) AS month, count(*) AS incidents
-          FROM studied GROUP BY division, ROLLUP (month))
+          FROM dated_incidents GROUP BY division, ROLLUP (month))
 ),
 allocation AS (
     SELECT division, month,
@@ -13,7 +13,8 @@ allocation AS (
     FROM claims
 ),
 own_staff AS (
-    SELECT division, units AS own, unnest((SELECT list(DISTINCT month) FROM studied)) AS month
+    SELECT division, units AS own,
+           unnest((SELECT list(DISTINCT month) FROM dated_incidents)) AS month
     FROM allocation WHERE allocation.month = 0
 ),
 moving_units AS (

@@ -3,7 +3,7 @@ WITH cells AS (
     FROM (SELECT floor(256 * lat)::INT AS cell_y, floor(256 * lon)::INT AS cell_x, year,
                  count(*) AS incidents
           FROM incidents
-          WHERE located AND flag_by_code = 1 AND year BETWEEN 2020 AND 2025
+          WHERE located AND flag_by_code = 1 AND year IS NOT NULL
           GROUP BY ALL)
 )
 SELECT c.year, count(*) AS cells, sum(c.incidents)::BIGINT AS weapon_incidents,

@@ -10,12 +10,16 @@ stays AS (
            lead(first_period) OVER (PARTITION BY dr_no ORDER BY entered_at, load_seq) AS last_period
     FROM starts
 ),
-months AS (SELECT DISTINCT status, unnest([first_period, last_period]) AS period FROM stays)
+months AS (
+    SELECT status,
+           unnest(range(min(first_period), (SELECT max(first_period) + 1 FROM stays)))::INT AS period
+    FROM stays GROUP BY status
+)
 SELECT status, period,
        count(*) FILTER (first_period = period) AS entered,
        count(*) FILTER (last_period = period) AS departed,
        count(*) FILTER (first_period <= period AND (last_period > period OR last_period IS NULL))
            AS cases
 FROM months JOIN stays USING (status)
-WHERE period IS NOT NULL
+WHERE period % 100 BETWEEN 1 AND 12
 GROUP BY ALL

@@ -91,7 +91,18 @@ newest_feed_versions AS (
     QUALIFY row_number() OVER (
         PARTITION BY dr_no ORDER BY entered_at DESC NULLS LAST, load_seq DESC) = 1
 ),
-studied AS (FROM incidents WHERE division IS NOT NULL AND year BETWEEN 2020 AND 2025),
+dated_incidents AS (FROM incidents WHERE division IS NOT NULL AND year IS NOT NULL),
+-- Every division with each month from the first to the last that has a tenth of a typical one.
+covered_calendar AS (
+    WITH city AS (SELECT 12 * year + month - 1 AS n, count(*) AS c FROM dated_incidents GROUP BY n),
+    months AS (
+        SELECT unnest(range(min(n), max(n) + 1)) AS n
+        FROM city WHERE c >= 0.1 * (SELECT sum(c * c) / sum(c) FROM city)
+    )
+    SELECT division, n, (n // 12)::INT AS year, (n % 12 + 1)::INT AS month
+    FROM months, (SELECT DISTINCT division FROM dated_incidents)
+),
+studied AS (FROM dated_incidents WHERE year BETWEEN 2020 AND 2025),
 division_periods AS (SELECT division, period, count(*) AS incidents FROM studied GROUP BY ALL),
 division_seasons AS (SELECT division, month, count(*) AS incidents FROM studied GROUP BY ALL),
 reported_codes AS NOT MATERIALIZED (
@@ -154,13 +165,10 @@ first_stored_codes AS (
     FROM stored_codes QUALIFY stored_key = min(stored_key) OVER (PARTITION BY dimension, code)
 ),
 stored_incidents AS (
-    SELECT s.*, p.description AS premise, w.description AS weapon,
-           CASE WHEN area IS NOT NULL AND rpt_dist_no IS NOT NULL THEN area_name END AS division,
-           coalesce(w.description <> '' AND upper(w.description) NOT LIKE 'UNKNOWN%', false)::INT
+    SELECT *, premis_desc AS premise, weapon_desc AS weapon, area_name AS division,
+           coalesce(weapon_desc <> '' AND upper(weapon_desc) NOT LIKE 'UNKNOWN%', false)::INT
                AS flag_by_desc
-    FROM stored_view s
-    LEFT JOIN first_stored_codes p ON p.dimension = 'premis' AND p.code = premis_cd
-    LEFT JOIN first_stored_codes w ON w.dimension = 'weapon' AND w.code = weapon_used_cd
+    FROM stored_view
 ),
 stored_periods AS (
     SELECT division, (100 * year(date_occ) + month(date_occ))::INT AS period, count(*) AS incidents

@@ -1,9 +1,9 @@
 WITH cells AS (
     SELECT division, year, premise_code, avg(flag_by_code) AS rate,
            count(*) / sum(count(*)) OVER (PARTITION BY division, year) AS mix
-    FROM studied GROUP BY division, year, premise_code
+    FROM dated_incidents GROUP BY division, year, premise_code
 ),
-years AS (SELECT division, year, avg(flag_by_code) AS rate FROM studied GROUP BY ALL),
+years AS (SELECT division, year, avg(flag_by_code) AS rate FROM dated_incidents GROUP BY ALL),
 rate_effects AS (
     SELECT c.division, c.year, sum((c.rate - b.rate) * (c.mix + b.mix) / 2) AS effect
     FROM cells c JOIN cells b USING (division, premise_code)

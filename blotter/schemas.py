@@ -87,3 +87,5 @@ FACT = combined(
     columns(dr_no=BIGINT, **dict.fromkeys(FOREIGN_KEYS, BIGINT)),
     T.StructType([REPORT[name] for name in CARRIED_COLUMNS]),
 )
+
+ROSTER = columns(entry_id=BIGINT, area=INT, period=INT, units=INT)

@@ -50,3 +50,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, archived with one row per line."""
     return read_input(spark, data_dir, "extract_lines", schemas.EXTRACT_LINES)
+
+
+def read_supplement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further reports with numbers of their own, to be read together with the raw layer."""
+    return read_input(spark, data_dir, "supplement_incidents", schemas.RAW)
+
+
+def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units of staff on duty per area number and month, as they were entered."""
+    return read_input(spark, data_dir, "staff_on_duty", schemas.ROSTER)

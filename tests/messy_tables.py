@@ -49,6 +49,7 @@ def write_messy_tables(folder: Path, raw_rows: int = 4_000, seed: int = 7) -> No
     for dimension in FROM_REPORTS:
         members = _members(rng, dimension.key, min(raw_rows, 9))
         tables[f"prior_{dimension.table}"] = (dimension.schema, members)
+    tables["staff_on_duty"] = (schemas.ROSTER, _roster(random.Random(0), raw_rows // 10))
     for name, (schema, rows) in tables.items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
@@ -98,6 +99,18 @@ def _facts(rng: random.Random, count: int) -> list[dict]:
     return facts + facts[: count // 10]
 
 
+def _roster(rng: random.Random, count: int) -> list[dict]:
+    choices = {
+        "area": CHOICES["area"],
+        "period": [None, -202101, 199001, 202213, *range(202101, 202113)],
+        "units": [None, -1, 0, 7, 40, 2**31 - 1],
+    }
+    return [
+        {name: rng.choice(values) for name, values in choices.items()} | {"entry_id": entry_id}
+        for entry_id in range(count)
+    ]
+
+
 def _members(rng: random.Random, key: str, count: int) -> list[dict]:
     days = [date(2021, 12, 1), date(2021, 12, 1), date(2020, 2, 29), date(2022, 3, 6)]
     members = []

@@ -43,6 +43,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left == right or all(map(_is_close, left, right)), f"{left} != {right}"
 
 
+def close_to(*rows: tuple) -> list:
+    """Expected rows whose floats are given to six decimals."""
+    return [pytest.approx(row, abs=1e-6) for row in rows]
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark ends up running for the rows."""
     rows.collect()

@@ -22,11 +22,7 @@ from blotter.plans.inputs import raw_incidents
 from blotter.sources.inputs import read_raw
 from blotter.warehouse.fact import with_natural_keys
 from tests.builders import incidents, monthly_reports
-from tests.support import assert_same_rows, tuples
-
-
-def close_to(*rows):
-    return [pytest.approx(row, abs=1e-6) for row in rows]
+from tests.support import assert_same_rows, close_to, tuples
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +38,7 @@ def quarter(spark):
 
 
 def test_divisions_rank_by_relative_spread(quarter):
-    assert tuples(volatility.division_ranking(quarter, large=20)) == close_to(
+    assert tuples(volatility.division_ranking(quarter, (2020, 2025), large=20)) == close_to(
         ("A", 60, 20, 10, 0.5, 2, True, 1),
         ("B", 60, 20, 0, 0, 3, True, 2),
         ("C", 20, 10, 7.071068, 0.707107, 1, False, None),
@@ -51,7 +47,8 @@ def test_divisions_rank_by_relative_spread(quarter):
 
 
 def test_a_division_against_the_city(quarter):
-    assert tuples(baseline.monthly_deviation(quarter).where("division = 'A'")) == close_to(
+    deviation = baseline.monthly_deviation(quarter, (2020, 2025))
+    assert tuples(deviation.where("division = 'A'")) == close_to(
         ("A", 202101, 10, 10, 0.5, 42, 0.857143, -0.357143),
         ("A", 202102, 20, 0, 1.0, 40, 0.816327, 0.183673),
         ("A", 202103, 30, -10, 1.5, 65, 1.326531, 0.173469),
@@ -137,7 +134,7 @@ def test_only_a_flare_up_is_confirmed_as_emerging(spark):
     rows += [armed(2, 2, rng.choice(months)) for _ in range(1500)]
     rows += [armed(8, 8, month) for month in (11, 12, 13) for _ in range(30)]
     rows += [armed(2, 9, 3) | {"weapon_used_cd": None}] * 200
-    (found,) = emerging.emerging_zones(incidents(spark, rows)).where("confirmed").collect()
+    (found,) = emerging.emerging_zones(incidents(spark, rows)).collect()
     assert (found.first_period, found.last_period) == (202112, 202202)
     assert abs(found.cell_y - 5308) <= 1 and abs(found.cell_x + 4792) <= 1
 
@@ -149,6 +146,28 @@ def test_only_a_flare_up_is_confirmed_as_emerging(spark):
     assert found.expected == pytest.approx(len(near) * city_share)
 
 
+def test_surges_of_any_length_come_back_whole_and_noise_gives_none(spark):
+    rng = random.Random(6)
+
+    def armed(y, x, month):
+        position = {"lat": (5300.5 + y) / 128, "lon": (x - 4799.5) / 128}
+        day = f"{month % 12 + 1}/9/{2020 + month // 12}"
+        return position | {"date_occ": day, "weapon_used_cd": 1}
+
+    noise = [armed(rng.randrange(40), rng.randrange(40), rng.randrange(72)) for _ in range(12_000)]
+    assert emerging.emerging_zones(incidents(spark, noise)).isEmpty()
+    year_long = [armed(5, 5, month) for month in range(36, 48)] * 12
+    twice = [armed(30, 30, month) for month in (6, 7, 8, 60, 61)] * 25
+    found = emerging.emerging_zones(incidents(spark, noise + year_long + twice))
+    stretches = [(202007, 202009), (202301, 202312), (202501, 202502)]
+    assert tuples(found, "first_period", "last_period") == stretches
+
+
+def test_the_supplement_holds_flare_ups(spark, medium_data):
+    found = places.supplemented_risk_zones(spark, medium_data).collect()
+    assert found and all(zone.confirmed and zone.risk_ratio > 1 for zone in found)
+
+
 def test_a_thin_but_wide_surge_is_confirmed_on_the_coarse_grid(spark):
     def armed(y, x, month):
         position = {"lat": (5300.5 + y) / 128, "lon": (x - 4799.5) / 128}
@@ -156,14 +175,15 @@ def test_a_thin_but_wide_surge_is_confirmed_on_the_coarse_grid(spark):
 
     rows = [armed(y, x, month) for y in range(12) for x in range(72) for month in range(1, 13)]
     rows += [armed(y, x, 5) for y in range(12) for x in range(24, 36)]
-    confirmed = emerging.emerging_zones(incidents(spark, rows)).where("confirmed")
+    confirmed = emerging.emerging_zones(incidents(spark, rows))
     found = tuples(confirmed, *emerging.PLACE, "first_period", "last_period", "weapon_incidents")
     assert found == [(32, 1326, -1193, 202105, 202105, 288)]
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "messy_data"])
 def test_emerging_zones_do_not_overlap(spark, request, tables):
-    found = places.emerging_risk_zones(spark, request.getfixturevalue(tables)).collect()
+    armed = raw_incidents(spark, request.getfixturevalue(tables))
+    found = emerging.emerging_zones(armed, watch_level=0.001).collect()
 
     def fine_cells(zone, cell):
         zoom = max(emerging.GRIDS) // zone.cells_per_degree
@@ -233,7 +253,7 @@ def test_volatility_is_traced_to_its_source(spark):
     }
     counts = {name: {100 * y + m: n(y, m) for y, m in months} for name, n in patterns.items()}
     sources = volatility.volatility_sources(incidents(spark, monthly_reports(counts)), (2020, 2021))
-    assert tuples(sources.drop("incidents")) == close_to(
+    assert tuples(sources.drop("incidents", "stray_incidents")) == close_to(
         ("growing", 1, 0, 0, 0),
         ("seasonal", 0, 1, 0, 0),
         ("steady", None, None, None, None),
@@ -305,6 +325,23 @@ def test_a_step_is_found_but_a_season_is_not(spark):
     ]
 
 
+def test_the_ends_of_reporting_and_stray_dates_are_no_steps(spark):
+    steady = {100 * year + month: 20 for year in range(2019, 2023) for month in range(1, 13)}
+    everything = incidents(spark, monthly_reports({"A": steady | {190001: 1, 201705: 1, 203001: 1}}))
+    assert tuples(volatility.level_shifts(everything)) == [("A", 202001, 240, 240, 0)]
+    sources = volatility.volatility_sources(everything)
+    assert tuples(sources, "incidents", "stray_incidents", "trend_share") == [(963, 3, None)]
+    assert tuples(volatility.district_ranking(everything), "incidents", "empty_months") == [(963, 0)]
+
+
+def test_without_years_every_dated_incident_counts(spark):
+    counts = {"A": {201412: 1, 201501: 2, 202512: 3, 202601: 4}}
+    everything = incidents(spark, [row | {"weapon_used_cd": 1} for row in monthly_reports(counts)])
+    assert tuples(volatility.division_ranking(everything), "incidents") == [(10,)]
+    for analysis in (weapons.rate_shift, zones.hot_spot_persistence):
+        assert tuples(analysis(everything), "year") == [(2015,), (2026,)]
+
+
 def test_a_repeat_is_the_same_offence_at_the_same_address_soon_after(spark):
     rows = [{"date_occ": f"{day}/2021"} for day in ("1/1", "1/1", "1/29", "2/27", "2/30")]
     rows += [{"lat": 41.6}, {"lat": None}, {"crm_cd": None}]

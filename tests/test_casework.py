@@ -37,10 +37,22 @@ def test_a_reopened_case_returns_to_the_backlog(history):
     assert tuples(casework.case_backlog(history).where("status = 'OP'")) == [
         ("OP", 202601, 2, 0, 2),
         ("OP", 202602, 0, 2, 0),
+        ("OP", 202603, 0, 0, 0),
         ("OP", 202604, 1, 0, 1),
     ]
 
 
+def test_cases_stand_through_quiet_months(history):
+    assert tuples(casework.case_backlog(history).where("status <> 'OP'")) == [
+        ("CL", 202602, 1, 0, 1),
+        ("CL", 202603, 0, 0, 1),
+        ("CL", 202604, 0, 1, 0),
+        ("UNK", 202602, 1, 0, 1),
+        ("UNK", 202603, 0, 0, 1),
+        ("UNK", 202604, 0, 0, 1),
+    ]
+
+
 def test_only_the_first_version_of_a_new_report_has_a_delay(spark):
     soon, late = {"entered_at": datetime(2021, 1, 7)}, {"entered_at": datetime(2026, 1, 1)}
     rows = [late, soon, late | {"dr_no": 2}, late | {"date_occ": "?"}, late | {"dr_no": None}, {}]

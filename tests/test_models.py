@@ -3,13 +3,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from blotter.errors import NotConvergedWarning
 from blotter.functions.places import is_located
 from blotter.models import clusters, forecast, weapon_probability
+from blotter.operators.clustering import TOLERANCE, k_means
 from blotter.plans import demand, places, weapon_risk
 from blotter.plans.inputs import raw_incidents
-from tests.builders import incidents, monthly_reports
+from tests.builders import frame, incidents, monthly_reports
 from tests.support import assert_same_rows, tuples
 
+pytestmark = pytest.mark.filterwarnings("error::blotter.errors.NotConvergedWarning")
+
 
 def squared_distances(points, centres):
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
@@ -52,8 +56,8 @@ def test_the_forecast_beats_repeating_last_year(spark, request, tables):
 
 def test_the_forecast_is_finite_and_blind_to_its_year(spark, messy_data):
     everything = raw_incidents(spark, messy_data)
-    seeing = forecast.forecast_demand(everything).drop("actual")
-    blind = forecast.forecast_demand(everything.where("year < 2025")).drop("actual")
+    seeing = forecast.forecast_demand(everything, (2020, 2024)).drop("actual")
+    blind = forecast.forecast_demand(everything.where("year < 2025"), (2020, 2024)).drop("actual")
     assert_same_rows(blind, seeing)
     assert all(0 <= value < np.inf for (value,) in tuples(seeing, "forecast"))
 
@@ -138,3 +142,20 @@ def test_a_new_model_is_saved_beside_the_old(spark, namespace):
     model = weapon_probability.train(weapon_probability.examples(incidents(spark, [{}])))
     paths = [weapon_probability.save_version(model, namespace) for _ in range(2)]
     assert [Path(path).name for path in paths if Path(path).is_dir()] == ["version-1", "version-2"]
+
+
+def test_k_means_ends_with_every_centre_at_the_mean_of_its_points(spark):
+    points = np.random.default_rng(0).uniform(size=(2000, 2))
+    centres = np.array(k_means(frame(spark, "x double, y double", points.tolist()), "xy", 12))
+    nearest = squared_distances(points, centres).argmin(axis=1)
+    means = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(12)])
+    assert np.abs(means - centres).max() <= TOLERANCE
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, small_data):
+    points = spark.range(500).selectExpr("sin(id) AS x", "cos(3 * id) AS y")
+    with pytest.warns(NotConvergedWarning):
+        k_means(points, "xy", 12, max_steps=1)
+    examples = weapon_probability.examples(raw_incidents(spark, small_data))
+    with pytest.warns(NotConvergedWarning):
+        weapon_probability.train(examples, max_steps=2)
