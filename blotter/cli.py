@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +20,20 @@ from blotter.analytics import (
     zones,
 )
 from blotter.analytics.incidents import Incidents
+from blotter.analytics.limits import VOLUME_LIMITS
 from blotter.dashboard import refresh_dashboard
-from blotter.errors import BlotterError
+from blotter.errors import BlotterError, RefusedInputError
+from blotter.functions.dates import Years
 from blotter.models import clusters, expected_counts, forecast
+from blotter.operators.thresholds import Threshold
 from blotter.plans.catalog import all_jobs
-from blotter.quality.integrity import require_sound_keys, validate_keys
+from blotter.quality.acceptance import acceptance_checks, require_acceptance
+from blotter.quality.integrity import validate_keys
 from blotter.session import start_session
 from blotter.sources.exports import export_csv
 from blotter.sources.extracts import read_csv_lines
 from blotter.sources.inputs import read_reports
 from blotter.sources.namespace import Namespace
-from blotter.sources.scratch import checkpoint
 from blotter.streaming import monitors
 from blotter.streaming.ingest import file_audit, start_file_ingest
 from blotter.streaming.runtime import stream_table
@@ -94,6 +97,8 @@ MONITORS = {
     "quality": monitors.start_daily_quality,
 }
 
+LIMIT_PARAMETERS = {"premise": {"premise_limit", "reliable"}, "division": {"large"}}
+
 SHOWN_ROWS = 40
 SHOWN_WIDTH = 40
 
@@ -133,15 +138,16 @@ def load(spark: SparkSession, delivery: str, warehouse: str) -> DataFrame:
     return target.read().table_sizes()
 
 
-def validate(spark: SparkSession, warehouse: str) -> None:
-    """Check the warehouse's foreign keys."""
-    checks = checkpoint(validate_keys(Warehouse.at(spark, warehouse).read()))
-    checks.show()
-    require_sound_keys(checks)
+def validate(spark: SparkSession, warehouse: str, raw: str | None, allow_null: list[str]) -> None:
+    """Check all the warehouse's keys and age bands, and given a raw table its number of facts."""
+    star = Warehouse.at(spark, warehouse).read()
+    checks = acceptance_checks(star, read_reports(spark, raw) if raw else None, allow_null)
+    checks.orderBy("check_name", "subject").show(SHOWN_ROWS)
+    require_acceptance(checks)
 
 
 def repair(spark: SparkSession, warehouse: str, target: str) -> DataFrame:
-    """Write a copy of a damaged warehouse that passes every check."""
+    """Write a copy of a damaged warehouse without doubles, orphans and wrong age bands."""
     repaired = Warehouse.at(spark, target)
     repair_star(Warehouse.at(spark, warehouse).read(), repaired)
     return validate_keys(repaired.read())
@@ -162,9 +168,19 @@ def export(spark: SparkSession, warehouse: str, target: str) -> None:
     Warehouse.at(spark, warehouse).read().export_csv(Namespace(spark, target))
 
 
-def report(spark: SparkSession, name: str, warehouse: str, target: str | None) -> DataFrame:
+def report(
+    spark: SparkSession,
+    name: str,
+    warehouse: str,
+    target: str | None,
+    years: Years | None,
+    premise_limit: int | None,
+    division_limit: int | None,
+) -> DataFrame:
     """Analyse the warehouse, and with a target export the whole result as CSV."""
-    result = ANALYSES[name](Incidents.from_star(Warehouse.at(spark, warehouse).read()))
+    incidents = Incidents.from_star(Warehouse.at(spark, warehouse).read())
+    options = _options_of(name, years, {"premise": premise_limit, "division": division_limit})
+    result = ANALYSES[name](incidents.dated(years) if years else incidents, **options)
     return export_csv(Namespace(spark, target), name, result) if target else result
 
 
@@ -196,6 +212,22 @@ def jobs() -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _options_of(analysis: str, years: Years | None, limits: Mapping[str, int | None]) -> dict:
+    """The chosen years and limits, under the names by which an analysis takes them."""
+    taken = inspect.signature(ANALYSES[analysis]).parameters
+    options = {name: years for name in ("years", "history") if name in taken}
+    for group, limit in limits.items():
+        if limit is None:
+            continue
+        if "limits" in taken:
+            options["limits"] = options.get("limits", VOLUME_LIMITS) | {group: Threshold(limit)}
+        elif names := LIMIT_PARAMETERS[group] & taken.keys():
+            options |= dict.fromkeys(names, limit)
+        else:
+            raise RefusedInputError(f"{analysis} has no {group} limit")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -213,7 +245,11 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest, "inbox", "target").add_argument("--every", **every)
     add(build, "raw", "warehouse").add_argument("--refuse-invalid-dates", action="store_true")
     add(load, "delivery", "warehouse")
-    add(validate, "warehouse")
+    validating = add(validate, "warehouse")
+    validating.add_argument("--raw", help="the raw table, of which each report must have one fact")
+    validating.add_argument(
+        "--allow-null", nargs="+", default=[], choices=schemas.FOREIGN_KEYS, metavar="KEY"
+    )
     add(repair, "warehouse", "target")
     add(publish, "warehouse", "database")
     add(dashboard, "inbox", "target")
@@ -221,6 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     reporting = add(report, "warehouse")
     reporting.add_argument("name", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))
     reporting.add_argument("--target")
+    reporting.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    for group in LIMIT_PARAMETERS:
+        hint = f"the incidents that a {group} must exceed for its rates to count"
+        reporting.add_argument(f"--{group}-limit", type=int, metavar="N", help=hint)
     streaming = add(stream, "inbox", "warehouse")
     streaming.add_argument("name", choices=["load", "description-drift", *MONITORS])
     streaming.add_argument("--every", **every)

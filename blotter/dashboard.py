@@ -1,16 +1,20 @@
-"""The whole way from delivered extracts to the division scorecard, as one run."""
+"""The tables behind the dashboards, each set made in one run."""
 
 from pyspark.sql import DataFrame
 
+from blotter.analytics import baseline, volatility, weapons
 from blotter.analytics.incidents import Incidents
+from blotter.analytics.limits import DASHBOARD_PREMISE, LARGE_DIVISION
 from blotter.analytics.reports import division_scorecard
+from blotter.analytics.series import monthly_counts
+from blotter.functions.dates import Years
 from blotter.quality.integrity import require_sound_build
 from blotter.session import run_together
 from blotter.sources.exports import export_csv
 from blotter.sources.extracts import load_extract
 from blotter.sources.namespace import Namespace
 from blotter.warehouse.build import build_warehouse
-from blotter.warehouse.star import Warehouse
+from blotter.warehouse.star import Star, Warehouse
 
 
 def refresh_dashboard(lines: DataFrame, namespace: Namespace) -> DataFrame:
@@ -29,3 +33,29 @@ def refresh_dashboard(lines: DataFrame, namespace: Namespace) -> DataFrame:
     )
     scorecard = division_scorecard(Incidents.from_star(star))
     return export_csv(namespace.child("exports"), "division_scorecard", scorecard)
+
+
+def write_period_dashboards(
+    star: Star,
+    namespace: Namespace,
+    years: Years | None = None,
+    premise_limit: int = DASHBOARD_PREMISE,
+    division_limit: int = LARGE_DIVISION,
+) -> DataFrame:
+    """Store `seasonal_volatility`, `local_vs_citywide` and `weapon_risk` for the facts of `years`.
+
+    Without years, all dated facts count. Returns the pairs of a division and a premise that both
+    exceed their limits, with their weapon rate and the division's monthly volatility.
+    """
+    incidents = Incidents.from_star(star).dated(years)
+    risk = weapons.risk_report(incidents, premise_limit, division_limit)
+    *_, kept = run_together(
+        namespace.spark,
+        lambda: namespace.write("seasonal_volatility", volatility.seasonal_report(incidents)),
+        lambda: namespace.write("local_vs_citywide", baseline.local_vs_citywide(incidents)),
+        lambda: namespace.write("weapon_risk", risk.where("premise_kept AND division_kept")),
+    )
+    swings = volatility.summarize_volatility(monthly_counts(incidents)).drop("incidents")
+    return kept.join(swings, "division").select(
+        "division", "premise", "incidents", "weapon_rate", "months", "volatility_index"
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnLike
-from blotter.operators.joins import narrowed_to
+from blotter.operators.key_ranges import rows_near
 
 
 def top_per_key(
@@ -31,10 +31,10 @@ def absent_rows(
 ) -> DataFrame:
     """What an idempotent insert adds: the first incoming row of each non-null key not stored.
 
-    Only the key column of `stored` is read, and it is narrowed to the likely matches first.
+    Only the key column of `stored` is read, and if it is sorted, only near the incoming keys.
     """
     incoming = incoming.where(F.isnotnull(key))
-    held = narrowed_to(stored, incoming, key).groupBy(key).agg(F.lit(True).alias("_held"))
+    held = rows_near(stored, incoming, key).groupBy(key).agg(F.lit(True).alias("_held"))
     # An anti join would be moved below the deduplication and send a hot key to one task.
     matched = first_per_key(incoming, [key], order).join(held, key, "left")
     return matched.where("_held IS NULL").selectExpr(*incoming.columns)

@@ -88,11 +88,14 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(words), is_set, "left_semi")
 
 
-def without_keys(table: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
+def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in `wanted`. If those are few, the table is not shuffled."""
+    return table.join(_broadcast_if_few(wanted.select(key)), key, "left_semi")
+
+
+def without_keys(table: DataFrame, excluded: DataFrame, *key: str) -> DataFrame:
     """The rows whose key is not in `excluded`. If those are few, the table is not shuffled."""
-    keys = excluded.select(key)
-    is_few = keys.count() <= BROADCAST_KEYS
-    return table.join(F.broadcast(keys) if is_few else keys, key, "left_anti")
+    return table.join(_broadcast_if_few(excluded.select(*key)), list(key), "left_anti")
 
 
 def hot_keys(key_counts: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
@@ -103,3 +106,7 @@ def hot_keys(key_counts: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
     """
     frequent = key_counts.dropna().where(F.col("count") >= min_rows)
     return [key for key, _ in frequent.orderBy(F.desc("count")).take(HOT_KEYS_LISTED)]
+
+
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

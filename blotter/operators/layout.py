@@ -1,33 +1,61 @@
 """Arranging rows in files so that Parquet statistics do the work of indexes."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.statistics import lot
 
+# For a number of strips, the positions at which each of two keys is cut into that many.
+Cutter = Callable[[int], Sequence[Sequence[float]]]
+
 
 def tiled(
     rows: DataFrame, keys: tuple[str, str], tie_breaker: str, files: int, spread_like: DataFrame
+) -> DataFrame:
+    """`tiled_by` the quantiles of each key in `spread_like`, a sample that is cheap to compute.
+
+    `repartitionByRange` would compute all of `rows` an extra time to draw one.
+    """
+
+    def quantiles(side: int) -> list[list[float]]:
+        positions, shares = _positions(keys, tie_breaker), [cut / side for cut in range(1, side)]
+        sample = spread_like.withColumns(positions)
+        return sample.approxQuantile(list(positions), shares, 0.02 / side)
+
+    return tiled_by(rows, keys, tie_breaker, files, quantiles)
+
+
+def counted_cuts(members: DataFrame, key: str, count: str, side: int) -> list[float]:
+    """Where to cut a key into `side` even strips, given a dimension with each member's rows."""
+    through = F.sum(count).over(Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0))
+    per_row = side / F.sum(count).over(Window.partitionBy())
+    spans = members.select(
+        key, ((through - F.col(count)) * per_row).alias("low"), (through * per_row).alias("high")
+    )
+    cuts = spans.where("floor(high) > floor(low)").selectExpr(
+        "*", "explode(sequence(floor(low) + 1, floor(high))) AS cut"
+    )
+    position = F.zeroifnull(key) + F.expr("(cut - low) / (high - low)")
+    return [cut for (cut,) in cuts.where(F.col("cut") < side).select(position).collect()]
+
+
+def tiled_by(
+    rows: DataFrame, keys: tuple[str, str], tie_breaker: str, files: int, cutter: Cutter
 ) -> DataFrame:
     """Cut rows into a grid of about `files` tiles of two integer keys, one partition per tile.
 
-    A filter on either key then reads about the square root of `files`. Each key is cut at its
-    quantiles in `spread_like`, a sample that is cheap to compute; `repartitionByRange` would
-    compute all of `rows` an extra time to draw one. A fraction drawn from `tie_breaker` is added
-    to each key, so that cuts fall inside a very frequent key too and divide it between tiles.
+    A filter on either key then reads about the square root of `files`. A fraction drawn from
+    `tie_breaker` is added to each key, so that cuts fall inside a very frequent key too and divide
+    it between tiles.
     """
     if files <= 1:
         return rows.repartition(1).sortWithinPartitions(*keys)
     side = math.ceil(math.sqrt(files))
-    positions = {
-        f"_{key}_position": F.zeroifnull(key) + lot(tie_breaker, seed)
-        for seed, key in enumerate(keys)
-    }
-    shares = [cut / side for cut in range(1, side)]
-    cuts = spread_like.withColumns(positions).approxQuantile(list(positions), shares, 0.02 / side)
+    positions, cuts = _positions(keys, tie_breaker), cutter(side)
     grid = Bucketizer(
         splitsArray=[[-math.inf, *sorted(set(axis or [0.0])), math.inf] for axis in cuts],
         inputCols=list(positions),
@@ -36,3 +64,10 @@ def tiled(
     tile = (F.col("_strip") * side + F.col("_band")).cast("int").alias("_tile")
     placed = grid.transform(rows.withColumns(positions)).select(*rows.columns, tile)
     return placed.repartitionById(side * side, "_tile").drop("_tile").sortWithinPartitions(*keys)
+
+
+def _positions(keys: Sequence[str], tie_breaker: str) -> dict[str, Column]:
+    return {
+        f"_{key}_position": F.zeroifnull(key) + lot(tie_breaker, seed)
+        for seed, key in enumerate(keys)
+    }

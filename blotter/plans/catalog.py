@@ -15,6 +15,7 @@ from blotter.plans import (
     cleaning,
     demand,
     ingest,
+    lookups,
     maintenance,
     measures,
     places,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     cleaning,
     star_schema,
     maintenance,
+    lookups,
     checks,
     demand,
     weapon_risk,

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas
 from blotter.operators.frames import union_all
-from blotter.quality import integrity, reconciliation, screening
+from blotter.quality import acceptance, integrity, reconciliation, screening
 from blotter.sources.inputs import read_feed, read_raw
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse.dimensions import FROM_REPORTS
-from blotter.warehouse.star import Star
+from blotter.warehouse.star import FACT_TABLE, Star
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unknown members that stored facts point at, with the number of those facts."""
+    """Every unknown member of the stored star, with the number of facts that point at it."""
     return integrity.unknown_member_usage(Star.from_inputs(spark, data_dir))
 
 
@@ -82,3 +82,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         members = star.dimensions[dimension]
         checks.append(integrity.unique_key_faults(f"prior_{dimension.table}", members, keys))
     return union_all(checks)
+
+
+def warehouse_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept or refuse the stored star, by all its constraints and against the raw table."""
+    names = {FACT_TABLE: "prior_fact"} | {d.table: f"prior_{d.table}" for d in FROM_REPORTS}
+    star = Star.from_inputs(spark, data_dir)
+    return acceptance.acceptance_checks(star, read_raw(spark, data_dir), table_names=names)

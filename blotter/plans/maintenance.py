@@ -1,9 +1,13 @@
 """Jobs that keep stored tables current with the feed of new and revised reports, and sound."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas
+from blotter.errors import PlannedStop
+from blotter.sources.archive import DeliveryArchive
 from blotter.sources.inputs import read_feed, read_raw
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse import incremental, revisions
@@ -100,3 +104,17 @@ def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -
     warehouse = Warehouse.at(spark, target)
     repair_star(Star.from_inputs(spark, data_dir), warehouse)
     return warehouse.read().fact
+
+
+def delivery_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse compaction on a scratch archive of the feed's daily loads: stop once, then finish."""
+    archive = DeliveryArchive(Namespace.at(spark, None))
+    archive.add(read_feed(spark, data_dir))
+    with suppress(PlannedStop):
+        archive.compact(before_switch=_stop)
+    archive.compact()
+    return archive.read()
+
+
+def _stop() -> None:
+    raise PlannedStop

@@ -1,10 +1,13 @@
 """Jobs for standard reports, pivot tables and spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.analytics import casework, estimates, reports
+from blotter.dashboard import write_period_dashboards
 from blotter.operators.frames import union_all
-from blotter.plans.inputs import raw_incidents
+from blotter.plans.inputs import STUDY_YEARS, raw_incidents
+from blotter.session import run_for_each
 from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_feed, read_raw
 from blotter.sources.namespace import Namespace
@@ -12,6 +15,12 @@ from blotter.sources.scratch import materialize
 from blotter.warehouse.revisions import status_history
 from blotter.warehouse.star import Star
 
+DASHBOARD_RUNS = {
+    "all": {"premise_limit": 0, "division_limit": 0},
+    "study": {"years": STUDY_YEARS},
+    "chosen": {"years": (2020, 2021), "premise_limit": 50, "division_limit": 100},
+}
+
 
 def trend_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide incidents per calendar month, against the same month a year earlier."""
@@ -85,3 +94,14 @@ def spreadsheet_sample(spark: SparkSession, data_dir: str, target: str | None =
     """Export a weighted sample of 500 incidents per division as CSV."""
     sample = estimates.stratified_sample(raw_incidents(spark, data_dir))
     return export_csv(Namespace.at(spark, target), "incident_sample", sample)
+
+
+def period_dashboards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the three dashboards of the stored star for three choices of years and limits."""
+    star, namespace = Star.from_inputs(spark, data_dir), Namespace.at(spark, target)
+
+    def write(run: str) -> DataFrame:
+        pairs = write_period_dashboards(star, namespace.child(run), **DASHBOARD_RUNS[run])
+        return pairs.select(F.lit(run).alias("run"), "*")
+
+    return union_all(run_for_each(spark, DASHBOARD_RUNS, write).values())

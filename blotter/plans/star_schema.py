@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import schemas
 from blotter.analytics.incidents import Incidents
 from blotter.analytics.reports import age_band_usage
+from blotter.errors import PlannedStop
 from blotter.functions.places import is_located
 from blotter.operators import numbering
 from blotter.quality.integrity import key_usage
@@ -104,12 +105,12 @@ def warehouse_rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFram
 
     def stop_before_fact(stage: Stage) -> None:
         if stage is Stage.DIMENSIONS_WRITTEN:
-            raise _PlannedStop
+            raise PlannedStop
 
     raw = read_raw(spark, data_dir)
     warehouse = Warehouse.at(spark, None)
     warehouse.replace(Star.from_inputs(spark, data_dir))
-    with suppress(_PlannedStop):
+    with suppress(PlannedStop):
         build_warehouse(raw, warehouse, on_stage=stop_before_fact)
     build_warehouse(raw, warehouse)
     counts = Incidents.from_star(warehouse.read()).count_by("year", "division", "crm_cd", "status")
@@ -165,10 +166,6 @@ def lookup_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return _look_up(spark, data_dir, AGE_GROUP)
 
 
-class _PlannedStop(Exception):
-    """Ends a build on purpose."""
-
-
 def _store_dimension(
     spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension
 ) -> DataFrame:

@@ -15,13 +15,15 @@ from blotter.session import run_together
 from blotter.warehouse.dimensions import DIMENSIONS, Dimension
 from blotter.warehouse.star import Star
 
+MEMBER = ["key_name", "key_value"]
+
 
 def null_key_counts(fact: DataFrame) -> DataFrame:
     """One row: how many facts lack each of the seven foreign keys."""
     return fact.agg(*_null_key_counters())
 
 
-def load_summary(raw: DataFrame, star: Star) -> DataFrame:
+def load_summary(raw_rows: int, star: Star) -> DataFrame:
     """One row: the sizes of the raw table and the star, the null keys and the unknown ages."""
 
     def row_count(rows: DataFrame, name: str) -> Column:
@@ -34,7 +36,7 @@ def load_summary(raw: DataFrame, star: Star) -> DataFrame:
     )
     fact_rows, *faults = counters.columns
     sizes = [row_count(star.dimensions[dimension], dimension.name) for dimension in DIMENSIONS]
-    return counters.select(row_count(raw, "raw"), fact_rows, *sizes, *faults)
+    return counters.select(F.expr(f"{raw_rows}L AS raw_rows"), fact_rows, *sizes, *faults)
 
 
 def key_usage(fact: DataFrame) -> DataFrame:
@@ -59,9 +61,9 @@ def orphan_keys(star: Star) -> DataFrame:
 
 
 def unknown_member_usage(star: Star) -> DataFrame:
-    """The unknown members that facts point at, with the number of those facts."""
-    unknown = _usage_with_members(star).where("is_unknown")
-    return unknown.selectExpr("key_name", "key_value", "facts AS unknown_rows")
+    """Every unknown member with the number of facts that point at it, which may be 0."""
+    unknown = _members(star).where("is_unknown").join(key_usage(star.fact), MEMBER, "left")
+    return unknown.selectExpr(*MEMBER, "coalesce(facts, 0) AS unknown_rows")
 
 
 def validate_keys(star: Star) -> DataFrame:
@@ -150,7 +152,7 @@ def _null_key_counters() -> list[Column]:
     return [F.count_if(F.isnull(d.key)).alias(f"{d.name}_null") for d in DIMENSIONS]
 
 
-def _usage_with_members(star: Star) -> DataFrame:
+def _members(star: Star) -> DataFrame:
     def member_keys(dimension: Dimension) -> DataFrame:
         return star.dimensions[dimension].select(
             F.lit(dimension.key).alias("key_name"),
@@ -158,10 +160,10 @@ def _usage_with_members(star: Star) -> DataFrame:
             (F.col(dimension.code) == F.lit(dimension.unknown)).alias("is_unknown"),
         )
 
-    members = (
-        union_all(map(member_keys, DIMENSIONS))
-        .groupBy("key_name", "key_value")
-        .agg(F.bool_or("is_unknown").alias("is_unknown"), F.lit(True).alias("is_member"))
-    )
-    usage = key_usage(star.fact).join(members, ["key_name", "key_value"], "left")
+    members = union_all(map(member_keys, DIMENSIONS)).groupBy(*MEMBER)
+    return members.agg(F.bool_or("is_unknown").alias("is_unknown"), F.lit(True).alias("is_member"))
+
+
+def _usage_with_members(star: Star) -> DataFrame:
+    usage = key_usage(star.fact).join(_members(star), MEMBER, "left")
     return usage.withColumn("is_orphan", F.expr("key_value IS NOT NULL AND is_member IS NULL"))

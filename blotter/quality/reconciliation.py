@@ -4,19 +4,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.operators.joins import HOT_KEY_ROWS, hot_keys, narrowed_to
-from blotter.sources.scratch import materialize
+from blotter.operators.joins import HOT_KEY_ROWS, hot_keys, narrowed_to, with_keys
+from blotter.sources.scratch import checkpoint, materialize
 from blotter.warehouse.fact import first_versions
 
 
 def row_counts_by_area(raw: DataFrame) -> DataFrame:
-    """Raw rows per area number, split into facts, exact repeats and later versions."""
-    versions = raw.groupBy("load_seq", "area").count()
+    """Raw rows per area number, split into facts, exact repeats and later versions.
+
+    One shuffle settles every report with a single version. Only the rows of the few others, whose
+    versions may lie in different areas, are grouped again.
+    """
+    reports = raw.groupBy("dr_no").agg(
+        F.min_by("area", "load_seq").alias("area"),
+        F.count("*").alias("copies"),
+        F.expr("min(load_seq) < max(load_seq) AS is_revised"),
+    )
+    tally = checkpoint(
+        reports.groupBy("area", F.expr("IF(is_revised, dr_no, NULL) AS dr_no")).agg(
+            F.expr("sum(IF(is_revised, 0, copies)) AS copies"),
+            F.expr("count_if(NOT is_revised) AS versions"),
+            F.count("*").alias("facts"),
+        )
+    )
+    versions = with_keys(raw, tally, "dr_no").groupBy("load_seq", "area").count()
     delivered = versions.selectExpr("area", "count AS copies", "1 AS versions", "0 AS facts")
-    reports = raw.groupBy("dr_no").agg(F.min_by("area", "load_seq").alias("area"))
-    kept = reports.selectExpr("area", "0L AS copies", "0 AS versions", "1 AS facts")
     return (
-        delivered.unionByName(kept)
+        delivered.unionByName(tally.drop("dr_no"))
         .groupBy("area")
         .agg(
             F.expr("sum(copies) AS raw_rows"),

@@ -42,13 +42,23 @@ def report_faults(reports: DataFrame) -> DataFrame:
     )
 
 
-def invalid_dates(reports: DataFrame) -> DataFrame:
-    """Each `date_occ` text that is no date, with its number of rows and a report to look at."""
-    spellings = reports.groupBy("date_occ").agg(
-        F.count("date_occ").alias("raw_rows"), F.min("dr_no").alias("first_dr_no")
+def date_spellings(reports: DataFrame) -> DataFrame:
+    """Each `date_occ` text with its `raw_rows`, a report to look at, and its `unloadable_rows`."""
+    return reports.groupBy("date_occ").agg(
+        F.count("*").alias("raw_rows"),
+        F.min("dr_no").alias("first_dr_no"),
+        F.count_if(any_null("dr_no", "load_seq")).alias("unloadable_rows"),
     )
-    # Testing the count as well keeps the parse above the grouping: once per spelling, not per row.
-    return spellings.where(F.when(F.col("raw_rows") > 0, parse_date("date_occ").isNull()))
+
+
+def invalid_dates(spellings: DataFrame) -> DataFrame:
+    """The stored `date_spellings` that are no date."""
+    return spellings.where(fault_conditions()["bad_date"]).drop("unloadable_rows")
+
+
+def area_spellings(reports: DataFrame) -> DataFrame:
+    """Each combination of area number, name and district, with its `raw_rows`."""
+    return reports.groupBy(*AREA.natural_key).agg(F.count("*").alias("raw_rows"))
 
 
 def description_conflicts(reports: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ def area_conflicts(reports: DataFrame) -> DataFrame:
     Such reports lose their division in the analyses or form a small one of their own. The
     suggestion is the area number that the district mostly has, with the name that this mostly has.
     """
-    written = checkpoint(reports.groupBy(*AREA.natural_key).agg(F.count("*").alias("raw_rows")))
+    written = checkpoint(area_spellings(reports))
 
     def usual(key: str, value: str) -> DataFrame:
         stated = filter_not_null(written, key, value).groupBy(key, value)

@@ -29,6 +29,10 @@ class BatchTable:
         """Whether a write of the batch has run to its end."""
         return self.namespace.has(self._partition(batch_id))
 
+    def path(self, batch_id: int) -> str:
+        """Where a batch lies."""
+        return self.namespace.path(self._partition(batch_id))
+
     def read(self, batch_id: int, schema: StructType) -> DataFrame:
         """The rows of one batch."""
         return self.namespace.read(self._partition(batch_id), schema)
@@ -38,7 +42,7 @@ class BatchTable:
         schema = schemas.combined(schema, schemas.columns(batch_id=schemas.BIGINT))
         if batch_id == 0:
             return no_rows(self.namespace.spark, schema)
-        folders = [self.namespace.path(self._partition(earlier)) for earlier in range(batch_id)]
+        folders = map(self.path, range(batch_id))
         reader = self.namespace.spark.read.schema(schema)
         return reader.option("basePath", self.namespace.path(self.name)).parquet(*folders)
 

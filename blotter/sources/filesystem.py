@@ -20,6 +20,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, so that it means the same whatever the working folder and file system."""
     filesystem, location = _resolve(spark, path)

@@ -56,9 +56,9 @@ class Namespace:
         self.replacing_writer(name, rows).partitionBy(*partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, leaving its files as they are."""
-        rows.write.mode("append").parquet(self.path(name))
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
     def replacing_writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces a table, unless that would destroy its input or other files."""

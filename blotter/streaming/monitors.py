@@ -39,7 +39,7 @@ def start_capacity_gaps(
     placed = feed.withColumns({"division": division(), "period": period_of(parse_date("date_occ"))})
 
     def update(versions: DataFrame, batch_id: int) -> None:
-        changes = signed_changes(BatchTable(namespace, "counted_reports"), batch_id, versions)
+        changes = signed_changes(namespace, batch_id, versions)
         counts = filter_not_null(changes, *cell).selectExpr(*cell, "sign AS incidents")
         monthly = add_to_totals(BatchTable(namespace, "monthly_counts"), batch_id, counts, cell)
         namespace.write(CAPACITY_GAPS, with_capacity_gap(monthly))
@@ -68,7 +68,7 @@ def start_weapon_rate_windows(
     window = F.window(midnight, f"{weeks} weeks", "1 week", "4 days")
 
     def update(versions: DataFrame, batch_id: int) -> None:
-        changes = signed_changes(BatchTable(namespace, "counted_reports"), batch_id, versions)
+        changes = signed_changes(namespace, batch_id, versions)
         counts = filter_not_null(changes, *cell).selectExpr(
             *cell, "sign AS incidents", "sign * armed AS weapon_incidents"
         )

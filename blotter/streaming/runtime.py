@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from blotter.sources.batches import BatchTable
 from blotter.sources.namespace import Namespace
 
+INBOX = "inbox"
 BYTES_PER_BATCH = 64 * 1024**3
 ROWS_PER_STATE_PARTITION = 100_000
 
@@ -73,25 +75,26 @@ def replay(
 
     The earlier and the later half by `order` arrive in the namespace's `inbox` one after the other.
     The job is started for each and stops when it has caught up, so the second run resumes from the
-    first one's progress. A half that has arrived already is not delivered again.
+    first one's progress. A later replay delivers just the rows that have not arrived yet, be it
+    because the first one stopped or because the archive has grown.
     """
-    spark, inbox = archive.sparkSession, namespace.child("inbox")
+    spark, inbox = archive.sparkSession, BatchTable(namespace, INBOX)
     rows, median = archive.agg(F.count("*"), F.percentile_approx(order, 0.5, 100)).first()
     # Adaptive execution doesn't merge state partitions, and each costs a store of its own.
     partitions = min(rows // ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
-    def deliver(name: str, half: DataFrame) -> DataFrame:
-        if not inbox.has(name):
-            inbox.write(name, half)
+    def deliver(delivery: DataFrame) -> None:
+        inbox.write(inbox.finished_batches(), delivery)
         with _started_with(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
-            query = start(stream_table(spark, inbox.root, archive.schema))
+            query = start(stream_table(spark, namespace.path(INBOX), archive.schema))
         query.awaitTermination()
-        return inbox.read(name, archive.schema)
 
-    earlier = deliver("earlier", archive.where(F.col(order) <= F.lit(median)))
-    # The median is an estimate that may differ between runs; what has arrived does not.
-    (last,) = earlier.agg(F.max(order)).first()
-    deliver("later", archive if last is None else archive.where(F.col(order) > last))
+    if inbox.finished_batches():
+        deliver(archive.exceptAll(inbox.finished(archive.schema).drop("batch_id")))
+    else:
+        is_earlier = F.coalesce(F.col(order) <= F.lit(median), F.lit(True))
+        deliver(archive.where(is_earlier))
+        deliver(archive.where(~is_earlier))
 
 
 @contextmanager

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.dedupe import first_per_key
-from blotter.operators.joins import broadcast_if_small
-from blotter.sources.batches import BatchTable
+from blotter.operators.joins import with_keys
+from blotter.sources.keyed_log import KeyedLog
+from blotter.sources.namespace import Namespace
 
 
 def lowest_per_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -32,18 +33,19 @@ def lowest_per_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataF
     )
 
 
-def signed_changes(ledger: BatchTable, batch_id: int, versions: DataFrame) -> DataFrame:
+def signed_changes(namespace: Namespace, batch_id: int, versions: DataFrame) -> DataFrame:
     """Log a batch of `lowest_per_key` over reports, and return what it changes.
 
-    Its rows come back with `sign` +1 and those that they replace with -1. Earlier batches are read
-    only in the rare case that a lower `load_seq` arrives after a higher one.
+    Its rows come back with `sign` +1 and those that they replace with -1. The log is searched only
+    in the rare case that a lower `load_seq` arrives after a higher one, and only for those reports.
     """
-    logged = ledger.write(batch_id, versions)
+    ledger = KeyedLog(namespace, "counted_reports", "dr_no", versions.schema)
+    # Cutting ranges would compute the batch, and so update the stream's state, a second time.
+    logged = ledger.write(batch_id, versions, in_ranges=False)
     added = logged.withColumn("sign", F.lit(1))
     overtaken = logged.where("replaces").select("dr_no")
     if batch_id == 0 or overtaken.isEmpty():
         return added
-    history = ledger.before(batch_id, logged.schema)
-    rivals = history.join(broadcast_if_small(overtaken), "dr_no", "left_semi")
+    rivals = with_keys(ledger.search(batch_id, overtaken), overtaken, "dr_no")
     replaced = first_per_key(rivals, ["dr_no"], [F.desc("batch_id")]).drop("batch_id")
     return added.unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -1,37 +1,25 @@
 """Keeping a stored warehouse current from a stream of reports."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter import schemas
-from blotter.operators.joins import narrowed_to
-from blotter.schemas import BIGINT, INT
-from blotter.sources.batches import BatchTable
-from blotter.sources.namespace import conform
 from blotter.streaming.runtime import start_job
-from blotter.warehouse.fact import arrange_increment, fact_versions, first_versions
-from blotter.warehouse.incremental import admit_delivery
+from blotter.warehouse.incremental import load_delivery
 from blotter.warehouse.star import Star, Warehouse
 
-ADMITTED = schemas.combined(
-    schemas.FACT, schemas.columns(load_seq=BIGINT, replaces_batch=BIGINT, build=INT)
-)
-
 
 class WarehouseStream:
     """Adds new members and one fact per new report, from its row with the lowest `load_seq`.
 
-    Each batch's facts are a load of their own. They are logged before they are published, so a
-    repeated batch publishes the same facts again. If a report's lower row comes after a higher
-    one, the stream withdraws the fact that it had added. Facts of other loads never change.
+    Each batch is loaded like a delivery, so repeating it adds nothing. If a report's lower row
+    comes after a higher one, the stream withdraws the fact that it had added. Facts of other loads
+    never change.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "feed") -> None:
         self._warehouse = warehouse
-        self._load_prefix = f"stream-{name}."
+        self._source = f"stream-{name}"
         self._state = warehouse.namespace.child(f"streams/{name}")
-        self._admitted = BatchTable(self._state, "admitted_facts")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job, or resume it where a job of the same name left off."""
@@ -39,53 +27,9 @@ class WarehouseStream:
 
     def added(self) -> Star:
         """The facts that this stream has added, with the warehouse's dimensions."""
-        is_own = F.col("load_id").startswith(self._load_prefix)
-        facts = self._warehouse.facts_by_load().where(is_own).drop("load_id")
-        return Star(facts, self._warehouse.dimensions())
+        return Star(self._warehouse.facts(self._source), self._warehouse.dimensions())
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._is_logged(batch_id):
-            # As a table, the batch has a known size and each dimension reads only its own columns.
-            reports = admit_delivery(self._state.write("current_batch", batch), self._warehouse)
-            self._admitted.write(batch_id, self._admissible_facts(reports, batch_id))
-        admitted = self._admitted.read(batch_id, ADMITTED)
-        for (overtaken,) in admitted.select("replaces_batch").dropna().distinct().collect():
-            self._publish(self._still_standing(overtaken, batch_id), overtaken)
-        self._publish(admitted, batch_id)
-
-    def _is_logged(self, batch_id: int) -> bool:
-        """Whether an earlier attempt has logged the batch, with keys that are still valid."""
-        if not self._admitted.has(batch_id):
-            return False
-        logged = self._admitted.read(batch_id, ADMITTED)
-        return logged.where(F.col("build") != self._warehouse.last_build()).isEmpty()
-
-    def _still_standing(self, earlier: int, batch_id: int) -> DataFrame:
-        """The facts of an earlier batch that none up to `batch_id` has replaced."""
-        logged = self._admitted.before(batch_id + 1, ADMITTED)
-        withdrawn = logged.where(F.col("replaces_batch") == earlier).select("dr_no")
-        return self._admitted.read(earlier, ADMITTED).join(withdrawn, "dr_no", "left_anti")
-
-    def _admissible_facts(self, reports: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's facts whose report is absent, or was added here from a higher row."""
-        (lowest,) = reports.agg(F.min("load_seq")).first()
-        # While rows arrive in order, Parquet's statistics show that no logged row is higher.
-        higher = self._admitted.before(batch_id, ADMITTED).where(F.col("load_seq") > F.lit(lowest))
-        replaceable = higher.select(
-            "dr_no",
-            F.concat(F.lit(self._load_prefix), "batch_id").alias("load_id"),
-            F.col("load_seq").alias("held_seq"),
-            F.col("batch_id").alias("replaces_batch"),
-        )
-        stored = narrowed_to(self._warehouse.facts_by_load(), reports, "dr_no")
-        place = ["dr_no", "load_id"]
-        held = stored.select(*place).distinct().join(replaceable, place, "left")
-        winners = (
-            first_versions(fact_versions(reports, self._warehouse.dimensions()))
-            .join(held, "dr_no", "left")
-            .where("load_id IS NULL OR load_seq < held_seq")
-        )
-        return conform(winners.withColumn("build", F.lit(self._warehouse.last_build())), ADMITTED)
-
-    def _publish(self, facts: DataFrame, batch_id: int) -> None:
-        self._warehouse.write_load(arrange_increment(facts), f"{self._load_prefix}{batch_id}")
+        # As a table, the batch has a known size and each dimension reads only its own columns.
+        delivery = self._state.write("current_batch", batch)
+        load_delivery(delivery, self._warehouse, stream=self._source)

@@ -7,10 +7,20 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from blotter.errors import RefusedInputError
+from blotter.functions.dates import parse_date
 from blotter.quality.integrity import load_summary
-from blotter.quality.screening import invalid_dates
+from blotter.quality.screening import area_spellings, date_spellings, invalid_dates
 from blotter.session import run_for_each, run_together
-from blotter.warehouse.dimensions import DIMENSIONS, build_dimension
+from blotter.sources.scratch import checkpoint
+from blotter.warehouse.dimensions import (
+    AGE_GROUP,
+    AREA,
+    CODED,
+    DATE,
+    STATUS,
+    Dimension,
+    build_dimension,
+)
 from blotter.warehouse.fact import arrange_full_load, fact_versions, first_versions
 from blotter.warehouse.star import Warehouse
 
@@ -43,33 +53,53 @@ def build_warehouse(
     give facts without a date, unless `refuse_invalid_dates` turns the run down. A row without
     `dr_no` always does.
 
+    `raw` is scanned seven times: a few columns for each dimension, and once for the fact. The
+    counts of dates and areas also serve the screening and the layout.
+
     A build may stop at any point, also by an error from `on_stage`. Readers then get either the
     old star or `UnfinishedBuildError`, never a mixture, and running it again is all it takes.
     """
     spark = warehouse.spark
-    raw_rows, _, dimensions = run_together(
-        spark,
-        raw.count,
-        lambda: _screen(raw, warehouse, refuse_invalid_dates),
-        lambda: run_for_each(spark, DIMENSIONS, lambda dimension: build_dimension(dimension, raw)),
-    )
+
+    def dates() -> tuple[DataFrame, int, DataFrame]:
+        spellings = checkpoint(date_spellings(raw))
+        raw_rows, members = run_together(
+            spark,
+            lambda: _screen(spellings, warehouse, refuse_invalid_dates),
+            lambda: build_dimension(DATE, spellings),
+        )
+        return spellings.withColumn("date_occ", parse_date("date_occ")), raw_rows, members
+
+    def areas() -> tuple[DataFrame, DataFrame]:
+        spellings = checkpoint(area_spellings(raw))
+        return spellings, build_dimension(AREA, spellings)
+
+    def others() -> dict[Dimension, DataFrame]:
+        return run_for_each(spark, (*CODED, STATUS, AGE_GROUP), lambda d: build_dimension(d, raw))
+
+    by_date, by_area, dimensions = run_together(spark, dates, areas, others)
+    date_usage, raw_rows, dimensions[DATE] = by_date
+    area_usage, dimensions[AREA] = by_area
     on_stage(Stage.SCREENED)
 
     with warehouse.rebuilding():
         warehouse.replace_dimensions(dimensions)
         on_stage(Stage.DIMENSIONS_WRITTEN)
 
-        stored = warehouse.dimensions()
+        stored, usage = warehouse.dimensions(), {DATE: date_usage, AREA: area_usage}
         facts = first_versions(fact_versions(raw, stored))
-        warehouse.replace_fact(arrange_full_load(facts, raw, raw_rows, stored))
+        warehouse.replace_fact(arrange_full_load(facts, raw_rows, usage, stored))
     on_stage(Stage.FACT_WRITTEN)
 
-    return load_summary(raw, warehouse.read())
+    return load_summary(raw_rows, warehouse.read())
 
 
-def _screen(raw: DataFrame, warehouse: Warehouse, refuse_invalid_dates: bool) -> None:
-    if not raw.where("dr_no IS NULL OR load_seq IS NULL").isEmpty():
+def _screen(spellings: DataFrame, warehouse: Warehouse, refuse_invalid_dates: bool) -> int:
+    """The number of raw rows, if they can be loaded."""
+    raw_rows, unloadable = spellings.groupBy().sum("raw_rows", "unloadable_rows").first()
+    if unloadable:
         raise RefusedInputError("every raw row needs a dr_no and a load_seq")
-    unreadable = warehouse.audit.write("invalid_dates", invalid_dates(raw))
+    unreadable = warehouse.audit.write("invalid_dates", invalid_dates(spellings))
     if refuse_invalid_dates and not unreadable.isEmpty():
         raise RefusedInputError(f"invalid dates, listed in {warehouse.audit.path('invalid_dates')}")
+    return raw_rows or 0

@@ -7,12 +7,15 @@ from blotter import schemas
 from blotter.errors import UnfinishedBuildError
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import union_all
-from blotter.operators.joins import narrowed_to, without_keys
+from blotter.operators.joins import without_keys
+from blotter.operators.key_ranges import clustered, rows_near
 from blotter.session import run_together
+from blotter.sources import filesystem
 from blotter.sources.batches import BatchTable
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse.incremental import quarantine_unnumbered
-from blotter.warehouse.revisions import original_versions, superseding_versions
+from blotter.warehouse.revisions import VERSION, original_versions, superseding_versions
 
 BASE_TABLE = "current_reports/base"
 REVISIONS_TABLE = "current_reports/revisions"
@@ -28,7 +31,8 @@ class CurrentReports:
     Corrections reach reports of any age, so replacing rows where they lie would rewrite nearly
     every file for each delivery. A merge instead stores only the rows that win, and the base is
     written anew once these have piled up. Either is a single write that takes effect when it ends,
-    so a merge that stops has changed nothing or everything, and is simply run again.
+    so a merge that stops has changed nothing or everything, and is simply run again. Both are sorted
+    by `dr_no`, so a merge reads them only near the reports that it is given.
     """
 
     def __init__(self, namespace: Namespace, compaction_share: float = COMPACTION_SHARE) -> None:
@@ -39,39 +43,44 @@ class CurrentReports:
     def create_if_absent(self, raw: DataFrame) -> None:
         """Start the table with the first version of each report in `raw`, unless it exists."""
         if self._bases.finished_batches() == 0:
-            self._bases.write(0, conform(original_versions(raw), CURRENT_REPORT))
+            self._write_base(conform(original_versions(raw), CURRENT_REPORT))
 
     def read(self) -> DataFrame:
         """The table as it is now."""
         base, log = self._parts()
-        revisions = log.finished(CURRENT_REPORT)
+        revisions = log.batches.finished(CURRENT_REPORT)
         unrevised = without_keys(base, revisions, "dr_no")
         return conform(unrevised.unionByName(_last_merged(revisions)), CURRENT_REPORT)
 
     def merge(self, feed: DataFrame) -> None:
         """Replace or insert each report of which the feed has a newer version."""
         base, log = self._parts()
-        stored = union_all([base, log.finished(CURRENT_REPORT)])
-        held = _last_merged(narrowed_to(stored, feed, "dr_no"))
-        newer = superseding_versions(held.select("dr_no", "entered_at", "load_seq", "action"), feed)
+        batch_id = log.batches.finished_batches()
+        stored = [rows_near(base, feed, "dr_no").select(*VERSION.names), log.search(batch_id, feed)]
+        newer = superseding_versions(_last_merged(union_all(stored)), feed)
         run_together(
             self._namespace.spark,
-            lambda: log.write(log.finished_batches(), conform(newer, CURRENT_REPORT)),
+            lambda: log.write(batch_id, conform(newer, CURRENT_REPORT)),
             lambda: quarantine_unnumbered(feed, self._namespace),
         )
-        if log.finished(CURRENT_REPORT).count() > self._compaction_share * base.count():
+        folders = self._namespace.path(log.name), self._bases.path(self._bases.finished_batches() - 1)
+        log_bytes, base_bytes = (filesystem.folder_size(self._namespace.spark, f) for f in folders)
+        if log_bytes > self._compaction_share * base_bytes:
             self.compact()
 
     def compact(self) -> None:
         """Write the whole table as a new base without revisions."""
-        self._bases.write(self._bases.finished_batches(), self.read())
+        self._write_base(self.read())
 
-    def _parts(self) -> tuple[DataFrame, BatchTable]:
+    def _write_base(self, reports: DataFrame) -> None:
+        self._bases.write(self._bases.finished_batches(), clustered(reports, "dr_no"))
+
+    def _parts(self) -> tuple[DataFrame, KeyedLog]:
         """The latest base and the log of its revisions."""
         base_id = self._bases.finished_batches() - 1
         if base_id < 0:
             raise UnfinishedBuildError(f"{self._namespace.path(BASE_TABLE)} has not been created")
-        log = BatchTable(self._namespace, f"{REVISIONS_TABLE}-{base_id}")
+        log = KeyedLog(self._namespace, f"{REVISIONS_TABLE}-{base_id}", "dr_no", VERSION)
         return self._bases.read(base_id, CURRENT_REPORT), log
 
 

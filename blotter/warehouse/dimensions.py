@@ -64,7 +64,6 @@ CODED = (CRIME, PREMIS, WEAPON)
 FROM_REPORTS = (DATE, AREA, *CODED, STATUS)
 DIMENSIONS = (*FROM_REPORTS, AGE_GROUP)
 NATURAL_KEYS = tuple(name for dimension in FROM_REPORTS for name in dimension.natural_key)
-DESCRIPTIONS = tuple(dimension.description for dimension in DIMENSIONS if dimension.description)
 
 
 def age_groups(spark: SparkSession) -> DataFrame:

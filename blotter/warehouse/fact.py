@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.functions.ages import age_band_key
@@ -11,7 +12,8 @@ from blotter.functions.codes import normalize_code
 from blotter.functions.dates import parse_date
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import lookup_key
-from blotter.operators.layout import tiled
+from blotter.operators.layout import counted_cuts, tiled, tiled_by
+from blotter.session import run_together
 from blotter.sources.namespace import conform
 from blotter.warehouse.dimensions import AGE_GROUP, AREA, CODED, DATE, STATUS, Dimension
 
@@ -62,16 +64,30 @@ def fact_versions(reports: DataFrame, dimensions: Mapping[Dimension, DataFrame])
 
 
 def arrange_full_load(
-    facts: DataFrame, raw: DataFrame, raw_rows: int, dimensions: Mapping[Dimension, DataFrame]
+    facts: DataFrame,
+    raw_rows: int,
+    usage: Mapping[Dimension, DataFrame],
+    dimensions: Mapping[Dimension, DataFrame],
 ) -> DataFrame:
-    """The facts of a whole raw table, laid out for filters on date and area."""
-    sample = resolve_keys(_sample(raw, raw_rows), {d: dimensions[d] for d in (DATE, AREA)})
-    return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", _files(raw_rows), sample)
+    """The facts of a whole raw table, laid out for filters on date and area.
+
+    `usage` has, for each of the two, the natural keys that occur and their `raw_rows`.
+    """
+
+    def cuts(dimension: Dimension, side: int) -> list[float]:
+        members, key = dimensions[dimension], dimension.key
+        keyed = lookup_key(usage[dimension], members, dimension.natural_key, key)
+        counts = keyed.groupBy(key).agg(F.sum("raw_rows").alias("raw_rows"))
+        return counted_cuts(counts, key, "raw_rows", side)
+
+    def cutter(side: int) -> list[list[float]]:
+        return run_together(facts.sparkSession, lambda: cuts(DATE, side), lambda: cuts(AREA, side))
+
+    return tiled_by(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", _files(raw_rows), cutter)
 
 
-def arrange_increment(facts: DataFrame) -> DataFrame:
-    """The same layout for the facts of one delivery, which are read several times."""
-    rows = facts.count()
+def arrange_increment(facts: DataFrame, rows: int) -> DataFrame:
+    """The same layout for the `rows` stored facts of one delivery."""
     files = min(_files(rows), rows // FACTS_PER_SMALL_FILE)
     return tiled(conform(facts, schemas.FACT), LAYOUT_KEYS, "dr_no", files, _sample(facts, rows))
 

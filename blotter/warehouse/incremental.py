@@ -1,47 +1,72 @@
 """Idempotent loads: add what is missing and never change what is stored.
 
-Every step appends only the rows that it doesn't find, and members are stored before the facts that
-need them. A load that stopped halfway is therefore finished by running it again.
+Every step adds only the rows that it doesn't find, and members are stored before the facts that
+need them. A load that stopped halfway is therefore finished by running it again. Stored keys are
+looked up in sorted files, so the cost of a load follows the delivery and not the table.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from blotter import schemas
+from blotter.errors import UnfinishedBuildError
 from blotter.operators.dedupe import absent_rows, first_per_key
+from blotter.operators.key_ranges import clustered
 from blotter.operators.members import filter_not_null
+from blotter.schemas import BIGINT, TEXT
 from blotter.session import run_for_each, run_together
 from blotter.sources import filesystem
-from blotter.sources.namespace import Namespace
-from blotter.sources.scratch import materialize
-from blotter.warehouse.dimensions import (
-    DESCRIPTIONS,
-    FROM_REPORTS,
-    Dimension,
-    members_of,
-    new_members,
-)
-from blotter.warehouse.fact import arrange_increment, resolve_keys
+from blotter.sources.namespace import Namespace, conform
+from blotter.warehouse.dimensions import FROM_REPORTS, Dimension, members_of, new_members
+from blotter.warehouse.fact import arrange_increment, fact_versions, first_versions
 from blotter.warehouse.star import Warehouse
 
-DELIVERY_LOAD = "deliveries"
+DELIVERY_SOURCE = "delivery"
 UNNUMBERED_TABLE = "reports_without_number"
+ADMITTED = schemas.combined(
+    schemas.FACT, schemas.columns(source=TEXT, load_seq=BIGINT, replaces_batch=BIGINT)
+)
 
 
-def load_delivery(delivery: DataFrame, warehouse: Warehouse) -> None:
-    """Add a delivery's new members, and the first version of each report that the fact lacks."""
-    reports = admit_delivery(delivery, warehouse)
-    star = warehouse.read()
-    offered = reports.drop(*DESCRIPTIONS)
-    unseen = materialize(absent_rows(star.fact, offered, "dr_no", ["load_seq"]))
-    if not unseen.isEmpty():
-        facts = resolve_keys(unseen, star.dimensions)
-        warehouse.append_to_load(arrange_increment(facts), DELIVERY_LOAD)
+def load_delivery(delivery: DataFrame, warehouse: Warehouse, stream: str | None = None) -> None:
+    """Add a delivery's new members, and the first version of each report that the fact lacks.
+
+    The batches of one named `stream` count as a single delivery: a lower `load_seq` replaces the
+    fact that an earlier batch made of a higher one.
+
+    Facts are entered in the warehouse's ledger before they are published, and whichever load comes
+    next publishes those that were left over.
+    """
+    warehouse.require_finished_build()
+    ledger = warehouse.ledger()
+    batch_id = ledger.batches.finished_batches()
+    if batch_id == 0:
+        raise UnfinishedBuildError(f"{warehouse.namespace.root} has no ledger; build or repair it")
+    if batch_id > 1:
+        _publish(warehouse, batch_id - 1)
+
+    reports, history = run_together(
+        warehouse.spark,
+        lambda: admit_delivery(delivery, warehouse),
+        lambda: ledger.search(batch_id, delivery),
+    )
+    latest = F.max(F.struct("batch_id", "source", "load_seq")).alias("held")
+    overtakes = (F.col("held.source") == F.lit(stream)) & F.expr("load_seq < held.load_seq")
+    admitted = (
+        first_versions(fact_versions(reports, warehouse.dimensions()))
+        .join(history.groupBy("dr_no").agg(latest), "dr_no", "left")
+        .where(F.isnull("held") | overtakes)
+        .withColumn("source", F.lit(stream or DELIVERY_SOURCE))
+        .withColumn("replaces_batch", F.col("held.batch_id"))
+    )
+    ledger.write(batch_id, conform(admitted, ADMITTED))
+    _publish(warehouse, batch_id)
 
 
 def admit_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Set aside rows without `dr_no`, store the members that the others need, and return those."""
-    warehouse.require_finished_build()
     reports = delivery.where("dr_no IS NOT NULL")
     run_together(
         warehouse.spark,
@@ -71,9 +96,29 @@ def insert_if_absent(namespace: Namespace, table: str, incoming: DataFrame, key:
         added = absent_rows(namespace.read(table, incoming.schema), incoming, key, ["load_seq"])
     else:
         added = first_per_key(filter_not_null(incoming, key), [key], ["load_seq"])
-    namespace.append(table, added)
+    namespace.append(table, clustered(added, key))
 
 
 def quarantine_unnumbered(delivery: DataFrame, namespace: Namespace) -> None:
     """Keep each row without `dr_no` once, however often it is delivered."""
-    insert_if_absent(namespace, UNNUMBERED_TABLE, delivery.where("dr_no IS NULL"), "load_seq")
+    unnumbered = delivery.where("dr_no IS NULL")
+    if not unnumbered.isEmpty():
+        insert_if_absent(namespace, UNNUMBERED_TABLE, unnumbered, "load_seq")
+
+
+def _publish(warehouse: Warehouse, batch_id: int) -> None:
+    """Show a ledger batch to readers. New facts come first, so no stop ever hides a report."""
+    batches = warehouse.ledger().batches
+    marker = f"{batches.path(batch_id)}/_PUBLISHED"
+    if filesystem.exists(warehouse.spark, marker):
+        return
+    admitted = batches.read(batch_id, ADMITTED)
+    source, rows, replacing = admitted.selectExpr(
+        "max(source)", "count(*)", "count(replaces_batch)"
+    ).first()
+    if rows:
+        warehouse.publish_load(arrange_increment(admitted, rows), f"{source}.{batch_id}")
+    if replacing:
+        overtaking = admitted.where("replaces_batch IS NOT NULL")
+        warehouse.withdraw(overtaking.withColumn("load_id", F.expr("source || '.' || replaces_batch")))
+    filesystem.leave_marker(warehouse.spark, marker)

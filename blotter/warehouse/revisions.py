@@ -7,16 +7,19 @@ from blotter import schemas
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.members import filter_not_null
 from blotter.operators.runs import validity_periods
+from blotter.schemas import BIGINT, LOCAL_TIME, TEXT
 from blotter.warehouse.fact import first_versions, with_natural_keys
 
 # What deliveries have done to a report since the raw table was loaded.
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+# All that must be known of a stored row to decide whether a delivered one supersedes it.
+VERSION = schemas.columns(dr_no=BIGINT, load_seq=BIGINT, entered_at=LOCAL_TIME, action=TEXT)
 
 
 def original_versions(raw: DataFrame) -> DataFrame:
     """Each report's first raw row as a version that any delivered one will supersede."""
     return first_versions(raw).withColumns(
-        {"entered_at": F.lit(None).cast(schemas.LOCAL_TIME), "action": F.lit(KEPT)}
+        {"entered_at": F.lit(None).cast(LOCAL_TIME), "action": F.lit(KEPT)}
     )
 
 

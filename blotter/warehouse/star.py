@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.errors import LiveWarehouseError, UnfinishedBuildError
 from blotter.operators.frames import constant_rows, no_rows
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import broadcast_if_small, without_keys
 from blotter.session import run_for_each, run_together
 from blotter.sources import filesystem
 from blotter.sources.exports import export_csv
 from blotter.sources.inputs import read_input
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.namespace import Namespace, conform
 from blotter.warehouse.dimensions import AGE_GROUP, DIMENSIONS, FROM_REPORTS, Dimension, age_groups
 
 FACT_TABLE = "fact_crime"
 FULL_LOAD = "full"
 BUILD_MARKERS = "_builds"
+WITHDRAWN_TABLE = "ledger/withdrawn_facts"
+WITHDRAWN = schemas.columns(dr_no=schemas.BIGINT, load_id=schemas.TEXT)
+# Who added a report's fact, and from which row. Both are null for the facts of the full build.
+HELD_REPORT = schemas.columns(dr_no=schemas.BIGINT, source=schemas.TEXT, load_seq=schemas.BIGINT)
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,8 @@ class Warehouse:
     """The eight tables of the star in a namespace.
 
     The fact is partitioned by `load_id`, which tells the full build's rows from those of later
-    loads. Tables are replaced only inside `rebuilding`; at all other times they only grow.
+    loads. Tables are replaced only inside `rebuilding`; at all other times they only grow. A fact
+    that a stream takes back stays in its file and is listed as withdrawn.
     """
 
     namespace: Namespace
@@ -102,12 +108,25 @@ class Warehouse:
     def read(self) -> Star:
         """The stored star as it is now."""
         self.require_finished_build()
-        return Star(self.namespace.read(FACT_TABLE, schemas.FACT), self.dimensions())
+        return Star(self.facts(), self.dimensions())
 
-    def facts_by_load(self) -> DataFrame:
-        """The fact with the `load_id` of each row."""
+    def facts(self, source: str | None = None) -> DataFrame:
+        """The facts that have not been withdrawn: all, or those loaded by one `source`."""
         schema = schemas.combined(schemas.FACT, schemas.columns(load_id=schemas.TEXT))
-        return self.namespace.read(FACT_TABLE, schema)
+        facts = self.namespace.read(FACT_TABLE, schema)
+        if source:
+            facts = facts.where(F.col("load_id").startswith(f"{source}."))
+        if self.namespace.has(WITHDRAWN_TABLE):
+            withdrawn = self.namespace.read(WITHDRAWN_TABLE, WITHDRAWN)
+            facts = without_keys(facts, withdrawn, *WITHDRAWN.names)
+        return facts.drop("load_id")
+
+    def ledger(self) -> KeyedLog:
+        """The fact's report numbers, sorted, so that a load needn't open the fact to know them.
+
+        Batch 0 is that of the full build, and each later load adds one.
+        """
+        return KeyedLog(self.namespace, f"ledger/build-{self.last_build()}", "dr_no", HELD_REPORT)
 
     def last_build(self) -> int:
         """The number of the build that was started last, or 0. Keys hold only within one build."""
@@ -144,24 +163,25 @@ class Warehouse:
 
     def replace_fact(self, facts: DataFrame) -> None:
         """Create or replace the whole fact, later loads included."""
-        self._require_rebuild()
-        loaded = conform(facts, schemas.FACT).withColumn("load_id", F.lit(FULL_LOAD))
-        self.namespace.write(FACT_TABLE, loaded, ["load_id"])
+        self._write_full_load(facts)
+        self._open_ledger(self.namespace.read(FACT_TABLE, schemas.FACT))
 
-    def write_load(self, facts: DataFrame, load_id: str) -> None:
-        """Store the facts of a later load in place of any earlier attempt at it."""
-        self.namespace.write(_partition(load_id), conform(facts, schemas.FACT))
+    def publish_load(self, facts: DataFrame, load_id: str) -> None:
+        """Store the facts of a later load, unless an earlier attempt has stored them all."""
+        if not self.namespace.has(_partition(load_id)):
+            self.namespace.write(_partition(load_id), conform(facts, schemas.FACT))
 
-    def append_to_load(self, facts: DataFrame, load_id: str) -> None:
-        """Add to the facts of a later load."""
-        self.namespace.append(_partition(load_id), conform(facts, schemas.FACT))
+    def withdraw(self, facts: DataFrame) -> None:
+        """Hide the facts with the given `dr_no` and `load_id` from readers."""
+        self.namespace.append(WITHDRAWN_TABLE, conform(facts, WITHDRAWN))
 
     def replace(self, star: Star) -> None:
         """Make the warehouse a copy of a star that is stored elsewhere."""
         with self.rebuilding():
             run_together(
                 self.spark,
-                lambda: self.replace_fact(star.fact),
+                lambda: self._write_full_load(star.fact),
+                lambda: self._open_ledger(star.fact),
                 lambda: self.replace_dimensions(star.dimensions),
             )
 
@@ -174,12 +194,28 @@ class Warehouse:
     def register_views(self, database: str) -> None:
         """Offer the eight tables to SQL users as views in a catalog database."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", args=[database])
+        self.require_finished_build()
+        if not self.namespace.has(WITHDRAWN_TABLE):
+            self.withdraw(no_rows(self.spark, WITHDRAWN))
+
+        def files(name: str) -> str:
+            return f"parquet.{_quoted(filesystem.qualified(self.spark, self.namespace.path(name)))}"
+
         for name, rows in self.read().tables().items():
-            view = f"{_quoted(database)}.{name}"
-            folder = filesystem.qualified(self.spark, self.namespace.path(name))
-            files = f"parquet.{_quoted(folder)}"
-            columns = ", ".join(rows.columns)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
+            query = f"SELECT {', '.join(rows.columns)} FROM {files(name)}"
+            if name == FACT_TABLE:
+                query += f" ANTI JOIN {files(WITHDRAWN_TABLE)} USING (dr_no, load_id)"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}")
+
+    def _write_full_load(self, facts: DataFrame) -> None:
+        self._require_rebuild()
+        loaded = conform(facts, schemas.FACT).withColumn("load_id", F.lit(FULL_LOAD))
+        self.namespace.write(FACT_TABLE, loaded, ["load_id"])
+
+    def _open_ledger(self, facts: DataFrame) -> None:
+        self.ledger().write(0, facts.select("dr_no").where("dr_no IS NOT NULL").distinct())
+        if self.namespace.has(WITHDRAWN_TABLE):
+            self.namespace.write(WITHDRAWN_TABLE, no_rows(self.spark, WITHDRAWN))
 
     def _require_rebuild(self) -> None:
         if self.is_built():

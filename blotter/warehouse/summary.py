@@ -7,18 +7,16 @@ from blotter import schemas
 from blotter.functions.dates import parse_date, period_of
 from blotter.functions.places import division
 from blotter.operators.dedupe import first_per_key
-from blotter.operators.joins import narrowed_to
 from blotter.operators.members import filter_not_null
-from blotter.schemas import BIGINT, INT, LOCAL_TIME, TEXT
+from blotter.schemas import BIGINT, INT, TEXT
 from blotter.sources.batches import BatchTable, add_to_totals
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.namespace import Namespace
-from blotter.warehouse.revisions import original_versions, superseding_versions
+from blotter.warehouse.revisions import VERSION, original_versions, superseding_versions
 
 CELL = ("division", "period")
 MONTHLY_COUNTS = schemas.columns(division=TEXT, period=INT, incidents=BIGINT)
-PLACEMENT = schemas.columns(
-    dr_no=BIGINT, load_seq=BIGINT, entered_at=LOCAL_TIME, action=TEXT, division=TEXT, period=INT
-)
+PLACEMENT = schemas.combined(VERSION, schemas.columns(division=TEXT, period=INT))
 
 
 class MonthlySummary:
@@ -30,7 +28,7 @@ class MonthlySummary:
     """
 
     def __init__(self, namespace: Namespace) -> None:
-        self._ledger = BatchTable(namespace, "report_placements")
+        self._ledger = KeyedLog(namespace, "report_placements", "dr_no", PLACEMENT)
         self._totals = BatchTable(namespace, "monthly_summary")
 
     def create_if_absent(self, raw: DataFrame) -> DataFrame:
@@ -43,8 +41,7 @@ class MonthlySummary:
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply a delivery and return the counts. Applying it again changes nothing."""
         batch_id = self._totals.finished_batches()
-        history = narrowed_to(self._ledger.before(batch_id, PLACEMENT), feed, "dr_no")
-        held = first_per_key(history, ["dr_no"], [F.desc("batch_id")])
+        held = first_per_key(self._ledger.search(batch_id, feed), ["dr_no"], [F.desc("batch_id")])
         newer = superseding_versions(held, _placed(feed, "entered_at"))
         moves = self._ledger.write(batch_id, newer)
         changes = _counted(moves, +1).unionByName(_counted(moves.select("replaced.*"), -1))

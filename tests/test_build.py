@@ -101,15 +101,16 @@ def test_fact_keys(built):
 
 
 def test_load_summary(raw, built):
-    (summary,) = tuples(integrity.load_summary(raw, built.read()))
+    (summary,) = tuples(integrity.load_summary(raw.count(), built.read()))
     assert summary == (12, 11, 4, 5, 5, 3, 5, 4, 8, 1, 3, 0, 0, 0, 0, 0, 4)
 
 
 def test_raw_table_and_star_give_the_same_incidents(raw, built):
     direct, stored = Incidents.from_reports(raw), Incidents.from_star(built.read())
     partial_area = ("area", "rpt_dist_no")
-    assert_same_rows(stored.rows.drop(*partial_area), direct.rows.drop(*partial_area))
-    assert_same_rows(stored.in_divisions().rows, direct.in_divisions().rows)
+    own_keys = ("crime_key", "premis_key", "weapon_key")
+    assert_same_rows(*(each.rows.drop(*own_keys, *partial_area) for each in (stored, direct)))
+    assert_same_rows(*(each.in_divisions().rows.drop(*own_keys) for each in (stored, direct)))
     flags = weapons.weapon_flags(stored)
     assert_same_rows(flags, weapons.weapon_flags(direct))
     assert tuples(flags.where("flag_by_desc = 1"), "dr_no") == [(1,), (4,), (8,)]
@@ -190,7 +191,7 @@ def test_single_tables_of_a_finished_warehouse_are_not_replaced(built):
 )
 def test_a_stopped_rebuild_is_unreadable_until_rerun(spark, raw, built, warehouse, table, after):
     build_warehouse(reports(spark, [{"dr_no": 999, "crm_cd": 5}]), warehouse)
-    warehouse.append_to_load(built.read().fact, "later")
+    warehouse.publish_load(built.read().fact, "later")
     bystander = warehouse.namespace.write("notes", spark.range(3))
     with stop_at_write(table, after=after), pytest.raises(Stop):
         build_warehouse(raw, warehouse)

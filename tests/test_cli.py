@@ -1,9 +1,14 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from blotter import cli, schemas
 from blotter.analytics.incidents import Incidents
+from blotter.warehouse.dimensions import CRIME
+from blotter.warehouse.incremental import load_delivery
 from blotter.warehouse.star import Star, Warehouse
-from tests.builders import ORDINARY_REPORT, csv_line, feed
+from tests.builders import ORDINARY_REPORT, csv_line, feed, reports
 from tests.support import tuples
 
 
@@ -44,7 +49,44 @@ def test_failures_set_the_exit_status(spark, small_data, tmp_path, capsys):
     assert "orphan" in capsys.readouterr().err
     assert blotter("repair", "--warehouse", tmp_path, "--target", tmp_path) == 1
     assert blotter("repair", "--warehouse", tmp_path, "--target", tmp_path / "sound") == 0
-    assert blotter("validate", "--warehouse", tmp_path / "sound") == 0
+    gaps_of_the_source = ["--allow-null", "date_key", "area_key"]
+    assert blotter("validate", "--warehouse", tmp_path / "sound", *gaps_of_the_source) == 0
+
+
+def test_validate_refuses_doubles_wrong_bands_and_missing_reports(spark, tmp_path, capsys):
+    reports(spark, [{}, {}]).write.parquet(raw := str(tmp_path / "raw"))
+    assert blotter("build", "--raw", raw, "--warehouse", tmp_path / "sound") == 0
+    assert blotter("validate", "--raw", raw, "--warehouse", tmp_path / "sound") == 0
+    star = Warehouse.at(spark, str(tmp_path / "sound")).read()
+    fact, crimes = star.fact, star.dimensions[CRIME]
+    doubled = crimes.union(crimes.limit(1).withColumn("crime_key", F.lit(99)))
+    damages = {
+        "primary_key of fact_crime": Star(fact.withColumn("dr_no", F.lit(1)), star.dimensions),
+        "natural_key of dim_crime": Star(fact, star.dimensions | {CRIME: doubled}),
+        "age_band of fact_crime": Star(fact.withColumn("vict_age", F.lit(5)), star.dimensions),
+        "row_count of fact_crime": Star(fact.limit(1), star.dimensions),
+    }
+    for finding, damaged in damages.items():
+        Warehouse.at(spark, str(tmp_path / "damaged")).replace(damaged)
+        assert blotter("validate", "--raw", raw, "--warehouse", tmp_path / "damaged") == 1
+        assert re.search(rf"not accepted: \d x {finding}$", capsys.readouterr().err)
+
+
+def test_a_report_covers_new_loads_unless_years_or_limits_exclude_them(spark, warehouse, tmp_path):
+    warehouse.reset()
+    load_delivery(feed(spark, [{}, *[{"date_occ": "3/1/2026"}] * 2]), warehouse)
+    where = ["--warehouse", warehouse.namespace.root, "--target", tmp_path]
+
+    def reported(name, *options):
+        assert blotter("report", name, *where, *options) == 0
+        return tuples(spark.read.csv(str(tmp_path / name), header=True), "incidents")
+
+    assert reported("division-volatility") == [("3",)]
+    assert reported("division-volatility", "--years", 2020, 2025) == [("1",)]
+    assert reported("areas", "--years", 2026, 2026) == [("2",)]
+    assert reported("top-risk-premises", "--premise-limit", 2, "--division-limit", 2) == [("3",)]
+    assert reported("top-risk-premises", "--premise-limit", 2, "--division-limit", 3) == []
+    assert blotter("report", "areas", *where, "--premise-limit", 2) == 1
 
 
 def test_a_second_dashboard_run_replaces_the_first(spark, tmp_path):

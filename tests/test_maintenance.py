@@ -10,6 +10,7 @@ from blotter.errors import LiveWarehouseError, UnfinishedBuildError
 from blotter.functions.codes import UNKNOWN_LABEL
 from blotter.quality import reconciliation
 from blotter.quality.integrity import age_mapping, require_sound_build
+from blotter.sources.archive import DeliveryArchive
 from blotter.sources.namespace import Namespace
 from blotter.warehouse import corrections
 from blotter.warehouse.build import build_warehouse
@@ -56,7 +57,7 @@ def test_a_second_load_writes_no_file_to_the_star(spark, warehouse):
     assert_delivery_is_loaded_once(spark, warehouse)
 
 
-@pytest.mark.parametrize("table", ["dim_crime", "fact_crime"])
+@pytest.mark.parametrize("table", ["dim_crime", "ledger", "fact_crime"])
 def test_a_stopped_load_is_finished_by_running_it_again(spark, warehouse, table):
     build_warehouse(reports(spark, [{}]), warehouse)
     with stop_at_write(table), pytest.raises(Stop):
@@ -223,3 +224,24 @@ def test_a_repaired_star_passes_every_check_and_loses_nothing(spark, request, wa
     assert undisputed.count() + doubtful.count() == damaged.fact.count()
     with pytest.raises(LiveWarehouseError):
         repair_star(star, warehouse)
+
+
+def test_readers_of_an_archive_get_the_loads_or_their_compaction(spark, namespace):
+    archive = DeliveryArchive(namespace)
+    repeated = {"load_seq": 1, "dr_no": None, "entered_at": MONDAY, "status": ""}
+    archive.add(feed(spark, [repeated, repeated, {"entered_at": TUESDAY}, {"status": None}]))
+    loads = tuples(archive.read())
+    assert len(archive.read().inputFiles()) == 3
+    for after in (False, True):
+        with stop_at_write("compacted", after=after), pytest.raises(Stop):
+            archive.compact()
+        assert tuples(archive.read()) == loads
+
+    for _ in range(2):
+        archive.compact()
+        compacted = tuples(archive.read(), "load_seq", "status", "copies")
+        assert compacted == [(1, "", 2), (3, "OP", 1), (4, None, 1)]
+    archive.add(feed(spark, [repeated]))
+    archive.compact()
+    assert tuples(archive.read(), "load_seq", "copies") == [(1, 3), (3, 1), (4, 1)]
+    assert len(archive.read().inputFiles()) == 1

@@ -11,10 +11,10 @@ from blotter.sources import extracts
 from blotter.sources.inputs import read_extract_lines, read_feed
 from blotter.sources.namespace import Namespace
 from blotter.streaming import ingest, monitors
-from blotter.streaming.runtime import STATE_STORE_DEFAULTS, stream_table
+from blotter.streaming.runtime import INBOX, STATE_STORE_DEFAULTS, stream_table
 from blotter.streaming.warehouse_load import WarehouseStream
 from blotter.warehouse.build import build_warehouse
-from blotter.warehouse.star import Star
+from blotter.warehouse.star import WITHDRAWN_TABLE, Star
 from tests.builders import ORDINARY_REPORT, csv_line, feed, reports
 from tests.support import Stop, assert_same_rows, run_sql, stop_at_write, tuples
 
@@ -81,9 +81,9 @@ def test_warehouse_load(spark, messy_data, warehouse, deliver):
     warehouse.replace(prior)
     job = WarehouseStream(warehouse)
     failures = [
-        stop_at_write("admitted_facts"),
+        stop_at_write("ledger"),
         stop_at_write("fact_crime", after=True),
-        stop_at_write("fact_crime/load_id=stream-feed.2", after=True),
+        stop_at_write(WITHDRAWN_TABLE, after=True),
     ]
     for rows, failure in zip(scattered(read_feed(spark, messy_data)), failures):
         deliver(rows, job.start, failure)
@@ -95,6 +95,26 @@ def test_warehouse_load(spark, messy_data, warehouse, deliver):
         assert members.select(dimension.key).distinct().count() == members.count()
 
 
+def test_a_late_lower_version_never_hides_or_rewrites_published_facts(spark, warehouse, tmp_path):
+    warehouse.reset()
+    warehouse.register_views("streamed")
+    job, inbox = WarehouseStream(warehouse), str(tmp_path / "inbox")
+    feed(spark, [{"load_seq": 8}, {"load_seq": 9}]).write.parquet(inbox)
+    stream = stream_table(spark, inbox, schemas.FEED)
+    job.start(stream).awaitTermination()
+    published = set(warehouse.read().fact.inputFiles())
+
+    feed(spark, [{"load_seq": 1, "vict_age": 1}]).write.mode("append").parquet(inbox)
+    for table in ("fact_crime", WITHDRAWN_TABLE):
+        with stop_at_write(table), pytest.raises(StreamingQueryException, match="Stop"):
+            job.start(stream).awaitTermination()
+        assert set(tuples(warehouse.read().fact, "dr_no")) == {(1,), (2,)}
+    job.start(stream).awaitTermination()
+    assert published < set(warehouse.read().fact.inputFiles())
+    for fact in (warehouse.read().fact, spark.table("streamed.fact_crime")):
+        assert tuples(fact, "dr_no", "vict_age") == [(1, 1), (2, 30)]
+
+
 def test_a_rebuild_takes_the_facts_out_of_the_streams_hands(spark, warehouse, deliver):
     warehouse.reset()
     job = WarehouseStream(warehouse)
@@ -147,8 +167,17 @@ def test_csv_files_are_loaded_once_in_order_of_arrival(namespace, tmp_path):
 
 def test_a_replay_goes_on_where_it_stopped(spark, messy_data, namespace):
     job = replays.stream_quality_monitor
-    with stop_at_write("later"), pytest.raises(Stop):
+    with stop_at_write(INBOX, skip=1), pytest.raises(Stop):
         job(spark, messy_data, namespace.root)
     expected = run_sql(sql_definition(job), messy_data)
     for _ in range(2):
         assert_same_rows(job(spark, messy_data, namespace.root), expected)
+
+
+def test_a_replay_takes_in_what_the_feed_has_gained(spark, namespace, tmp_path):
+    first = [{"load_seq": number} for number in (10, 20, 30, 40)]
+    later = [{"load_seq": number} for number in (5, 20, 50)]
+    for rows, counted in ((first, (4, 0)), (later, (7, 1))):
+        feed(spark, rows).write.mode("append").parquet(f"{tmp_path}/incident_feed.parquet")
+        quality = replays.stream_quality_monitor(spark, str(tmp_path), namespace.root)
+        assert tuples(quality, "row_count", "repeated_rows") == [counted]
