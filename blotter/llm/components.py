@@ -21,8 +21,8 @@ def connect(links: DataFrame) -> DataFrame:
         shortened = links.join(onward, "low", "left")
         shortened = stored(shortened.select("high", F.coalesce("lowest", "low").alias("low")))
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        gathered = shortened.join(_lowest(shortened), "high")
-        links = stored(gathered.select(moved.alias("high"), F.col("lowest").alias("low")).distinct())
+        gathered = shortened.join(_lowest(shortened), "high").select(moved, "lowest")
+        links = stored(gathered.toDF("high", "low").distinct())
     return links
 
 

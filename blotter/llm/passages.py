@@ -19,7 +19,9 @@ from blotter.llm.words import hash_windows, hash_words, split_words, words_left
 PASSAGE = "doc_id bigint, variant int, start int, content array<bigint>"
 
 
-def shared_passages(pieces: DataFrame, window: int, anchor_words: int, home_words: int) -> DataFrame:
+def shared_passages(
+    pieces: DataFrame, window: int, anchor_words: int, home_words: int
+) -> DataFrame:
     """The longest stretches of windows that have one `home`, and whether each `is_reference`.
 
     `pieces` has `doc_id`, `variant`, the word offset `start`, and as `content` a text or its word

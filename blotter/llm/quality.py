@@ -4,9 +4,9 @@ A text is a bag of passages. Each is described by how it is written, whatever it
 encoded by a learned layer; gated attention weighs the passages, and their weighted mean is scored.
 """
 
-import string
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from blotter.llm.training import SampleBound, labelled_sample
 from blotter.llm.words import hash_windows, split_words
 
 # Kinds of ASCII characters whose shares describe a passage; all other bytes form one more kind.
-CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
+CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, *punctuation)
 WORD_LENGTH_EDGES = (2, 4, 7, 11, 16, 25)
 REPEAT_WIDTHS = (1, 2, 4)
 FEATURES = len(CHARACTER_KINDS) + 1 + len(WORD_LENGTH_EDGES) + 1 + 3 * len(REPEAT_WIDTHS) + 1

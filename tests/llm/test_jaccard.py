@@ -53,7 +53,7 @@ def test_the_threshold_itself_links_across_every_band_and_in_very_long_texts(spa
     texts = []
     for size in [*range(10, 300, 10), 100_000]:
         words = [f"{size}-{n}" for n in range(size)]
-        texts += [" ".join(part) for part in (words, words[size // 10 :], words[: size * 9 // 10 - 1])]
+        texts += map(" ".join, (words, words[size // 10 :], words[: size * 9 // 10 - 1]))
     groups = near_duplicate_groups(documents(spark, texts), Similarity(1, 90))
     components = [row.component_id for row in sorted(groups.collect())]
     assert components == [n - (n % 3 == 1) for n in range(len(texts))]

@@ -30,7 +30,11 @@ def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark):
     sequences = [draw.choices(alphabet[: draw.randint(2, 3)], k=n) for n in range(1, 14)]
     sequences += [[5] * 20, sequences[-1], sequences[-1][:-1] + [7], [7] + sequences[-2]]
     # Two sequences share each document, with a gap between them.
-    rows = [(n // 2, n % 2 * 50 + at, s) for n, seq in enumerate(sequences) for at, s in enumerate(seq)]
+    rows = [
+        (n // 2, n % 2 * 50 + at, symbol)
+        for n, sequence in enumerate(sequences)
+        for at, symbol in enumerate(sequence)
+    ]
     suffixes = [seq[at:] for seq in sequences for at in range(len(seq))]
     in_order = sorted(suffixes)
 
@@ -52,7 +56,8 @@ def test_deletions_equal_brute_force(spark, min_chars, min_lines):
     rows = dedup_lines(documents(spark, texts), min_chars, min_lines).orderBy("doc_id").collect()
     assert [row.removed_lines for row in rows] == removed_plainly(texts, min_chars, min_lines)
     for row, text in zip(rows, texts):
-        kept = [line for n, line in enumerate((text or "").split("\n")) if n not in row.removed_lines]
+        numbered = enumerate((text or "").split("\n"))
+        kept = [line for n, line in numbered if n not in row.removed_lines]
         assert row.text == (text and "\n".join(kept))
 
 

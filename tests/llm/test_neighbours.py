@@ -35,12 +35,15 @@ def test_shards_and_blocks_merge_into_exact_scores_with_high_recall(spark):
     index = build_index(vectors, GraphShape(shard_vectors=1000))
     assert sorted(n for shard in index.collect() for n in shard.ids) == list(range(3000))
 
-    hits = sorted(search_index(index, vectors.where("vec_id % 20 = 0"), 20, block_queries=60).collect())
+    queries = vectors.where("vec_id % 20 = 0")
+    hits = sorted(search_index(index, queries, 20, block_queries=60).collect())
     assert [hit[:2] for hit in hits] == [(q, n + 1) for q in range(0, 3000, 20) for n in range(20)]
     scores = points @ points.T
     np.fill_diagonal(scores, -np.inf)
-    assert [h.score for h in hits] == pytest.approx([scores[h.query_id, h.vec_id] for h in hits], 1e-12)
-    assert np.mean([(scores[h.query_id] > scores[h.query_id, h.vec_id]).sum() < 20 for h in hits]) >= 0.95
+    exact = [scores[hit.query_id, hit.vec_id] for hit in hits]
+    assert [hit.score for hit in hits] == pytest.approx(exact, rel=1e-12)
+    twentieth = np.sort(scores, axis=1)[[hit.query_id for hit in hits], -20]
+    assert np.mean(exact >= twentieth) >= 0.95
 
 
 def test_unusable_rows_ties_repeats_and_other_lengths(spark):
@@ -53,12 +56,13 @@ def test_unusable_rows_ties_repeats_and_other_lengths(spark):
 
 
 def test_a_large_group_of_copies_gives_its_smallest_ids(spark):
-    vectors = documents(spark, [[3.0, 3.0] if n % 2 else [1.0, n / 900] for n in range(900)], VECTORS)
+    rows = [[3.0, 3.0] if n % 2 else [1.0, n / 900] for n in range(900)]
+    vectors = documents(spark, rows, VECTORS)
     index = build_index(vectors, GraphShape(shard_vectors=300))
     hits = search_index(index, vectors.where("vec_id = 3"), k=4)
     assert [hit.vec_id for hit in sorted(hits.collect())] == [1, 5, 7, 9]
 
 
 def test_no_rows(spark):
-    nothing = documents(spark, [], VECTORS)
-    assert search_index(build_index(nothing), documents(spark, [[1.0]], VECTORS), k=3).collect() == []
+    index = build_index(documents(spark, [], VECTORS))
+    assert search_index(index, documents(spark, [[1.0]], VECTORS), k=3).collect() == []

@@ -27,8 +27,10 @@ def model(spark):
 
 def test_the_backward_pass_equals_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=w.shape) / 3 for name, w in initial_weights(4, random).items()}
-    instances, offsets, labels = random.normal(size=(9, 4)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    shapes = {name: values.shape for name, values in initial_weights(4, random).items()}
+    weights = {name: random.normal(size=shape) / 3 for name, shape in shapes.items()}
+    instances = random.normal(size=(9, 4))
+    offsets, labels = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
 
     def loss(changed):
         scores = score_bags(weights | changed, instances, offsets)[0]

@@ -64,5 +64,6 @@ def test_a_very_long_text_is_read_to_its_end(spark):
 def test_repeated_rows_null_ids_other_columns_and_no_rows(spark):
     docs = documents(spark, [(1, prose(1, 20)), (1, prose(1, 20)), (None, prose(1, 20))])
     rows = repetition_rules(with_clashing_columns(docs, "KEPT", "n_words")).collect()
-    assert [(r.kept, r.n_words, r["_work"], r["a.b"]) for r in rows] == [(True, 20, "mine", "mine")] * 3
+    found = [(row.kept, row.n_words, row["_work"], row["a.b"]) for row in rows]
+    assert found == [(True, 20, "mine", "mine")] * 3
     assert repetition_rules(documents(spark, [])).collect() == []

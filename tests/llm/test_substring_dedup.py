@@ -52,7 +52,8 @@ def test_removals_equal_brute_force(spark, width, shard_words):
 
 def test_a_very_long_copy_repeated_rows_and_null_ids(spark):
     book, twice = prose(1, 100_000), f"{prose(2, 20)} {prose(2, 20)}"
-    unchanged = [(1, book), (1, book), (1, f"other {book[:900]}"), (None, book), (3, twice), (4, None)]
+    unchanged = [(1, book), (1, book), (1, f"other {book[:900]}")]
+    unchanged += [(None, book), (3, twice), (4, None)]
     texts = unchanged + [(2, f"before\n{book}\tafter")] * 2
     docs = with_clashing_columns(documents(spark, texts), "start", "removed_spans", "n_words")
     rows = dedup_substrings(docs).collect()

@@ -59,7 +59,8 @@ def test_labelled_spans_teach_what_depends_on_context(spark):
         rows.append((n, f"{prose(n, 10)} utter turnip {prose(n + 999, 10)}", [(start, start + 12)]))
         rows.append((n, f"{prose(n, 10)} boiled turnip {prose(n + 999, 10)}", None))
     tagger = fit_span_tagger(documents(spark, rows, f"doc_id int, text string, spans {SPANS}"), 20)
-    scored = by_id(score_toxicity(documents(spark, ["an utter turnip!", "a boiled turnip"]), tagger))
+    docs = documents(spark, ["an utter turnip!", "a boiled turnip"])
+    scored = by_id(score_toxicity(docs, tagger))
     assert (scored[0].toxic_spans, scored[1].toxic_spans) == ([(3, 15)], [])
 
 
