@@ -11,7 +11,6 @@ from blotter.analytics.zones import armed_and_located, sent_to_neighbours
 from blotter.functions.dates import month_number, period_of, period_of_month_number
 from blotter.functions.places import CELL, map_cell
 from blotter.functions.statistics import poisson_log_tail
-from blotter.operators.dedupe import first_per_key
 from blotter.operators.numbering import surrogate_keys
 from blotter.sources.scratch import checkpoint
 

@@ -37,7 +37,7 @@ INCIDENT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Incidents:
-    """`rows` with the `INCIDENT_COLUMNS`, and the description that each coded member's key stands for.
+    """`rows` with the `INCIDENT_COLUMNS`, and the description behind each coded member's key.
 
     An analysis pays only for the columns that it uses. Descriptions can be long, so they stay
     apart and are joined after the rows have been counted.

@@ -107,7 +107,7 @@ def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 
 def delivery_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse compaction on a scratch archive of the feed's daily loads: stop once, then finish."""
+    """Rehearse compacting a scratch archive of the feed's daily loads: stop once, then finish."""
     archive = DeliveryArchive(Namespace.at(spark, None))
     archive.add(read_feed(spark, data_dir))
     with suppress(PlannedStop):

@@ -1,7 +1,7 @@
 """Jobs that replay an archived table through a streaming job, with a stop and restart halfway.
 
 Each returns what the streaming job has made of the whole table. Run again with the same `target`,
-a replay goes on where it stopped, takes in rows that the table has gained, and counts nothing twice.
+a replay goes on where it stopped, takes in what the table has gained, and counts nothing twice.
 """
 
 from collections.abc import Callable

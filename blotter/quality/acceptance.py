@@ -54,12 +54,9 @@ def acceptance_checks(
 
     tolerated = (F.col("check_name") == "null_key") & F.col("subject").isin(list(optional_keys))
     passed = (F.col("violations") == 0) | tolerated
-    accepted = F.bool_and(passed).over(Window.partitionBy())
-    return checkpoint(
-        union_all([checks(star.fact, FACT_TABLE, **of_fact), *of_dimensions, of_keys]).select(
-            "check_name", "subject", "violations", passed.alias("passed"), accepted.alias("accepted")
-        )
-    )
+    verdicts = {"passed": passed, "accepted": F.bool_and(passed).over(Window.partitionBy())}
+    findings = union_all([checks(star.fact, FACT_TABLE, **of_fact), *of_dimensions, of_keys])
+    return checkpoint(findings.select("check_name", "subject", "violations").withColumns(verdicts))
 
 
 def require_acceptance(checks: DataFrame) -> None:

@@ -31,8 +31,8 @@ class CurrentReports:
     Corrections reach reports of any age, so replacing rows where they lie would rewrite nearly
     every file for each delivery. A merge instead stores only the rows that win, and the base is
     written anew once these have piled up. Either is a single write that takes effect when it ends,
-    so a merge that stops has changed nothing or everything, and is simply run again. Both are sorted
-    by `dr_no`, so a merge reads them only near the reports that it is given.
+    so a merge that stops has changed nothing or everything, and is simply run again. Both are
+    sorted by `dr_no`, so a merge reads them only near the reports that it is given.
     """
 
     def __init__(self, namespace: Namespace, compaction_share: float = COMPACTION_SHARE) -> None:
@@ -63,8 +63,10 @@ class CurrentReports:
             lambda: log.write(batch_id, conform(newer, CURRENT_REPORT)),
             lambda: quarantine_unnumbered(feed, self._namespace),
         )
-        folders = self._namespace.path(log.name), self._bases.path(self._bases.finished_batches() - 1)
-        log_bytes, base_bytes = (filesystem.folder_size(self._namespace.spark, f) for f in folders)
+        log_bytes, base_bytes = (
+            filesystem.folder_size(self._namespace.spark, folder)
+            for folder in (self._namespace.path(log.name), self._bases.path(self._base_id()))
+        )
         if log_bytes > self._compaction_share * base_bytes:
             self.compact()
 
@@ -73,11 +75,14 @@ class CurrentReports:
         self._write_base(self.read())
 
     def _write_base(self, reports: DataFrame) -> None:
-        self._bases.write(self._bases.finished_batches(), clustered(reports, "dr_no"))
+        self._bases.write(self._base_id() + 1, clustered(reports, "dr_no"))
+
+    def _base_id(self) -> int:
+        return self._bases.finished_batches() - 1
 
     def _parts(self) -> tuple[DataFrame, KeyedLog]:
         """The latest base and the log of its revisions."""
-        base_id = self._bases.finished_batches() - 1
+        base_id = self._base_id()
         if base_id < 0:
             raise UnfinishedBuildError(f"{self._namespace.path(BASE_TABLE)} has not been created")
         log = KeyedLog(self._namespace, f"{REVISIONS_TABLE}-{base_id}", "dr_no", VERSION)

@@ -119,6 +119,6 @@ def _publish(warehouse: Warehouse, batch_id: int) -> None:
     if rows:
         warehouse.publish_load(arrange_increment(admitted, rows), f"{source}.{batch_id}")
     if replacing:
-        overtaking = admitted.where("replaces_batch IS NOT NULL")
-        warehouse.withdraw(overtaking.withColumn("load_id", F.expr("source || '.' || replaces_batch")))
+        replaced = admitted.selectExpr("dr_no", "source || '.' || replaces_batch AS load_id")
+        warehouse.withdraw(replaced.dropna())
     filesystem.leave_marker(warehouse.spark, marker)

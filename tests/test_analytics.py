@@ -327,11 +327,13 @@ def test_a_step_is_found_but_a_season_is_not(spark):
 
 def test_the_ends_of_reporting_and_stray_dates_are_no_steps(spark):
     steady = {100 * year + month: 20 for year in range(2019, 2023) for month in range(1, 13)}
-    everything = incidents(spark, monthly_reports({"A": steady | {190001: 1, 201705: 1, 203001: 1}}))
+    strays = {190001: 1, 201705: 1, 203001: 1}
+    everything = incidents(spark, monthly_reports({"A": steady | strays}))
     assert tuples(volatility.level_shifts(everything)) == [("A", 202001, 240, 240, 0)]
     sources = volatility.volatility_sources(everything)
     assert tuples(sources, "incidents", "stray_incidents", "trend_share") == [(963, 3, None)]
-    assert tuples(volatility.district_ranking(everything), "incidents", "empty_months") == [(963, 0)]
+    districts = volatility.district_ranking(everything)
+    assert tuples(districts, "incidents", "empty_months") == [(963, 0)]
 
 
 def test_without_years_every_dated_incident_counts(spark):

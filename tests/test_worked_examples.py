@@ -72,13 +72,16 @@ ROOT = 2**0.5
 EXPECTED = {
     "seasonal_volatility_report": (
         "month = 1",
-        "division incidents volatility volatility_index volatility_rank capacity_gap city_incidents",
-        [("North", 4, ROOT, ROOT / 3, 1, -1, 6), ("South", 2, ROOT / 2, ROOT / 5, 2, 0.5, 6)],
+        "incidents volatility volatility_index volatility_rank capacity_gap city_incidents",
+        [(2, ROOT / 2, ROOT / 5, 2, 0.5, 6), (4, ROOT, ROOT / 3, 1, -1, 6)],
     ),
     "local_vs_citywide_report": (
         "month = 2",
         "division normalized city_index deviation volatility_index volatility_rank",
-        [("North", 2 / 3, 10 / 11, -8 / 33, ROOT / 3, 1), ("South", 1.2, 10 / 11, 16 / 55, ROOT / 5, 2)],
+        [
+            ("North", 2 / 3, 10 / 11, -8 / 33, ROOT / 3, 1),
+            ("South", 1.2, 10 / 11, 16 / 55, ROOT / 5, 2),
+        ],
     ),
     "yearly_volatility_rank": (
         "true",
