@@ -67,6 +67,11 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 29)
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that can't overflow."""
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
     """Flat values as an Arrow column with one list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

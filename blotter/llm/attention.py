@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from blotter.llm.arrays import offsets_of, owners_of, ranges
+from blotter.llm.arrays import offsets_of, owners_of, ranges, sigmoid
 
 Weights = dict[str, np.ndarray]
 
@@ -45,7 +45,7 @@ def score_bags(
     bag, starts = owners_of(offsets), offsets[:-1]
     hidden = np.tanh(_product(instances, weights["encoder"]) + weights["encoder_bias"])
     content = np.tanh(_product(hidden, weights["content"]))
-    gate = _sigmoid(_product(hidden, weights["gate"]))
+    gate = sigmoid(_product(hidden, weights["gate"]))
     salience = (content * gate * weights["attention"]).sum(axis=1)
     attention = np.exp(salience - np.maximum.reduceat(salience, starts)[bag])
     attention /= np.add.reduceat(attention, starts)[bag]
@@ -72,7 +72,7 @@ def score_bags(
         }
 
     logits = (pooled * weights["output"]).sum(axis=1) + weights["output_bias"]
-    return _sigmoid(logits), attention, backward
+    return sigmoid(logits), attention, backward
 
 
 def fit_weights(
@@ -101,7 +101,3 @@ def fit_weights(
 def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A matrix product on one core; `@` would start a thread per core in every task."""
     return np.einsum("ij,jk->ik", left, right)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)

@@ -11,73 +11,86 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import SPANS, Columns, annotate, stored
+from blotter.llm.corpus import SPANS, Columns, annotate
 
 TOKEN = r"\p{L}+"
 WORD_END = "$"
 STEM_LENGTHS = (4, 5)
-MIN_DOCS = 2
-# Log-likelihood ratios: of a cue that stands alone, and of one needed to explain further documents.
-STRONG_EVIDENCE = 16.0
+MIN_DOCS = 3
+# Log-likelihood ratios: of a cue that explains further documents, and of one that is not needed to.
 WEAK_EVIDENCE = 8.0
+STRONG_EVIDENCE = 13.0
 
 
-def find_cues(sample: DataFrame, min_precision: float = 0.9) -> list[str]:
+def find_cues(sample: DataFrame, min_precision: float = 0.8) -> list[str]:
     """The cues of a bounded sample of `doc_id`, `text` and `label`. Whole words end in `$`.
 
-    After the clear cues, weaker ones are taken one by one for as long as they account for marked
-    documents that show no cue yet.
+    First come the cues that many unrelated documents show; the ordinary words of a much copied
+    document don't qualify. Weaker ones are then taken one by one for as long as they account for
+    marked documents that show no cue yet.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0))
-    word = F.concat("word", F.lit(WORD_END))
-    forms = F.array(word, *[F.substring(word, 1, length) for length in STEM_LENGTHS])
-    marked = F.col("label") == 1
-    candidates = (
-        sample.select("doc_id", "label", F.explode(words).alias("word"))
-        .select("doc_id", "label", F.explode(forms).alias("cue"))
-        .distinct()
-        .groupBy("cue")
-        .agg(
-            F.collect_list(F.when(marked, F.col("doc_id"))).alias("docs"),
-            F.count_if(~marked).alias("clean"),
-        )
-        .where(F.size("docs") >= MIN_DOCS)
-        .where(F.size("docs") >= min_precision * (F.size("docs") + F.col("clean")))
-        .orderBy(F.size("docs").desc(), F.length("cue"), "cue")
-        .collect()
-    )
-    sizes = sample.select("doc_id", "label", (F.length("text") + 1).alias("size")).collect()
-    unexplained = {row.doc_id: row.size for row in sizes if row.label == 1}
-    clean_size = 1 + sum(row.size for row in sizes if row.label != 1)
-
-    def evidence() -> list[float]:
-        size = sum(unexplained.values())
-        hits = (sum(doc in unexplained for doc in row.docs) for row in candidates)
-        chance = size / (size + clean_size)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
+    worded = sample.select("doc_id", (F.col("label") == 1).alias("marked"), words.alias("words"))
+    candidates = _candidates(worded, min_precision)
+    # Near copies mostly agree in the least hash of their pairs of words.
+    pairs = F.zip_with("words", F.array_prepend("words", ""), lambda a, b: F.xxhash64(a, b))
+    described = worded.withColumns({"size": F.size("words") + 1, "family": F.array_min(pairs)})
+    docs = described.drop("words").collect()
+    family = {doc.doc_id: doc.family for doc in docs}
+    unexplained = {doc.doc_id: doc.size for doc in docs if doc.marked}
+    clean_size = 1 + sum(doc.size for doc in docs if not doc.marked)
+
+    def evidence(hits: list[int]) -> list[float]:
+        chance = 1 - clean_size / (clean_size + sum(unexplained.values()))
         return [_log_ratio(n, row.clean, chance) for n, row in zip(hits, candidates)]
 
-    cues = []
-    chosen = [row for row, ratio in zip(candidates, evidence()) if ratio >= STRONG_EVIDENCE]
+    families = [len({family[doc] for doc in row.docs}) for row in candidates]
+    chosen = [
+        row
+        for row, unrelated, ratio in zip(candidates, families, evidence(families))
+        if ratio >= STRONG_EVIDENCE and 2 * unrelated >= len(row.docs)
+    ]
     while True:
-        cues.extend(row.cue for row in chosen)
         for doc in {doc for row in chosen for doc in row.docs}:
             unexplained.pop(doc, None)
-        ratios = evidence()
+        left = (unexplained.keys() & row.docs for row in candidates)
+        ratios = evidence([len({family[doc] for doc in docs}) for docs in left])
         if max(ratios, default=0) < WEAK_EVIDENCE:
-            return cues
-        chosen = [candidates[ratios.index(max(ratios))]]
+            return [row.cue for row in chosen]
+        chosen.append(candidates[ratios.index(max(ratios))])
 
 
 def mark_cues(sample: DataFrame) -> DataFrame:
-    """Add `spans`, the character offsets of the words that show a cue, to a bounded sample."""
-    sample = stored(sample)
+    """Add `spans`, the character offsets of the words that show a cue, to a stored sample."""
     marked_text = F.when(F.col("label") == 1, F.col("text")).otherwise("")
     return annotate(sample, partial(_spans, cues=find_cues(sample)), f"spans {SPANS}", marked_text)
 
 
+def _candidates(worded: DataFrame, min_precision: float) -> list[Row]:
+    """The precise enough words and stems, with their marked `docs` and number of `clean` ones."""
+
+    def forms(word: Column) -> Column:
+        whole = F.concat(word, F.lit(WORD_END))
+        return F.array(whole, *[F.substring(whole, 1, length) for length in STEM_LENGTHS])
+
+    shown = F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), forms)))
+    marked, n_marked = F.col("marked"), F.size("docs")
+    return (
+        worded.select("doc_id", "marked", F.explode(shown).alias("cue"))
+        .groupBy("cue")
+        .agg(
+            F.collect_list(F.when(marked, F.col("doc_id"))).alias("docs"),
+            F.count_if(~marked).alias("clean"),
+        )
+        .where((n_marked >= MIN_DOCS) & (n_marked >= min_precision * (n_marked + F.col("clean"))))
+        .orderBy(n_marked.desc(), F.length("cue"), "cue")
+        .collect()
+    )
+
+
 def _log_ratio(marked: int, clean: int, chance: float) -> float:
     """How much better a cue's own rate explains its documents than the rate `chance` does."""
     if marked < MIN_DOCS or (rate := marked / (marked + clean)) <= chance:

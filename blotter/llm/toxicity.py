@@ -4,6 +4,8 @@ A token is a stretch of letters in any case. It is described by itself, its firs
 and the token before it, so that unseen inflections of a toxic stem are found too.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,9 +23,10 @@ from blotter.llm.arrays import (
     row_maxima,
     runs,
     scrambled,
+    sigmoid,
     span_lists,
 )
-from blotter.llm.corpus import SPANS, Columns, annotate, map_blocks, whole_text
+from blotter.llm.corpus import SPANS, Columns, annotate, map_blocks, stored, whole_text
 from blotter.llm.crf import FEATURE_BITS, ChainField, fit_field
 from blotter.llm.cues import STEM_LENGTHS, mark_cues
 from blotter.llm.letters import fold_letters
@@ -32,21 +35,45 @@ from blotter.llm.training import SampleBound, labelled_sample
 ENDING_LENGTH = 4
 FEATURES_PER_TOKEN = len(STEM_LENGTHS) + 3
 TOKENS_PER_STEP = 8192
+SAMPLE_TASKS = 12
+# Until labels say otherwise, a document is toxic exactly if one of its tokens is.
+PRIOR_POOLING = (-4.0, 8.0, 0.0, 0.0)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and the logistic weights that pool its marginals into a document's score.
+
+    The weights are those of a constant, the highest marginal, and the logarithms of the expected
+    number and percentage of toxic tokens.
+    """
+
+    tagger: ChainField
+    pooling: Sequence[float] = PRIOR_POOLING
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(text_bytes=4 << 20)
-) -> ChainField:
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
+) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, and `label` 1 for toxic or 0 for clean) within `bound`.
 
-    Token labels come from the cues that set the toxic documents apart. Other labels are ignored;
-    without toxic examples the model flags nothing.
+    Token labels come from the cues that set the toxic documents apart. The tagger sees only half
+    of the clean documents, so that the pooling learns from the others how far to trust it. Other
+    labels are ignored; without toxic examples the model flags nothing.
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), bound)
-    return fit_span_tagger(mark_cues(sample))
+    sample = stored(sample.repartition(SAMPLE_TASKS))
+    for_tagger = (F.col("label") == 1) | (F.hash("doc_id") < 0)
+    untuned = ToxicityModel(fit_span_tagger(mark_cues(sample).where(for_tagger)))
+
+    pooled = annotate(sample, partial(_score, model=untuned, threshold=1), "evidence array<double>")
+    table = pooled.select("doc_id", "label", "weight", "evidence").toArrow().sort_by("doc_id")
+    evidence = np.array(table["evidence"].to_pylist()).reshape(-1, len(PRIOR_POOLING))
+    pooling = _fit_pooling(evidence, table["label"].to_numpy(), table["weight"].to_numpy())
+    return ToxicityModel(untuned.tagger, pooling)
 
 
-def fit_span_tagger(sample: DataFrame, epochs: int = 5) -> ChainField:
+def fit_span_tagger(sample: DataFrame, epochs: int = 4) -> ChainField:
     """Learn from a bounded sample of `text` and `spans`, the toxic half-open character offsets.
 
     A token is toxic if it starts in a span. Executors describe the tokens, and their feature ids
@@ -64,13 +91,13 @@ def fit_span_tagger(sample: DataFrame, epochs: int = 5) -> ChainField:
     return fit_field(batches, epochs)
 
 
-def score_toxicity(docs: DataFrame, model: ChainField, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add `score`, `toxic_share` and `toxic_spans`, from each token's marginal probability.
 
-    `score` is the highest of them, so a long text neither hides an insult nor gathers suspicion.
-    `toxic_share` is their mean. `toxic_spans` are the half-open character offsets of the stretches
-    of tokens at or above `threshold`. A null text or one without letters scores 0. Only the whole
-    text counts, so null ids and repeated rows make no difference. Nothing is shuffled.
+    `score` is the probability that the document is toxic, and `toxic_share` the mean marginal.
+    `toxic_spans` are the half-open character offsets of the stretches of tokens at or above
+    `threshold`. A null text or one without letters scores like one without a toxic token. Only the
+    whole text counts, so null ids and repeated rows make no difference. Nothing is shuffled.
     """
     fields = f"score double, toxic_share double, toxic_spans {SPANS}"
     return annotate(docs, partial(_score, model=model, threshold=threshold), fields)
@@ -121,14 +148,33 @@ def _tag_tokens(block: pa.RecordBatch) -> Columns:
     }
 
 
-def _score(texts: pa.Array, model: ChainField, threshold: float) -> Columns:
+def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> Columns:
     tokens = _Tokens(texts)
-    toxic = model.marginals(tokens.features(), tokens.offsets)
+    toxic = model.tagger.marginals(tokens.features(), tokens.offsets)
     expected = np.bincount(owners_of(tokens.offsets), toxic, minlength=len(texts))
+    share = expected / np.maximum(1, np.diff(tokens.offsets))
+    peak = row_maxima(toxic, tokens.offsets)
+    evidence = np.stack([np.ones_like(peak), peak, np.log1p(expected), np.log1p(100 * share)], 1)
     first, after = runs(toxic >= threshold, tokens.offsets)
     spans = span_lists(tokens.starts[first], tokens.ends[after - 1], tokens.text_offsets)
     return {
-        "score": row_maxima(toxic, tokens.offsets),
-        "toxic_share": expected / np.maximum(1, np.diff(tokens.offsets)),
+        "score": sigmoid(evidence @ model.pooling),
+        "evidence": list(evidence),
+        "toxic_share": share,
         "toxic_spans": spans,
     }
+
+
+def _fit_pooling(evidence: np.ndarray, labels: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Logistic regression by damped Newton steps, with a Gaussian prior around `PRIOR_POOLING`."""
+    weights = prior = np.array(PRIOR_POOLING)
+    while True:
+        scores = sigmoid(evidence @ weights)
+        slope = evidence.T @ (mass * (scores - labels)) + weights - prior
+        curvature = (evidence.T * (mass * scores * (1 - scores))) @ evidence + np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        reach = np.abs(evidence @ step).max(initial=0)
+        if reach < 1e-6:
+            return weights
+        # The longest step for which the curvature is sure to hold, so the loss always falls.
+        weights = weights - step * np.log1p(reach) / reach

@@ -5,7 +5,7 @@ import pytest
 
 from blotter.llm.corpus import SPANS
 from blotter.llm.crf import START, ChainField
-from blotter.llm.toxicity import fit_span_tagger, fit_toxicity, score_toxicity
+from blotter.llm.toxicity import ToxicityModel, fit_span_tagger, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, labels_of, prose, with_clashing_columns
 
 # Insults made up for the test.
@@ -49,7 +49,7 @@ def test_clean_and_odd_texts_are_left_alone(spark, model):
     rows = score_toxicity(with_clashing_columns(documents(spark, texts), "score"), model).collect()
     assert len(rows) == len(texts)
     assert all(0 <= row.score < 0.5 and row.toxic_spans == [] for row in rows)
-    assert rows[0].score == rows[1].score == 0
+    assert rows[0].score == rows[1].score < 0.05
 
 
 def test_labelled_spans_teach_what_depends_on_context(spark):
@@ -60,7 +60,7 @@ def test_labelled_spans_teach_what_depends_on_context(spark):
         rows.append((n, f"{prose(n, 10)} boiled turnip {prose(n + 999, 10)}", None))
     tagger = fit_span_tagger(documents(spark, rows, f"doc_id int, text string, spans {SPANS}"), 20)
     docs = documents(spark, ["an utter turnip!", "a boiled turnip"])
-    scored = by_id(score_toxicity(docs, tagger))
+    scored = by_id(score_toxicity(docs, ToxicityModel(tagger)))
     assert (scored[0].toxic_spans, scored[1].toxic_spans) == ([(3, 15)], [])
 
 
