@@ -47,7 +47,7 @@ def near_duplicate_groups(
     compared = members.select(*DOCUMENT).distinct().hint("shuffle_hash")
     texts = identified(docs).join(compared, DOCUMENT, "left_semi")
     sets = annotate(texts, partial(_whole_set, similarity=similarity), "shingles array<bigint>")
-    stars = _link_cells(members, stored(sets.drop("text")), similarity, block_shingles)
+    stars = _link_cells(members, stored(sets.drop("text").distinct()), similarity, block_shingles)
 
     component = F.coalesce("low", "doc_id").alias("component_id")
     return sketches.join(stars, F.col("doc_id") == F.col("high"), "left").select(

@@ -112,7 +112,9 @@ def _match_by_shard(
     tasks = F.coalesce("tasks", F.lit(1))
     own_task = F.array(F.pmod(F.xxhash64("doc_id", "start"), tasks))
     receivers = F.when(F.col("is_reference"), F.sequence(F.lit(0), tasks - 1)).otherwise(own_task)
-    dealt = passages.withColumn("shard", shard).join(busy, "shard", "left")
+    # Repeated rows would otherwise bring their reference passages to one task many times over.
+    once = passages.where("is_reference").distinct().unionByName(passages.where("NOT is_reference"))
+    dealt = once.withColumn("shard", shard).join(busy, "shard", "left")
 
     def match(group: pa.RecordBatch) -> Columns:
         is_reference = group["is_reference"].to_numpy(zero_copy_only=False)
