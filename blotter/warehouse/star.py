@@ -162,7 +162,7 @@ class Warehouse:
         )
 
     def replace_fact(self, facts: DataFrame) -> None:
-        """Create or replace the whole fact, later loads included."""
+        """Create or replace the whole fact, later loads included, by one fact per report."""
         self._write_full_load(facts)
         self._open_ledger(self.namespace.read(FACT_TABLE, schemas.FACT))
 
@@ -181,7 +181,7 @@ class Warehouse:
             run_together(
                 self.spark,
                 lambda: self._write_full_load(star.fact),
-                lambda: self._open_ledger(star.fact),
+                lambda: self._open_ledger(star.fact.select("dr_no").distinct()),
                 lambda: self.replace_dimensions(star.dimensions),
             )
 
@@ -213,7 +213,7 @@ class Warehouse:
         self.namespace.write(FACT_TABLE, loaded, ["load_id"])
 
     def _open_ledger(self, facts: DataFrame) -> None:
-        self.ledger().write(0, facts.select("dr_no").where("dr_no IS NOT NULL").distinct())
+        self.ledger().write(0, facts.select("dr_no").where("dr_no IS NOT NULL"))
         if self.namespace.has(WITHDRAWN_TABLE):
             self.namespace.write(WITHDRAWN_TABLE, no_rows(self.spark, WITHDRAWN))
 
