@@ -9,9 +9,10 @@ from dataclasses import dataclass, field
 import numpy as np
 
 FEATURE_BITS = 20
+ABSENT = 0
 START = 2
 MAX_LOG_ODDS = 40
-LEARNING_RATE = 0.7
+LEARNING_RATE = 1.0
 SMOOTHING = 0.05
 
 
@@ -43,8 +44,13 @@ class ChainField:
         return self.pair_marginals(features, offsets)[:, 1].sum(axis=0).clip(0, 1)
 
 
-def fit_field(batches: Sequence[tuple[np.ndarray, ...]], epochs: int) -> ChainField:
-    """Maximize the conditional likelihood by AdaGrad over (features, offsets, tags) batches."""
+def fit_field(
+    batches: Sequence[tuple[np.ndarray, ...]], epochs: int, dropout: Sequence[float]
+) -> ChainField:
+    """Maximize the conditional likelihood by AdaGrad over (features, offsets, tags) batches.
+
+    `dropout` has, for each column of features, the chance that a step finds it `ABSENT`.
+    """
     model = ChainField()
     tagged = sum(int(tags.sum()) for _, _, tags in batches)
     tokens = sum(len(tags) for _, _, tags in batches)
@@ -55,6 +61,7 @@ def fit_field(batches: Sequence[tuple[np.ndarray, ...]], epochs: int) -> ChainFi
     for _ in range(epochs):
         for number in random.permutation(len(batches)):
             features, offsets, tags = batches[number]
+            features = np.where(random.random(features.shape) < dropout, ABSENT, features)
             surprise = -model.pair_marginals(features, offsets)
             surprise[np.roll(tags, 1), tags, np.arange(len(tags))] += 1
 
@@ -67,6 +74,7 @@ def fit_field(batches: Sequence[tuple[np.ndarray, ...]], epochs: int) -> ChainFi
             slope = np.bincount(uses, np.repeat(surprise[:, 1].sum(axis=0), features.shape[1]))
             emission_squares[used] += slope**2
             model.emissions[used] += LEARNING_RATE * slope / np.sqrt(emission_squares[used])
+            model.emissions[ABSENT] = 0
     return model
 
 

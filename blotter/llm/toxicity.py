@@ -33,7 +33,9 @@ from blotter.llm.letters import fold_letters
 from blotter.llm.training import SampleBound, labelled_sample
 
 ENDING_LENGTH = 4
-FEATURES_PER_TOKEN = len(STEM_LENGTHS) + 3
+# How often training hides each of a token's features, so that its stems learn to decide alone.
+DROPOUT = (0.6, 0.4, 0.6, *(0.0 for _ in STEM_LENGTHS))
+FEATURES_PER_TOKEN = len(DROPOUT)
 TOKENS_PER_STEP = 8192
 SAMPLE_TASKS = 12
 # Until labels say otherwise, a document is toxic exactly if one of its tokens is.
@@ -88,7 +90,7 @@ def fit_span_tagger(sample: DataFrame, epochs: int = 4) -> ChainField:
         tags, offsets = from_lists(all_tags[block])
         features = all_features[block].flatten().to_numpy().reshape(-1, FEATURES_PER_TOKEN)
         batches.append((features, offsets, tags.to_numpy()))
-    return fit_field(batches, epochs)
+    return fit_field(batches, epochs, DROPOUT)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -112,7 +114,7 @@ class _Tokens:
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
 
     def features(self) -> np.ndarray:
-        """A row of hashed feature ids for each token."""
+        """A row of hashed feature ids for each token: itself, in context, its ending, its stems."""
         powers = np.cumprod(np.full(len(self.codes), ODD_MULTIPLIER))
         sums = np.cumulative_sum(self.codes * powers, include_initial=True)
 
