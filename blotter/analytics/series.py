@@ -45,6 +45,20 @@ def covered_months(monthly: DataFrame) -> range:
     return range(min(covered), max(covered) + 1) if covered else range(0)
 
 
+def whole_years(monthly: DataFrame) -> Years:
+    """The years of the `covered_months`, less a first without January and a last without December.
+
+    If that leaves none, the first has to do.
+    """
+    monthly = checkpoint(monthly)
+    covered = covered_months(monthly)
+    present = {period for (period,) in monthly.select("period").distinct().collect()}
+    first, last = covered.start // len(MONTHS), (covered.stop - 1) // len(MONTHS)
+    start = first if 100 * first + MONTHS[0] in present else first + 1
+    end = last if 100 * last + MONTHS[-1] in present else last - 1
+    return (start, end) if start <= end else (first, first)
+
+
 def fill_empty_months(
     monthly: DataFrame, years: Years | None = None, by: Sequence[str] = DIVISION
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.incidents import Incidents
-from blotter.analytics.series import MONTHS, covered_months, fill_empty_months, monthly_counts
+from blotter.analytics.series import MONTHS, fill_empty_months, monthly_counts, whole_years
 from blotter.functions.dates import Years, period_month, period_year
 
 
@@ -18,12 +18,9 @@ def forecast_demand(incidents: Incidents, history: Years | None = None) -> DataF
     are shrunk by as much as Poisson noise could explain them (James-Stein), so a small division
     gets its mean level and the city's season. Incidents after `history` affect only `actual`.
 
-    By default, `history` is the whole years in which reporting ran, or its first year if none is.
+    By default, `history` is the `whole_years` of the data.
     """
-    if history is None:
-        covered = covered_months(monthly_counts(incidents))
-        first, last = math.ceil(covered.start / len(MONTHS)), covered.stop // len(MONTHS) - 1
-        history = (first, last) if first <= last else (covered.start // len(MONTHS),) * 2
+    history = history or whole_years(monthly_counts(incidents))
     months = _with_share_of_year(_pooled_months(incidents, history))
     return months.select(
         "division",

@@ -62,6 +62,13 @@ def test_the_forecast_is_finite_and_blind_to_its_year(spark, messy_data):
     assert all(0 <= value < np.inf for (value,) in tuples(seeing, "forecast"))
 
 
+def test_by_default_the_year_after_the_last_whole_one_is_forecast(spark):
+    periods = [100 * year + month for year in range(2026, 2030) for month in range(1, 13)]
+    everything = incidents(spark, monthly_reports({"A": dict.fromkeys(periods[5:-9], 3)}))
+    months = tuples(forecast.forecast_demand(everything), "period", "forecast")
+    assert months == [(period, pytest.approx(3)) for period in periods[-12:]]
+
+
 def test_the_forecast_follows_a_clear_trend_and_season(spark):
     years = range(2020, 2025)
     counts = {
@@ -69,7 +76,7 @@ def test_the_forecast_follows_a_clear_trend_and_season(spark):
         "gone": {202001: 900},
         "newcomer": {202503: 4},
     }
-    months = forecast.forecast_demand(incidents(spark, monthly_reports(counts)))
+    months = forecast.forecast_demand(incidents(spark, monthly_reports(counts)), (2020, 2024))
     assert months.count() == 24
     busy = tuples(months.where("forecast > 20"), "division", "period", "forecast")
     assert busy == [("rising", 202507, pytest.approx(1200, rel=0.01))]
