@@ -13,8 +13,9 @@ from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
 CORPUS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
+@pytest.mark.usefixtures("vanishing_shuffles")
 @pytest.mark.parametrize("job", [queries.jaccard_join, queries.substring_dedup])
-def test_a_job_equals_its_sql(spark, medium_data, job):
+def test_a_job_equals_its_sql_although_shuffle_output_is_lost(spark, medium_data, job):
     with duckdb.connect() as database:
         database.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
         expected = database.sql(queries.sql_definition(job))
