@@ -211,6 +211,9 @@ class Warehouse:
         self._require_rebuild()
         loaded = conform(facts, schemas.FACT).withColumn("load_id", F.lit(FULL_LOAD))
         self.namespace.write(FACT_TABLE, loaded, ["load_id"])
+        if not filesystem.exists(self.spark, self.namespace.path(_partition(FULL_LOAD))):
+            # Views need a file from which to learn the columns of an empty fact.
+            self.publish_load(no_rows(self.spark, schemas.FACT), FULL_LOAD)
 
     def _open_ledger(self, facts: DataFrame) -> None:
         self.ledger().write(0, facts.select("dr_no").where("dr_no IS NOT NULL"))

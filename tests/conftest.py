@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,9 @@ from blotter.sources.namespace import Namespace
 from blotter.warehouse.star import Warehouse
 from tests.messy_tables import write_messy_tables
 
+LOSSES = 30
+SECONDS_BETWEEN_LOSSES = 0.3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -62,6 +66,24 @@ def no_broadcast(settings, monkeypatch):
     monkeypatch.setattr("blotter.operators.joins.FILTER_KEYS", -1)
 
 
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """Makes Spark forget all map output again and again, so that stages fail and are retried."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose_output():
+        for _ in range(LOSSES):
+            if not done.wait(SECONDS_BETWEEN_LOSSES):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def namespace(spark, tmp_path):
     return Namespace(spark, str(tmp_path / "my tables"))

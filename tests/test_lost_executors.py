@@ -1,34 +1,11 @@
 """Jobs stay exact when shuffle output keeps vanishing, as it does when executors are lost."""
 
-import threading
-
 import pytest
 
 from blotter.plans import maintenance, replays, star_schema
 from blotter.plans.catalog import sql_definition
 from tests.support import assert_same_rows, run_sql
 
-LOSSES = 30
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-@pytest.fixture
-def vanishing_shuffles(spark):
-    """Makes Spark forget all map output again and again, so that stages fail and are retried."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = threading.Event()
-
-    def lose_output():
-        for _ in range(LOSSES):
-            if not done.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_output)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
 
 @pytest.mark.usefixtures("vanishing_shuffles", "many_partitions")
 @pytest.mark.parametrize(
