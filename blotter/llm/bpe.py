@@ -20,7 +20,7 @@ from blotter.llm.corpus import BLOCK_BYTES, Columns, annotate
 from blotter.llm.vocabulary import Vocabulary
 from blotter.llm.words import split_words
 
-INDEX_BYTES = 12 << 20
+INDEX_BYTES = 4 << 20
 NOWHERE = -1
 
 
