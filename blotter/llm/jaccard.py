@@ -23,7 +23,9 @@ from blotter.llm.shingles import Similarity, link_tile, shingle_sets
 CELL = ["band", "pivot"]
 BLOCK_SHINGLES = 1 << 17
 # What a document weighs in a block besides its shingles. It bounds the documents of a block too.
+# A ring sends each document twice whatever the size of its blocks, so those are small and even.
 DOCUMENT_WEIGHT = 256
+RING_DOCUMENT_WEIGHT = 2048
 # The share of all shingles that is counted, beyond the share that a prefix needs.
 SPARE_SHARE = 0.1
 MIN_BAND_RATIO = 1.1
@@ -37,7 +39,7 @@ def near_duplicate_groups(
     A-Z count as lower case, and shingles are compared by 64-bit hashes. A text with fewer words
     than a shingle is one shingle; a null or blank one has none and links with nothing. A row with
     a null id takes no part and has a null component. Rows that share an id are one node, which
-    has the links of all their texts. A tile holds two blocks of about `block_shingles` each.
+    has the links of all their texts. A tile holds two blocks of up to `block_shingles` each.
     """
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("variant"), "text")
     fields = "size bigint, spare bigint, counted array<bigint>"
@@ -132,8 +134,8 @@ def _link_cells(
     documents left outside the main group then meet every block.
     """
 
-    def blocks_for(chosen: Column) -> Column:
-        weight = F.sum(F.when(chosen, F.col("size") + DOCUMENT_WEIGHT).otherwise(0))
+    def blocks_for(chosen: Column, document_weight: int = DOCUMENT_WEIGHT) -> Column:
+        weight = F.sum(F.when(chosen, F.col("size") + document_weight).otherwise(0))
         return F.least(F.ceil(weight / block_shingles), F.count_if(chosen))
 
     def block_of(blocks: str) -> Column:
@@ -145,7 +147,8 @@ def _link_cells(
         compare = partial(_tile_links, similarity=similarity)
         return map_groups(tiled, [*CELL, "tile"], compare, "high bigint, low bigint")
 
-    cells = stored(members.groupBy(*CELL).agg(blocks_for(F.lit(True)).alias("blocks")))
+    ring_blocks = blocks_for(F.lit(True), RING_DOCUMENT_WEIGHT).alias("blocks")
+    cells = stored(members.groupBy(*CELL).agg(ring_blocks))
     own = block_of("blocks")
     ring = F.when(F.col("blocks") > 2, F.array(own, (own + 1) % F.col("blocks")))
     on_ring = members.join(cells, CELL).withColumn("label", F.col("doc_id"))
