@@ -4,6 +4,7 @@ Tables of vectors have `vec_id` and `embedding`. A row takes no part if its id i
 vector is null, zero or holds a null or non-finite component. Only vectors of one length meet.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,7 @@ SHARD = """
     layer_sizes array<int>, neighbours array<int>
 """
 HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+BEAM_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,8 @@ class GraphShape:
 def build_index(vectors: DataFrame, shape: GraphShape = GraphShape()) -> DataFrame:
     """Index every usable row, in one row of flat arrays per shard that can be kept as Parquet.
 
-    Rows are dealt to shards by the hash of their id, so a large group of copies spreads evenly.
-    Equal vectors of a shard are one node, with all their ids.
+    Rows are dealt to shards by the hash of their id and vector, so a large group that shares
+    either spreads evenly. Equal vectors of a shard are one node, with all their ids.
     """
     usable = _usable(vectors).distinct()
     n_shards = max(1, -(-vectors.count() // shape.shard_vectors))
@@ -52,7 +54,8 @@ def search_index(
 
     A query never finds its own id. `score` is the exact inner product in double precision, and
     ties go to the smaller id. Rows that share an id count once, with their best score. A wider
-    `beam` raises recall. A task searches one shard for about `block_queries` queries.
+    `beam` raises recall; it widens by itself for a query that finds fewer than `k` ids in it.
+    A task searches one shard for about `block_queries` queries.
     """
     n_shards = index.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
     n_blocks = max(1, -(-queries.count() // block_queries))
@@ -61,7 +64,8 @@ def search_index(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         waves = block.combine_chunks().to_batches(MAX_WAVE) if len(shard) and len(block) else []
-        return pa.Table.from_batches([_search_shard(shard, wave, k, beam) for wave in waves], HIT)
+        found = (hits for wave in waves for hits in _search_shard(shard, wave, k, beam))
+        return pa.Table.from_batches(found, HIT)
 
     hits = (
         index.withColumn("block", _each_of(n_blocks))
@@ -91,7 +95,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt_to(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count))
 
 
 def _each_of(count: int) -> Column:
@@ -115,14 +119,16 @@ def _build_shard(rows: pa.RecordBatch, shape: GraphShape) -> Columns:
     }
 
 
-def _search_shard(shard: pa.Table, wave: pa.RecordBatch, k: int, beam: int) -> pa.RecordBatch:
+def _search_shard(
+    shard: pa.Table, wave: pa.RecordBatch, k: int, beam: int
+) -> Iterator[pa.RecordBatch]:
     vectors, ids, id_offsets, sizes, neighbours = (
         shard[name][0].values.to_numpy()
         for name in ("vectors", "ids", "id_offsets", "layer_sizes", "neighbours")
     )
-    vectors, queries = vectors.reshape(sizes[-1], -1), _matrix(wave)
+    vectors, queries, beam = vectors.reshape(sizes[-1], -1), _matrix(wave), max(beam, k + 1)
     layers = np.split(neighbours.reshape(sizes.sum(), -1), np.cumsum(sizes)[:-1])
-    found = search_layers(_scaled(vectors), layers, _scaled(queries, axis=1), max(beam, k + 1))
+    found = search_layers(_scaled(vectors), layers, _scaled(queries, axis=1), beam)
 
     query, node = np.nonzero(found != NOBODY)[0], found[found != NOBODY]
     # Summed from the first component to the last, so that a score is the same in every shard.
@@ -131,10 +137,23 @@ def _search_shard(shard: pa.Table, wave: pa.RecordBatch, k: int, beam: int) -> p
     query, score = np.repeat(query, copies), np.repeat(score, copies)
     query_id, vec_id = wave["vec_id"].to_numpy()[query], ids[ranges(id_offsets[node], copies)]
 
-    order = np.lexsort([vec_id, -score, query])
+    order = _nearest_first(query, vec_id, score)
     order = order[(vec_id != query_id)[order]]
     best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    return pa.record_batch([query_id[best], vec_id[best], score[best]], schema=HIT)
+    crowded_out = (np.bincount(query[best], minlength=len(wave)) < k) & (beam < len(vectors))
+    best = best[~crowded_out[query[best]]]
+    yield pa.record_batch([query_id[best], vec_id[best], score[best]], schema=HIT)
+    # Fewer queries at a time keep the wider beams within the same memory.
+    for again in pa.table(wave.filter(crowded_out)).to_batches(max(1, len(wave) // BEAM_GROWTH)):
+        yield from _search_shard(shard, again, k, beam * BEAM_GROWTH)
+
+
+def _nearest_first(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The places of each query's hits in order. An id with several vectors keeps only its best."""
+    by_id = np.lexsort([-score, vec_id, query])
+    repeats = (np.diff(query[by_id]) == 0) & (np.diff(vec_id[by_id]) == 0)
+    once = np.delete(by_id, np.flatnonzero(repeats) + 1)
+    return once[np.lexsort([-score[once], query[once]])]
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:

@@ -63,6 +63,30 @@ def test_a_large_group_of_copies_gives_its_smallest_ids(spark):
     assert [hit.vec_id for hit in sorted(hits.collect())] == [1, 5, 7, 9]
 
 
+def test_an_id_on_a_third_of_the_rows_spreads_over_the_shards(spark):
+    rows = [(7 if n % 3 == 0 else n, point) for n, point in enumerate(cloud("even", 900).tolist())]
+    index = build_index(documents(spark, rows, VECTORS), GraphShape(shard_vectors=100))
+    sizes = [len(shard.ids) for shard in index.collect()]
+    assert sum(sizes) == 900 and max(sizes) < 150
+
+
+@pytest.mark.parametrize("length", [1, 5])
+def test_an_id_with_many_vectors_takes_one_place(spark, length):
+    points, ids = cloud("even", 1200), np.arange(1200)
+    points[1::3] *= length
+    ids[1::3] = 7
+    vectors = documents(spark, list(zip(ids.tolist(), points.tolist())), VECTORS)
+    hits = search_index(build_index(vectors), vectors.where("vec_id % 60 = 0"), k=20).collect()
+
+    expected = set()
+    for query in range(0, 1200, 60):
+        in_order = dict.fromkeys(ids[np.argsort(-points @ points[query])].tolist())
+        expected |= {(query, n) for n in [n for n in in_order if n != query][:20]}
+    found = {(hit.query_id, hit.vec_id) for hit in hits}
+    assert len(hits) == len(found) == len(expected)
+    assert len(found & expected) >= 0.9 * len(expected)
+
+
 def test_no_rows(spark):
     index = build_index(documents(spark, [], VECTORS))
     assert search_index(index, documents(spark, [[1.0]], VECTORS), k=3).collect() == []
