@@ -30,6 +30,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     `labels` has `doc_id` and `label`; rows with a null in either are ignored. `weight` is the
     number of labelled rows that a sampled one stands for. Ids are thinned by their hash before
     they are ranked, so no label is gathered whole, and at most `bound.docs` of each are broadcast.
+    However many rows share an id, it brings one text: the last by code point.
     """
     labels = labels.select("doc_id", "label").dropna()
     counts = labels.groupBy("label").count().limit(MAX_LABELS + 1).collect()
@@ -47,12 +48,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
         .withColumn("place", F.row_number().over(so_far))
         .where(F.col("place") <= bound.docs)
     )
-    in_order = so_far.orderBy("place", "text")
+    in_order = so_far.orderBy("place")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= bound.text_bytes)
-        .withColumn("text", whole_text())
+        .groupBy("doc_id", "label", "place")
+        .agg(F.max(whole_text()).alias("text"))
         .withColumn("bytes", F.sum(F.octet_length("text")).over(in_order))
         .where(F.col("bytes") <= bound.text_bytes)
         .select("doc_id", "text", "label", (population / F.count("*").over(label)).alias("weight"))

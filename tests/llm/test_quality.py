@@ -79,3 +79,11 @@ def test_a_sample_keeps_its_bounds_and_all_of_a_rare_label(spark):
         common = [row for row in rows if row.label == 1]
         assert most / 2 < len(common) <= most and len(rows) == len(common) + 5
         assert sum(row.weight for row in rows) == pytest.approx(1000)
+
+
+def test_an_id_on_a_third_of_the_rows_brings_one_text(spark):
+    docs = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 3, id) AS doc_id", "if(id % 2 = 0, null, string(id % 100)) AS text"
+    )
+    sample = labelled_sample(docs, labels_of(spark, [(2, 0), (3, 1)]), SampleBound(docs=10))
+    assert sorted(sample.collect()) == [(2, "", 0, 1.0), (3, "99", 1, 1.0)]
