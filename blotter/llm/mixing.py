@@ -15,6 +15,7 @@ from blotter.llm.words import first_words, word_count
 from blotter.operators.frames import grand_total
 
 IDENTITY = ["source", "doc_id", "variant"]
+COPIES_PER_PART = 4096
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Null is a source and an id like any other. A null or empty text has size 0. Repeated rows each
     count and are taken, or cut, alike. Ties go to the smaller id, so reruns agree.
     """
-    every_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    rows = _allot(docs, recipe).withColumn("copy", every_copy)
+    rows = _every_copy(_allot(docs, recipe))
     return rows.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
@@ -122,5 +122,13 @@ def _allot(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return lined_up.join(targets, same_source).withColumn("taken", taken)
 
 
+def _every_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row for its `copies`. A large group is dealt out in parts before it unfolds."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_PART))
+    parts = rows.withColumn("first", F.explode(firsts)).repartition(*IDENTITY, "first")
+    in_part = F.least(F.col("copies") - F.col("first"), F.lit(COPIES_PER_PART))
+    return parts.withColumn("copy", F.explode(F.sequence(F.lit(1), in_part)))
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from blotter.llm.mixing import Recipe, mix_sources, plan_mix
+from blotter.llm.mixing import COPIES_PER_PART, Recipe, mix_sources, plan_mix
 from blotter.llm.queries import RECIPE
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
@@ -74,6 +74,15 @@ def test_a_very_long_text_is_cut_at_its_budget(spark):
     assert row.text == ("word " * 150_000).strip()
 
 
+def test_a_much_repeated_row_unfolds_on_several_tasks(spark, many_partitions):
+    copies = 20 * COPIES_PER_PART + 1
+    docs = spark.range(copies).selectExpr("1L AS doc_id", "'a b' AS text", "'only' AS source")
+    tasks = plan_mix(docs, Recipe([1])).selectExpr("taken", "spark_partition_id() AS task")
+    counts = tasks.groupBy("taken", "task").count().collect()
+    assert {row.taken for row in counts} == {2}
+    assert sum(row["count"] for row in counts) == copies > 2 * max(row["count"] for row in counts)
+
+
 def test_no_rows_and_impossible_recipes(spark):
     assert plan_mix(documents(spark, [], SOURCED), RECIPE).collect() == []
     for weights in ([], [1, -1]):
