@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import as_lists, from_lists, offsets_of, ranges, runs, sorted_sets
-from blotter.llm.corpus import Columns, annotate, map_blocks, stored
+from blotter.llm.corpus import DOCUMENT, Columns, annotate, map_blocks, stored
 from blotter.llm.words import hash_windows, hash_words, split_words, words_left
 
 PASSAGE = "doc_id bigint, variant int, start int, content array<bigint>"
@@ -26,33 +26,35 @@ def shared_passages(
 
     `pieces` has `doc_id`, `variant`, the word offset `start`, and as `content` a text or its word
     hashes. A passage's `content` is word hashes. A reference document of more than `home_words`
-    words is spread over several homes.
+    words is spread over several homes. Where several texts under the first id have an anchor, one
+    is its reference and each of the others `is_sibling`, so no home grows with their number.
     """
     widths = {"window": window, "anchor_words": anchor_words}
     listing = partial(_list_anchors, home_words=home_words, **widths)
     listed = annotate(pieces, listing, "homes int, anchors array<bigint>", F.col("content"))
-    held = stored(listed.select("doc_id", "start", "homes", "anchors"))
+    held = stored(listed.select(*DOCUMENT, "start", "homes", "anchors"))
     held = held.withColumn("anchor", F.explode("anchors"))
 
     # Odd, because a home of 0 would read as none.
-    home = F.xxhash64("owner", F.pmod("anchor", "homes")).bitwiseOR(1)
+    home = F.xxhash64("owner", "owner_variant", F.pmod("anchor", "homes")).bitwiseOR(1)
     shared = stored(
         held.groupBy("anchor")
         .agg(
             F.min("doc_id").alias("owner"),
+            F.min_by("variant", "doc_id").alias("owner_variant"),
             F.max("doc_id").alias("last"),
             F.max("homes").alias("homes"),
         )
         .where(F.col("owner") < F.col("last"))
-        .select("anchor", "owner", home.alias("home"))
+        .select("anchor", "owner", "owner_variant", home.alias("home"))
     )
     routes = stored(
         held.join(shared.hint("shuffle_hash"), "anchor")
-        .groupBy("doc_id", "start")
-        .agg(F.collect_set(F.struct("anchor", "owner", "home")).alias("routes"))
+        .groupBy(*DOCUMENT, "start")
+        .agg(F.collect_set(F.struct(*shared.columns)).alias("routes"))
     )
-    routed = pieces.join(routes.hint("shuffle_hash"), ["doc_id", "start"])
-    fields = f"{PASSAGE}, home bigint, is_reference boolean"
+    routed = pieces.join(routes.hint("shuffle_hash"), [*DOCUMENT, "start"])
+    fields = f"{PASSAGE}, home bigint, is_reference boolean, is_sibling boolean"
     return stored(map_blocks(routed, partial(_cut_by_home, **widths), fields, sized_by="content"))
 
 
@@ -102,11 +104,13 @@ def _list_anchors(content: pa.Array, window: int, anchor_words: int, home_words:
 
 def _cut_by_home(block: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
     routes = block["routes"].flatten().sort(by="anchor")
-    shared, owners, homes = (column.to_numpy() for column in routes.flatten())
+    shared, owners, variants, homes = (column.to_numpy() for column in routes.flatten())
     hashes, offsets = word_hashes(block["content"])
     anchors = _anchors(hashes, window, anchor_words)
     route = np.searchsorted(shared[:-1], anchors)
     marks = homes[route] * ((shared[route] == anchors) & (words_left(offsets) >= window))
     passages, firsts = cut_passages(block, hashes, offsets, marks, window)
-    is_reference = owners[route[firsts]] == passages["doc_id"]
-    return {**passages, "home": marks[firsts], "is_reference": is_reference}
+    same_id = owners[route[firsts]] == passages["doc_id"]
+    same_text = variants[route[firsts]] == passages["variant"]
+    roles = {"is_reference": same_id & same_text, "is_sibling": same_id & ~same_text}
+    return {**passages, **roles, "home": marks[firsts]}

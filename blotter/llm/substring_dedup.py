@@ -68,8 +68,12 @@ def dedup_substrings(
 
 
 def _match(pieces: DataFrame, window: int, anchor_words: int, shard_words: int) -> DataFrame:
-    """Cut the later holders' passages into stretches that are `matched` in their home, or not."""
-    passages = shared_passages(pieces, window, anchor_words, max(1, shard_words // 2))
+    """Cut the later holders' passages into stretches that are `matched` in their home, or not.
+
+    A sibling's passage isn't later than its reference and never matches, but others may match it.
+    """
+    shared = shared_passages(pieces, window, anchor_words, max(1, shard_words // 2))
+    passages = shared.where("NOT is_sibling").drop("is_sibling")
     words, is_reference = F.size("content"), F.col("is_reference")
     homes = stored(
         passages.groupBy("home").agg(
@@ -88,7 +92,10 @@ def _match(pieces: DataFrame, window: int, anchor_words: int, shard_words: int)
     by_broadcast = _match_by_broadcast(passages.join(busiest, "home", "left_semi"), window)
     others, other_homes = (rows.join(busiest, "home", "left_anti") for rows in (passages, homes))
     outcomes = by_broadcast.unionByName(_match_by_shard(others, other_homes, window, shard_words))
-    return stored(outcomes.withColumn("content", F.when(~F.col("matched"), F.col("content"))))
+    outcomes = outcomes.withColumn("content", F.when(~F.col("matched"), F.col("content")))
+    unmatched = {"end": F.col("start") + words, "matched": F.lit(False)}
+    siblings = shared.where("is_sibling").withColumns(unmatched).select(*outcomes.columns)
+    return stored(outcomes.unionByName(siblings))
 
 
 def _match_by_broadcast(passages: DataFrame, window: int) -> DataFrame:

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from blotter.llm.automaton import build_automaton, matching_statistics
+from blotter.llm.passages import shared_passages
 from blotter.llm.substring_dedup import dedup_substrings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
@@ -64,3 +65,22 @@ def test_a_very_long_copy_repeated_rows_and_null_ids(spark):
 
 def test_no_rows(spark):
     assert dedup_substrings(documents(spark, [])).collect() == []
+
+
+def test_many_texts_under_one_id_are_all_earlier_than_the_next_id(spark):
+    common = prose(0, 40)
+    rows = [(1, f"{common} {prose(n, 20)}") for n in range(1, 60)]
+    # Each of these has one window, which only one of the texts above shares.
+    rows += [(1 + n, " ".join(text.split()[28:41])) for n, (_, text) in enumerate(rows, 1)]
+    cleaned = dedup_substrings(documents(spark, rows), shard_words=64).collect()
+    expected = [(doc_id, 0 if doc_id == 1 else 13) for doc_id, _ in rows]
+    assert sorted((row.doc_id, row.n_removed) for row in cleaned) == expected
+
+
+def test_a_home_does_not_grow_with_the_texts_under_one_id(spark):
+    texts = [f"{prose(0, 40)} {prose(n, 40)}" for n in range(1, 200)]
+    docs = documents(spark, [(0, text) for text in texts] + list(enumerate(texts, 1)))
+    pieces = docs.selectExpr("doc_id", "hash(text) AS variant", "0 AS start", "text AS content")
+    references = shared_passages(pieces, 13, 6, home_words=1000).where("is_reference")
+    held = references.selectExpr("home", "size(content) AS words").groupBy("home").sum("words")
+    assert max(words for _, words in held.collect()) <= 2 * 80
