@@ -106,6 +106,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+JOBS = (
+    quality_rules,
+    quality_classifier,
+    bpe_round_trip,
+    line_dedup,
+    jaccard_join,
+    source_mix,
+    language_id,
+    substring_dedup,
+    toxicity,
+    nearest_neighbours,
+)
+
+
 def sql_definition(job: Callable[..., DataFrame]) -> str | None:
     """DuckDB SQL that states a job's result the plain way, for the jobs where it can."""
     definition = files(__package__) / "sql" / f"{job.__name__}.sql"
