@@ -58,11 +58,30 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of each group, and rows that link with nothing."""
-    groups = near_duplicate_groups(docs, similarity)
-    later = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    same = docs["doc_id"] == later["doc_id"]
-    return docs.join(later.hint("shuffle_hash"), same, "left_anti")
+    """Keep the document with the smallest id of each group, and rows that link with nothing.
+
+    Of rows that agree in id and text one stays, the first by its other columns read as text. Rows
+    with a null id all stay.
+    """
+    doc_id, is_first = F.col("doc_id"), F.col("doc_id") == F.col("component_id")
+    groups = near_duplicate_groups(docs, similarity).where(doc_id.isNotNull())
+    counted = groups.groupBy(doc_id, is_first.alias("is_first")).count()
+    surplus = stored(counted.where(~F.col("is_first") | (F.col("count") > 1)))
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids.hint("shuffle_hash"), docs["doc_id"] == ids["doc_id"], how)
+
+    kept, repeated = among(surplus, "left_anti"), surplus.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(_once_each(among(repeated, "left_semi")))
+
+
+def _once_each(docs: DataFrame) -> DataFrame:
+    """One row for each id and text. Every task reduces its own repeats before the shuffle."""
+    row = F.struct("*")
+    first = F.min_by(row, row.cast("string")).alias("first")
+    return docs.groupBy("doc_id", "text").agg(first).select("first.*")
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> Columns:

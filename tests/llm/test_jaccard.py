@@ -59,14 +59,23 @@ def test_the_threshold_itself_links_across_every_band_and_in_very_long_texts(spa
     assert components == [n - (n % 3 == 1) for n in range(len(texts))]
 
 
-def test_one_of_a_large_group_stays_beside_repeated_rows_and_null_ids(spark):
+def test_one_of_a_large_group_and_of_repeated_rows_stays_beside_null_ids(spark):
     original = prose(1, 100)
     copies = [(n, f"{original} {n % 500}") for n in range(10, 3000)]
-    kept = [(1, original), (1, original), (None, original), (2, prose(2, 100)), (3, None), (4, "")]
-    docs = with_clashing_columns(documents(spark, copies + kept), "size", "component_id")
+    repeats = [(1, original), (2, prose(2, 100)), (3, None)] * 500
+    kept = [*repeats[:3], (2, prose(3, 100)), (4, ""), (None, original), (None, original)]
+    docs = documents(spark, copies + repeats + kept)
+    docs = with_clashing_columns(docs, "size", "component_id", "count", "first", "is_first")
     rows = drop_near_duplicates(docs).collect()
     assert sorted((row[:2] for row in rows), key=str) == sorted(kept, key=str)
-    assert {row[2:] for row in rows} == {("mine",) * 4}
+    assert {row[2:] for row in rows} == {("mine",) * 7}
+
+
+def test_the_other_columns_decide_between_rows_with_one_id_and_text(spark):
+    rows = [(1, "the same text", source, {"from": source}) for source in ("web", "books", "news")]
+    docs = documents(spark, rows, "doc_id int, text string, source string, tags map<string,string>")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes and kept.collect() == [rows[1]]
 
 
 def test_no_rows(spark):
