@@ -45,7 +45,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, at 80% overlap of five-word shingles, keep the one with the smallest id.
 
-    Rows without words or without an id link with nothing and stay, as do repeats of a kept row.
+    Rows without words or without an id link with nothing and stay. A repeated row stays once.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), Similarity(shingle_words=5, percent=80))
 
