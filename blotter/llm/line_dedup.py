@@ -10,11 +10,12 @@ from blotter.llm.suffix_array import SuffixArray, build_suffix_array
 BLANKS = " \t\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 100, min_lines: int = 1) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """Delete from `text` every run of lines that also starts earlier in the corpus.
 
     Earlier means under a smaller `doc_id`, or further up in the same text. A run counts if it has
-    at least `min_lines` lines and `min_chars` characters, so a short heading may recur freely.
+    at least `min_lines` lines and `min_chars` characters. By default every line counts, since
+    boilerplate is often one short line; raise either to let headings and the like recur.
     Lines are compared by a 64-bit hash, without their outer white space, and judged on the input.
     Blank lines neither interrupt a run nor are deleted. Adds `removed_lines`, numbered from 0.
 

@@ -50,6 +50,25 @@ def test_recall_on_the_embeddings(spark, medium_data):
     assert len(found) == len(expected) and len(expected & set(found)) >= 0.95 * len(expected)
 
 
+def test_the_job_and_the_stage_delete_later_copies_however_short_or_rare(spark, tmp_path):
+    # The notice and the texts around it are made up for the test.
+    notice = "Shared under the Example Open Licence."
+    texts = [f"opening {n}\n{notice}\nending {n}" for n in range(40)]
+    texts += ["x\nfirst", "second\n\nx", "twice\nthird\ntwice", notice]
+    expected = [texts[0], *(f"opening {n}\nending {n}" for n in range(1, 40))]
+    expected += ["x\nfirst", "second\n", "twice\nthird", ""]
+    docs = documents(spark, [(n, t, "xx", "a", len(t)) for n, t in enumerate(texts)], CORPUS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    cleaned = sorted(queries.line_dedup(spark, str(tmp_path)).collect())
+    assert [row.text for row in cleaned] == expected
+    assert [row.n_lines_removed for row in cleaned] == [0, *[1] * 39, 0, 1, 1, 1]
+
+    staged = corpus_pipeline.delete_repeated_lines(spark, docs, "unused")
+    kept = sorted(staged.select("doc_id", "text", "n_chars").collect())
+    assert kept == [(n, text, len(text)) for n, text in enumerate(expected) if text]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     clean = [prose(n, 100, "abcd") for n in range(20)]
     planted = {
