@@ -28,7 +28,7 @@ class RepetitionLimits:
     min_words: int = 10
     max_repeat_word_percent: int = 20
     max_covered_fraction: float = 0.25
-    max_longest_repeat: int = 250
+    max_longest_repeat: int = 50
 
 
 def repetition_rules(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:

@@ -54,6 +54,13 @@ def test_each_limit_rejects_on_its_own(spark):
     assert verdicts == [(False, True), (True, False), (False, False), (False, False)]
 
 
+def test_the_default_limits_reject_a_pasted_passage_that_passes_the_base_rule(spark):
+    texts = [f"{prose(1, n)} {prose(2, 2500 - 2 * n)} {prose(1, n)}" for n in (50, 51, 200)]
+    rows = repetition_rules(documents(spark, texts)).orderBy("doc_id").collect()
+    verdicts = [(row.longest_repeat, row.base_failed, row.kept) for row in rows]
+    assert verdicts == [(50, False, True), (51, False, False), (200, False, False)]
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     texts = ["again " * 300_000, f"{prose(1, 7)} {prose(2, 200_000)} {prose(1, 7)}"]
     rows = by_id(repetition_rules(documents(spark, texts)).drop("text"))
