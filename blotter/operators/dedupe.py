@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnLike
+from blotter.operators.joins import split_by_keys
 from blotter.operators.key_ranges import rows_near
 
 
@@ -21,8 +22,18 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """The first row of each key in `order`. Only columns that are used later get shuffled."""
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], *, wide: bool = False
+) -> DataFrame:
+    """The first row of each key in `order`. Only columns that are used later get shuffled.
+
+    Stored rows that stay `wide` cost less to read again than to sort and shuffle. Their keys are
+    counted first, and nearly all rows that are alone with their key are passed on where they lie.
+    """
+    if wide:
+        repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        contested, alone = split_by_keys(rows, repeated, *key)
+        return alone.unionByName(first_per_key(contested, key, order))
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 

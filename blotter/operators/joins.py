@@ -79,13 +79,25 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """
     if delivery.count() > FILTER_KEYS:
         return table
-    hashed = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    return split_by_keys(table, delivery, key)[0]
+
+
+def split_by_keys(table: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `wanted`, and all others, told apart without shuffling them.
+
+    A broadcast Bloom filter of fixed size decides. All rows of a key, null included, land on the
+    same side, and each side scans the table.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in key))
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     place = F.shiftrightunsigned(hashed, 58).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    words = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
-    return table.join(F.broadcast(words), is_set, "left_semi")
+    return (
+        table.join(F.broadcast(words), is_set, "left_semi"),
+        table.join(F.broadcast(words), is_set, "left_anti"),
+    )
 
 
 def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

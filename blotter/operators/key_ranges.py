@@ -4,6 +4,7 @@ Files that are sorted by the key have statistics that rule out nearly every row
 a narrow range of it. A lookup is therefore turned into a filter on a few ranges.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -21,9 +22,18 @@ MAX_SCANS = 16
 MAX_BUCKETS = 8_192
 BUCKET_BITS_STEP = 8
 
+# So many whole reports take about half a gigabyte while a task sorts them.
+ROWS_PER_SORT = 1_250_000
 
-def clustered(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows arranged for writing, so that files and their pages cover separate ranges of the key."""
+
+def clustered(rows: DataFrame, *key: str, expected_rows: int = 0) -> DataFrame:
+    """Rows arranged for writing, so that files and their pages cover separate ranges of the key.
+
+    If the session has too few shuffle partitions to sort `expected_rows` in memory, more are used.
+    """
+    ranges = math.ceil(expected_rows / ROWS_PER_SORT)
+    if ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(ranges, *key).sortWithinPartitions(*key)
     return rows.orderBy(*key)
 
 

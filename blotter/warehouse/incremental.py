@@ -95,8 +95,8 @@ def insert_if_absent(namespace: Namespace, table: str, incoming: DataFrame, key:
     if filesystem.exists(namespace.spark, namespace.path(table)):
         added = absent_rows(namespace.read(table, incoming.schema), incoming, key, ["load_seq"])
     else:
-        added = first_per_key(filter_not_null(incoming, key), [key], ["load_seq"])
-    namespace.append(table, clustered(added, key))
+        added = first_per_key(filter_not_null(incoming, key), [key], ["load_seq"], wide=True)
+    namespace.append(table, clustered(added, key, expected_rows=incoming.count()))
 
 
 def quarantine_unnumbered(delivery: DataFrame, namespace: Namespace) -> None:

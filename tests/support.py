@@ -57,6 +57,23 @@ def physical_plan(rows: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", plan.getvalue())
 
 
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Compute the rows, and count those that all shuffles together carry with `column` in them."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
