@@ -106,8 +106,18 @@ def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def without_keys(table: DataFrame, excluded: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key is not in `excluded`. If those are few, the table is not shuffled."""
-    return table.join(_broadcast_if_few(excluded.select(*key)), list(key), "left_anti")
+    """The rows whose key is not in `excluded`. If those are few, the table is not shuffled.
+
+    If they are too many to broadcast but fit a Bloom filter, little more than their rows is.
+    """
+    keys = excluded.select(*key)
+    count = keys.count()
+    if count <= BROADCAST_KEYS:
+        return table.join(F.broadcast(keys), list(key), "left_anti")
+    if count > FILTER_KEYS:
+        return table.join(keys, list(key), "left_anti")
+    suspects, others = split_by_keys(table, keys, *key)
+    return suspects.join(keys, list(key), "left_anti").unionByName(others)
 
 
 def hot_keys(key_counts: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list[Any]:

@@ -43,7 +43,8 @@ class CurrentReports:
     def create_if_absent(self, raw: DataFrame) -> None:
         """Start the table with the first version of each report in `raw`, unless it exists."""
         if self._bases.finished_batches() == 0:
-            self._write_base(conform(original_versions(raw), CURRENT_REPORT))
+            originals = original_versions(raw, wide=True)
+            self._write_base(conform(originals, CURRENT_REPORT), raw.count())
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -72,10 +73,12 @@ class CurrentReports:
 
     def compact(self) -> None:
         """Write the whole table as a new base without revisions."""
-        self._write_base(self.read())
+        base, log = self._parts()
+        self._write_base(self.read(), base.count() + log.batches.finished(VERSION).count())
 
-    def _write_base(self, reports: DataFrame) -> None:
-        self._bases.write(self._base_id() + 1, clustered(reports, "dr_no"))
+    def _write_base(self, reports: DataFrame, expected_rows: int) -> None:
+        arranged = clustered(reports, "dr_no", expected_rows=expected_rows)
+        self._bases.write(self._base_id() + 1, arranged)
 
     def _base_id(self) -> int:
         return self._bases.finished_batches() - 1

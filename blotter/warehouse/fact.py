@@ -26,9 +26,12 @@ FACTS_PER_SMALL_FILE = 100_000
 LAYOUT_SAMPLE = 50_000
 
 
-def first_versions(reports: DataFrame) -> DataFrame:
-    """The version of each report that was loaded first, which is the one that counts."""
-    return first_per_key(reports, ["dr_no"], ["load_seq"])
+def first_versions(reports: DataFrame, *, wide: bool = False) -> DataFrame:
+    """The version of each report that was loaded first, which is the one that counts.
+
+    `wide` is for stored reports of which most columns are kept; see `first_per_key`.
+    """
+    return first_per_key(reports, ["dr_no"], ["load_seq"], wide=wide)
 
 
 def with_natural_keys(reports: DataFrame) -> DataFrame:

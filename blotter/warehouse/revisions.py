@@ -16,9 +16,9 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 VERSION = schemas.columns(dr_no=BIGINT, load_seq=BIGINT, entered_at=LOCAL_TIME, action=TEXT)
 
 
-def original_versions(raw: DataFrame) -> DataFrame:
+def original_versions(raw: DataFrame, *, wide: bool = False) -> DataFrame:
     """Each report's first raw row as a version that any delivered one will supersede."""
-    return first_versions(raw).withColumns(
+    return first_versions(raw, wide=wide).withColumns(
         {"entered_at": F.lit(None).cast(LOCAL_TIME), "action": F.lit(KEPT)}
     )
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.operators.dedupe import first_per_key
+from blotter.operators.joins import without_keys
 from blotter.sources.namespace import Namespace
+from blotter.warehouse.corrections import CurrentReports
 from blotter.warehouse.incremental import insert_if_absent
-from tests.builders import frame, reports
+from tests.builders import feed, frame, reports
 from tests.support import rows_shuffled_with, tuples
 
 REPORTS = 2_000
@@ -70,3 +72,31 @@ def test_a_large_insert_is_sorted_in_more_ranges(namespace, raw, monkeypatch):
     monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 100)
     insert_if_absent(namespace, "reports", raw, "dr_no")
     assert_small_separate_files(namespace.read("reports", schemas.RAW), 200)
+
+
+def test_a_new_report_table_shuffles_whole_reports_about_once(namespace, raw, written):
+    CurrentReports(namespace).create_if_absent(raw)
+    assert tuples(CurrentReports(namespace).read(), "dr_no", "load_seq") == FIRST_VERSIONS
+    assert REPORTS <= rows_shuffled_with(written[-1], "crm_cd_desc") < 1.1 * REPORTS
+
+
+def test_many_revisions_leave_the_other_reports_unshuffled(
+    spark, namespace, raw, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("blotter.operators.joins.BROADCAST_KEYS", 1)
+    current = CurrentReports(namespace, compaction_share=100)
+    current.create_if_absent(raw)
+    current.merge(feed(spark, [{"load_seq": 9_001}, {"load_seq": 9_002}]))
+    merged = [(1, 9_001), (2, 9_002), *FIRST_VERSIONS[2:]]
+    assert tuples(current.read(), "dr_no", "load_seq") == merged
+    assert 0 < rows_shuffled_with(current.read(), "crm_cd_desc") < 0.1 * REPORTS
+
+
+def test_a_crowded_filter_excludes_only_equal_keys(spark, monkeypatch):
+    monkeypatch.setattr("blotter.operators.joins.BROADCAST_KEYS", 1)
+    monkeypatch.setattr("blotter.operators.joins.FILTER_WORDS", 1)
+    rows = [*((number, "a") for number in range(200)), (199, "a"), (None, "a")]
+    table = frame(spark, "number bigint, kind string", rows)
+    excluded = frame(spark, "number int, kind string", [*rows[:40], (50, "b"), (None, "a")])
+    assert tuples(without_keys(table, excluded, "number", "kind")) == rows[40:]
