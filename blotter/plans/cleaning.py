@@ -57,7 +57,7 @@ def unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table without repeats and later versions: one whole row per report."""
-    return first_versions(read_raw(spark, data_dir))
+    return first_versions(read_raw(spark, data_dir), wide=True)
 
 
 def _spellings(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

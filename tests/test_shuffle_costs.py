@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import without_keys
+from blotter.plans.cleaning import dedupe_by_key
 from blotter.sources.namespace import Namespace
 from blotter.warehouse.corrections import CurrentReports
 from blotter.warehouse.incremental import insert_if_absent
@@ -100,3 +101,10 @@ def test_a_crowded_filter_excludes_only_equal_keys(spark, monkeypatch):
     table = frame(spark, "number bigint, kind string", rows)
     excluded = frame(spark, "number int, kind string", [*rows[:40], (50, "b"), (None, "a")])
     assert tuples(without_keys(table, excluded, "number", "kind")) == rows[40:]
+
+
+@pytest.mark.usefixtures("raw")
+def test_deduplication_shuffles_little_more_than_the_repeated_reports(spark, namespace):
+    assert tuples(dedupe_by_key(spark, namespace.root), "dr_no", "load_seq") == FIRST_VERSIONS
+    shuffled = rows_shuffled_with(dedupe_by_key(spark, namespace.root), "crm_cd_desc")
+    assert 0 < shuffled < 0.1 * REPORTS
