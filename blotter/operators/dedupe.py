Scan deliveries less often in insert_if_absent

Symptom: insert_if_absent read the raw table five times in its first load and computed the rows of every load twice.
Evidence: On 4 million raw and 0.5 million feed rows it read 38,592,306 rows in 24 scans and 40 stages; counting, finding repeats and Spark's range sample each took passes of their own.
Fix: One scan of the key column gives the row count, the range cuts and the hot keys. A first load drops repeats in the shuffle and sort that order the table, after trimming hot keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 995 s, shuffle 7.15 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.36 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 5411 -> 4538 s, shuffle 43.56 -> 41.25 GB, spill 1.74 -> 0.00 GB, read 23.43 -> 13.61 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 1116 -> 537 MB; with hot keys, at 1 GB of input CPU 1143 -> 1110 s, shuffle 7.16 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.36 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnLike
 from blotter.operators.joins import split_by_keys
-from blotter.operators.key_ranges import rows_near
+from blotter.operators.key_ranges import RANGE, KeySpread, rows_near
 
 
 def top_per_key(
@@ -23,13 +23,24 @@ def top_per_key(
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], *, wide: bool = False
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnLike],
+    *,
+    wide: bool = False,
+    spread: KeySpread | None = None,
 ) -> DataFrame:
     """The first row of each key in `order`. Only columns that are used later get shuffled.
 
     Stored rows that stay `wide` cost less to read again than to sort and shuffle. Their keys are
     counted first, and nearly all rows that are alone with their key are passed on where they lie.
+
+    Rows that will be `clustered` must be shuffled anyway. Given their `spread`, they are sent to
+    its ranges at once, and one shuffle and sort serve both steps. They then carry their `RANGE`.
     """
+    if spread:
+        trimmed = spread.reduce_hot(rows, lambda hot: first_per_key(hot, key, order))
+        return first_per_key(spread.in_ranges(trimmed), [*key, RANGE], order)
     if wide:
         repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
         contested, alone = split_by_keys(rows, repeated, *key)
@@ -38,14 +49,19 @@ def first_per_key(
 
 
 def absent_rows(
-    stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[ColumnLike]
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    order: Sequence[ColumnLike],
+    delivered: int | None = None,
 ) -> DataFrame:
     """What an idempotent insert adds: the first incoming row of each non-null key not stored.
 
     Only the key column of `stored` is read, and if it is sorted, only near the incoming keys.
+    Giving the number of rows `delivered` saves a scan to count them.
     """
     incoming = incoming.where(F.isnotnull(key))
-    held = rows_near(stored, incoming, key).groupBy(key).agg(F.lit(True).alias("_held"))
+    held = rows_near(stored, incoming, key, delivered).groupBy(key).agg(F.lit(True).alias("_held"))
     # An anti join would be moved below the deduplication and send a hot key to one task.
     matched = first_per_key(incoming, [key], order).join(held, key, "left")
     return matched.where("_held IS NULL").selectExpr(*incoming.columns)

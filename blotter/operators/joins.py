@@ -70,14 +70,19 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str)
     return rows.join(index, list(on), "left")
 
 
-def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+def narrowed_to(
+    table: DataFrame, delivery: DataFrame, key: str, delivered: int | None = None
+) -> DataFrame:
     """Prepare a large table for a join with a delivery: keep at least the rows that will match.
 
     Each of the delivery's keys sets one bit of a Bloom filter, whose size is fixed. The filter is
     broadcast and applied as the table is scanned, so little more than the matches gets shuffled.
-    A delivery so large that it would set most bits leaves the table whole.
+    A delivery so large that it would set most bits leaves the table whole. Its rows are counted
+    for that, unless the number `delivered` is known.
     """
-    if delivery.count() > FILTER_KEYS:
+    if delivered is None:
+        delivered = delivery.count()
+    if delivered > FILTER_KEYS:
         return table
     return split_by_keys(table, delivery, key)[0]
 

@@ -5,14 +5,18 @@ a narrow range of it. A lookup is therefore turned into a filter on a few ranges
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.frames import union_all
-from blotter.operators.joins import is_small, narrowed_to
+from blotter.operators.joins import HOT_KEY_ROWS, is_small, narrowed_to
+from blotter.session import setting_in_bytes
 
 KeyRange = tuple[int, int]
 
@@ -24,22 +28,91 @@ BUCKET_BITS_STEP = 8
 
 # So many whole reports take about half a gigabyte while a task sorts them.
 ROWS_PER_SORT = 1_250_000
+# A generous size for a shuffled report, and the fewest reports that are worth a core of their own.
+REPORT_BYTES = 250
+ROWS_PER_CORE = 10_000
 
+# Ranges are cut at quantiles of the key, which come from so many keys in every ROWS_PER_SORT.
+KEYS_DRAWN_PER_SORT = 5_000
+QUANTILES = 2_000
+MIN_QUANTILES_PER_RANGE = 8
 
-def clustered(rows: DataFrame, *key: str, expected_rows: int = 0) -> DataFrame:
+# The column that numbers the ranges, and where a null key is placed: below every bigint.
+RANGE = "_range"
+NULL_POSITION = -(2.0**64)
+
+
+@dataclass(frozen=True)
+class KeySpread:
+    """How a table's `rows` are spread over a key: where even ranges start, and which keys are hot.
+
+    It only chooses where rows go, never which rows are processed.
+    """
+
+    key: str
+    rows: int
+    starts: list[float]
+    hot: list[float]
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows in one partition per range, numbered in `RANGE`, unless they are so already.
+
+        Grouping them by the key and `RANGE` takes no further shuffle.
+        """
+        if RANGE in rows.columns:
+            return rows
+        splits = [-math.inf, *self.starts, math.inf]
+        ranges = Bucketizer(splits=splits, inputCol="_key_position", outputCol=RANGE)
+        placed = ranges.transform(rows.withColumn("_key_position", _position(self.key)))
+        numbered = placed.select(*rows.columns, (F.col(RANGE) - 1).cast("int").alias(RANGE))
+        return numbered.repartitionById(len(self.starts), RANGE)
+
+    def reduce_hot(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows with those of hot keys reduced, so that none of these overfills its range."""
+        if not self.hot:
+            return rows
+        is_hot = _position(self.key).isin(self.hot)
+        return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+
+
+def key_spread(rows: DataFrame, key: str) -> KeySpread:
+    """Measure the spread in a scan of the key column, or in two if it takes hundreds of ranges."""
+    summary = _summarize_key(rows, key, QUANTILES)
+    ranges = _range_count(rows.sparkSession, summary.rows)
+    if ranges * MIN_QUANTILES_PER_RANGE > QUANTILES:
+        summary = _summarize_key(rows, key, ranges * MIN_QUANTILES_PER_RANGE)
+    quantiles = summary.quantiles or [NULL_POSITION]
+    rows_between = summary.rows / len(quantiles)
+    repeats = Counter(quantiles)
+    hot = [value for value, times in repeats.items() if (times - 1) * rows_between >= HOT_KEY_ROWS]
+    # A hot key is reduced before it reaches its range, so it counts once.
+    distinct = sorted(repeats)
+    cuts = (distinct[len(distinct) * at // ranges] for at in range(1, ranges))
+    return KeySpread(key, summary.rows, sorted({NULL_POSITION, *cuts}), hot)
+
+
+def clustered(
+    rows: DataFrame, *key: str, expected_rows: int = 0, spread: KeySpread | None = None
+) -> DataFrame:
     """Rows arranged for writing, so that files and their pages cover separate ranges of the key.
 
     If the session has too few shuffle partitions to sort `expected_rows` in memory, more are used.
+    Spark computes the rows an extra time to choose the ranges, unless it is given the `spread` of
+    a table that they were picked from.
     """
+    if spread:
+        return spread.in_ranges(rows).sortWithinPartitions(*key).drop(RANGE)
     ranges = math.ceil(expected_rows / ROWS_PER_SORT)
     if ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return rows.repartitionByRange(ranges, *key).sortWithinPartitions(*key)
     return rows.orderBy(*key)
 
 
-def rows_near(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+def rows_near(
+    table: DataFrame, delivery: DataFrame, key: str, delivered: int | None = None
+) -> DataFrame:
     """At least the rows of a `clustered` table whose key the delivery has, and few others."""
-    return narrowed_to(within_ranges_of(table, delivery, key), delivery, key)
+    return narrowed_to(within_ranges_of(table, delivery, key), delivery, key, delivered)
 
 
 def within_ranges_of(
@@ -56,6 +129,28 @@ def within_ranges_of(
     return union_all([table.where(" OR ".join(scan)) for scan in scans] or [table.limit(0)])
 
 
+def _position(key: str) -> Column:
+    return F.coalesce(F.col(key).cast("double"), F.lit(NULL_POSITION))
+
+
+def _summarize_key(rows: DataFrame, key: str, quantiles: int) -> Row:
+    """The number of `rows` and the key's `quantiles`, which a table of few rows may lack."""
+    drawn = F.when(F.rand(seed=0) < KEYS_DRAWN_PER_SORT / ROWS_PER_SORT, _position(key))
+    shares = ", ".join(f"{at / quantiles}D" for at in range(quantiles))
+    # Within a quarter of a step, two quantiles are equal only if one key spans them.
+    sketch = f"percentile_approx(drawn, array({shares}), {4 * quantiles}) AS quantiles"
+    return rows.select(drawn.alias("drawn")).selectExpr("count(*) AS rows", sketch).first()
+
+
+def _range_count(spark: SparkSession, rows: int) -> int:
+    """About as many ranges as adaptive execution would leave, and enough to sort each in memory."""
+    advised_bytes = setting_in_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // ROWS_PER_CORE)
+    wanted = max(math.ceil(rows * REPORT_BYTES / advised_bytes), busy_cores)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(wanted, partitions), math.ceil(rows / ROWS_PER_SORT))
+
+
 def _occupied_buckets(wanted: DataFrame, key: str, bucket_bits: int) -> list[KeyRange]:
     """The lowest and highest key in buckets that are widened until few enough are occupied."""
     keys = wanted.where(F.isnotnull(key))

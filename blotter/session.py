@@ -32,6 +32,12 @@ def start_session(name: str = "blotter", settings: Mapping[str, str] | None = No
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """A size setting of the session, such as `64m`, as a number of bytes."""
+    utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return utilities.byteStringAsBytes(spark.conf.get(name))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other at once, and return their results in order.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.errors import UnfinishedBuildError
 from blotter.operators.dedupe import absent_rows, first_per_key
-from blotter.operators.key_ranges import clustered
+from blotter.operators.key_ranges import clustered, key_spread
 from blotter.operators.members import filter_not_null
 from blotter.schemas import BIGINT, TEXT
 from blotter.session import run_for_each, run_together
@@ -92,11 +92,14 @@ def extend_dimensions(
 
 def insert_if_absent(namespace: Namespace, table: str, incoming: DataFrame, key: str) -> None:
     """Store the first-loaded incoming row of each non-null key that the table lacks."""
+    keyed = filter_not_null(incoming, key)
+    spread = key_spread(keyed, key)
     if filesystem.exists(namespace.spark, namespace.path(table)):
-        added = absent_rows(namespace.read(table, incoming.schema), incoming, key, ["load_seq"])
+        stored = namespace.read(table, incoming.schema)
+        added = absent_rows(stored, keyed, key, ["load_seq"], delivered=spread.rows)
     else:
-        added = first_per_key(filter_not_null(incoming, key), [key], ["load_seq"], wide=True)
-    namespace.append(table, clustered(added, key, expected_rows=incoming.count()))
+        added = first_per_key(keyed, [key], ["load_seq"], spread=spread)
+    namespace.append(table, clustered(added, key, spread=spread))
 
 
 def quarantine_unnumbered(delivery: DataFrame, namespace: Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Whole reports are shuffled no more often than storing them in order takes."""
+"""Whole reports are read and shuffled no more often than storing them in order takes."""
 
 from itertools import pairwise
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import without_keys
+from blotter.operators.key_ranges import key_spread
 from blotter.plans.cleaning import dedupe_by_key
 from blotter.sources.namespace import Namespace
 from blotter.warehouse.corrections import CurrentReports
@@ -17,6 +18,8 @@ from tests.support import rows_shuffled_with, tuples
 
 REPORTS = 2_000
 FIRST_VERSIONS = [(number, number) for number in range(1, REPORTS + 1)]
+# The last two are equal as doubles.
+ODD_NUMBERS = [-(2**63), -1, 0, 2**63 - 2, 2**63 - 1]
 
 
 @pytest.fixture
@@ -45,6 +48,24 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def scans_of(spark):
+    """Runs a step on a stored table and tells how many times over it has read the rows."""
+
+    def measure(table, step):
+        seen = spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def counted():
+            seen.add(1)
+            return True
+
+        step(table.where(counted.asNondeterministic()()))
+        return seen.value / table.count()
+
+    return measure
+
+
 def assert_small_separate_files(table, most_rows):
     spans = table.groupBy(F.input_file_name()).agg(F.min("dr_no"), F.max("dr_no"), F.count("*"))
     files = sorted(row[1:] for row in tuples(spans))
@@ -75,6 +96,51 @@ def test_a_large_insert_is_sorted_in_more_ranges(namespace, raw, monkeypatch):
     assert_small_separate_files(namespace.read("reports", schemas.RAW), 200)
 
 
+def test_a_first_insert_reads_its_rows_twice_and_a_later_one_four_times(namespace, raw, scans_of):
+    def insert(rows):
+        insert_if_absent(namespace, "reports", rows, "dr_no")
+
+    assert [scans_of(raw, insert), scans_of(raw, insert)] == [2, 4]
+    assert tuples(namespace.read("reports", schemas.RAW), "dr_no", "load_seq") == FIRST_VERSIONS
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 100], ids=["hot keys", "no hot key"])
+def test_inserts_keep_the_first_row_of_odd_numbers(spark, namespace, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 2)
+    monkeypatch.setattr("blotter.operators.key_ranges.HOT_KEY_ROWS", hot_key_rows)
+    first = [{"dr_no": number, "load_seq": at} for number in ODD_NUMBERS for at in (8, 7, 7)]
+    later = [{"dr_no": number, "load_seq": at} for number in (0, 5) for at in (1, None)]
+    for delivery in ([*first, {"dr_no": None}], [], later, [{"dr_no": None}], later):
+        insert_if_absent(namespace, "reports", reports(spark, delivery), "dr_no")
+    stored = spark.read.parquet(namespace.path("reports"))
+    assert stored.schema == schemas.RAW
+    expected = sorted([(5, None), *((number, 7) for number in ODD_NUMBERS)])
+    assert tuples(stored, "dr_no", "load_seq") == expected
+
+
+def test_an_empty_first_insert_makes_an_empty_table(spark, namespace):
+    insert_if_absent(namespace, "reports", reports(spark, []), "dr_no")
+    stored = spark.read.parquet(namespace.path("reports"))
+    assert stored.schema == schemas.RAW and stored.isEmpty()
+
+
+def test_a_hot_report_is_trimmed_before_its_range(spark, namespace, written, monkeypatch):
+    monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 500)
+    monkeypatch.setattr("blotter.operators.key_ranges.HOT_KEY_ROWS", 100)
+    hot = [{"dr_no": 7}, {"dr_no": 7, "load_seq": 7}] * 500
+    insert_if_absent(namespace, "reports", reports(spark, [{}] * REPORTS + hot), "dr_no")
+    assert tuples(namespace.read("reports", schemas.RAW), "dr_no", "load_seq") == FIRST_VERSIONS
+    assert rows_shuffled_with(written[-1], "crm_cd_desc") < 1.1 * REPORTS
+
+
+def test_ranges_follow_the_rows_beyond_the_first_quantiles(spark, monkeypatch):
+    monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 100)
+    monkeypatch.setattr("blotter.operators.key_ranges.QUANTILES", 10)
+    rows = spark.range(3_000).selectExpr("id * id * id AS key")
+    sizes = key_spread(rows, "key").in_ranges(rows).groupBy(F.spark_partition_id()).count()
+    assert [80 < size < 120 for _, size in tuples(sizes)] == [True] * 30
+
+
 def test_a_new_report_table_shuffles_whole_reports_about_once(namespace, raw, written):
     CurrentReports(namespace).create_if_absent(raw)
     assert tuples(CurrentReports(namespace).read(), "dr_no", "load_seq") == FIRST_VERSIONS
