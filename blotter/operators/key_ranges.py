Compute each write of report_corrections_upsert once

Symptom: report_corrections_upsert read the raw table five times to create its base, and ran the join of each merge twice.
Evidence: On 4 million raw and 0.5 million feed rows it read 34,119,146 rows in 23 scans and 38 stages; 20 million were for the base, and each sorted write repeated a stage for Spark's range sample.
Fix: The base, the revisions and a compaction take their ranges and row count from one scan of the report numbers. The base drops repeats in the shuffle and sort that order it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1408 -> 1077 s, shuffle 7.08 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.94 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 488 -> 488 MB; at 6 GB of input CPU 5458 -> 5625 s, shuffle 44.10 -> 40.52 GB, spill 1.74 -> 0.00 GB, read 28.82 -> 17.07 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 1116 -> 537 MB; with hot keys, at 1 GB of input CPU 1389 -> 1432 s, shuffle 7.09 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.93 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 488 -> 488 MB.

@@ -91,20 +91,14 @@ def key_spread(rows: DataFrame, key: str) -> KeySpread:
     return KeySpread(key, summary.rows, sorted({NULL_POSITION, *cuts}), hot)
 
 
-def clustered(
-    rows: DataFrame, *key: str, expected_rows: int = 0, spread: KeySpread | None = None
-) -> DataFrame:
+def clustered(rows: DataFrame, *key: str, spread: KeySpread | None = None) -> DataFrame:
     """Rows arranged for writing, so that files and their pages cover separate ranges of the key.
 
-    If the session has too few shuffle partitions to sort `expected_rows` in memory, more are used.
     Spark computes the rows an extra time to choose the ranges, unless it is given the `spread` of
     a table that they were picked from.
     """
     if spread:
         return spread.in_ranges(rows).sortWithinPartitions(*key).drop(RANGE)
-    ranges = math.ceil(expected_rows / ROWS_PER_SORT)
-    if ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartitionByRange(ranges, *key).sortWithinPartitions(*key)
     return rows.orderBy(*key)
 
 

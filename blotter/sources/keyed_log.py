@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from blotter import schemas
 from blotter.operators.frames import no_rows
-from blotter.operators.key_ranges import clustered, rows_near
+from blotter.operators.key_ranges import KeySpread, clustered, rows_near
 from blotter.sources.batches import BatchTable
 from blotter.sources.namespace import Namespace
 
@@ -34,21 +34,31 @@ class KeyedLog:
         """The single batches, as they were written."""
         return BatchTable(self.namespace, self.name)
 
-    def write(self, batch_id: int, rows: DataFrame, in_ranges: bool = True) -> DataFrame:
+    def write(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        in_ranges: bool = True,
+        spread: KeySpread | None = None,
+    ) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored.
 
         Unless they are cut `in_ranges`, its files are sorted one by one, which takes no shuffle.
+        With the ranges of a known `spread`, the rows are computed only once.
         """
         numbered = rows.withColumn("logged_in", F.lit(batch_id).cast("bigint"))
-        arrange = clustered if in_ranges else DataFrame.sortWithinPartitions
-        return self.batches.write(batch_id, arrange(numbered, self.key)).drop("logged_in")
+        if in_ranges:
+            arranged = clustered(numbered, self.key, spread=spread)
+        else:
+            arranged = numbered.sortWithinPartitions(self.key)
+        return self.batches.write(batch_id, arranged).drop("logged_in")
 
-    def search(self, before: int, wanted: DataFrame) -> DataFrame:
+    def search(self, before: int, wanted: DataFrame, delivered: int | None = None) -> DataFrame:
         """At least those rows of the batches `before` the given one whose key is `wanted`."""
         if before == 0:
             history = no_rows(self.namespace.spark, self._stored_schema())
         else:
-            history = rows_near(self._read(runs_before(before)), wanted, self.key)
+            history = rows_near(self._read(runs_before(before)), wanted, self.key, delivered)
         return history.withColumnRenamed("logged_in", "batch_id")
 
     def _read(self, runs: list[range]) -> DataFrame:

@@ -8,7 +8,7 @@ from blotter.errors import UnfinishedBuildError
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.frames import union_all
 from blotter.operators.joins import without_keys
-from blotter.operators.key_ranges import clustered, rows_near
+from blotter.operators.key_ranges import KeySpread, clustered, key_spread, rows_near
 from blotter.session import run_together
 from blotter.sources import filesystem
 from blotter.sources.batches import BatchTable
@@ -43,8 +43,8 @@ class CurrentReports:
     def create_if_absent(self, raw: DataFrame) -> None:
         """Start the table with the first version of each report in `raw`, unless it exists."""
         if self._bases.finished_batches() == 0:
-            originals = original_versions(raw, wide=True)
-            self._write_base(conform(originals, CURRENT_REPORT), raw.count())
+            spread = key_spread(raw, "dr_no")
+            self._write_base(original_versions(raw, spread=spread), spread)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -57,11 +57,15 @@ class CurrentReports:
         """Replace or insert each report of which the feed has a newer version."""
         base, log = self._parts()
         batch_id = log.batches.finished_batches()
-        stored = [rows_near(base, feed, "dr_no").select(*VERSION.names), log.search(batch_id, feed)]
+        spread = key_spread(feed, "dr_no")
+        stored = [
+            rows_near(base, feed, "dr_no", delivered=spread.rows).select(*VERSION.names),
+            log.search(batch_id, feed, delivered=spread.rows),
+        ]
         newer = superseding_versions(_last_merged(union_all(stored)), feed)
         run_together(
             self._namespace.spark,
-            lambda: log.write(batch_id, conform(newer, CURRENT_REPORT)),
+            lambda: log.write(batch_id, conform(newer, CURRENT_REPORT), spread=spread),
             lambda: quarantine_unnumbered(feed, self._namespace),
         )
         log_bytes, base_bytes = (
@@ -74,11 +78,12 @@ class CurrentReports:
     def compact(self) -> None:
         """Write the whole table as a new base without revisions."""
         base, log = self._parts()
-        self._write_base(self.read(), base.count() + log.batches.finished(VERSION).count())
+        versions = union_all([base, log.batches.finished(VERSION)])
+        self._write_base(self.read(), key_spread(versions, "dr_no"))
 
-    def _write_base(self, reports: DataFrame, expected_rows: int) -> None:
-        arranged = clustered(reports, "dr_no", expected_rows=expected_rows)
-        self._bases.write(self._base_id() + 1, arranged)
+    def _write_base(self, reports: DataFrame, spread: KeySpread) -> None:
+        arranged = clustered(reports, "dr_no", spread=spread)
+        self._bases.write(self._base_id() + 1, conform(arranged, CURRENT_REPORT))
 
     def _base_id(self) -> int:
         return self._bases.finished_batches() - 1

@@ -12,6 +12,7 @@ from blotter.functions.codes import normalize_code
 from blotter.functions.dates import parse_date
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import lookup_key
+from blotter.operators.key_ranges import KeySpread
 from blotter.operators.layout import counted_cuts, tiled, tiled_by
 from blotter.session import run_together
 from blotter.sources.namespace import conform
@@ -26,12 +27,15 @@ FACTS_PER_SMALL_FILE = 100_000
 LAYOUT_SAMPLE = 50_000
 
 
-def first_versions(reports: DataFrame, *, wide: bool = False) -> DataFrame:
+def first_versions(
+    reports: DataFrame, *, wide: bool = False, spread: KeySpread | None = None
+) -> DataFrame:
     """The version of each report that was loaded first, which is the one that counts.
 
-    `wide` is for stored reports of which most columns are kept; see `first_per_key`.
+    `wide` is for stored reports of which most columns are kept, and `spread` for those that will be
+    stored in order; see `first_per_key`.
     """
-    return first_per_key(reports, ["dr_no"], ["load_seq"], wide=wide)
+    return first_per_key(reports, ["dr_no"], ["load_seq"], wide=wide, spread=spread)
 
 
 def with_natural_keys(reports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.operators.dedupe import first_per_key
+from blotter.operators.key_ranges import KeySpread
 from blotter.operators.members import filter_not_null
 from blotter.operators.runs import validity_periods
 from blotter.schemas import BIGINT, LOCAL_TIME, TEXT
@@ -16,9 +17,9 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 VERSION = schemas.columns(dr_no=BIGINT, load_seq=BIGINT, entered_at=LOCAL_TIME, action=TEXT)
 
 
-def original_versions(raw: DataFrame, *, wide: bool = False) -> DataFrame:
+def original_versions(raw: DataFrame, *, spread: KeySpread | None = None) -> DataFrame:
     """Each report's first raw row as a version that any delivered one will supersede."""
-    return first_versions(raw, wide=wide).withColumns(
+    return first_versions(raw, spread=spread).withColumns(
         {"entered_at": F.lit(None).cast(LOCAL_TIME), "action": F.lit(KEPT)}
     )
 

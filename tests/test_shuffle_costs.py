@@ -11,10 +11,10 @@ from blotter.operators.joins import without_keys
 from blotter.operators.key_ranges import key_spread
 from blotter.plans.cleaning import dedupe_by_key
 from blotter.sources.namespace import Namespace
-from blotter.warehouse.corrections import CurrentReports
-from blotter.warehouse.incremental import insert_if_absent
+from blotter.warehouse.corrections import BASE_TABLE, CURRENT_REPORT, CurrentReports
+from blotter.warehouse.incremental import UNNUMBERED_TABLE, insert_if_absent
 from tests.builders import feed, frame, reports
-from tests.support import rows_shuffled_with, tuples
+from tests.support import physical_plan, rows_shuffled_with, tuples
 
 REPORTS = 2_000
 FIRST_VERSIONS = [(number, number) for number in range(1, REPORTS + 1)]
@@ -147,6 +147,39 @@ def test_a_new_report_table_shuffles_whole_reports_about_once(namespace, raw, wr
     assert REPORTS <= rows_shuffled_with(written[-1], "crm_cd_desc") < 1.1 * REPORTS
 
 
+def test_a_new_report_table_reads_the_raw_rows_twice(namespace, raw, scans_of):
+    assert scans_of(raw, CurrentReports(namespace).create_if_absent) == 2
+
+
+def test_a_merge_computes_no_rows_only_to_sample_them(spark, namespace, raw, written):
+    current = CurrentReports(namespace, compaction_share=0)
+    current.create_if_absent(raw)
+    current.merge(feed(spark, [{"load_seq": 9_001}, {"load_seq": 9_002}]))
+    assert ["rangepartitioning" in physical_plan(rows) for rows in written] == [False] * 3
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 100], ids=["hot keys", "no hot key"])
+def test_a_report_table_keeps_odd_and_missing_numbers(spark, namespace, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 2)
+    monkeypatch.setattr("blotter.operators.key_ranges.HOT_KEY_ROWS", hot_key_rows)
+    numbers = [*ODD_NUMBERS, None]
+    versions = [{"dr_no": number, "load_seq": at} for number in numbers for at in (8, 7, 7)]
+    revisions = [{"dr_no": number, "load_seq": at} for number in (0, 5, None) for at in (1, 2, 2)]
+    current = CurrentReports(namespace, compaction_share=100)
+    current.create_if_absent(reports(spark, versions))
+    for delivery in ([], revisions):
+        current.merge(feed(spark, delivery))
+    current.compact()
+
+    base = spark.read.parquet(namespace.path(f"{BASE_TABLE}/batch_id=1"))
+    assert base.schema == CURRENT_REPORT
+    expected = dict.fromkeys(numbers, (7, "kept")) | {0: (2, "updated"), 5: (2, "inserted")}
+    rows = tuples(base, "dr_no", "load_seq", "action")
+    assert len(rows) == len(expected) and {row[0]: row[1:] for row in rows} == expected
+    assert tuples(namespace.read(UNNUMBERED_TABLE, schemas.FEED), "load_seq") == [(1,), (2,)]
+    assert_small_separate_files(base.where("dr_no IS NOT NULL"), 3)
+
+
 def test_many_revisions_leave_the_other_reports_unshuffled(
     spark, namespace, raw, settings, monkeypatch
 ):
