Shuffle rows once per compaction in delivery_compaction

Symptom: delivery_compaction shuffled every whole row twice in each compaction, once to merge copies and once to order the table.
Evidence: On 0.5 million feed rows it wrote 347 MB of shuffle and read 487; each compaction wrote 70 + 69 MB and read the first shuffle again for Spark's range sample.
Fix: Rows go straight to their load_seq range, and copies are added up in the sort that orders it. The scan that counts the delivered rows also cuts the ranges and finds hot rows, whose copies are added up before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 752 -> 705 s, shuffle 3.49 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.81 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 2230 -> 1969 s, shuffle 20.92 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.43 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 772 -> 218 MB; with hot keys, at 1 GB of input CPU 739 -> 711 s, shuffle 3.48 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -51,6 +51,7 @@ class KeySpread:
 
     key: str
     rows: int
+    total_weight: int | None
     starts: list[float]
     hot: list[float]
 
@@ -75,12 +76,15 @@ class KeySpread:
         return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
 
 
-def key_spread(rows: DataFrame, key: str) -> KeySpread:
-    """Measure the spread in a scan of the key column, or in two if it takes hundreds of ranges."""
-    summary = _summarize_key(rows, key, QUANTILES)
+def key_spread(rows: DataFrame, key: str, weight: str = "1") -> KeySpread:
+    """Measure the spread in a scan of the key column, or in two if it takes hundreds of ranges.
+
+    The same scan adds up `weight`, a column or SQL expression that has no say in the ranges.
+    """
+    summary = _summarize_key(rows, key, weight, QUANTILES)
     ranges = _range_count(rows.sparkSession, summary.rows)
     if ranges * MIN_QUANTILES_PER_RANGE > QUANTILES:
-        summary = _summarize_key(rows, key, ranges * MIN_QUANTILES_PER_RANGE)
+        summary = _summarize_key(rows, key, weight, ranges * MIN_QUANTILES_PER_RANGE)
     quantiles = summary.quantiles or [NULL_POSITION]
     rows_between = summary.rows / len(quantiles)
     repeats = Counter(quantiles)
@@ -88,7 +92,7 @@ def key_spread(rows: DataFrame, key: str) -> KeySpread:
     # A hot key is reduced before it reaches its range, so it counts once.
     distinct = sorted(repeats)
     cuts = (distinct[len(distinct) * at // ranges] for at in range(1, ranges))
-    return KeySpread(key, summary.rows, sorted({NULL_POSITION, *cuts}), hot)
+    return KeySpread(key, summary.rows, summary.weight, sorted({NULL_POSITION, *cuts}), hot)
 
 
 def clustered(rows: DataFrame, *key: str, spread: KeySpread | None = None) -> DataFrame:
@@ -127,13 +131,14 @@ def _position(key: str) -> Column:
     return F.coalesce(F.col(key).cast("double"), F.lit(NULL_POSITION))
 
 
-def _summarize_key(rows: DataFrame, key: str, quantiles: int) -> Row:
-    """The number of `rows` and the key's `quantiles`, which a table of few rows may lack."""
+def _summarize_key(rows: DataFrame, key: str, weight: str, quantiles: int) -> Row:
+    """The number of `rows`, their `weight` and the key's `quantiles`, which few rows may lack."""
     drawn = F.when(F.rand(seed=0) < KEYS_DRAWN_PER_SORT / ROWS_PER_SORT, _position(key))
     shares = ", ".join(f"{at / quantiles}D" for at in range(quantiles))
     # Within a quarter of a step, two quantiles are equal only if one key spans them.
     sketch = f"percentile_approx(drawn, array({shares}), {4 * quantiles}) AS quantiles"
-    return rows.select(drawn.alias("drawn")).selectExpr("count(*) AS rows", sketch).first()
+    keys = rows.select(drawn.alias("drawn"), F.expr(weight).alias("weight"))
+    return keys.selectExpr("count(*) AS rows", "sum(weight) AS weight", sketch).first()
 
 
 def _range_count(spark: SparkSession, rows: int) -> int:

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.errors import FailedCheckError
 from blotter.operators.frames import no_rows, union_all
-from blotter.operators.key_ranges import clustered
+from blotter.operators.key_ranges import RANGE, KeySpread, clustered, key_spread
 from blotter.sources import filesystem
 from blotter.sources.namespace import Namespace, conform
 
@@ -52,9 +52,10 @@ class DeliveryArchive:
         if not self._has_loads(self._generation()):
             return
         current, generation = self.read(), self._generation() + 1
-        merged = current.groupBy(*schemas.FEED.names).agg(F.sum("copies").alias("copies"))
-        written = self._namespace.write(f"compacted-{generation}", clustered(merged, "load_seq"))
-        kept, delivered = (rows.agg(F.sum("copies")).first()[0] for rows in (written, current))
+        spread = key_spread(current, "load_seq", weight="copies")
+        merged = clustered(_merge_copies(current, spread), "load_seq", spread=spread)
+        written = self._namespace.write(f"compacted-{generation}", merged)
+        kept, delivered = written.agg(F.sum("copies")).first()[0], spread.total_weight
         if kept != delivered:
             raise FailedCheckError(f"the compacted table stands for {kept} of {delivered} rows")
         before_switch()
@@ -67,3 +68,22 @@ class DeliveryArchive:
     def _generation(self) -> int:
         markers = self._namespace.path(MARKERS)
         return filesystem.count_entries(self._namespace.spark, markers, "*.finished")
+
+
+def _merge_copies(rows: DataFrame, spread: KeySpread) -> DataFrame:
+    """Each distinct row with the sum of its `copies`, in the ranges of `spread`.
+
+    Equal rows meet in the shuffle and sort that store them in order. A window adds them up there,
+    where `groupBy` would hold the range in hash tables as well.
+    """
+
+    def summed(hot: DataFrame) -> DataFrame:
+        return hot.groupBy(*schemas.FEED.names).agg(F.sum("copies").alias("copies"))
+
+    equal = Window.partitionBy(*schemas.FEED.names, RANGE).orderBy("copies")
+    all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"copies": F.sum("copies").over(all_equal), "_place": F.row_number().over(equal)}
+    # -0.0 equals 0.0, and the latter is stored whichever row comes first.
+    coordinates = {name: F.col(name) + 0.0 for name in ("lat", "lon")}
+    ranged = spread.in_ranges(spread.reduce_hot(rows, summed))
+    return ranged.withColumns(totals | coordinates).where("_place = 1").drop("_place")

@@ -1,15 +1,18 @@
 """Whole reports are read and shuffled no more often than storing them in order takes."""
 
+import math
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter import schemas
+from blotter.errors import FailedCheckError
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.joins import without_keys
 from blotter.operators.key_ranges import key_spread
 from blotter.plans.cleaning import dedupe_by_key
+from blotter.sources.archive import ARCHIVED, DeliveryArchive
 from blotter.sources.namespace import Namespace
 from blotter.warehouse.corrections import BASE_TABLE, CURRENT_REPORT, CurrentReports
 from blotter.warehouse.incremental import UNNUMBERED_TABLE, insert_if_absent
@@ -207,3 +210,50 @@ def test_deduplication_shuffles_little_more_than_the_repeated_reports(spark, nam
     assert tuples(dedupe_by_key(spark, namespace.root), "dr_no", "load_seq") == FIRST_VERSIONS
     shuffled = rows_shuffled_with(dedupe_by_key(spark, namespace.root), "crm_cd_desc")
     assert 0 < shuffled < 0.1 * REPORTS
+
+
+@pytest.mark.parametrize("repeats", [20, 1_000], ids=["few copies", "hot row"])
+def test_a_compaction_shuffles_whole_rows_about_once(
+    spark, namespace, written, monkeypatch, repeats
+):
+    monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 500)
+    monkeypatch.setattr("blotter.operators.key_ranges.HOT_KEY_ROWS", 100)
+    archive = DeliveryArchive(namespace)
+    archive.add(feed(spark, [{}] * REPORTS + [{"dr_no": 1, "load_seq": 1}] * repeats))
+    archive.compact()
+    copies = [(1, repeats + 1), *((number, 1) for number in range(2, REPORTS + 1))]
+    assert tuples(archive.read(), "load_seq", "copies") == copies
+    assert REPORTS <= rows_shuffled_with(written[-1], "crm_cd_desc") < 1.1 * REPORTS
+    assert_small_separate_files(namespace.read("compacted-1", ARCHIVED), 550)
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 100], ids=["hot keys", "no hot key"])
+def test_a_compaction_merges_only_equal_rows(spark, namespace, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("blotter.operators.key_ranges.ROWS_PER_SORT", 4)
+    monkeypatch.setattr("blotter.operators.key_ranges.HOT_KEY_ROWS", hot_key_rows)
+    oddities = [{"status": ""}, {"status": None}, {"lat": math.nan}, {"lat": -0.0}, {"lat": 0.0}]
+    rows = [{"load_seq": at, "dr_no": None} | odd for at in (1, None) for odd in oddities]
+    delivery = feed(spark, [*rows, *rows[1:], dict.fromkeys(schemas.FEED.names), {"lon": -0.0}])
+    archive = DeliveryArchive(namespace)
+    archive.add(delivery)
+    archive.compact()
+    assert spark.read.parquet(namespace.path("compacted-1")).schema == ARCHIVED
+    expected = delivery.groupBy(*delivery.columns).count()
+    assert repr(tuples(archive.read())) == repr(tuples(expected))
+
+
+def test_an_empty_load_is_compacted_to_no_rows(spark, namespace):
+    archive = DeliveryArchive(namespace)
+    archive.add(feed(spark, []))
+    archive.compact()
+    assert namespace.has("compacted-1") and archive.read().isEmpty()
+
+
+def test_a_compaction_that_loses_a_row_leaves_the_loads_in_use(spark, namespace, monkeypatch):
+    archive = DeliveryArchive(namespace)
+    archive.add(feed(spark, [{}] * 3))
+    write = Namespace.write
+    monkeypatch.setattr(Namespace, "write", lambda at, name, rows: write(at, name, rows.limit(2)))
+    with pytest.raises(FailedCheckError, match="2 of 3 rows"):
+        archive.compact()
+    assert archive.read().count() == 3
